@@ -19,12 +19,14 @@ VERSIONS_PER_CHUNK = "spark.daybook.versionsPerChunk"
 SECONDS_PER_CHUNK = "spark.daybook.secondsPerChunk"
 TABLE_BUCKETS = "spark.daybook.tableBuckets"
 MAX_LOOKUP_BYTES = "spark.daybook.maxBroadcastLookupBytes"
+MAX_BROADCAST_ROWS = "spark.daybook.maxBroadcastRows"
 
 _DEFAULTS = {
     VERSIONS_PER_CHUNK: 4096,
     SECONDS_PER_CHUNK: 600,
     TABLE_BUCKETS: 16,
     MAX_LOOKUP_BYTES: 8 * 1024 * 1024,
+    MAX_BROADCAST_ROWS: 500_000,
 }
 
 

@@ -1,5 +1,7 @@
 """Date arithmetic whose result does not depend on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,16 @@ def year_of(day: Column | str) -> Column:
     return F.year(day).cast("long")
 
 
+def month_number(day: Column | str) -> Column:
+    """Counts months so that dividing by twelve gives the year."""
+    return year_of(day) * 12 + F.month(day) - 1
+
+
+def first_of_month(number: Column) -> Column:
+    """The first day of the month with this ``month_number``."""
+    return F.add_months(F.lit(date(2000, 1, 1)), number - 2000 * 12)
+
+
 def days_between(first: Column | str, last: Column | str) -> Column:
     """``last`` minus ``first``, in days."""
     return F.datediff(last, first).cast("long")

@@ -1,12 +1,32 @@
 """Normal forms of free text."""
 
 import string
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The plain letter behind each accented one in the Latin-1 and Latin Extended-A blocks.
+_BASE_LETTERS = {
+    letter: unicodedata.normalize("NFD", letter)[0]
+    for letter in map(chr, range(0xE0, 0x180))
+    if letter.islower() and not unicodedata.is_normalized("NFD", letter)
+}
+
 
 def tidy(text: Column | str) -> Column:
     """Lowers A-Z, and reduces white space to single inner spaces. All else stays as written."""
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     return F.trim(F.regexp_replace(lowered, r"[ \t\r\n]+", " "))
+
+
+def fold(text: Column | str) -> Column:
+    """Removes differences of case and accents, whether these are composed or decomposed."""
+    lowered = F.replace(F.lower(text), F.lit("ß"), F.lit("ss"))
+    plain = F.translate(lowered, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    return F.regexp_replace(plain, r"[̀-ͯ]", "")
+
+
+def words(text: Column | str) -> Column:
+    """The runs of letters and digits in a text, and its single symbols."""
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+|\p{So}"), 0)

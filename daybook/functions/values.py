@@ -1,5 +1,7 @@
 """Small expressions over keys and attribute values."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,14 @@ def user_guid(region: Column | str = "region", user_id: str = "user_id") -> Colu
     return F.concat(region, F.lit("_"), F.col(user_id).cast("string"))
 
 
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """Turns a key listed from coarse to fine, like region and user id, into the order to sort by.
+
+    Spark settles most comparisons on the first column alone, but only if its values differ.
+    """
+    return list(reversed(keys))
+
+
 def unless_blank(attribute: str) -> Column:
     """An attribute's value, or null where it only holds its placeholder."""
     return F.when(F.col(attribute) != PLACEHOLDERS[attribute], F.col(attribute))
@@ -29,6 +39,11 @@ def div(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def clamp(value: Column, low: int, high: int) -> Column:
+    """The nearest value from ``low`` to ``high``. Null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def first_match(cases: list[tuple[Column, object]], default: object = None) -> Column:
     """The value of the first ``(condition, value)`` pair whose condition is true."""
     chain = F.when(*cases[0])

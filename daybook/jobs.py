@@ -22,6 +22,11 @@ from daybook.plans.history.semesters import (
     semester_segments,
 )
 from daybook.plans.history.validity import resolved_intervals, study_intervals, validity_intervals
+from daybook.plans.learning.graduation import impute_graduation_year, true_career_path_inference
+from daybook.plans.learning.job_titles import occupation_text_groups
+from daybook.plans.learning.occupation_reader import occupation_from_text
+from daybook.plans.learning.physician_switch import predict_physician_switch
+from daybook.plans.learning.segments import career_path_clusters
 from daybook.plans.maintenance.daily_tables import (
     profile_daily_refresh,
     publish_daily_tables,
@@ -45,6 +50,7 @@ from daybook.plans.profiles.study_plans import (
 from daybook.plans.quality.log_checks import (
     busy_accounts,
     duplicate_day_ranges,
+    misdated_versions,
     version_gaps,
     version_log_validation,
 )
@@ -101,6 +107,7 @@ JOBS = {
         version_log_validation,
         version_gaps,
         duplicate_day_ranges,
+        misdated_versions,
         busy_accounts,
         dangling_references,
         exam_date_check,
@@ -140,5 +147,11 @@ JOBS = {
         approx_frequent_occupation_texts,
         approx_version_lifetimes,
         approx_status_reach,
+        impute_graduation_year,
+        true_career_path_inference,
+        occupation_text_groups,
+        occupation_from_text,
+        predict_physician_switch,
+        career_path_clusters,
     )
 }

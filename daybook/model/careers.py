@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import day_of
@@ -22,39 +22,40 @@ CAREER = (*RESIDENCY_YEARS, SPECIALIST)
 _MONTHS_PER_STAGE = 12
 
 
-def _is_report() -> Column:
-    return (F.col("region") == EU) & (F.col("profession") == PHYSICIAN)
-
-
 def origins(inputs: Inputs, excluded_ids: Collection[int], strict: bool = False) -> DataFrame:
     """When each EU physician's residency began, dated back from their latest report.
 
     A report is a version in which an EU physician names a residency year. By default, every version
     that names one and shares the report's user id and time gives an origin, even in another region.
     With ``strict``, only the report with the highest version does, so a user has a single origin.
+    Either way the origin belongs to the EU user, and ``source_region`` tells where it came from.
     """
     versions = with_occupation(inputs.versions("updated_at", "profession", "occupation_id"), inputs)
     names_a_year = F.col("occupation_name").isin(*RESIDENCY_YEARS) & F.col("updated_at").isNotNull()
-    residents = of_known_users(versions.where(names_a_year), inputs, excluded_ids)
+    residents = versions.where(names_a_year).withColumn("source_region", F.col("region"))
+    is_report = (F.col("region") == EU) & (F.col("profession") == PHYSICIAN)
+    shown = ("source_region", "version", "occupation_name", "updated_at")
     if strict:
-        reports = residents.where(_is_report())
-        reports = reports.select(*USER, "updated_at", "version", "occupation_name")
+        reports = residents.where(is_report).select(*USER, *shown)
         latest = latest_rows(reports, USER, ["updated_at", "version"])
-        latest = latest.withColumn("wins_tie", F.lit(True))
+        latest = latest.withColumn("strict_choice", F.lit(True))
     else:
-        latest = latest_matching(residents, ["user_id"], "updated_at", _is_report(), "version")
+        order = ["updated_at", "version", "region"]
+        is_latest = (F.struct(*order) == F.col("latest")).alias("strict_choice")
+        source_accounts = inputs.accounts.withColumnRenamed("region", "source_region")
+        latest = (
+            latest_matching(residents, ["user_id"], order, is_report)
+            .select("latest.region", "user_id", *shown, is_latest)
+            .distinct()
+            .join(source_accounts, ["source_region", "user_id"], "left_semi")
+        )
     origin_date = backdate_origin(
-        day_of("updated_at"), F.col("occupation_name"), CAREER, _MONTHS_PER_STAGE
+        day_of("reported_at"), F.col("occupation_name"), CAREER, _MONTHS_PER_STAGE
     )
-    return latest.select(
-        "user_id",
-        F.col("region").alias("source_region"),
-        "version",
-        "occupation_name",
-        F.col("updated_at").alias("reported_at"),
-        origin_date.alias("origin_date"),
-        F.col("wins_tie").alias("strict_choice"),
-    ).distinct()
+    # Accounts are checked last, when only a row or two per physician is left.
+    known = of_known_users(latest, inputs, excluded_ids)
+    known = known.withColumnRenamed("updated_at", "reported_at")
+    return known.withColumn("origin_date", origin_date)
 
 
 def stages(origin_rows: DataFrame, inputs: Inputs, horizon: date) -> DataFrame:
@@ -66,10 +67,9 @@ def stages(origin_rows: DataFrame, inputs: Inputs, horizon: date) -> DataFrame:
 
 
 def stage_layers(stage_rows: DataFrame) -> DataFrame:
-    """Stages in the form that ``overlay`` takes. They always belong to the EU user."""
+    """Stages in the form that ``overlay`` takes."""
     closed = stage_rows.select(
-        F.lit(EU).alias("region"),
-        "user_id",
+        *USER,
         START,
         F.date_sub(END, 1).alias(END),
         F.col("occupation_name").alias("projected_name"),

@@ -17,10 +17,10 @@ from daybook.sources.schemas import TIMESTAMPS, USER, VERSION_KEY
 BY_VERSION = Ordering(keys=USER, by=["version"])
 
 
-def validity(versions: DataFrame, run_date: date, drop_copies: bool = True) -> DataFrame:
+def validity(versions: DataFrame, run_date: date) -> DataFrame:
     """Each version with its interval. Version 1 counts from the day the profile was created."""
     start = F.when(F.col("version") == 1, day_of("created_at")).otherwise(day_of("updated_at"))
-    return with_validity(versions, BY_VERSION, "updated_at", run_date, start, drop_copies)
+    return with_validity(versions, BY_VERSION, "updated_at", run_date, start)
 
 
 def version_timeline(log: DataFrame, run_date: date, *attributes: str) -> DataFrame:

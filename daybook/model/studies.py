@@ -45,7 +45,7 @@ def study_changes(log: DataFrame, run_date: date) -> DataFrame:
     """The versions that change a study attribute, each valid until the next such change."""
     versions = log.select(*VERSION_KEY, *TIMESTAMPS, *STUDY_ATTRIBUTES)
     changes = drop_unchanged(versions, BY_VERSION, STUDY_ATTRIBUTES, null_as=PLACEHOLDERS)
-    return validity(changes, run_date, drop_copies=False).drop(*TIMESTAMPS)
+    return validity(changes, run_date).drop(*TIMESTAMPS)
 
 
 def chosen_exam_id() -> Column:

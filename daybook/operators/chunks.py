@@ -1,13 +1,14 @@
 """Neighbouring rows in a log in which one key may hold a large share of all rows.
 
 A window over a key sends all its rows to one task. Here each key's rows are cut into chunks of
-consecutive positions, and windows run over (key, chunk). To see across a cut, a chunk hosts a copy
-of the next chunk's first row as a guest. Only these single rows are ever grouped by key alone.
+consecutive positions, and the work is grouped by key and chunk. To see across a cut, a chunk hosts
+a copy of the next chunk's first row as a guest. Only these single rows are grouped by key alone.
 
 In a numbered log, a key with an ordinary history fits into chunk 0 and needs no guests. The search
 for guests is therefore a pushed-down filter on high positions, and the log is shuffled once.
 
-Results keep the ``CHUNK`` column, so that the next step can build on the same split.
+Copies of a row count once, and are dropped before the shuffle. Results keep the ``CHUNK`` column,
+so that the next step can build on the same split.
 """
 
 from collections.abc import Sequence
@@ -19,7 +20,7 @@ from pyspark.sql.types import IntegralType, TimestampType
 
 from daybook.config import SECONDS_PER_CHUNK, VERSIONS_PER_CHUNK, setting
 from daybook.functions.dates import epoch_seconds
-from daybook.functions.values import div
+from daybook.functions.values import div, finest_first
 
 CHUNK = "_chunk"
 _GUEST = "_guest"
@@ -38,9 +39,8 @@ class Ordering:
 
     @property
     def chunk_keys(self) -> list[str]:
-        return [*self.keys, CHUNK]
+        return [*finest_first(self.keys), CHUNK]
 
-    @property
     def position(self) -> Column:
         return F.col(self.by[0]) if len(self.by) == 1 else F.struct(*self.by)
 
@@ -48,7 +48,7 @@ class Ordering:
         return Window.partitionBy(*self.chunk_keys).orderBy(*self.by)
 
     def across_chunks(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(CHUNK)
+        return Window.partitionBy(*finest_first(self.keys)).orderBy(CHUNK)
 
 
 def with_chunk(rows: DataFrame, ordering: Ordering) -> DataFrame:
@@ -56,43 +56,49 @@ def with_chunk(rows: DataFrame, ordering: Ordering) -> DataFrame:
     return _in_chunks(rows, ordering)[0]
 
 
-def with_next(
-    rows: DataFrame, ordering: Ordering, columns: Sequence[str], drop_copies: bool = True
-) -> DataFrame:
-    """Adds ``next``: a struct of ``columns`` from the key's next row, null on its last row."""
-    hosts = _with_guests(rows, ordering, columns, drop_copies)
-    following = F.lead(F.struct(*columns)).over(ordering.within_chunk())
-    return hosts.withColumn("next", following).where(F.col(_GUEST).isNull()).drop(_GUEST)
+def with_next(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
+    """Adds ``next``: a struct with ``columns`` of the key's next row, null on its last row."""
+    hosts = _with_guests(rows, ordering, columns)
+    if _has_bounded_chunks(hosts, ordering):
+        paired = _paired(hosts, ordering, "next", "slice(_rows, 2, size(_rows))")
+    else:
+        following = F.lead(F.struct(*columns)).over(ordering.within_chunk())
+        paired = hosts.distinct().withColumn("next", following)
+    return paired.where(f"{_GUEST} IS NULL").drop(_GUEST)
 
 
-def with_previous(
-    rows: DataFrame, ordering: Ordering, columns: Sequence[str], drop_copies: bool = True
-) -> DataFrame:
-    """Adds ``previous``: a struct of ``columns`` from the key's row before, null on its first."""
-    hosts = _with_guests(rows, ordering, rows.columns, drop_copies)
-    preceding = F.lag(F.struct(*columns)).over(ordering.within_chunk())
+def with_previous(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
+    """Adds ``previous``: a struct with ``columns`` of the key's row before, null on its first."""
+    hosts = _with_guests(rows, ordering, rows.columns).drop(_GUEST)
+    if _has_bounded_chunks(hosts, ordering):
+        shifted = "concat(array(NULL), slice(_rows, 1, size(_rows) - 1))"
+        paired = _paired(hosts, ordering, "previous", shifted)
+    else:
+        preceding = F.lag(F.struct(*columns)).over(ordering.within_chunk())
+        paired = hosts.distinct().withColumn("previous", preceding)
     # A later chunk's first row meets its predecessor as a guest, so that is the copy to keep.
-    is_complete = F.col("previous").isNotNull() | (F.col(CHUNK) == 0)
-    return hosts.withColumn("previous", preceding).where(is_complete).drop(_GUEST)
+    return paired.where(f"previous IS NOT NULL OR {CHUNK} = 0")
 
 
-def with_last_known(
-    rows: DataFrame, ordering: Ordering, columns: Sequence[str], drop_copies: bool = True
-) -> DataFrame:
+def with_last_known(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
     """Adds ``last_known``: a struct of each column's latest non-null value up to this row."""
-    rows = with_chunk(rows, ordering)
+    rows, position = with_chunk(rows, ordering), ordering.position()
     chunk_ends = rows.groupBy(*ordering.chunk_keys).agg(
-        *(F.max_by(c, F.when(F.col(c).isNotNull(), ordering.position)).alias(c) for c in columns)
+        *(F.max_by(c, F.when(F.isnotnull(c), position)).alias(c) for c in columns)
     )
     earlier_chunks = ordering.across_chunks().rowsBetween(Window.unboundedPreceding, -1)
     # These guests have no position, so they sort before the rows of their host.
     guests = chunk_ends.withColumns(
         {c: F.last(c, ignorenulls=True).over(earlier_chunks) for c in columns}
-    ).where(F.col(CHUNK) > 0)
+    )
+    hosts = _host(rows, guests.where(f"{CHUNK} > 0"))
+    if _has_bounded_chunks(hosts, ordering):
+        hosts = packed(hosts, ordering).select(*ordering.chunk_keys, F.inline("_rows"))
+    else:
+        hosts = hosts.distinct()
     so_far = ordering.within_chunk().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     known = F.struct(*(F.last(c, ignorenulls=True).over(so_far).alias(c) for c in columns))
-    hosts = _host(rows, guests, ordering, drop_copies)
-    return hosts.withColumn("last_known", known).where(F.col(_GUEST).isNull()).drop(_GUEST)
+    return hosts.withColumn("last_known", known).where(f"{_GUEST} IS NULL").drop(_GUEST)
 
 
 def with_key_minimum(rows: DataFrame, ordering: Ordering, name: str, value: Column) -> DataFrame:
@@ -101,8 +107,8 @@ def with_key_minimum(rows: DataFrame, ordering: Ordering, name: str, value: Colu
     minima = (
         rows.groupBy(*ordering.chunk_keys)
         .agg(F.min(value).alias(name))
-        .withColumn(name, F.min(name).over(Window.partitionBy(*ordering.keys)))
-        .where(F.col(name).isNotNull())
+        .withColumn(name, F.min(name).over(Window.partitionBy(*finest_first(ordering.keys))))
+        .where(F.isnotnull(name))
     )
     return rows.join(minima, ordering.chunk_keys, "left")
 
@@ -112,19 +118,34 @@ def for_each_chunk(side: DataFrame, log: DataFrame, ordering: Ordering) -> DataF
 
     A join on ``ordering.chunk_keys`` then leaves the log's rows where they are.
     """
-    _, later = _in_chunks(log, ordering)
-    chunks = later.select(*ordering.keys, F.explode(F.array(F.lit(0), CHUNK)).alias(CHUNK))
+    log, is_later = _in_chunks(log, ordering)
+    chunks = log.where(is_later).selectExpr(*ordering.keys, f"explode(array(0, {CHUNK})) {CHUNK}")
     return side.join(chunks.distinct(), list(ordering.keys), "left").fillna({CHUNK: 0})
 
 
+def packed(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    """One row for each bounded chunk, with its distinct ``_rows`` in order.
+
+    This drops copies and gathers the chunk in one shuffle, where a window would need two.
+    """
+    others = [c for c in rows.columns if c not in (*ordering.chunk_keys, *ordering.by)]
+    in_order = F.sort_array(F.collect_set(F.struct(*ordering.by, *others)))
+    return rows.groupBy(*ordering.chunk_keys).agg(in_order.alias("_rows"))
+
+
 def _is_numbered(rows: DataFrame, ordering: Ordering) -> bool:
     return isinstance(rows.schema[ordering.by[0]].dataType, IntegralType)
 
 
-def _in_chunks(rows: DataFrame, ordering: Ordering) -> tuple[DataFrame, DataFrame]:
-    """All rows with their chunk, and those beyond chunk 0."""
+def _has_bounded_chunks(rows: DataFrame, ordering: Ordering) -> bool:
+    """Whether a counter alone orders the rows. A chunk then has no more rows than numbers."""
+    return len(ordering.by) == 1 and _is_numbered(rows, ordering)
+
+
+def _in_chunks(rows: DataFrame, ordering: Ordering) -> tuple[DataFrame, Column]:
+    """The rows with their chunk, and the cheapest condition for lying beyond chunk 0."""
     if CHUNK in rows.columns:
-        return rows, rows.where(F.col(CHUNK) > 0)
+        return rows, F.col(CHUNK) > 0
     position = F.col(ordering.by[0])
     if _is_numbered(rows, ordering):
         width = setting(rows.sparkSession, VERSIONS_PER_CHUNK)
@@ -132,32 +153,28 @@ def _in_chunks(rows: DataFrame, ordering: Ordering) -> tuple[DataFrame, DataFram
         width = setting(rows.sparkSession, SECONDS_PER_CHUNK)
         has_zone = rows.schema[ordering.by[0]].dataType == TimestampType()
         position = F.unix_seconds(position) if has_zone else epoch_seconds(position)
-    rows = rows.withColumn(CHUNK, div(F.greatest(position, F.lit(0)), width))
-    return rows, rows.where(position >= width)
+    return rows.withColumn(CHUNK, div(F.greatest(position, F.lit(0)), width)), position >= width
 
 
-def _with_guests(
-    rows: DataFrame, ordering: Ordering, columns: Sequence[str], drop_copies: bool
-) -> DataFrame:
+def _with_guests(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
     """Gives every chunk the position and ``columns`` of the first row in the key's next chunk."""
-    rows, later = _in_chunks(rows, ordering)
+    (rows, is_later), position = _in_chunks(rows, ordering), ordering.position()
     carried = [c for c in dict.fromkeys([*ordering.by, *columns]) if c not in ordering.chunk_keys]
     guests = (
-        later.groupBy(*ordering.chunk_keys)
-        .agg(*(F.min_by(c, ordering.position).alias(c) for c in carried))
+        rows.where(is_later)
+        .groupBy(CHUNK, *finest_first(ordering.keys))
+        .agg(*(F.min_by(c, position).alias(c) for c in carried))
         .withColumn(CHUNK, F.lag(CHUNK, default=0).over(ordering.across_chunks()))
     )
-    return _host(rows, guests, ordering, drop_copies)
-
-
-def _host(rows: DataFrame, guests: DataFrame, ordering: Ordering, drop_copies: bool) -> DataFrame:
-    hosts = rows.unionByName(guests.withColumn(_GUEST, F.lit(True)), allowMissingColumns=True)
-    if not drop_copies:
-        return hosts
-    if len(ordering.by) > 1 or not _is_numbered(rows, ordering):
-        return hosts.distinct()
-    # A chunk of a numbered log has no more distinct rows than numbers. As a set of that bounded
-    # size it sheds copies before the shuffle, and arrives partitioned the way the window needs.
-    row = F.struct(*(c for c in hosts.columns if c not in ordering.chunk_keys))
-    sets = hosts.groupBy(*ordering.chunk_keys).agg(F.collect_set(row).alias("_rows"))
-    return sets.select(*ordering.chunk_keys, F.inline("_rows"))
+    return _host(rows, guests)
+
+
+def _host(rows: DataFrame, guests: DataFrame) -> DataFrame:
+    return rows.unionByName(guests.withColumn(_GUEST, F.lit(True)), allowMissingColumns=True)
+
+
+def _paired(rows: DataFrame, ordering: Ordering, name: str, shifted_rows: str) -> DataFrame:
+    """Each row of a packed chunk beside the element at its place in ``shifted_rows``."""
+    pairs = f"inline(arrays_zip(_rows, {shifted_rows})) AS (_row, {name})"
+    unpacked = packed(rows, ordering).selectExpr(*ordering.chunk_keys, pairs)
+    return unpacked.selectExpr(*ordering.keys, CHUNK, "_row.*", name)

@@ -6,7 +6,7 @@ Time is cut into blocks of 62 days, and one long holds any set of days in a bloc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.intervals import END, START, bounds, into_pieces, non_empty
+from daybook.operators.intervals import END, START, bounds, non_empty
 
 BLOCK, DAYS = "_block", "_days"
 _BLOCK_LENGTH = 62
@@ -40,27 +40,30 @@ def first_day(days: Column) -> Column:
     return F.when(days != 0, _day_at(_lowest_bit(days)))
 
 
+def blocks_of_interval() -> Column:
+    return F.sequence(block_of(START), block_of(END))
+
+
 def to_day_sets(intervals: DataFrame) -> DataFrame:
     """Replaces each interval by one ``(BLOCK, DAYS)`` row for every block that it overlaps."""
-    blocks = F.explode(F.sequence(block_of(START), block_of(END)))
-    days = days_from_to(F.col(START), F.col(END))
-    return non_empty(intervals).withColumn(BLOCK, blocks).withColumn(DAYS, days).drop(START, END)
+    blocks = non_empty(intervals).withColumn(BLOCK, F.explode(blocks_of_interval()))
+    return blocks.withColumn(DAYS, days_from_to(F.col(START), F.col(END))).drop(START, END)
 
 
-def to_intervals(day_sets: DataFrame) -> DataFrame:
-    """Replaces each ``(BLOCK, DAYS)`` row by one interval for every unbroken run of its days."""
-    days = F.col(DAYS)
-    low, length = _lowest_bit(days), F.bit_count(days)
+def runs_of(days: Column) -> Column:
+    """An array with the ``bounds`` of every unbroken run in a set of the row's block."""
 
     def days_in(mask: Column) -> Column:
         offsets = F.sequence(F.lit(0), F.lit(_BLOCK_LENGTH - 1))
         return F.transform(F.filter(offsets, lambda i: F.bit_get(mask, i) == 1), _day_at)
 
-    run_starts, run_ends = without(days, F.shiftleft(days, 1)), without(days, F.shiftright(days, 1))
-    runs = F.when(
-        F.bit_count(run_starts) == 1, F.array(bounds(_day_at(low), _day_at(low + length - 1)))
-    ).otherwise(F.zip_with(days_in(run_starts), days_in(run_ends), bounds))
-    return into_pieces(day_sets.where(days != 0), runs).drop(BLOCK, DAYS)
+    starts, ends = without(days, F.shiftleft(days, 1)), without(days, F.shiftright(days, 1))
+    only_run = bounds(_day_at(_lowest_bit(starts)), _day_at(_lowest_bit(ends)))
+    return (
+        F.when(days == 0, F.array())
+        .when(F.bit_count(starts) == 1, F.array(only_run))
+        .otherwise(F.zip_with(days_in(starts), days_in(ends), bounds))
+    )
 
 
 def _bit(offset: Column) -> Column:

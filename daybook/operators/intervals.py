@@ -54,14 +54,8 @@ def split_at(intervals: DataFrame, day: Column) -> DataFrame:
     start, end, cut = F.col(START), F.col(END), F.col("_cut")
     halves = F.array(bounds(start, F.date_sub(cut, 1)), bounds(cut, end))
     pieces = F.when((start < cut) & (cut <= end), halves).otherwise(F.array(bounds(start, end)))
-    return into_pieces(intervals.withColumn("_cut", day), pieces).drop("_cut")
-
-
-def into_pieces(intervals: DataFrame, pieces: Column) -> DataFrame:
-    """One row for each element of ``pieces``, an array of ``bounds``."""
-    return intervals.select(
-        *(c for c in intervals.columns if c not in (START, END)), F.inline(pieces)
-    )
+    others = [c for c in intervals.columns if c not in (START, END)]
+    return intervals.withColumn("_cut", day).select(*others, F.inline(pieces))
 
 
 def split_by_period(intervals: DataFrame, calendar: PeriodCalendar, name: str) -> DataFrame:

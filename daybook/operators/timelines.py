@@ -8,43 +8,54 @@ Operators that accept overlapping intervals first aggregate them down to such a
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import day_of
 from daybook.functions.periods import PeriodCalendar
-from daybook.operators.day_sets import BLOCK, DAYS, to_day_sets, to_intervals, without
+from daybook.functions.values import finest_first
+from daybook.operators import day_sets
+from daybook.operators.day_sets import BLOCK, DAYS
 from daybook.operators.intervals import END, START, bounds, clip, covers, n_days, non_empty
 from daybook.operators.versions import latest_rows
 
 
+def in_time_order(keys: Sequence[str], *values: str) -> WindowSpec:
+    """A window over each key's intervals, or over those among them with equal ``values``."""
+    return Window.partitionBy(*finest_first(keys), *values).orderBy(START)
+
+
 def resolve_overlaps(intervals: DataFrame, keys: Sequence[str], priority: str) -> DataFrame:
     """A timeline that gives each covered day to the covering interval with the highest priority.
 
-    The result comes in pieces of at most two months, which ``merge_adjacent`` joins.
+    An interval that touches no other stays whole. The few others are turned into sets of days, and
+    each keeps the days that no higher one has. They come out in pieces of at most two months, which
+    ``merge_adjacent`` joins.
     """
     carried = [c for c in intervals.columns if c not in (*keys, START, END)]
-    contenders = (
-        to_day_sets(intervals)
-        .groupBy(*keys, BLOCK, DAYS)
+    start, end, order = F.col(START), F.col(END), in_time_order(keys)
+    latest_end = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    by_priority = Window.partitionBy(*finest_first(keys), BLOCK).orderBy(F.desc(priority))
+    taken = F.bit_or(DAYS).over(by_priority.rowsBetween(Window.unboundedPreceding, -1))
+    is_contested = F.col("_is_contested")
+    settled = (
+        non_empty(intervals)
+        .groupBy(*finest_first(keys), START, END)
         .agg(*(F.max_by(c, priority).alias(c) for c in carried))
-        .repartition(*keys)
+        .withColumn("_is_contested", (start <= latest_end) | (F.lead(start).over(order) <= end))
+        .withColumn(BLOCK, F.explode_outer(F.when(is_contested, day_sets.blocks_of_interval())))
+        .withColumn(DAYS, day_sets.days_from_to(start, end))
+        .withColumn(DAYS, day_sets.without(F.col(DAYS), F.coalesce(taken, F.lit(0))))
     )
-    by_priority = Window.partitionBy(*keys, BLOCK).orderBy(F.desc(priority))
-    taken = F.bit_or(DAYS).over(by_priority.rowsBetween(Window.unboundedPreceding, -1))
-    won = without(F.col(DAYS), F.coalesce(taken, F.lit(0)))
-    return to_intervals(contenders.withColumn(DAYS, won))
+    won = F.when(is_contested, day_sets.runs_of(F.col(DAYS))).otherwise(F.array(bounds(start, end)))
+    return settled.select(*keys, *carried, F.inline(won))
 
 
 def merge_adjacent(
     timeline: DataFrame, keys: Sequence[str], values: Sequence[str], *aggregates: Column
 ) -> DataFrame:
     """One row for each longest run of a key's consecutive days with equal ``values``."""
-    so_far = (
-        Window.partitionBy(*keys, *values)
-        .orderBy(START)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = in_time_order(keys, *values).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # The number of days skipped so far stays the same exactly as long as a run is unbroken.
     skipped = F.unix_date(END) - F.sum(n_days()).over(so_far)
     return (
@@ -67,7 +78,7 @@ def coverage(
         F.struct(F.col(START), weight.alias("_step")),
         F.struct(F.date_add(END, 1).alias(START), (-weight).alias("_step")),
     )
-    by_day = Window.partitionBy(*keys).orderBy(START)
+    by_day = in_time_order(keys)
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         non_empty(intervals)
@@ -112,7 +123,7 @@ def align(timeline: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFra
         F.col("_cut").alias(START),
         F.when(F.col("_cut") == F.col(START), F.struct(END, *added)).alias("_other"),
     )
-    by_day = Window.partitionBy(*keys).orderBy(START)
+    by_day = in_time_order(keys)
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     swept = starts.unionByName(cuts, allowMissingColumns=True).select(
         *keys,
@@ -138,7 +149,7 @@ def with_gaps(layers: DataFrame, keys: Sequence[str]) -> DataFrame:
     distinct intervals, each of which may have any number of copies.
     """
     values = [c for c in layers.columns if c not in (*keys, START, END)]
-    by_start = Window.partitionBy(*keys).orderBy(START)
+    by_start = in_time_order(keys)
     earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
     swept = (
         non_empty(layers)
@@ -189,7 +200,7 @@ def daily_timeline(
     A key's final row lasts until ``last_day``, and is reversed if it starts after that.
     """
     winners = latest_rows(rows.withColumn(START, day_of(by[0])), [*keys, START], by)
-    replaced_on = F.lead(START).over(Window.partitionBy(*keys).orderBy(START))
+    replaced_on = F.lead(START).over(in_time_order(keys))
     return winners.withColumn(END, F.coalesce(F.date_sub(replaced_on, 1), F.lit(last_day)))
 
 

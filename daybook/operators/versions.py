@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import day_of
-from daybook.functions.values import differs
+from daybook.functions.values import differs, finest_first
 from daybook.operators.chunks import Ordering, with_next, with_previous
 from daybook.operators.intervals import END, START
 
@@ -39,7 +39,6 @@ def with_validity(
     changed_at: str,
     run_date: date,
     start: Column | None = None,
-    drop_copies: bool = True,
 ) -> DataFrame:
     """Adds the closed range of days on which each row was its key's current one.
 
@@ -53,7 +52,7 @@ def with_validity(
         END: F.coalesce(F.date_sub(replaced_on, 1), F.lit(run_date)),
         IS_OPEN: replaced_on.isNull(),
     }
-    return with_next(rows, ordering, [changed_at], drop_copies).withColumns(validity).drop("next")
+    return with_next(rows, ordering, [changed_at]).withColumns(validity).drop("next")
 
 
 def advance_run_date(intervals: DataFrame, run_date: date) -> DataFrame:
@@ -66,26 +65,20 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Data
 
     As an aggregate, it reduces a busy key to one row per task before the shuffle.
     """
-    others = [c for c in rows.columns if c not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*by)).alias("_row"))
-    return latest.select(*keys, "_row.*")
+    latest = F.max_by(F.struct(*(c for c in rows.columns if c not in keys)), F.struct(*by))
+    return rows.groupBy(*finest_first(keys)).agg(latest.alias("_row")).select(*keys, "_row.*")
 
 
 def latest_matching(
-    rows: DataFrame, keys: Sequence[str], timestamp: str, condition: Column, tie_break: str
+    rows: DataFrame, keys: Sequence[str], by: Sequence[str], condition: Column
 ) -> DataFrame:
-    """All rows of a key at the latest time at which any of its rows met the condition.
+    """All rows of a key that share their time with its latest row that meets the condition.
 
-    Among those that meet it themselves, ``wins_tie`` marks the highest ``tie_break``.
+    ``by`` orders the rows and begins with their time. The added struct ``latest`` holds these
+    columns of that latest row, which tells it apart from the rows that tie with it.
     """
-    latest = (
-        rows.where(condition)
-        .groupBy(*keys)
-        .agg(F.max(F.struct(timestamp, F.col(tie_break).alias("_winner"))).alias("_latest"))
-        .select(*keys, "_latest.*")
-    )
-    wins_tie = (condition & (F.col(tie_break) == F.col("_winner"))).eqNullSafe(True)
-    return rows.join(latest, [*keys, timestamp]).withColumn("wins_tie", wins_tie).drop("_winner")
+    latest = rows.where(condition).groupBy(*keys).agg(F.max(F.struct(*by)).alias("latest"))
+    return rows.join(latest.select("*", f"latest.{by[0]}"), [*keys, by[0]])
 
 
 def replace_groups(

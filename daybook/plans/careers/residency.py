@@ -25,7 +25,15 @@ def residency_origins(
 
     Ties all stay. ``strict_choice`` marks the one to use where a user needs a single career.
     """
-    return careers.origins(Inputs(spark, source), excluded_ids)
+    return careers.origins(Inputs(spark, source), excluded_ids).select(
+        "user_id",
+        "source_region",
+        "version",
+        "occupation_name",
+        "reported_at",
+        "origin_date",
+        "strict_choice",
+    )
 
 
 def career_stages(
@@ -41,7 +49,7 @@ def career_stages(
     """
     inputs = Inputs(spark, source)
     return careers.stages(careers.origins(inputs, excluded_ids), inputs, specialist_horizon).select(
-        user_guid(F.lit(EU)).alias("user_guid"),
+        user_guid().alias("user_guid"),
         "user_id",
         "source_region",
         "version",

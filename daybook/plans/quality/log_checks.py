@@ -12,6 +12,7 @@ from daybook.functions.rules import EU, US
 from daybook.model import feed
 from daybook.model.log import BY_VERSION, is_excluded, validity
 from daybook.operators.chunks import Ordering, with_last_known, with_previous
+from daybook.operators.disorder import out_of_order_rows
 from daybook.operators.intervals import n_days
 from daybook.operators.timelines import coverage
 from daybook.session import output_folder
@@ -42,7 +43,7 @@ def version_log_validation(
     is_clean = F.size(F.array_remove("rules", _HARMLESS_RULE)) == 0
     table = checked_log(spark, output_folder(spark, output))
     table.write(
-        with_previous(versions, BY_VERSION, ["updated_at"], drop_copies=False)
+        with_previous(versions, BY_VERSION, ["updated_at"])
         .select(*versions.columns, F.array_compact(F.array(*broken)).alias("rules"))
         .withColumn("verdict", F.when(is_clean, CLEAN).otherwise(QUARANTINE))
     )
@@ -83,13 +84,12 @@ def version_gaps(spark: SparkSession, source: str) -> DataFrame:
             (version - 1).alias("missing_to"),
         )
     )
-    deliveries = feed.usable(inputs.table("profile_feed")).select(*VERSION_KEY).distinct()
-    deliveries = deliveries.withColumn("is_delivery", F.lit(True))
+    deliveries = feed.usable(inputs.table("profile_feed"))
+    deliveries = deliveries.select(*VERSION_KEY, F.lit(True).alias("is_delivery"))
     placed = with_last_known(
         gaps.unionByName(deliveries, allowMissingColumns=True),
         Ordering(USER, ["version", "is_delivery"]),
         ["missing_from", "missing_to"],
-        drop_copies=False,
     )
     return (
         placed.select(*VERSION_KEY, "is_delivery", "last_known.*")
@@ -109,6 +109,17 @@ def duplicate_day_ranges(
     return overlaps.withColumn("n_extra_rows", n_days() * (F.col("n_versions") - 1))
 
 
+def misdated_versions(spark: SparkSession, source: str) -> DataFrame:
+    """The fewest versions whose times must be wrong for each user's log to run forward in time.
+
+    Each comes with the earliest and latest time that would fit between the versions around it.
+    """
+    misdated = out_of_order_rows(Inputs(spark, source).log, BY_VERSION, "updated_at")
+    return misdated.withColumnsRenamed(
+        {"earliest": "earliest_possible", "latest": "latest_possible"}
+    )
+
+
 def busy_accounts(
     spark: SparkSession,
     source: str,

@@ -2,25 +2,21 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.config import RUN_DATE
 from daybook.functions.dates import days_between
 from daybook.model import studies
 from daybook.operators.intervals import END, START, n_days
-from daybook.operators.timelines import coverage
+from daybook.operators.timelines import coverage, in_time_order
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import USER
 
 
-def _in_time_order() -> WindowSpec:
-    return Window.partitionBy(*USER).orderBy(START)
-
-
 def status_spells(spark: SparkSession, source: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The daily status history, compressed to one row per unbroken stay in a status."""
-    order = _in_time_order()
+    order = in_time_order(USER)
     return studies.spells(Inputs(spark, source), run_date).select(
         *USER,
         F.row_number().over(order).cast("long").alias("spell_no"),
@@ -54,7 +50,7 @@ def first_status_days(spark: SparkSession, source: str, *, run_date: date = RUN_
 
 def status_transitions(spark: SparkSession, source: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Monthly moves between statuses, split into those caused by an edit and those by time."""
-    before = F.lag(F.struct("status", END, "last_version")).over(_in_time_order())
+    before = F.lag(F.struct("status", END, "last_version")).over(in_time_order(USER))
     by_edit = F.col("first_version") != F.col("before.last_version")
     return (
         studies.spells(Inputs(spark, source), run_date)
@@ -80,7 +76,7 @@ def status_durations(spark: SparkSession, source: str, *, run_date: date = RUN_D
 
     The percentiles are exact. They are read from a histogram with one row per length in days.
     """
-    is_finished = F.lead(START).over(_in_time_order()).isNotNull()
+    is_finished = F.lead(START).over(in_time_order(USER)).isNotNull()
     group = Window.partitionBy("region", "status")
     histogram = (
         studies.spells(Inputs(spark, source), run_date)

@@ -6,6 +6,9 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from daybook.config import MAX_BROADCAST_ROWS, setting
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -62,3 +65,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Checkpoints narrow rows and counts them. They are marked for broadcast only if they are few.
+
+    Beyond that they are joined by a shuffle, in which adaptive execution splits oversized keys.
+    """
+    rows = checkpointed(rows)
+    is_small = rows.count() <= setting(rows.sparkSession, MAX_BROADCAST_ROWS)
+    return F.broadcast(rows) if is_small else rows.hint("merge")
