@@ -24,7 +24,7 @@ def fold(text: Column | str) -> Column:
     """Removes differences of case and accents, whether these are composed or decomposed."""
     lowered = F.replace(F.lower(text), F.lit("ß"), F.lit("ss"))
     plain = F.translate(lowered, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    return F.regexp_replace(plain, r"[̀-ͯ]", "")
+    return F.regexp_replace(plain, r"\p{InCombiningDiacriticalMarks}", "")
 
 
 def words(text: Column | str) -> Column:

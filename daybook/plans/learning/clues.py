@@ -89,6 +89,6 @@ def votes(clues: DataFrame, calibration: DataFrame) -> DataFrame:
 
 def voted(fraction: float) -> Column:
     """An aggregate over votes: the month by which this fraction of their weight is reached."""
-    # Whole weights keep the result independent of the order of rows.
-    weight = F.ceil(1e7 / F.col("spread") ** 3)
+    # Inverse variances, scaled to whole numbers so that the order of rows cannot matter.
+    weight = F.ceil(1e6 / F.col("spread") ** 2)
     return F.round(F.percentile("vote", fraction, weight)).cast("long")

@@ -30,8 +30,8 @@ _CHOICES = {
     "study_objective_id": [0, 1, 2, 99, None],
     "stage": ["preclinical", "clinical", "final year", "residency", "practice", "", None],
     "occupation_text": [
-        None, "", " ", "\t", "resident", " Resident\t", "RESIDENT\r\n1", "é", "é", "医学生",
-        "É", "long " * 300,
+        None, "", " ", "\t", "resident", " Resident\t", "RESIDENT\r\n1", "é", "医学生",
+        "e\N{COMBINING ACUTE ACCENT}", "É", "long " * 300,
     ],
 }
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, datetime, timedelta
+from itertools import groupby
 from pathlib import Path
 
 import duckdb
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from daybook.definitions import definition
 from daybook.sources.schemas import SCHEMAS
@@ -25,6 +26,12 @@ def days_from(first: date, last: date) -> list[date]:
     return [first + timedelta(days=n) for n in range((last - first).days + 1)]
 
 
+def changes_of(daily_rows: list[Row], column: str) -> list[tuple[str, object]]:
+    """The days on which a column of one user's rows takes a new value, each with that value."""
+    runs = groupby(sorted(daily_rows, key=lambda row: row.date), lambda row: row[column])
+    return [(str(next(rows).date), value) for value, rows in runs]
+
+
 def version(number=1, updated="2020-01-01", created="2020-01-01", **values) -> dict:
     """A version of an EU student with user id 1, unless ``values`` says otherwise."""
     return {
