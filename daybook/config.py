@@ -17,6 +17,7 @@ SPECIALIST_HORIZON = date(2030, 1, 1)
 
 VERSIONS_PER_CHUNK = "spark.daybook.versionsPerChunk"
 SECONDS_PER_CHUNK = "spark.daybook.secondsPerChunk"
+ROWS_PER_CELL = "spark.daybook.rowsPerCell"
 TABLE_BUCKETS = "spark.daybook.tableBuckets"
 MAX_LOOKUP_BYTES = "spark.daybook.maxBroadcastLookupBytes"
 MAX_BROADCAST_ROWS = "spark.daybook.maxBroadcastRows"
@@ -24,6 +25,7 @@ MAX_BROADCAST_ROWS = "spark.daybook.maxBroadcastRows"
 _DEFAULTS = {
     VERSIONS_PER_CHUNK: 4096,
     SECONDS_PER_CHUNK: 600,
+    ROWS_PER_CELL: 500_000,
     TABLE_BUCKETS: 16,
     MAX_LOOKUP_BYTES: 8 * 1024 * 1024,
     MAX_BROADCAST_ROWS: 500_000,

@@ -34,6 +34,12 @@ def add_years(day: Column | str, years: Column | int) -> Column:
     return F.add_months(day, years * 12)
 
 
+def full_years_between(first: Column, last: Column) -> Column:
+    """How many anniversaries of ``first`` have come by ``last``."""
+    turns = year_of(last) - year_of(first)
+    return turns - (add_years(first, turns) > last).cast("int")
+
+
 def seconds_between(first: Column, last: Column) -> Column:
     """The whole seconds from one timestamp without zone to another, fractions cut off."""
     return (last - first).cast("long")

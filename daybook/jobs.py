@@ -2,8 +2,10 @@
 
 from daybook.plans.careers.residency import (
     career_stages,
+    occupation_month_end_headcount,
     occupation_timeline,
     residency_origins,
+    residency_projection_backtest,
     stated_vs_inferred_occupation,
 )
 from daybook.plans.daily.snapshot import user_snapshot
@@ -21,7 +23,12 @@ from daybook.plans.history.semesters import (
     semester_calendar_users,
     semester_segments,
 )
-from daybook.plans.history.validity import resolved_intervals, study_intervals, validity_intervals
+from daybook.plans.history.validity import (
+    profile_history,
+    resolved_intervals,
+    study_intervals,
+    validity_intervals,
+)
 from daybook.plans.learning.graduation import impute_graduation_year, true_career_path_inference
 from daybook.plans.learning.job_titles import occupation_text_groups
 from daybook.plans.learning.occupation_reader import occupation_from_text
@@ -35,7 +42,12 @@ from daybook.plans.maintenance.daily_tables import (
 )
 from daybook.plans.maintenance.version_tables import feed_upsert, validity_intervals_merge
 from daybook.plans.profiles.blanks import carry_forward_versions, profile_completeness
-from daybook.plans.profiles.edits import attribute_change_log, edit_sessions, time_to_physician
+from daybook.plans.profiles.edits import (
+    attribute_change_log,
+    edit_sessions,
+    save_activity_by_status,
+    time_to_physician,
+)
 from daybook.plans.profiles.specialities import (
     speciality_month_end_rollup,
     speciality_steady_state,
@@ -95,6 +107,7 @@ JOBS = {
         validity_intervals_merge,
         validity_intervals,
         resolved_intervals,
+        profile_history,
         study_intervals,
         exam_milestones,
         semester_segments,
@@ -103,6 +116,8 @@ JOBS = {
         residency_origins,
         career_stages,
         occupation_timeline,
+        occupation_month_end_headcount,
+        residency_projection_backtest,
         stated_vs_inferred_occupation,
         version_log_validation,
         version_gaps,
@@ -128,6 +143,7 @@ JOBS = {
         profile_completeness,
         attribute_change_log,
         edit_sessions,
+        save_activity_by_status,
         time_to_physician,
         speciality_month_end_rollup,
         top_specialities_by_status,

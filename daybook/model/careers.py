@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import day_of
@@ -16,38 +16,47 @@ from daybook.operators.stages import backdate_origin, project_stages
 from daybook.operators.timelines import overlay, with_gaps
 from daybook.operators.versions import latest_matching, latest_rows
 from daybook.sources.inputs import Inputs
-from daybook.sources.schemas import USER
+from daybook.sources.schemas import USER, VERSION_KEY
 
 CAREER = (*RESIDENCY_YEARS, SPECIALIST)
 _MONTHS_PER_STAGE = 12
 
 
+def residents(inputs: Inputs) -> DataFrame:
+    """The versions that have a time and name a residency year, repeated rows included."""
+    named = with_occupation(inputs.log.where(F.col("updated_at").isNotNull()), inputs)
+    in_residency = named.where(F.col("occupation_name").isin(*RESIDENCY_YEARS))
+    return in_residency.select(*VERSION_KEY, "updated_at", "occupation_name", "profession")
+
+
+def is_report() -> Column:
+    """Whether one of the ``residents`` counts as a report: only EU physicians' versions do."""
+    return (F.col("region") == EU) & (F.col("profession") == PHYSICIAN)
+
+
 def origins(inputs: Inputs, excluded_ids: Collection[int], strict: bool = False) -> DataFrame:
     """When each EU physician's residency began, dated back from their latest report.
 
-    A report is a version in which an EU physician names a residency year. By default, every version
-    that names one and shares the report's user id and time gives an origin, even in another region.
-    With ``strict``, only the report with the highest version does, so a user has a single origin.
+    By default, each of the ``residents`` that shares that report's user id and time gives an
+    origin, even in another region. With ``strict``, only the report with the highest version does.
     Either way the origin belongs to the EU user, and ``source_region`` tells where it came from.
     """
-    versions = with_occupation(inputs.versions("updated_at", "profession", "occupation_id"), inputs)
-    names_a_year = F.col("occupation_name").isin(*RESIDENCY_YEARS) & F.col("updated_at").isNotNull()
-    residents = versions.where(names_a_year).withColumn("source_region", F.col("region"))
-    is_report = (F.col("region") == EU) & (F.col("profession") == PHYSICIAN)
-    shown = ("source_region", "version", "occupation_name", "updated_at")
     if strict:
-        reports = residents.where(is_report).select(*USER, *shown)
-        latest = latest_rows(reports, USER, ["updated_at", "version"])
-        latest = latest.withColumn("strict_choice", F.lit(True))
+        reports = residents(inputs).where(is_report())
+        latest = latest_rows(reports, USER, ["updated_at", "version"]).withColumns(
+            {"source_region": F.col("region"), "strict_choice": F.lit(True)}
+        )
     else:
         order = ["updated_at", "version", "region"]
-        is_latest = (F.struct(*order) == F.col("latest")).alias("strict_choice")
-        source_accounts = inputs.accounts.withColumnRenamed("region", "source_region")
-        latest = (
-            latest_matching(residents, ["user_id"], order, is_report)
-            .select("latest.region", "user_id", *shown, is_latest)
-            .distinct()
-            .join(source_accounts, ["source_region", "user_id"], "left_semi")
+        tied = latest_matching(residents(inputs).distinct(), ["user_id"], order, is_report())
+        latest = tied.join(inputs.accounts.distinct(), list(USER)).select(
+            "latest.region",
+            "user_id",
+            "version",
+            "updated_at",
+            "occupation_name",
+            F.col("region").alias("source_region"),
+            (F.struct(*order) == F.col("latest")).alias("strict_choice"),
         )
     origin_date = backdate_origin(
         day_of("reported_at"), F.col("occupation_name"), CAREER, _MONTHS_PER_STAGE

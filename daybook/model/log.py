@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import day_of
-from daybook.operators.chunks import CHUNK, Ordering, for_each_chunk
+from daybook.operators.chunks import CHUNK, Ordering, for_each_chunk, with_chunk
 from daybook.operators.intervals import END, START
 from daybook.operators.timelines import resolve_overlaps
 from daybook.operators.versions import latest_rows, with_validity
+from daybook.session import broadcast_if_few
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import TIMESTAMPS, USER, VERSION_KEY
 
@@ -35,6 +36,13 @@ def current_versions(versions: DataFrame) -> DataFrame:
     return latest_rows(versions, USER, ["version"])
 
 
+def versions_of(users: DataFrame, log: DataFrame) -> DataFrame:
+    """The log rows of some distinct users. Unlike a join on the user, it gathers no user."""
+    chunks = broadcast_if_few(for_each_chunk(users, log, BY_VERSION))
+    kept = with_chunk(log, BY_VERSION).join(chunks, BY_VERSION.chunk_keys, "left_semi")
+    return kept.select(log.columns)
+
+
 def is_excluded(excluded_ids: Collection[int]) -> Column:
     return F.col("user_id").isin(list(excluded_ids))
 
@@ -44,5 +52,5 @@ def of_known_users(rows: DataFrame, inputs: Inputs, excluded_ids: Collection[int
     rows = rows.where(~is_excluded(excluded_ids))
     if CHUNK not in rows.columns:
         return rows.join(inputs.accounts, list(USER), "left_semi")
-    accounts = for_each_chunk(inputs.accounts, inputs.log, BY_VERSION)
+    accounts = for_each_chunk(inputs.accounts.distinct(), inputs.log, BY_VERSION)
     return rows.join(accounts, BY_VERSION.chunk_keys, "left_semi")

@@ -14,11 +14,9 @@ from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import TIMESTAMPS, USER
 
 LABELLED_IDS = ("aspired_speciality_id", "occupation_id", "study_objective_id")
+PROFILE_ATTRIBUTES = ("stage", "profession", "occupation_text", *LABELLED_IDS)
 
-PROFILE_COLUMNS = (
-    "user_guid",
-    *USER,
-    "date",
+PROFILE_VALUES = (
     "study_objective",
     "stage",
     "profession",
@@ -28,6 +26,7 @@ PROFILE_COLUMNS = (
     "occupation_label",
     "occupation_text",
 )
+PROFILE_COLUMNS = ("user_guid", *USER, "date", *PROFILE_VALUES)
 
 
 def with_speciality(rows: DataFrame, inputs: Inputs) -> DataFrame:
@@ -68,7 +67,7 @@ def profile_intervals(
     inputs: Inputs, run_date: date, excluded_ids: Collection[int] = EXCLUDED_USER_IDS
 ) -> DataFrame:
     """The labelled versions of known users with their intervals, empty ones included."""
-    versions = inputs.versions(*TIMESTAMPS, "stage", "profession", "occupation_text", *LABELLED_IDS)
+    versions = inputs.versions(*TIMESTAMPS, *PROFILE_ATTRIBUTES)
     known = of_known_users(validity(versions, run_date), inputs, excluded_ids)
     labelled = with_labels(known, inputs).withColumn("user_guid", user_guid())
     return labelled.drop(*TIMESTAMPS, *LABELLED_IDS)

@@ -1,16 +1,14 @@
-"""The fewest rows to drop from a numbered log so that its times never decrease.
+"""The fewest rows to drop from a numbered log so that each key's times never decrease.
 
-This is a longest non-decreasing subsequence per key, solved without gathering a long key in one
-task. Each chunk is first solved alone. No solution can keep more of a chunk than that, so if the
-chunks' solutions fit end to end, together they are the best one. Where two don't fit, the chunks
-around the cut are pooled into one stretch and solved again, with a wider reach each time.
+Each chunk is first solved alone. No solution can keep more of a chunk than that, so if the chunks'
+solutions fit end to end, together they are the best one. Stray wrong times hardly ever sit at a
+cut, so this one pass is normally all.
 
-Stray wrong times hardly ever sit at a cut, so stretches stay a few chunks long. Only a key whose
-times are scrambled throughout ends up as one stretch.
+Where two solutions don't fit, the chunks around the cut are pooled into a stretch that is solved
+as a whole. This repeats, with a wider reach each time, until everything fits.
 """
 
 import sys
-from bisect import bisect_right
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.chunks import CHUNK, Ordering, packed, with_chunk
+from daybook.operators.rises import longest_rises, mark_longest_rise
 from daybook.operators.versions import replace_groups
 from daybook.session import broadcast_if_few, checkpointed
 
@@ -42,17 +41,18 @@ def out_of_order_rows(log: DataFrame, ordering: Ordering, time: str) -> DataFram
         *ordering.chunk_keys, F.col(number).cast("long").alias("number"), F.col(time).alias("time")
     )
     ordering = Ordering(ordering.keys, ["number"])
-    solved, reach = _with_misfits(_solve_chunks(rows, ordering), ordering), 0
+    solved = _solutions(rows, ordering).withColumn("stretch", F.col(CHUNK))
+    solved, reach = _with_misfits(solved, ordering), 0
     while not solved.where("misfit").isEmpty():
         pooled = broadcast_if_few(_pool(solved, ordering, reach))
-        again = _solve_stretches(rows.join(pooled, ordering.chunk_keys, "left_semi"), pooled, ordering)
-        solved = replace_groups(solved.drop("misfit"), pooled, again, ordering.chunk_keys)
-        solved, reach = _with_misfits(solved, ordering), 2 * reach + 1
+        again = _solve_pooled(rows, pooled, ordering)
+        solved = replace_groups(solved.select(again.columns), pooled, again, ordering.chunk_keys)
+        solved, reach = _with_misfits(solved, ordering), 4 * reach + 3
 
-    by_key = Window.partitionBy(*ordering.keys).rangeBetween(Window.unboundedPreceding, -1)
+    later_chunks = Window.partitionBy(*ordering.keys).orderBy(F.desc(CHUNK))
+    after = F.min("first").over(later_chunks.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        solved.withColumn("before", F.max("last").over(by_key.orderBy("stretch")))
-        .withColumn("after", F.min("first").over(by_key.orderBy(F.desc("stretch"))))
+        solved.withColumn("after", after)
         .select(*ordering.keys, "before", "after", F.inline("dropped"))
         .select(
             *ordering.keys,
@@ -65,14 +65,16 @@ def out_of_order_rows(log: DataFrame, ordering: Ordering, time: str) -> DataFram
 
 
 def _with_misfits(solved: DataFrame, ordering: Ordering) -> DataFrame:
-    """Marks the first chunk of each stretch that begins before the previous stretch ends."""
-    before = F.lag(F.struct("stretch", "last")).over(ordering.across_chunks())
-    misfit = (F.col("stretch") != before["stretch"]) & (F.col("first") < before["last"])
-    return checkpointed(solved.withColumn("misfit", misfit))
+    """Marks each stretch that begins before the last kept time, on the chunk that names it."""
+    order = ordering.across_chunks()
+    before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.min("first").over(Window.partitionBy(*ordering.keys, "stretch"))
+    misfit = (F.col("stretch") == F.col(CHUNK)) & (begins < F.col("before"))
+    return checkpointed(solved.withColumn("before", before).withColumn("misfit", misfit))
 
 
 def _pool(solved: DataFrame, ordering: Ordering, reach: int) -> DataFrame:
-    """The chunks to solve again and their stretches, once cuts near a misfit are removed."""
+    """The chunks to solve again and their stretches, once the cuts near a misfit are removed."""
     order = ordering.across_chunks()
     is_near = F.bool_or("misfit").over(order.rowsBetween(-reach, reach)).eqNullSafe(True)
     is_cut = (F.col("stretch") == F.col(CHUNK)) & ~F.col("is_near")
@@ -86,71 +88,51 @@ def _pool(solved: DataFrame, ordering: Ordering, reach: int) -> DataFrame:
     )
 
 
-def _solve_chunks(rows: DataFrame, ordering: Ordering) -> DataFrame:
-    """Solves every chunk as a stretch of its own. Those already in order don't go to Python."""
+def _solve_pooled(rows: DataFrame, pooled: DataFrame, ordering: Ordering) -> DataFrame:
+    rows = checkpointed(rows.join(pooled, ordering.chunk_keys).distinct())
+    kept = longest_rises(rows, [*ordering.keys, "stretch"], "number", "time")
+    marked = rows.join(kept.withColumn("is_kept", F.lit(True)), kept.columns, "left")
+    return _solutions(marked.drop("stretch"), ordering).join(pooled, ordering.chunk_keys)
+
+
+def _solutions(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    """For each chunk, its ``first`` and ``last`` kept time and its ``dropped`` rows.
+
+    Rows are kept as their column ``is_kept`` says, or without it as is best for their chunk alone.
+    Only chunks that drop something go to Python.
+    """
 
     @F.arrow_udf(_SOLUTION_DDL)
-    def solve(chunks: pa.Array) -> pa.Array:
-        solutions = [_solve([chunk.values])[0] if chunk.is_valid else None for chunk in chunks]
-        return pa.array(solutions, _SOLUTION)
+    def describe(chunks: pa.Array) -> pa.Array:
+        return pa.array([_describe(c.values) if c.is_valid else None for c in chunks], _SOLUTION)
 
     times = F.col("_rows.time")
-    solution = solve(F.when(times != F.sort_array(times), F.col("_rows")))
+    if "is_kept" in rows.columns:
+        drops_some = F.exists("_rows.is_kept", F.isnull)
+    else:
+        drops_some = times != F.sort_array(times)
+    keeps_all = F.col("solution").isNull()
     return (
         packed(rows, ordering)
-        .withColumn("solution", solution)
+        .withColumn("solution", describe(F.when(drops_some, F.col("_rows"))))
         .select(
             *ordering.chunk_keys,
-            F.col(CHUNK).alias("stretch"),
-            F.coalesce("solution.first", F.element_at(times, 1)).alias("first"),
-            F.coalesce("solution.last", F.element_at(times, -1)).alias("last"),
+            F.when(keeps_all, F.array_min(times)).otherwise(F.col("solution.first")).alias("first"),
+            F.when(keeps_all, F.array_max(times)).otherwise(F.col("solution.last")).alias("last"),
             "solution.dropped",
         )
     )
 
 
-def _solve_stretches(rows: DataFrame, pooled: DataFrame, ordering: Ordering) -> DataFrame:
-    chunks = packed(rows, ordering).join(pooled, ordering.chunk_keys)
-    kept, chunk = pooled.columns, CHUNK
-
-    def solve(stretch: pa.Table) -> pa.Table:
-        stretch = stretch.sort_by(chunk)
-        solutions = _solve([packed_rows.values for packed_rows in stretch["_rows"]])
-        return stretch.select(kept).append_column("solution", pa.array(solutions, _SOLUTION))
-
-    fields = [*(f"{name} {kind}" for name, kind in pooled.dtypes), f"solution {_SOLUTION_DDL}"]
-    solved = chunks.groupBy(*ordering.keys, "stretch").applyInArrow(solve, ", ".join(fields))
-    return solved.select(*kept, "solution.*")
-
-
-def _solve(chunks: list[pa.StructArray]) -> list[dict]:
-    """For each chunk of a stretch: its dropped rows, and the stretch's first and last kept time."""
-    times = [time for chunk in chunks for time in chunk.field("time").cast(pa.int64()).to_pylist()]
-    keep = _longest_rise(times)
-    kept = [None, *(time for time, is_kept in zip(times, keep) if is_kept), None]
-    marked, n_passed, solutions = zip(times, keep), 0, []
-    for chunk in chunks:
-        dropped = []
-        for number, (time, is_kept) in zip(chunk.field("number").to_pylist(), marked):
-            if is_kept:
-                n_passed += 1
-            else:
-                dropped.append((number, time, kept[n_passed], kept[n_passed + 1]))
-        solutions.append({"first": kept[1], "last": kept[-2], "dropped": dropped})
-    return solutions
-
-
-def _longest_rise(values: list[int]) -> list[bool]:
-    """Marks the longest non-decreasing subsequence that takes the earliest places."""
-    # Patience sorting from the back gives the length of the longest rise that starts at each place.
-    piles, lengths = [], []
-    for value in reversed(values):
-        pile = bisect_right(piles, -value)
-        piles[pile : pile + 1] = [-value]
-        lengths.append(pile + 1)
-    keep, needed, floor = [], len(piles), min(values)
-    for value, length in zip(values, reversed(lengths)):
-        keep.append(length == needed and value >= floor)
-        if keep[-1]:
-            needed, floor = needed - 1, value
-    return keep
+def _describe(chunk: pa.StructArray) -> dict:
+    times = chunk.field("time").cast(pa.int64()).to_pylist()
+    is_marked = "is_kept" in chunk.type.names
+    marks = chunk.field("is_kept").to_pylist() if is_marked else mark_longest_rise(times)
+    kept = [None, *(time for time, is_kept in zip(times, marks) if is_kept), None]
+    dropped, n_passed = [], 0
+    for number, time, is_kept in zip(chunk.field("number").to_pylist(), times, marks):
+        if is_kept:
+            n_passed += 1
+        else:
+            dropped.append((number, time, kept[n_passed], kept[n_passed + 1]))
+    return {"first": kept[1], "last": kept[-2], "dropped": dropped}

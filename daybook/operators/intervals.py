@@ -86,6 +86,12 @@ def with_months(intervals: DataFrame) -> DataFrame:
     return months.withColumn("month", F.add_months(F.trunc(START, "month"), F.col("month")))
 
 
+def with_month_ends(intervals: DataFrame) -> DataFrame:
+    """One row for each ``month_end`` that an interval covers."""
+    months = with_months(intervals).withColumn("month_end", F.last_day("month"))
+    return months.where(covers(F.col("month_end"))).drop("month")
+
+
 def period_table(spark: SparkSession, calendar: PeriodCalendar, name: str) -> DataFrame:
     """The calendar's periods as intervals, and the one after them, whose end is not known."""
     after_last = calendar.number_of(F.lit(calendar.last_day)) + 1

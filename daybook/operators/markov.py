@@ -24,7 +24,8 @@ def project(moves: DataFrame, group: str, steps: int) -> DataFrame:
     def run(edges: pd.DataFrame) -> pd.DataFrame:
         states, chances = _transition_matrix(edges)
         chances += np.diag(~chances.any(axis=1))
-        masses = [edges.groupby("state")["mass"].sum().reindex(states, fill_value=0).to_numpy(float)]
+        initial = edges.groupby("state")["mass"].sum().reindex(states, fill_value=0)
+        masses = [initial.to_numpy(float)]
         for _ in range(steps):
             masses.append(masses[-1] @ chances)
         rows = pd.MultiIndex.from_product([range(steps + 1), states], names=["step", "state"])

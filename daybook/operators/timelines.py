@@ -146,7 +146,7 @@ def with_gaps(layers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Adds rows with null values for all days on which a key has no interval.
 
     The first gap of a key has a null start and the last a null end. A key should have few
-    distinct intervals, each of which may have any number of copies.
+    distinct intervals. Each may have any number of copies, which become one row with a count.
     """
     values = [c for c in layers.columns if c not in (*keys, START, END)]
     by_start = in_time_order(keys)
@@ -171,12 +171,11 @@ def with_gaps(layers: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.when(F.col("_is_last"), gap_after),
     )
     is_layer = F.col("_slot") == 0
-    copies = F.sequence(F.lit(1), F.when(is_layer, F.col("_copies")).otherwise(1))
+    of_layer = [F.when(is_layer, F.col(c)).alias(c) for c in (*values, "_copies")]
     return (
         swept.select("*", F.posexplode(pieces).alias("_slot", "_piece"))
         .where(F.col("_piece").isNotNull())
-        .withColumn("_copy", F.explode(copies))
-        .select(*keys, "_piece.*", *(F.when(is_layer, F.col(c)).alias(c) for c in values))
+        .select(*keys, "_piece.*", *of_layer)
     )
 
 
@@ -189,7 +188,8 @@ def overlay(intervals: DataFrame, layers: DataFrame, keys: Sequence[str]) -> Dat
     layers = layers.withColumnsRenamed({START: "_layer_start", END: "_layer_end"})
     paired = intervals.join(layers, list(keys), "left")
     pieces = clip(paired, F.col("_layer_start"), F.col("_layer_end"))
-    return pieces.drop("_layer_start", "_layer_end")
+    repeated = pieces.withColumn("_copies", F.explode_outer(F.sequence(F.lit(1), "_copies")))
+    return repeated.drop("_layer_start", "_layer_end", "_copies")
 
 
 def daily_timeline(

@@ -3,19 +3,21 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.config import EXCLUDED_USER_IDS, RUN_DATE, SPECIALIST_HORIZON
+from daybook.functions.dates import day_of, full_years_between
 from daybook.functions.rules import DEFAULT_RULES, EU
 from daybook.functions.values import user_guid
 from daybook.model import careers, studies
-from daybook.model.log import of_known_users, version_timeline
+from daybook.model.log import BY_VERSION, of_known_users, version_timeline
 from daybook.model.profiles import with_occupation
-from daybook.operators.intervals import END, START, n_days
-from daybook.operators.timelines import align, merge_adjacent, overlay
+from daybook.operators.chunks import with_previous
+from daybook.operators.intervals import END, START, clip, n_days, with_month_ends
+from daybook.operators.timelines import align, coverage, merge_adjacent, overlay
 from daybook.sources.inputs import Inputs
-from daybook.sources.schemas import USER
+from daybook.sources.schemas import USER, VERSION_KEY
 
 
 def residency_origins(
@@ -80,6 +82,61 @@ def occupation_timeline(
     return merge_adjacent(pieces, USER, values).select(*USER, START, END, *values)
 
 
+def occupation_month_end_headcount(
+    spark: SparkSession,
+    source: str,
+    *,
+    run_date: date = RUN_DATE,
+    excluded_ids: Collection[int] = EXCLUDED_USER_IDS,
+) -> DataFrame:
+    """Users per occupation at each month end up to the run date, as stated and as corrected.
+
+    The gap between the two shows how far stale profiles overstate the early residency years.
+    """
+    pieces = _stated_and_projected(Inputs(spark, source), run_date, excluded_ids)
+    readings = pieces.withColumns(
+        {
+            "n_stated": F.col("occupation_name"),
+            "n_corrected": F.coalesce("projected_name", "occupation_name"),
+        }
+    )
+    figures = ["n_stated", "n_corrected"]
+    readings = readings.unpivot(["region", START, END], figures, "figure", "occupation_name")
+    counts = coverage(readings, ["region", "occupation_name", "figure"], "n")
+    return (
+        with_month_ends(clip(counts, last=run_date))
+        .groupBy("region", "month_end", "occupation_name")
+        .agg(*(F.sum((F.col("figure") == f).cast("int") * F.col("n")).alias(f) for f in figures))
+    )
+
+
+def residency_projection_backtest(
+    spark: SparkSession, source: str, *, excluded_ids: Collection[int] = EXCLUDED_USER_IDS
+) -> DataFrame:
+    """How well a projected career foretold the residency year that a physician reported next.
+
+    Each change of the reported year is compared with the projection from the report before it.
+    ``years_off`` is the reported stage minus the projected one, so it is positive where the
+    projection lagged behind. ``years_apart`` counts the full years between the two reports.
+    """
+    inputs = Inputs(spark, source)
+    year = F.array_position(F.lit(list(careers.CAREER)), F.col("occupation_name"))
+    reports = careers.residents(inputs).where(careers.is_report())
+    reports = reports.select(*VERSION_KEY, day_of("updated_at").alias("day"), year.alias("year"))
+    apart = full_years_between(F.col("previous.day"), F.col("day"))
+    projected = F.least(F.col("previous.year") + apart, F.lit(len(careers.CAREER)))
+    changes = with_previous(reports, BY_VERSION, ["day", "year"]).where(
+        (F.col("year") != F.col("previous.year")) & (F.col("day") >= F.col("previous.day"))
+    )
+    equally_far_apart = F.sum("n_reports").over(Window.partitionBy("years_apart"))
+    return (
+        of_known_users(changes, inputs, excluded_ids)
+        .groupBy(apart.alias("years_apart"), (F.col("year") - projected).alias("years_off"))
+        .agg(F.count("*").alias("n_reports"), F.count_distinct("user_id").alias("n_users"))
+        .withColumn("share", F.col("n_reports") / equally_far_apart)
+    )
+
+
 def stated_vs_inferred_occupation(
     spark: SparkSession,
     source: str,

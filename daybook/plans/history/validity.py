@@ -1,13 +1,16 @@
 """The days on which each version was valid."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.config import RUN_DATE
-from daybook.model.log import validity, version_timeline
+from daybook.config import EXCLUDED_USER_IDS, RUN_DATE
+from daybook.functions.values import user_guid
+from daybook.model.log import of_known_users, validity, version_timeline
+from daybook.model.profiles import PROFILE_ATTRIBUTES, PROFILE_VALUES, with_labels
 from daybook.model.studies import STUDY_INTERVAL_COLUMNS, study_changes
-from daybook.operators.intervals import END, START, n_days
+from daybook.operators.intervals import END, START, covers, n_days
 from daybook.operators.timelines import merge_adjacent
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import TIMESTAMPS, USER, VERSION_KEY
@@ -31,6 +34,30 @@ def resolved_intervals(spark: SparkSession, source: str, *, run_date: date = RUN
     return merge_adjacent(timeline, USER, ["version"]).select(*USER, START, END, "version")
 
 
+def profile_history(
+    spark: SparkSession,
+    source: str,
+    *,
+    run_date: date = RUN_DATE,
+    excluded_ids: Collection[int] = EXCLUDED_USER_IDS,
+) -> DataFrame:
+    """The daily profiles as a slowly changing dimension: one row for as long as nothing changes.
+
+    No day appears twice, so facts can be joined to it by user and date without being multiplied.
+    """
+    inputs = Inputs(spark, source)
+    timeline = version_timeline(inputs.log, run_date, *PROFILE_ATTRIBUTES)
+    labelled = with_labels(of_known_users(timeline, inputs, excluded_ids), inputs)
+    return merge_adjacent(labelled, USER, PROFILE_VALUES).select(
+        user_guid().alias("user_guid"),
+        *USER,
+        START,
+        END,
+        covers(run_date).alias("is_current"),
+        *PROFILE_VALUES,
+    )
+
+
 def study_intervals(spark: SparkSession, source: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The versions that change something about a user's studies, with their ranges of days.
 

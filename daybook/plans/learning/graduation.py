@@ -16,7 +16,13 @@ from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import USER
 
 # The months from graduation to the start of each career stage, by the standard curriculum.
-CAREER_STAGES = {"preclinical": -78, "clinical": -54, "final year": -18, "residency": 0, "practice": 72}
+CAREER_STAGES = {
+    "preclinical": -78,
+    "clinical": -54,
+    "final year": -18,
+    "residency": 0,
+    "practice": 72,
+}
 OTHER_CAREER, UNKNOWN_CAREER = "other", "unknown"
 
 # The final year begins with the main exam.
@@ -62,7 +68,8 @@ def true_career_path_inference(spark: SparkSession, source: str) -> DataFrame:
     Users who only ever named another profession have the single stage ``other``, and those without
     a usable clue ``unknown``, both without dates.
     """
-    evidence = clues.collect_clues(Inputs(spark, source))
+    inputs = Inputs(spark, source)
+    evidence = clues.collect_clues(inputs)
     calibration = clues.calibrate(_with_independent_dates(evidence))
     estimates = (
         clues.votes(evidence, calibration)
@@ -77,9 +84,10 @@ def true_career_path_inference(spark: SparkSession, source: str) -> DataFrame:
         .join(_stage_starts(calibration), "region")
     )
     place, names = F.col("place"), F.lit(list(CAREER_STAGES))
+    next_start = F.add_months("graduation_date", F.get("stage_starts", place + 1))
     undated = F.when(F.col("is_medical"), UNKNOWN_CAREER).otherwise(OTHER_CAREER)
     return (
-        _users(Inputs(spark, source))
+        _users(inputs)
         .join(estimates, [*USER, "is_medical"], "left")
         .select("*", F.posexplode_outer("stage_starts").alias("place", "months"))
         .select(
@@ -87,7 +95,7 @@ def true_career_path_inference(spark: SparkSession, source: str) -> DataFrame:
             F.coalesce(place + 1, F.lit(1)).cast("long").alias("stage_no"),
             F.coalesce(F.get(names, place), undated).alias("stage"),
             F.add_months("graduation_date", F.col("months")).alias(START),
-            F.date_sub(F.add_months("graduation_date", F.get("stage_starts", place + 1)), 1).alias(END),
+            F.date_sub(next_start, 1).alias(END),
             "graduation_date",
             "graduation_earliest",
             "graduation_latest",

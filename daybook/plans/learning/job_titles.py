@@ -1,7 +1,7 @@
 """Canonical job titles for the free-text occupation field.
 
 Spellings meet by folding case, accents and punctuation. Abbreviations and translations have no
-letters in common, so they meet by use instead: people who write them pick the same occupation codes.
+letters in common, so they meet by use: people who write them pick the same occupation codes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window

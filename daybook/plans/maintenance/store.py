@@ -13,20 +13,24 @@ from pyspark.sql import functions as F
 
 from daybook.config import EXCLUDED_USER_IDS, SPECIALIST_HORIZON
 from daybook.model import careers, studies
+from daybook.model.log import versions_of
 from daybook.model.profiles import PROFILE_COLUMNS, profile_intervals
 from daybook.operators.chunks import CHUNK
 from daybook.operators.intervals import END, START, clip, expand_daily, split_by_year
 from daybook.operators.timelines import difference
 from daybook.operators.versions import IS_OPEN, advance_run_date, replace_groups
-from daybook.session import default_settings
+from daybook.session import are_few, broadcast_if_few, checkpointed, default_settings
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import USER
-from daybook.sources.stored import Commit, StoredTable
+from daybook.sources.stored import WRITER_SETTINGS, Commit, StoredTable
 
-# Spark sizes tasks by the intervals that they read, but each interval grows into many days.
-_EXPANSION_SETTINGS = {
+# Spark sizes tasks by bytes. But an interval grows into many days, and stored days compress to
+# about a byte each, so by default a few tasks would get most of the work.
+DAY_TABLE_SETTINGS = {
+    **WRITER_SETTINGS,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8MB",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+    "spark.sql.files.openCostInBytes": "16KB",
 }
 
 
@@ -109,6 +113,7 @@ class DailyStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._planned_ranges: dict[tuple[str, int], DataFrame] = {}
 
     def days(self, table: DailyTable) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{table.name}", ["region", "year"])
@@ -130,7 +135,7 @@ class DailyStore:
             lambda: table.intervals.build(inputs, run_date),
         )
         rows = _day_rows(table, split_by_year(self._ranges(table, intervals.number, inputs)))
-        with default_settings(self.spark, _EXPANSION_SETTINGS):
+        with default_settings(self.spark, DAY_TABLE_SETTINGS):
             days.write(rows, stamp=stamp, run_date=str(run_date), intervals=intervals.number)
 
     def refresh(
@@ -165,7 +170,7 @@ class DailyStore:
         ranges = table.ranges(table.intervals.build(inputs, run_date), inputs)
         rebuilt = _day_rows(table, split_by_year(clip(ranges, first, last)))
         limits = [str(first), str(last), *days.notes().get("backfilled", [])]
-        with default_settings(self.spark, _EXPANSION_SETTINGS):
+        with default_settings(self.spark, DAY_TABLE_SETTINGS):
             days.rewrite_parts(
                 range(first.year, last.year + 1),
                 lambda stored: stored.where(~F.col("date").between(first, last)).union(rebuilt),
@@ -182,10 +187,10 @@ class DailyStore:
             raise ValueError(f"{table.name} is stored for {old_date}, which is after {run_date}.")
 
         def new_intervals() -> DataFrame:
-            their_log = inputs.log.join(users, list(USER), "left_semi")
+            their_log = versions_of(users, inputs.log)
             rebuilt = table.intervals.build(inputs.replacing(profile_versions=their_log), run_date)
             extended = advance_run_date(stored.read(old), run_date)
-            return replace_groups(extended, users, rebuilt.drop(CHUNK), USER)
+            return replace_groups(extended, broadcast_if_few(users), rebuilt.drop(CHUNK), USER)
 
         new = self._store_intervals(table, f"{stamp} from {old.number}", new_intervals)
         before, after = (self._ranges(table, commit.number, inputs) for commit in (old, new))
@@ -216,23 +221,29 @@ class DailyStore:
         """Rewrites the years with stale days from ``ranges``, and leaves the other years' files.
 
         Days after the old run date are replaced for everybody, which takes no join. Earlier days
-        are replaced only for the few users whose past changed, over the span in which it did.
+        are replaced only for the users whose past changed, over the span in which it did. If those
+        spans are too many to broadcast, the years are expanded anew from the stored intervals,
+        which costs far less than shuffling their days.
         """
         years = split_by_year(stale).agg(F.collect_set("year")).first()[0]
         spans = clip(stale, last=old_date).groupBy(*USER)
-        spans = spans.agg(F.min(START).alias("_first"), F.max(END).alias("_last"))
-        restated = clip(ranges.join(spans, list(USER)), F.col("_first"), F.col("_last"))
-        recent = clip(ranges, first=old_date + timedelta(days=1))
-        rebuilt = split_by_year(recent.unionByName(restated.drop("_first", "_last")))
+        spans = checkpointed(spans.agg(F.min(START).alias("_first"), F.max(END).alias("_last")))
+
+        def days_of(part: DataFrame) -> DataFrame:
+            return _day_rows(table, split_by_year(part).where(F.col("year").isin(years)))
 
         def update(stored: DataFrame) -> DataFrame:
-            in_span = [F.col(f"stored.{key}") == F.col(f"span.{key}") for key in USER]
-            in_span.append(F.col("date").between(F.col("_first"), F.col("_last")))
+            if not are_few(spans):
+                return days_of(ranges)
+            span, first, last = F.broadcast(spans).alias("span"), F.col("_first"), F.col("_last")
+            same_user = [F.col(f"stored.{key}") == F.col(f"span.{key}") for key in USER]
             past = stored.where(F.col("date") <= old_date).alias("stored")
-            kept = past.join(spans.alias("span"), in_span, "left_anti")
-            return kept.union(_day_rows(table, rebuilt.where(F.col("year").isin(years))))
+            kept = past.join(span, [*same_user, F.col("date").between(first, last)], "left_anti")
+            restated = clip(ranges.join(span, list(USER)), first, last).drop("_first", "_last")
+            recent = clip(ranges, first=old_date + timedelta(days=1))
+            return kept.union(days_of(recent.unionByName(restated)))
 
-        with default_settings(self.spark, _EXPANSION_SETTINGS):
+        with default_settings(self.spark, DAY_TABLE_SETTINGS):
             self.days(table).rewrite_parts(years, update, **notes)
 
     def _intervals(self, table: DailyTable) -> StoredTable:
@@ -242,8 +253,11 @@ class DailyStore:
         return StoredTable(self.spark, f"{self.folder}/changes/{table.name}")
 
     def _ranges(self, table: DailyTable, commit_number: int, inputs: Inputs) -> DataFrame:
-        stored = self._intervals(table)
-        return table.ranges(stored.read(stored.commit(commit_number)), inputs)
+        key, stored = (table.name, commit_number), self._intervals(table)
+        if key not in self._planned_ranges:
+            intervals = stored.read(stored.commit(commit_number))
+            self._planned_ranges[key] = table.ranges(intervals, inputs)
+        return self._planned_ranges[key]
 
     def _store_intervals(
         self, table: DailyTable, stamp: str, build: Callable[[], DataFrame]

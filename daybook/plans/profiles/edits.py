@@ -9,9 +9,12 @@ from daybook.config import RUN_DATE
 from daybook.functions.dates import day_of, days_between
 from daybook.functions.rules import PHYSICIAN, STUDENT
 from daybook.functions.values import differs
+from daybook.model import studies
 from daybook.model.log import BY_VERSION
 from daybook.operators.chunks import with_previous
+from daybook.operators.intervals import END, START, n_days
 from daybook.operators.sessions import sessionize
+from daybook.operators.timelines import align
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import ATTRIBUTES, USER, VERSION_KEY
 
@@ -58,6 +61,33 @@ def edit_sessions(spark: SparkSession, source: str, *, gap_minutes: int = 30) ->
     )
 
 
+def save_activity_by_status(
+    spark: SparkSession, source: str, *, run_date: date = RUN_DATE
+) -> DataFrame:
+    """How often users save their profile in each study status, which tells where it goes stale.
+
+    A save counts for the status that its user held on its day. ``active_share`` is the share of
+    the status's user-days with at least one save.
+    """
+    inputs, day = Inputs(spark, source), day_of("updated_at")
+    saves = (
+        inputs.log.where(F.col("updated_at").isNotNull())
+        .groupBy(*USER, day.alias(START), day.alias(END))
+        .agg(F.count_distinct("version").alias("n_saves"))
+    )
+    statuses = studies.status_timeline(inputs, run_date).select(*USER, START, END, "status")
+    return (
+        align(statuses, saves, USER)
+        .groupBy("region", "status")
+        .agg(
+            F.sum(n_days()).alias("n_days"),
+            F.count("n_saves").alias("n_active_days"),
+            F.coalesce(F.sum("n_saves"), F.lit(0)).alias("n_saves"),
+        )
+        .withColumn("active_share", F.col("n_active_days") / F.col("n_days"))
+    )
+
+
 def time_to_physician(spark: SparkSession, source: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The Kaplan-Meier curve of how long students take to call themselves physicians.
 

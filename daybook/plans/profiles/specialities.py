@@ -13,7 +13,7 @@ from daybook.model.log import BY_VERSION, of_known_users, version_timeline
 from daybook.model.profiles import with_speciality
 from daybook.operators import markov
 from daybook.operators.chunks import with_previous
-from daybook.operators.intervals import END, START, clip, covers, n_days, split_by_year, with_months
+from daybook.operators.intervals import END, START, clip, n_days, split_by_year, with_month_ends
 from daybook.operators.timelines import align, merge_adjacent
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import USER, VERSION_KEY
@@ -31,9 +31,7 @@ def speciality_month_end_rollup(
     timeline = _speciality_timeline(inputs, run_date, excluded_ids, "profession")
     levels = ["month_end", "region", "speciality_group", "speciality"]
     finest = (
-        with_months(clip(timeline, last=run_date))
-        .withColumn("month_end", F.last_day("month"))
-        .where(covers(F.col("month_end")))
+        with_month_ends(clip(timeline, last=run_date))
         .groupBy(*levels)
         .agg(
             F.count("*").alias("n_users"),

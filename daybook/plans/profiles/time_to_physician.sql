@@ -4,7 +4,10 @@ WITH saves AS (
     WHERE updated_at::DATE <= {{run_date}}
 ),
 students AS (
-    SELECT region, user_id, min(saved) AS entered FROM saves WHERE profession = 'student' GROUP BY ALL
+    SELECT region, user_id, min(saved) AS entered
+    FROM saves
+    WHERE profession = 'student'
+    GROUP BY ALL
 ),
 followed AS (
     SELECT

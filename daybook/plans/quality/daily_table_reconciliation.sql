@@ -1,5 +1,7 @@
 WITH days AS (
-    SELECT region, user_id, date, bool_or(is_profile) AS in_profile, bool_or(NOT is_profile) AS in_status
+    SELECT
+        region, user_id, date,
+        bool_or(is_profile) AS in_profile, bool_or(NOT is_profile) AS in_status
     FROM (
         SELECT region, user_id, date, true AS is_profile
         FROM {{version_days}} JOIN {{known_users}} USING (region, user_id)

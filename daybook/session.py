@@ -67,11 +67,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def are_few(rows: DataFrame) -> bool:
+    """Counts narrow rows, to tell whether they can be broadcast."""
+    return rows.count() <= setting(rows.sparkSession, MAX_BROADCAST_ROWS)
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Checkpoints narrow rows and counts them. They are marked for broadcast only if they are few.
+    """Checkpoints narrow rows, and marks them for broadcast only if they are counted to be few.
 
     Beyond that they are joined by a shuffle, in which adaptive execution splits oversized keys.
     """
     rows = checkpointed(rows)
-    is_small = rows.count() <= setting(rows.sparkSession, MAX_BROADCAST_ROWS)
-    return F.broadcast(rows) if is_small else rows.hint("merge")
+    return F.broadcast(rows) if are_few(rows) else rows.hint("merge")

@@ -23,7 +23,7 @@ _WRITE = "write_id"
 _BUCKET = "bucket"
 
 # With one open file per partition, a task need not sort its rows before it writes them.
-_WRITER_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+WRITER_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 @dataclass(frozen=True)
@@ -119,7 +119,7 @@ class StoredTable:
 
     def _save(self, rows: DataFrame) -> str:
         write = uuid.uuid4().hex
-        with default_settings(rows.sparkSession, _WRITER_SETTINGS):
+        with default_settings(rows.sparkSession, WRITER_SETTINGS):
             rows.write.parquet(self._folder(write), partitionBy=list(self.partition_by) or None)
         return write
 
@@ -144,11 +144,10 @@ class BucketedTable:
     def read(self) -> DataFrame:
         return self.parts.read().drop(_BUCKET)
 
-    def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows whose ``bucket_by`` values occur in ``keys``, read from their buckets only."""
+    def read_buckets_of(self, keys: DataFrame) -> DataFrame:
+        """All rows of the buckets that ``keys`` fall into."""
         buckets = self._buckets_of(keys, self.parts.notes()["buckets"])
-        rows = self.parts.read().where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET)
-        return rows.join(keys, list(self.bucket_by), "left_semi")
+        return self.parts.read().where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET)
 
     def write(self, rows: DataFrame, **notes) -> None:
         n_buckets = setting(rows.sparkSession, TABLE_BUCKETS)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from daybook.config import REFRESH_DATE
 from daybook.functions.dates import day_of
 from daybook.model import feed
-from daybook.model.log import current_versions
+from daybook.model.log import current_versions, versions_of
 from daybook.model.studies import STUDY_ATTRIBUTES, STUDY_INTERVAL_COLUMNS, study_changes
 from daybook.operators.versions import IS_OPEN, advance_run_date, latest_rows, replace_groups
 from daybook.plans.maintenance.version_tables import set_aside_rejects
-from daybook.session import output_folder
+from daybook.session import broadcast_if_few, output_folder
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import ATTRIBUTES, TIMESTAMPS, USER, VERSION_KEY
 from daybook.sources.stored import BucketedTable
@@ -78,8 +78,9 @@ def stream_study_intervals(
     def apply(batch: DataFrame, _batch_id: int) -> None:
         users = feed.affected_users(batch)
         versions.update(users, lambda stored: feed.upsert(stored, batch))
-        rebuilt = intervals_of(versions.read_matching(users))
-        intervals.update(users, lambda stored: replace_groups(stored, users, rebuilt, USER))
+        rebuilt = intervals_of(versions_of(users, versions.read_buckets_of(users)))
+        replaced = broadcast_if_few(users)
+        intervals.update(users, lambda stored: replace_groups(stored, replaced, rebuilt, USER))
 
     deliveries = inputs.stream("profile_feed", files_per_batch)
     catch_up(spark, deliveries.writeStream.foreachBatch(apply), output, "study_intervals")

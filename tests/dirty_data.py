@@ -123,7 +123,8 @@ def _feed(random: Random, saves: list[dict]) -> list[dict]:
         saved = datetime(2022, 1, 1) + timedelta(hours=random.randrange(-200, 800))
         user_id = row["user_id"] + random.choice([0, 0, 0, 500])
         number = row["version"] + random.choice([0, 1, 40])
-        rows.append(_edit(random, row) | {"user_id": user_id, "version": number, "updated_at": saved})
+        new_save = {"user_id": user_id, "version": number, "updated_at": saved}
+        rows.append(_edit(random, row) | new_save)
     rows += [_edit(random, row) for row in random.choices(rows, k=25)]
     for missing in (["region"], ["user_id"], ["version"], ["region", "version"]):
         rows.append(random.choice(saves) | dict.fromkeys(missing))
@@ -154,7 +155,7 @@ def _lookups() -> dict[str, list[dict]]:
     return {
         "specialities": table("name speciality_group", lambda region: fields[region == "us" :]),
         "occupations": table("name label", occupations),
-        "study_objectives": table("label", lambda region: [(f"Exam {region}",), ("Work",), (None,)]),
+        "study_objectives": table("label", lambda region: [(f"Exam {region}",), ("Job",), (None,)]),
         "exams": table("year month day", lambda region: [] if region == "xx" else _EXAMS),
     }
 

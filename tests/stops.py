@@ -18,6 +18,7 @@ def stopped_before_commit(table_name: str, number: int) -> Iterator[None]:
             raise RuntimeError("stopped by the test")
         return publish(table, commit)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(StoredTable, "_publish", publish_or_stop)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

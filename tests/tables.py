@@ -13,10 +13,17 @@ from numpy.testing import assert_allclose
 from pyspark.sql import DataFrame, Row
 
 from daybook.definitions import definition
+from daybook.functions.rules import RESIDENCY_YEARS
 from daybook.sources.schemas import SCHEMAS
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
 
+# The id of a residency year is its number.
+OCCUPATIONS = [
+    {"region": "eu", "id": id_, "name": name, "label": name.upper()}
+    for id_, name in enumerate(["student", *RESIDENCY_YEARS, "specialist"])
+]
+
 
 def day(text: str) -> date:
     return date.fromisoformat(text)
@@ -54,9 +61,9 @@ def add_file(folder: Path | str, name: str, rows: list[dict]) -> None:
     """Adds one Parquet file to an input table. Columns that a row leaves out are null."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in SCHEMAS[name].columns.items()})
+    types = {column: _ARROW_TYPES[kind] for column, kind in SCHEMAS[name].columns.items()}
     path = table / f"part-{len(list(table.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema(types)), path)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

@@ -87,8 +87,8 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, number):
     log = spark.range(300_000).selectExpr(
         "if(id < 100000, -1, id div 20) AS key", f"if(id < 100000, {number}, id % 20 + 1) AS number"
     )
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", VERSIONS_PER_CHUNK: "1000"}
-    with default_settings(spark, settings):
+    on_all_cores = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with default_settings(spark, {VERSIONS_PER_CHUNK: "1000", **on_all_cores}):
         result = chunks.with_next(log, BY_NUMBER, ["number"])
         rows_per_task = Counter(dict(result.groupBy(F.spark_partition_id()).count().collect()))
     assert rows_per_task.total() == log.distinct().count()

@@ -9,8 +9,8 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, tmp_path):
     exams = [{"region": "eu", "id": 1, "year": "2020", "month": "4", "day": "19"}]
     source = write_tables(tmp_path, profile_versions=[version(exam_id=1)], exams=exams)
     result = str(tmp_path / "result")
-    options = ["--run-date", "2020-01-03", "--rules", "count_last_day_exams", "--save-result", result]
-    assert main(["status_daily", source, *options], spark) == 0
+    options = ["--run-date", "2020-01-03", "--rules", "count_last_day_exams"]
+    assert main(["status_daily", source, *options, "--save-result", result], spark) == 0
     assert bag(spark.read.parquet(result).select("status")) == {("M2",): 3}
 
 

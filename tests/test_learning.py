@@ -1,6 +1,5 @@
 """The models beat simple baselines on held-out users, and use nothing that they must not."""
 
-from datetime import datetime
 from random import Random
 
 import numpy as np
@@ -14,8 +13,7 @@ from daybook.plans.learning.occupation_reader import occupation_from_text
 from daybook.plans.learning.physician_switch import predict_physician_switch
 from daybook.plans.learning.segments import career_path_clusters
 from tests.dirty_data import dirty_tables
-from tests.tables import bag, query, version, write_tables
-from tests.test_profile_tables import OCCUPATIONS
+from tests.tables import OCCUPATIONS, bag, query, version, write_tables
 
 USER = ["region", "user_id"]
 CURRENT = """(SELECT DISTINCT * FROM profile_versions
@@ -60,10 +58,12 @@ def test_switch_scores_rank_better_than_the_stage_alone(spark, larger_sample_fol
 
 def test_switch_scores_ignore_versions_after_the_cutoff(spark, tmp_path):
     tables = dirty_tables(seed=3)
-    early = [row for row in tables["profile_versions"] if (row["updated_at"] or datetime.max).year <= 2020]
+    dated = [row for row in tables["profile_versions"] if row["updated_at"]]
+    early = [row for row in dated if row["updated_at"].year <= 2020]
     source = write_tables(tmp_path / "all", **tables)
     early_source = write_tables(tmp_path / "early", **{**tables, "profile_versions": early})
-    result, early_result = (frame(predict_physician_switch(spark, s)) for s in (source, early_source))
+    result = frame(predict_physician_switch(spark, source))
+    early_result = frame(predict_physician_switch(spark, early_source))
     assert result.became_physician.equals(students_at_end_of(source, 2020).did)
     assert result.score.nunique() > 1
     pd.testing.assert_series_equal(result.score, early_result.score, rtol=1e-9)
@@ -160,7 +160,8 @@ def test_clusters_are_filled_as_far_as_the_vectors_differ(spark, tmp_path, n_dif
     versions = []
     for user_id in range(40):
         switched = f"2021-12-{user_id % n_different + 1:02}"
-        versions += [version(user_id=user_id), version(2, switched, user_id=user_id, profession="physician")]
+        versions.append(version(user_id=user_id))
+        versions.append(version(2, switched, user_id=user_id, profession="physician"))
     result = career_path_clusters(spark, write_tables(tmp_path, profile_versions=versions))
     assert len(bag(result.select("cluster"))) == n_clusters
     assert len(bag(result.selectExpr("cluster", f"user_id % {n_different}"))) == n_different
@@ -172,13 +173,12 @@ def simulated_career(random: Random, user_id: int, graduation: int) -> list[dict
         random.choice([right] * 6 + [None] * 3 + [right + random.choice([-5, 5])])
         for right in (graduation - 1, graduation)
     )
-    stages = {-78: "preclinical", -54: "clinical", -18: "final year", 0: "residency", 72: "practice"}
-    rows = []
+    stages = ["preclinical", "clinical", "final year", "residency", "practice"]
+    stated, rows = {"user_id": user_id, "exam_id": exam_year, "graduation_year": year}, []
     for number, month in enumerate(range(2017 * 12 + random.randrange(12), 2022 * 12, 6), start=1):
-        begun = [name for start, name in stages.items() if month >= graduation * 12 + 6 + start]
-        values = {"stage": begun[-1], "profession": "student" if len(begun) < 4 else "physician"}
-        saved = f"{month // 12}-{month % 12 + 1:02}-10"
-        rows.append(version(number, saved, user_id=user_id, exam_id=exam_year, graduation_year=year, **values))
+        passed = sum(month >= graduation * 12 + 6 + start for start in (-54, -18, 0, 72))
+        values = {"stage": stages[passed], "profession": "student" if passed < 3 else "physician"}
+        rows.append(version(number, f"{month // 12}-{month % 12 + 1:02}-10", **stated, **values))
     return rows
 
 
@@ -203,7 +203,7 @@ def test_every_user_of_a_dirty_log_gets_a_career_in_order(spark, dirty_folder):
     assert stages.index.droplevel("stage_no").unique().equals(stated_years(dirty_folder).index)
     closed = stages.dropna()
     assert (closed.start_date <= closed.end_date).all()
-    assert closed.graduation_date.between(closed.graduation_earliest, closed.graduation_latest).all()
+    assert closed.eval("graduation_earliest <= graduation_date <= graduation_latest").all()
 
 
 def test_titles_are_grouped_by_spelling_and_by_use(spark, tmp_path):

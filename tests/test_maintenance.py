@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from daybook.config import REFRESH_DATE
+from daybook.config import MAX_BROADCAST_ROWS, REFRESH_DATE, RUN_DATE
 from daybook.definitions import definition
 from daybook.model import feed
 from daybook.operators.intervals import n_days
@@ -20,6 +20,7 @@ from daybook.plans.maintenance.store import (
     DailyStore,
 )
 from daybook.plans.quality.log_checks import checked_log, version_log_validation
+from daybook.session import default_settings
 from daybook.sources.inputs import InputError, Inputs
 from daybook.sources.schemas import VERSION_COLUMNS
 from tests.stops import stopped_before_commit
@@ -56,15 +57,21 @@ def test_publishing_resumes_with_the_unfinished_tables(spark, dirty_folder, outp
         assert list(Path(output).glob(f"{table.name}/data/*/region=eu/year=2021/*.parquet"))
         assert_matches_definition(store.read(table), dirty_folder, table.name)
 
+
+def test_a_refresh_with_too_many_users_to_broadcast(spark, dirty_folder, output):
     inputs, table = Inputs(spark, dirty_folder), STATUS_DAILY_INFERRED
+    store = DailyStore(spark, output)
+    store.publish(table, inputs, RUN_DATE)
     users = feed.affected_users(inputs.table("profile_feed"))
-    store.refresh(table, feed.after_feed(inputs), users, REFRESH_DATE, "january")
+    with default_settings(spark, {MAX_BROADCAST_ROWS: "0"}):
+        store.refresh(table, feed.after_feed(inputs), users, REFRESH_DATE, "january")
     assert_matches_definition(store.read(table), dirty_folder, table.name, after_feed=True)
 
 
 def test_publishing_refuses_bad_inputs_before_it_writes(spark, tmp_path, output):
     source = write_tables(tmp_path, profile_versions=[version()])
-    pq.write_table(pa.table({"region": ["eu"], "id": ["1"]}), f"{source}/exams.parquet/part-0.parquet")
+    bad_exams = pa.table({"region": ["eu"], "id": ["1"]})
+    pq.write_table(bad_exams, f"{source}/exams.parquet/part-0.parquet")
     with pytest.raises(InputError, match="exams: id must be bigint but is string; year"):
         daily_tables.publish_daily_tables(spark, source, output=output)
     assert not Path(output).exists()
@@ -96,7 +103,8 @@ def test_a_stopped_and_repeated_refresh_equals_a_rebuild(spark, dirty_folder, ou
         job(spark, dirty_folder, output=output)
     assert_matches_definition(store.read(table), dirty_folder, table.name)
     for _ in range(2):
-        assert_matches_definition(job(spark, dirty_folder, output=output), dirty_folder, job.__name__)
+        report = job(spark, dirty_folder, output=output)
+        assert_matches_definition(report, dirty_folder, job.__name__)
         assert_matches_definition(store.read(table), dirty_folder, table.name, after_feed=True)
     assert store.days(table).current().number == 2
 
@@ -111,7 +119,8 @@ def test_refreshes_rewrite_only_the_years_that_change(spark, tmp_path, output):
     store = DailyStore(spark, output)
 
     def refresh(run_date: str) -> tuple[list, list]:
-        report = daily_tables.status_daily_refresh(spark, source, output=output, run_date=day(run_date))
+        options = {"output": output, "run_date": day(run_date)}
+        report = daily_tables.status_daily_refresh(spark, source, **options)
         *_, rewritten = store.days(STATUS_DAILY).current().part_writes.values()
         return rewritten, [tuple(row)[2:] for row in report.collect()]
 

@@ -7,7 +7,8 @@ from random import Random
 
 import pytest
 
-from daybook.config import MAX_BROADCAST_ROWS, VERSIONS_PER_CHUNK
+from daybook.config import MAX_BROADCAST_ROWS, ROWS_PER_CELL, VERSIONS_PER_CHUNK
+from daybook.operators.rises import longest_rises
 from daybook.plans.quality.log_checks import misdated_versions
 from daybook.session import default_settings
 from tests.tables import as_tuples, bag, query, version, write_tables
@@ -58,7 +59,8 @@ def test_every_short_history(spark, tmp_path, chunk_size):
     patterns = product(range(4), repeat=6)
     versions = [row for user_id, times in enumerate(patterns) for row in history(user_id, times)]
     source = write_tables(tmp_path, profile_versions=versions)
-    with default_settings(spark, {VERSIONS_PER_CHUNK: chunk_size}):
+    on_all_cores = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with default_settings(spark, {VERSIONS_PER_CHUNK: chunk_size, **on_all_cores}):
         found = bag(misdated_versions(spark, source))
     assert found == expected_rows(source, kept_by_trying_all_subsets)
 
@@ -79,6 +81,27 @@ def test_long_histories_with_stray_shifted_and_scrambled_times(spark, tmp_path):
     assert found == expected_rows(source, kept_by_trying_all_successors)
 
 
+def test_groups_that_span_many_cells(spark):
+    random = Random(6)
+    groups = [
+        [random.randrange(25) for _ in range(400)],
+        [n + random.randrange(40) for n in range(400)],
+        [n % 70 for n in range(300)],
+        [7] * 200,
+        range(200, 0, -1),
+        [1],
+    ]
+    rows = [(key, *save) for key, values in enumerate(groups) for save in enumerate(values)]
+    expected = [
+        (key, place)
+        for key, values in enumerate(groups)
+        for place, _ in kept_by_trying_all_successors(list(enumerate(values)))
+    ]
+    table = spark.createDataFrame(rows, "key long, number long, value long")
+    with default_settings(spark, {ROWS_PER_CELL: "100"}):
+        assert bag(longest_rises(table, ["key"], "number", "value")) == Counter(expected)
+
+
 def test_dirty_log(awkward_session, dirty_folder):
     found = bag(misdated_versions(awkward_session, dirty_folder))
     assert found and found == expected_rows(dirty_folder, kept_by_trying_all_successors)

@@ -8,12 +8,7 @@ from daybook.functions.rules import RESIDENCY_YEARS
 from daybook.plans.careers.residency import career_stages, occupation_timeline, residency_origins
 from daybook.plans.daily.snapshot import user_snapshot
 from daybook.plans.daily.tables import profile_daily, profile_daily_inferred
-from tests.tables import changes_of, day, version, write_tables
-
-OCCUPATIONS = [
-    {"region": "eu", "id": id_, "name": name, "label": name.upper()}
-    for id_, name in enumerate(["student", *RESIDENCY_YEARS, "specialist"])
-]
+from tests.tables import OCCUPATIONS, changes_of, day, version, write_tables
 
 
 def january_days(spark, folder, *saves) -> dict[int, list[int]]:
@@ -138,7 +133,8 @@ def test_tied_reports_repeat_days_unless_strict(spark, tmp_path):
     origins = residency_origins(spark, source).collect()
     assert {row.version: row.strict_choice for row in origins} == {1: False, 2: True, 7: False}
     timeline = occupation_timeline(spark, source, run_date=day("2019-12-31"))
-    assert [tuple(map(str, row[2:])) for row in sorted(timeline.where("region = 'eu'").collect())] == [
+    rows = sorted(timeline.where("region = 'eu'").collect())
+    assert [tuple(map(str, row[2:])) for row in rows] == [
         ("2017-01-01", "2018-03-09", "doctor t3", "stated"),
         ("2018-03-10", "2019-03-09", "doctor t1", "inferred"),
         ("2019-03-10", "2019-12-31", "doctor t2", "inferred"),

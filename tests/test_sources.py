@@ -74,7 +74,8 @@ def test_a_cluster_must_name_its_shared_folder():
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert output_folder(cluster_session({CHECKPOINT_DIR: "/shared/"})).startswith("/shared/daybook")
+    configured = cluster_session({CHECKPOINT_DIR: "/shared/"})
+    assert output_folder(configured).startswith("/shared/daybook")
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         output_folder(cluster_session({}))
 
@@ -114,4 +115,5 @@ def test_putting_rows_rewrites_only_their_buckets(spark, tmp_path):
     assert dict(table.read().collect()) == {n: "new" if n == 7 else "old" for n in range(50)}
     (write,) = table.parts.current().part_writes
     assert len(list(Path(tmp_path).glob(f"data/*{write}/bucket=*"))) == 1
-    assert sorted(bag(table.read_matching(spark.range(6, 8)))) == [(6, "old"), (7, "new")]
+    neighbours = bag(table.read_buckets_of(spark.range(7, 8)))
+    assert (7, "new") in neighbours and len(neighbours) < 25
