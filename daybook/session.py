@@ -19,6 +19,9 @@ def build_session(
     """A session for the jobs. Master, memory and partition counts are left to spark-submit."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # One job can generate more classes than the default of 100 that Spark keeps compiled.
+        "spark.sql.codegen.cache.maxEntries": "5000",
         # Recording the Python call site of every column expression slows down plan building.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -8,7 +8,7 @@ Nothing is overwritten or deleted. A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +26,26 @@ _BUCKET = "bucket"
 WRITER_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
+@dataclass(frozen=True)
+class Write:
+    """A folder of files, the parts that it was written for if known, and those replaced since."""
+
+    name: str
+    parts: list[int] | None
+    replaced: list[int]
+
+    @property
+    def is_live(self) -> bool:
+        return self.parts is None or not set(self.parts) <= set(self.replaced)
+
+
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table: a full write, and the later writes that replaced some of its parts."""
+    """One state of a table."""
 
     number: int
     schema: dict
-    full_write: str
-    part_writes: dict[str, list[int]]
+    writes: list[Write]
     notes: dict
 
 
@@ -46,7 +58,8 @@ class StoredTable:
         self.partition_by = tuple(partition_by)
 
     def commit(self, number: int) -> Commit:
-        return Commit(**json.loads(self._commit_file(number).read_text()))
+        fields = json.loads(self._commit_file(number).read_text())
+        return Commit(**{**fields, "writes": [Write(**write) for write in fields["writes"]]})
 
     def latest(self) -> Commit | None:
         """The table's current state, or None if no write has finished yet."""
@@ -81,35 +94,38 @@ class StoredTable:
             else field.name
             for field in schema
         ]
-        folders = [self._folder(write) for write in (commit.full_write, *commit.part_writes)]
         reader = self.spark.read.schema(schema.add(_WRITE, StringType()))
-        rows = reader.option("basePath", f"{self.path}/data").parquet(*folders)
-        if commit.part_writes:
-            part = F.col(self.partition_by[-1])
-            writes = (F.when(part.isin(parts), name) for name, parts in commit.part_writes.items())
-            rows = rows.where(F.col(_WRITE) == F.coalesce(*writes, F.lit(commit.full_write)))
+        reader = reader.option("basePath", f"{self.path}/data")
+        rows = reader.parquet(*(self._folder(write.name) for write in commit.writes))
+        for write in commit.writes:
+            if write.replaced:
+                is_replaced = F.col(self.partition_by[-1]).isin(write.replaced)
+                rows = rows.where((F.col(_WRITE) != write.name) | ~is_replaced)
         return rows.select(*columns)
 
     def write(self, rows: DataFrame, **notes) -> Commit:
         """Makes ``rows`` the whole table."""
         latest = self.latest()
         number = latest.number + 1 if latest else 1
-        return self._publish(Commit(number, rows.schema.jsonValue(), self._save(rows), {}, notes))
+        return self._publish(Commit(number, rows.schema.jsonValue(), [self._save(rows)], notes))
+
+    def append(self, rows: DataFrame, **notes) -> Commit:
+        """Adds ``rows``, and creates the table if need be."""
+        latest = self.latest()
+        if latest is None:
+            return self.write(rows, **notes)
+        return self._follow(latest, [*latest.writes, self._save(rows)], notes)
 
     def rewrite_parts(
         self, parts: Collection[int], update: Callable[[DataFrame], DataFrame], **notes
     ) -> Commit:
         """Replaces the rows of some parts by ``update(those rows)``. Other parts aren't read."""
-        current, parts = self.current(), set(parts)
-        writes = {name: sorted(set(held) - parts) for name, held in current.part_writes.items()}
+        current, parts = self.current(), sorted(parts)
+        writes = [replace(old, replaced=sorted({*old.replaced, *parts})) for old in current.writes]
         if parts:
             stored = self.read(current).where(F.col(self.partition_by[-1]).isin(parts))
-            writes[self._save(update(stored).select(stored.columns))] = sorted(parts)
-        live = {name: held for name, held in writes.items() if held}
-        notes = {**current.notes, **notes}
-        return self._publish(
-            Commit(current.number + 1, current.schema, current.full_write, live, notes)
-        )
+            writes.append(self._save(update(stored).select(stored.columns), parts))
+        return self._follow(current, [write for write in writes if write.is_live], notes)
 
     def _folder(self, write: str) -> str:
         return f"{self.path}/data/{_WRITE}={write}"
@@ -117,11 +133,15 @@ class StoredTable:
     def _commit_file(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/commits/{number:010d}.json")
 
-    def _save(self, rows: DataFrame) -> str:
-        write = uuid.uuid4().hex
+    def _save(self, rows: DataFrame, parts: list[int] | None = None) -> Write:
+        name = uuid.uuid4().hex
         with default_settings(rows.sparkSession, WRITER_SETTINGS):
-            rows.write.parquet(self._folder(write), partitionBy=list(self.partition_by) or None)
-        return write
+            rows.write.parquet(self._folder(name), partitionBy=list(self.partition_by) or None)
+        return Write(name, parts, replaced=[])
+
+    def _follow(self, current: Commit, writes: list[Write], notes: dict) -> Commit:
+        notes = {**current.notes, **notes}
+        return self._publish(Commit(current.number + 1, current.schema, writes, notes))
 
     def _publish(self, commit: Commit) -> Commit:
         self._commit_file(commit.number).create(json.dumps(asdict(commit), indent=1))

@@ -15,8 +15,11 @@ from daybook.plans.maintenance.version_tables import set_aside_rejects
 from daybook.session import broadcast_if_few, output_folder
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import ATTRIBUTES, TIMESTAMPS, USER, VERSION_KEY
-from daybook.sources.stored import BucketedTable
-from daybook.streaming.runner import FILES_PER_BATCH, catch_up
+from daybook.sources.stored import BucketedTable, StoredTable
+from daybook.streaming.runner import FILES_PER_BATCH, catch_up, once_per_batch, sightings
+
+_DAILY_SAVES = """region string, save_date date, n_deliveries bigint, n_versions bigint,
+    n_users bigint, n_late bigint, last_received_at timestamp_ntz"""
 
 
 def stream_current_profile(
@@ -100,36 +103,46 @@ def stream_daily_saves(
     seen on a day. The state is one small entry for each of them, and never a growing set.
     """
     inputs, output = Inputs(spark, source), output_folder(spark, output)
-    day = ["region", "save_date"]
+    day, table = ["region", "save_date"], StoredTable(spark, f"{output}/daily_saves")
     saves = (
         feed.usable(inputs.stream("profile_feed", files_per_batch))
         .where(F.col("updated_at").isNotNull())
         .withColumn("save_date", day_of("updated_at"))
+        .withColumn("is_late", day_of("received_at") > F.col("save_date"))
     )
-    # A null version stands for the user as a whole.
-    sighted = F.explode(F.array("version", F.lit(None))).alias("version")
-    first_sightings = saves.select(*day, "user_id", sighted).dropDuplicates()
-    figures = (
-        saves.select(*day, "received_at")
-        .unionByName(first_sightings, allowMissingColumns=True)
-        .groupBy(*day)
-        .agg(
-            F.count_if(F.col("user_id").isNull()).alias("n_deliveries"),
-            F.count("version").alias("n_versions"),
-            (F.count("user_id") - F.count("version")).alias("n_users"),
-            F.count_if(day_of("received_at") > F.col("save_date")).alias("n_late"),
-            F.max("received_at").alias("last_received_at"),
-        )
+    seen = sightings(
+        saves,
+        [day, [*day, "user_id"], [*day, "user_id", "version"]],
+        F.count("*").alias("n_deliveries"),
+        F.count_if("is_late").alias("n_late"),
+        F.max("received_at").alias("last_received_at"),
     )
-    table = BucketedTable(spark, f"{output}/daily_saves", ["region"])
-
-    def apply(changed_days: DataFrame, _batch_id: int) -> None:
-        changed_days.persist()
-        try:
-            table.put(changed_days, day)
-        finally:
-            changed_days.unpersist()
-
-    writer = figures.writeStream.outputMode("update").foreachBatch(apply)
-    catch_up(spark, writer, output, "daily_saves")
-    return table.read() if table.exists() else spark.createDataFrame([], figures.schema)
+
+    def apply(groups: DataFrame, batch_id: int) -> None:
+        is_version = F.isnotnull("version")
+        is_user = F.isnotnull("user_id") & ~is_version
+        news = groups.withColumns(
+            {
+                "n_versions": (F.col("is_new") & is_version).cast("long"),
+                "n_users": (F.col("is_new") & is_user).cast("long"),
+            }
+        )
+        # The stream's own figures are running totals, and a day's are the largest among its groups.
+        figures = (
+            news.unionByName(stored_figures(), allowMissingColumns=True)
+            .groupBy(*day)
+            .agg(
+                F.max("n_deliveries").alias("n_deliveries"),
+                F.sum("n_versions").alias("n_versions"),
+                F.sum("n_users").alias("n_users"),
+                F.max("n_late").alias("n_late"),
+                F.max("last_received_at").alias("last_received_at"),
+            )
+        )
+        table.write(figures, batch_id=batch_id)
+
+    def stored_figures() -> DataFrame:
+        return table.read() if table.latest() else spark.createDataFrame([], _DAILY_SAVES)
+
+    catch_up(spark, once_per_batch(seen, table, apply), output, "daily_saves")
+    return stored_figures()

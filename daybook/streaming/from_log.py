@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 from daybook.config import EXCLUDED_USER_IDS, RUN_DATE
 from daybook.functions.values import user_guid
 from daybook.model import studies
-from daybook.model.log import current_versions, of_known_users
+from daybook.model.log import current_versions, is_excluded, versions_of
 from daybook.model.profiles import LABELLED_IDS, with_labels
 from daybook.session import output_folder
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import USER, VERSION_KEY
 from daybook.sources.stored import BucketedTable, StoredTable
-from daybook.streaming.runner import FILES_PER_BATCH, catch_up
+from daybook.streaming.runner import FILES_PER_BATCH, catch_up, once_per_batch, sightings
+
+_LABELS = (
+    "speciality",
+    "speciality_group",
+    "occupation_name",
+    "occupation_label",
+    "study_objective",
+)
 
 
 def stream_labelled_versions(
@@ -28,25 +36,22 @@ def stream_labelled_versions(
 ) -> DataFrame:
     """The versions of known users with lookup labels, each appended to a table exactly once.
 
-    The state holds the key of every version seen, so a repeat is dropped however late it comes.
+    The state has an entry for every version seen, so a repeat is dropped however late it comes.
     """
     inputs, output = Inputs(spark, source), output_folder(spark, output)
+    table = StoredTable(spark, f"{output}/labelled_versions")
     shown = (*VERSION_KEY, "updated_at", "profession")
-    versions = inputs.stream("profile_versions", files_per_batch).select(*shown, *LABELLED_IDS)
-    first_copies = of_known_users(versions, inputs, excluded_ids).dropDuplicates(list(VERSION_KEY))
-    labelled = with_labels(first_copies, inputs).select(
-        user_guid().alias("user_guid"),
-        *shown,
-        "speciality",
-        "speciality_group",
-        "occupation_name",
-        "occupation_label",
-        "study_objective",
-    )
-    path = f"{output}/labelled_versions"
-    writer = labelled.writeStream.format("parquet").option("path", path)
-    catch_up(spark, writer, output, "labelled_versions")
-    return spark.read.schema(labelled.schema).parquet(path)
+
+    def labelled(versions: DataFrame) -> DataFrame:
+        known = versions_of(inputs.accounts.distinct(), versions.where(~is_excluded(excluded_ids)))
+        return with_labels(known, inputs).select(user_guid().alias("user_guid"), *shown, *_LABELS)
+
+    def apply(versions: DataFrame, batch_id: int) -> None:
+        table.append(labelled(versions.where("is_new")), batch_id=batch_id)
+
+    seen = sightings(inputs.stream("profile_versions", files_per_batch), [shown + LABELLED_IDS])
+    catch_up(spark, once_per_batch(seen, table, apply), output, "labelled_versions")
+    return table.read() if table.latest() else labelled(inputs.log.limit(0))
 
 
 def stream_status_headcount(

@@ -1,9 +1,13 @@
-"""Running a stream up to the end of its input."""
+"""Running a stream up to the end of its input, with every batch applied exactly once."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.session import default_settings
+from daybook.sources.stored import StoredTable
 
 FILES_PER_BATCH = 1000
 
@@ -29,3 +33,35 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, output: str, name: s
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def sightings(stream: DataFrame, levels: Sequence[Sequence[str]], *totals: Column) -> DataFrame:
+    """Groups a stream at each level. ``is_new`` is true in the batch that first has the group.
+
+    This does the work of ``dropDuplicates``, but merges the copies of a row before the shuffle. The
+    time that it compares is the batch's own, which Spark saves and reuses if it repeats the batch.
+    The last level must hold the columns of all others.
+    """
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return timed.groupingSets(levels, *levels[-1]).agg(is_new.alias("is_new"), *totals)
+
+
+def once_per_batch(
+    aggregate: DataFrame, table: StoredTable, apply: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """Passes the groups that each batch changed to ``apply``, for changes that must not repeat.
+
+    ``apply`` commits to the table with the note ``batch_id``, by which a repeat is recognised.
+    """
+
+    def handle(groups: DataFrame, batch_id: int) -> None:
+        try:
+            # Even a repeated batch is read in full, since that is what saves the stream's state.
+            groups.persist().count()
+            if table.notes().get("batch_id") != batch_id:
+                apply(groups, batch_id)
+        finally:
+            groups.unpersist()
+
+    return aggregate.writeStream.outputMode("update").foreachBatch(handle)

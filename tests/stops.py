@@ -1,7 +1,8 @@
-"""Stopping a job at the worst moment: after its data is written and before it is committed."""
+"""Stopping a job at the worst moments: just before or just after a table's commit."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
@@ -9,16 +10,22 @@ from daybook.sources.stored import StoredTable
 
 
 @contextmanager
-def stopped_before_commit(table_name: str, number: int) -> Iterator[None]:
-    """Expects the block to be stopped when it tries to make this commit of the named table."""
+def _stopped(table_name: str, number: int, commits: bool) -> Iterator[None]:
+    """Expects the block to be stopped when it gets to this commit of the named table."""
     publish = StoredTable._publish
 
     def publish_or_stop(table, commit):
-        if table.path.endswith(f"/{table_name}") and commit.number == number:
-            raise RuntimeError("stopped by the test")
-        return publish(table, commit)
+        if not (table.path.endswith(f"/{table_name}") and commit.number == number):
+            return publish(table, commit)
+        if commits:
+            publish(table, commit)
+        raise RuntimeError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(StoredTable, "_publish", publish_or_stop)
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+stopped_before_commit = partial(_stopped, commits=False)
+stopped_after_commit = partial(_stopped, commits=True)

@@ -121,7 +121,7 @@ def test_refreshes_rewrite_only_the_years_that_change(spark, tmp_path, output):
     def refresh(run_date: str) -> tuple[list, list]:
         options = {"output": output, "run_date": day(run_date)}
         report = daily_tables.status_daily_refresh(spark, source, **options)
-        *_, rewritten = store.days(STATUS_DAILY).current().part_writes.values()
+        rewritten = store.days(STATUS_DAILY).current().writes[-1].parts
         return rewritten, [tuple(row)[2:] for row in report.collect()]
 
     assert refresh("2022-01-31") == ([2022], [])

@@ -91,7 +91,7 @@ def test_rewriting_parts_keeps_other_files_and_earlier_commits(spark, tmp_path):
     assert sorted(bag(table.read()).elements()) == sorted(expected)
     assert sorted(bag(table.read(first)).elements()) == sorted(rows)
     files = table.read().where("year = 1").select(F.input_file_name()).collect()
-    assert all(first.full_write in name for (name,) in files)
+    assert all(first.writes[0].name in name for (name,) in files)
     assert (table.current().number, table.notes()) == (4, {"reason": "emptied"})
 
 
@@ -113,7 +113,7 @@ def test_putting_rows_rewrites_only_their_buckets(spark, tmp_path):
     table.put(spark.range(50).withColumn("value", F.lit("old")), ["id"])
     table.put(spark.range(7, 8).withColumn("value", F.lit("new")), ["id"])
     assert dict(table.read().collect()) == {n: "new" if n == 7 else "old" for n in range(50)}
-    (write,) = table.parts.current().part_writes
-    assert len(list(Path(tmp_path).glob(f"data/*{write}/bucket=*"))) == 1
+    _, write = table.parts.current().writes
+    assert len(list(Path(tmp_path).glob(f"data/*{write.name}/bucket=*"))) == 1
     neighbours = bag(table.read_buckets_of(spark.range(7, 8)))
     assert (7, "new") in neighbours and len(neighbours) < 25

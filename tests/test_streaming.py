@@ -5,7 +5,7 @@ import pytest
 from daybook.jobs import JOBS
 from daybook.plans.maintenance.version_tables import feed_quarantine
 from tests.dirty_data import dirty_tables
-from tests.stops import stopped_before_commit
+from tests.stops import stopped_after_commit, stopped_before_commit
 from tests.tables import add_file, assert_matches_definition, delivery, version, write_tables
 
 
@@ -24,6 +24,7 @@ def in_three_files(tmp_path, streamed: str):
         ("stream_current_profile", "profile_feed", "current_profiles"),
         ("stream_study_intervals", "profile_feed", "study_intervals"),
         ("stream_daily_saves", "profile_feed", "daily_saves"),
+        ("stream_labelled_versions", "profile_versions", "labelled_versions"),
         ("stream_status_headcount", "profile_versions", "status_headcount"),
     ],
 )
@@ -39,14 +40,21 @@ def test_a_stream_resumes_after_a_stop_inside_a_batch(spark, tmp_path, name, str
         assert feed_quarantine(spark, options["output"]).read().count() == 4
 
 
-def test_versions_are_appended_once_across_runs(spark, tmp_path):
-    name = "stream_labelled_versions"
-    source, late_rows = in_three_files(tmp_path, "profile_versions")
+@pytest.mark.parametrize(
+    ("name", "streamed", "table"),
+    [
+        ("stream_daily_saves", "profile_feed", "daily_saves"),
+        ("stream_labelled_versions", "profile_versions", "labelled_versions"),
+    ],
+)
+def test_a_stored_batch_is_not_applied_again(awkward_session, tmp_path, name, streamed, table):
+    source, late_rows = in_three_files(tmp_path, streamed)
     options = {"output": str(tmp_path / "output"), "files_per_batch": 1}
-    assert_matches_definition(JOBS[name](spark, source, **options), source, name)
+    with stopped_after_commit(table, 2):
+        JOBS[name](awkward_session, source, **options)
     for _ in range(2):
-        add_file(source, "profile_versions", late_rows)
-    assert_matches_definition(JOBS[name](spark, source, **options), source, name)
+        add_file(source, streamed, late_rows)
+    assert_matches_definition(JOBS[name](awkward_session, source, **options), source, name)
 
 
 def test_late_versions_insert_delete_and_restore_study_intervals(spark, tmp_path):
