@@ -4,8 +4,8 @@ A window over a key sends all its rows to one task. Here each key's rows are cut
 consecutive positions, and the work is grouped by key and chunk. To see across a cut, a chunk hosts
 a copy of the next chunk's first row as a guest. Only these single rows are grouped by key alone.
 
-In a numbered log, a key with an ordinary history fits into chunk 0 and needs no guests. The search
-for guests is therefore a pushed-down filter on high positions, and the log is shuffled once.
+A key with an ordinary history stays whole in chunk 0 and needs no guests. In a numbered log, the
+search for guests is therefore a pushed-down filter on high numbers, and the log is shuffled once.
 
 Copies of a row count once, and are dropped before the shuffle. Results keep the ``CHUNK`` column,
 so that the next step can build on the same split.
@@ -24,6 +24,9 @@ from daybook.functions.values import div, finest_first
 
 CHUNK = "_chunk"
 _GUEST = "_guest"
+# Bounds a broadcast. A key that is not among this many longest ones is processed in one piece,
+# which is then at most one part in this many of all rows.
+_KEYS_CUT_BY_TIME = 20_000
 
 
 @dataclass(frozen=True)
@@ -129,8 +132,11 @@ def packed(rows: DataFrame, ordering: Ordering) -> DataFrame:
     This drops copies and gathers the chunk in one shuffle, where a window would need two.
     """
     others = [c for c in rows.columns if c not in (*ordering.chunk_keys, *ordering.by)]
-    in_order = F.sort_array(F.collect_set(F.struct(*ordering.by, *others)))
-    return rows.groupBy(*ordering.chunk_keys).agg(in_order.alias("_rows"))
+    return (
+        rows.withColumn("_row", F.struct(*ordering.by, *others))
+        .groupBy(*ordering.chunk_keys)
+        .agg(F.sort_array(F.collect_set("_row")).alias("_rows"))
+    )
 
 
 def _is_numbered(rows: DataFrame, ordering: Ordering) -> bool:
@@ -146,14 +152,27 @@ def _in_chunks(rows: DataFrame, ordering: Ordering) -> tuple[DataFrame, Column]:
     """The rows with their chunk, and the cheapest condition for lying beyond chunk 0."""
     if CHUNK in rows.columns:
         return rows, F.col(CHUNK) > 0
-    position = F.col(ordering.by[0])
-    if _is_numbered(rows, ordering):
-        width = setting(rows.sparkSession, VERSIONS_PER_CHUNK)
-    else:
-        width = setting(rows.sparkSession, SECONDS_PER_CHUNK)
-        has_zone = rows.schema[ordering.by[0]].dataType == TimestampType()
-        position = F.unix_seconds(position) if has_zone else epoch_seconds(position)
-    return rows.withColumn(CHUNK, div(F.greatest(position, F.lit(0)), width)), position >= width
+    if not _is_numbered(rows, ordering):
+        return _in_time_chunks(rows, ordering), F.col(CHUNK) > 0
+    number, width = F.col(ordering.by[0]), setting(rows.sparkSession, VERSIONS_PER_CHUNK)
+    return rows.withColumn(CHUNK, div(F.greatest(number, F.lit(0)), width)), number >= width
+
+
+def _in_time_chunks(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    """A time doesn't tell how long a history is, so the keys to cut are found by counting."""
+    spark, time = rows.sparkSession, F.col(ordering.by[0])
+    longest = (
+        rows.groupBy(*ordering.keys)
+        .agg(F.count("*").alias("_n_rows"))
+        .where(F.col("_n_rows") > setting(spark, VERSIONS_PER_CHUNK))
+        .orderBy(F.desc("_n_rows"), *ordering.keys)
+        .limit(_KEYS_CUT_BY_TIME)
+    )
+    has_zone = rows.schema[ordering.by[0]].dataType == TimestampType()
+    seconds = F.unix_seconds(time) if has_zone else epoch_seconds(time)
+    slot = div(F.greatest(seconds, F.lit(0)), setting(spark, SECONDS_PER_CHUNK))
+    marked = rows.join(F.broadcast(longest), list(ordering.keys), "left")
+    return marked.withColumn(CHUNK, F.nvl2("_n_rows", slot, F.lit(0))).drop("_n_rows")
 
 
 def _with_guests(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:

@@ -223,6 +223,8 @@ def look_up_on_day(
         non_empty(timeline)
         .withColumn("_bin", F.explode(F.sequence(bin_of(START), bin_of(END))))
         .withColumnsRenamed(right_keys)
+        # Spark's size estimate misses the rows that binning adds, so it could broadcast too much.
+        .hint("merge")
     )
     matches = [F.col(left) == F.col(right) for left, right in right_keys.items()]
     matches += [bin_of(day) == F.col("_bin"), covers(F.col(day))]
