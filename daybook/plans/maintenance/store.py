@@ -11,14 +11,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.config import EXCLUDED_USER_IDS, SPECIALIST_HORIZON
-from daybook.model import careers, studies
 from daybook.model.log import versions_of
-from daybook.model.profiles import PROFILE_COLUMNS, profile_intervals
 from daybook.operators.chunks import CHUNK
 from daybook.operators.intervals import END, START, clip, expand_daily, split_by_year
 from daybook.operators.timelines import difference
 from daybook.operators.versions import IS_OPEN, advance_run_date, replace_groups
+from daybook.plans.maintenance.recipes import DailyTable
 from daybook.session import are_few, broadcast_if_few, checkpointed, default_settings
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import USER
@@ -34,31 +32,6 @@ DAY_TABLE_SETTINGS = {
 }
 
 
-@dataclass(frozen=True)
-class Intervals:
-    """How the intervals behind one or more daily tables are built, and from which inputs."""
-
-    name: str
-    reads: tuple[str, ...]
-    build: Callable[[Inputs, date], DataFrame]
-
-
-@dataclass(frozen=True)
-class DailyTable:
-    """A daily table: ``ranges`` turns its intervals into date ranges with the final values."""
-
-    name: str
-    columns: tuple[str, ...]
-    intervals: Intervals
-    ranges: Callable[[DataFrame, Inputs], DataFrame]
-    also_reads: tuple[str, ...] = ()
-    refreshable: bool = True
-
-    @property
-    def reads(self) -> tuple[str, ...]:
-        return self.intervals.reads + self.also_reads
-
-
 @dataclass(frozen=True)
 class Refresh:
     """A table's ranges before and after a refresh, and their ``difference``."""
@@ -69,45 +42,11 @@ class Refresh:
     changes: DataFrame
 
 
-def _project_careers(intervals: DataFrame, inputs: Inputs) -> DataFrame:
-    stages = careers.stages(careers.origins(inputs, EXCLUDED_USER_IDS), inputs, SPECIALIST_HORIZON)
-    return careers.with_projected_occupation(intervals, stages, inputs)
-
-
-def _detect_occupations(intervals: DataFrame, inputs: Inputs) -> DataFrame:
-    return studies.with_detected_occupation(studies.status_ranges(intervals), inputs)
-
-
-_PROFILES = Intervals(
-    "profiles",
-    ("profile_versions", "user_accounts", "specialities", "occupations", "study_objectives"),
-    profile_intervals,
-)
-_STUDIES = Intervals("studies", ("profile_versions", "exams"), studies.exam_intervals)
-
-PROFILE_DAILY = DailyTable("profile_daily", PROFILE_COLUMNS, _PROFILES, lambda rows, _: rows)
-# A projected career also depends on versions without days and on other regions' users.
-PROFILE_DAILY_INFERRED = DailyTable(
-    "profile_daily_inferred", PROFILE_COLUMNS, _PROFILES, _project_careers, refreshable=False
-)
-STATUS_DAILY = DailyTable(
-    "status_daily", studies.STATUS_COLUMNS, _STUDIES, lambda rows, _: studies.status_ranges(rows)
-)
-STATUS_DAILY_INFERRED = DailyTable(
-    "status_daily_inferred",
-    studies.INFERRED_STATUS_COLUMNS,
-    _STUDIES,
-    _detect_occupations,
-    also_reads=("occupations",),
-)
-DAILY_TABLES = (PROFILE_DAILY, PROFILE_DAILY_INFERRED, STATUS_DAILY, STATUS_DAILY_INFERRED)
-
-
 class DailyStore:
     """Daily tables below ``folder``, each split by region and year.
 
     A change becomes visible with the one commit of its days. That commit records a stamp of the run
-    date and inputs, by which a repeated or restarted run knows that it has nothing to do.
+    date, parameters and inputs, by which a repeated or restarted run knows that it is done.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -125,18 +64,25 @@ class DailyStore:
         return self.days(table).read().select(*table.columns)
 
     def publish(self, table: DailyTable, inputs: Inputs, run_date: date) -> None:
-        """Builds the whole table, unless it is already finished for these inputs and run date."""
-        days, stamp = self.days(table), f"publish {run_date} {inputs.fingerprint(table.reads)}"
+        """Builds the whole table, unless an equal run has already finished it."""
+        days, parameters = self.days(table), table.intervals.parameters
+        run = f"publish {run_date} with {parameters}"
+        stamp = f"{run} from {inputs.fingerprint(table.reads)}"
         if days.notes().get("stamp") == stamp:
             return
         intervals = self._store_intervals(
             table,
-            f"publish {run_date} {inputs.fingerprint(table.intervals.reads)}",
+            f"{run} from {inputs.fingerprint(table.intervals.reads)}",
             lambda: table.intervals.build(inputs, run_date),
         )
-        rows = _day_rows(table, split_by_year(self._ranges(table, intervals.number, inputs)))
         with default_settings(self.spark, DAY_TABLE_SETTINGS):
-            days.write(rows, stamp=stamp, run_date=str(run_date), intervals=intervals.number)
+            days.write(
+                _day_rows(table, split_by_year(self._ranges(table, intervals.number, inputs))),
+                stamp=stamp,
+                run_date=str(run_date),
+                parameters=parameters,
+                intervals=intervals.number,
+            )
 
     def refresh(
         self, table: DailyTable, inputs: Inputs, users: DataFrame, run_date: date, feed_id: str
@@ -150,7 +96,10 @@ class DailyStore:
         if not table.refreshable:
             raise ValueError(f"{table.name} cannot be refreshed. Publish it again.")
         days, stamp = self.days(table), f"refresh {run_date} {feed_id}"
-        if days.current().notes["stamp"] != stamp:
+        stored = days.current().notes
+        if stored["parameters"] != table.intervals.parameters:
+            raise ValueError(f"{table.name} was made with {stored['parameters']}.")
+        if stored["stamp"] != stamp:
             self._advance(table, inputs, users, run_date, stamp)
         notes, changes = days.notes(), self._changes(table)
         return Refresh(

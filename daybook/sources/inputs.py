@@ -105,7 +105,7 @@ class Inputs:
         reader = self.spark.readStream.schema(SCHEMAS[name].ddl)
         # A file stream rejects the plain path of a single file, but accepts it as a pattern.
         pattern = f"{self.source}/{{{name}}}.parquet"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return conform(reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern), name)
 
     def require(self, names: Iterable[str]) -> None:
         """Raises one ``InputError`` that lists everything wrong with the named tables."""
@@ -120,17 +120,15 @@ class Inputs:
 
     def fingerprint(self, names: Iterable[str]) -> str:
         """A digest that changes when files of the named tables are added, removed or rewritten."""
-        digest = hashlib.sha256()
-        for name in names:
-            rows = self._open(name)
-            facts = [name, sorted(rows.inputFiles())]
-            if self._is_in_folder(name):
-                path = SharedPath(self.spark, self._path(name))
-                facts += [path.size(), path.modified_at()]
-            elif name in self._given:
-                facts.append(rows.semanticHash())
-            digest.update(repr(facts).encode())
-        return digest.hexdigest()
+        facts = [(name, self._file_facts(name)) for name in names]
+        return hashlib.sha256(repr(facts).encode()).hexdigest()
+
+    def _file_facts(self, name: str) -> list:
+        if self._is_in_folder(name):
+            path = SharedPath(self.spark, self._path(name))
+            return [self._path(name), path.size(), path.modified_at()]
+        rows = self._open(name)
+        return [sorted(rows.inputFiles()), name in self._given and rows.semanticHash()]
 
     def _is_in_folder(self, name: str) -> bool:
         return name not in self._given and not self.source.startswith(CATALOG_PREFIX)

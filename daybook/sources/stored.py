@@ -63,6 +63,7 @@ class StoredTable:
 
     def latest(self) -> Commit | None:
         """The table's current state, or None if no write has finished yet."""
+        # Commits are numbered without gaps, so a few probes find the last without a listing.
         found, step = 0, 1
         while step:
             if self._commit_file(found + step).exists():
@@ -169,17 +170,16 @@ class BucketedTable:
         buckets = self._buckets_of(keys, self.parts.notes()["buckets"])
         return self.parts.read().where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET)
 
-    def write(self, rows: DataFrame, **notes) -> None:
+    def write(self, rows: DataFrame) -> None:
         n_buckets = setting(rows.sparkSession, TABLE_BUCKETS)
-        self.parts.write(self._in_buckets(rows, n_buckets), buckets=n_buckets, **notes)
+        self.parts.write(self._in_buckets(rows, n_buckets), buckets=n_buckets)
 
-    def update(self, keys: DataFrame, update: Callable[[DataFrame], DataFrame], **notes) -> None:
+    def update(self, keys: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
         """Replaces the rows of the buckets that ``keys`` fall into by ``update(those rows)``."""
         n_buckets = self.parts.notes()["buckets"]
         self.parts.rewrite_parts(
             self._buckets_of(keys, n_buckets),
             lambda stored: self._in_buckets(update(stored.drop(_BUCKET)), n_buckets),
-            **notes,
         )
 
     def put(self, rows: DataFrame, key: Sequence[str]) -> None:

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from daybook.config import SECONDS_PER_CHUNK, TABLE_BUCKETS, VERSIONS_PER_CHUNK
-from daybook.session import build_session, default_settings
+from daybook.session import build_session
 from tests.dirty_data import dirty_tables
 from tests.tables import write_tables
 
@@ -45,10 +45,11 @@ def dirty_folder(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("dirty"), **dirty_tables(seed=1))
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def awkward_session(spark):
     """Chunks so small that most users span several, and a time zone far from UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
-    with default_settings(spark, {VERSIONS_PER_CHUNK: "4", SECONDS_PER_CHUNK: "60"}):
-        yield spark
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    session.conf.set(VERSIONS_PER_CHUNK, "4")
+    session.conf.set(SECONDS_PER_CHUNK, "60")
+    return session

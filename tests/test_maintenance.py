@@ -9,16 +9,18 @@ import pytest
 
 from daybook.config import MAX_BROADCAST_ROWS, REFRESH_DATE, RUN_DATE
 from daybook.definitions import definition
+from daybook.functions.rules import StatusRules
 from daybook.model import feed
 from daybook.operators.intervals import n_days
 from daybook.plans.maintenance import daily_tables, version_tables
-from daybook.plans.maintenance.store import (
-    DAILY_TABLES,
+from daybook.plans.maintenance.recipes import (
     PROFILE_DAILY,
+    PROFILE_DAILY_INFERRED,
     STATUS_DAILY,
     STATUS_DAILY_INFERRED,
-    DailyStore,
+    status_tables,
 )
+from daybook.plans.maintenance.store import DailyStore
 from daybook.plans.quality.log_checks import checked_log, version_log_validation
 from daybook.session import default_settings
 from daybook.sources.inputs import InputError, Inputs
@@ -36,6 +38,8 @@ from tests.tables import (
     write_tables,
 )
 
+DAILY_TABLES = (PROFILE_DAILY, PROFILE_DAILY_INFERRED, STATUS_DAILY, STATUS_DAILY_INFERRED)
+
 
 @pytest.fixture
 def output(tmp_path) -> str:
@@ -134,6 +138,31 @@ def test_refreshes_rewrite_only_the_years_that_change(spark, tmp_path, output):
         refresh("2022-03-01")
 
 
+def test_a_refresh_remembers_earlier_feeds_through_the_stored_log(spark, tmp_path, output):
+    feeds = {
+        "2022-01-31": delivery(1, 2, "2022-01-11", profession="physician"),
+        "2022-02-28": delivery(2, 3, "2022-02-21", profession="lecturer"),
+    }
+    for run_date, arrived in feeds.items():
+        source = write_tables(tmp_path / run_date, profile_versions=[version()])
+        add_file(source, "profile_feed", [arrived])
+        version_tables.feed_upsert(spark, source, output=output)
+        daily_tables.profile_daily_refresh(spark, source, output=output, run_date=day(run_date))
+    professions = DailyStore(spark, output).read(PROFILE_DAILY).select("profession")
+    assert bag(professions) == {("student",): 741, ("physician",): 41, ("lecturer",): 8}
+
+
+def test_a_table_keeps_the_rules_that_it_was_published_with(spark, tmp_path, output):
+    exams = [{"region": "eu", "id": 1, "year": "2020", "month": "4", "day": "19"}]
+    source = write_tables(tmp_path, profile_versions=[version(exam_id=1)], exams=exams)
+    corrected, _ = status_tables(StatusRules(count_last_day_exams=True))
+    store = DailyStore(spark, output)
+    store.publish(corrected, Inputs(spark, source), day("2020-01-02"))
+    assert bag(store.read(corrected).select("status")) == {("M2",): 2}
+    with pytest.raises(ValueError, match="count_last_day_exams=True"):
+        daily_tables.status_daily_refresh(spark, source, output=output)
+
+
 def test_backfilling_in_halves_replaces_exactly_the_range(spark, dirty_folder, output):
     def backfill(first: str, last: str) -> None:
         options = {"output": output, "first_date": day(first), "last_date": day(last)}
