@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.values import differs
 from daybook.operators.versions import latest_rows, replace_groups
+from daybook.session import broadcast_if_few, checkpointed
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import USER, VERSION_KEY
 
@@ -38,8 +39,9 @@ def latest_deliveries(feed: DataFrame, columns: list[str]) -> DataFrame:
 def after_feed(inputs: Inputs) -> Inputs:
     """The inputs with a log in which each delivered version is taken from its latest delivery."""
     feed = inputs.table("profile_feed")
-    winners = latest_deliveries(feed, inputs.log.columns).drop("delivery_id")
-    merged = replace_groups(inputs.log, usable(feed), winners, VERSION_KEY)
+    winners = checkpointed(latest_deliveries(feed, inputs.log.columns).drop("delivery_id"))
+    delivered = broadcast_if_few(winners.select(*VERSION_KEY))
+    merged = replace_groups(inputs.log, delivered, winners, VERSION_KEY)
     return inputs.replacing(profile_versions=merged)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import epoch_seconds
+from daybook.functions.values import finest_first
 
 
 def sessionize(
@@ -21,19 +22,19 @@ def sessionize(
     """
     time, others = by[0], [c for c in rows.columns if c not in keys]
     slot = F.floor(epoch_seconds(F.col(time)) / gap_seconds).alias("_slot")
-    slots = rows.groupBy(*keys, slot).agg(
+    slots = rows.groupBy(slot, *keys).agg(
         F.min(time).alias("started_at"),
         F.max(time).alias("ended_at"),
         F.count("*").alias("n_rows"),
         F.max_by(F.struct(*others), F.struct(*by)).alias("last"),
     )
-    by_time = Window.partitionBy(*keys).orderBy("started_at")
+    by_time = Window.partitionBy(*finest_first(keys)).orderBy("started_at")
     pause = F.col("started_at") - F.lag("ended_at").over(by_time)
     opens = F.when(pause <= F.make_dt_interval(secs=F.lit(gap_seconds)), 0).otherwise(1)
     return (
         slots.withColumn("_opens", opens)
         .withColumn("session_no", F.sum("_opens").over(by_time))
-        .groupBy(*keys, "session_no")
+        .groupBy(*finest_first(keys), "session_no")
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),

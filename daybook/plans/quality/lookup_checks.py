@@ -1,12 +1,11 @@
 """Defects in how the version log refers to accounts, lookups and exams."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.periods import SEMESTERS, PeriodCalendar
 from daybook.model.studies import chosen_exam_id, with_own_date
+from daybook.operators.lookups import look_up
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import USER, VERSION_KEY
 
@@ -23,24 +22,21 @@ def dangling_references(spark: SparkSession, source: str) -> DataFrame:
     """Ids in the log that match no account or lookup row, with the versions and users affected."""
     inputs = Inputs(spark, source)
     key = ["column_name", "region", "missing_id"]
-    known_ids = reduce(
-        DataFrame.union,
-        (
-            inputs.table(lookup).select(F.lit(column), "region", "id").toDF(*key)
-            for column, lookup in _LOOKUP_OF.items()
-        ),
-    )
-    unknown_ids = (
-        inputs.log.unpivot(list(VERSION_KEY), list(_LOOKUP_OF), "column_name", "missing_id")
-        .where(F.col("missing_id").isNotNull())
-        .join(known_ids, key, "left_anti")
-    )
+    unmatched = inputs.versions(*_LOOKUP_OF)
+    for column, name in _LOOKUP_OF.items():
+        on = {"region": "region", column: "id"}
+        unmatched = (
+            look_up(unmatched, inputs.lookup(name), on, {"match": "id"})
+            .withColumn(column, F.when(F.isnull("match"), F.col(column)))
+            .drop("match")
+        )
+    unknown_ids = unmatched.unpivot(VERSION_KEY, list(_LOOKUP_OF), "column_name", "missing_id")
     unknown_users = (
-        inputs.versions()
-        .join(inputs.accounts, list(USER), "left_anti")
+        _versions_per_user(inputs.versions(), ["region"])
+        .join(inputs.accounts.distinct(), list(USER), "left_anti")
         .withColumns({"column_name": F.lit("user_id"), "missing_id": F.col("user_id")})
     )
-    return _count_versions_and_users(unknown_ids.unionByName(unknown_users), key)
+    return _totals(_versions_per_user(unknown_ids.dropna(), key).unionByName(unknown_users), key)
 
 
 def exam_date_check(
@@ -61,9 +57,12 @@ def exam_date_check(
     )
     key = ["region", "exam_id"]
     choices = inputs.log.select(*VERSION_KEY, chosen_exam_id().alias("exam_id"))
-    return exams.join(_count_versions_and_users(choices, key), key, "left").fillna(0)
+    return exams.join(_totals(_versions_per_user(choices, key), key), key, "left").fillna(0)
+
+
+def _versions_per_user(versions: DataFrame, key: list[str]) -> DataFrame:
+    return versions.groupBy(*key, "user_id").agg(F.count_distinct("version").alias("n"))
 
 
-def _count_versions_and_users(versions: DataFrame, key: list[str]) -> DataFrame:
-    per_user = versions.groupBy(*key, "user_id").agg(F.count_distinct("version").alias("n"))
+def _totals(per_user: DataFrame, key: list[str]) -> DataFrame:
     return per_user.groupBy(*key).agg(F.sum("n").alias("n_versions"), F.count("*").alias("n_users"))
