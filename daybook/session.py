@@ -1,9 +1,12 @@
 """Spark sessions, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +15,9 @@ from daybook.config import MAX_BROADCAST_ROWS, setting
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SETTINGS_LOCK = threading.Lock()
+_SETTING_HOLDERS: WeakKeyDictionary[SparkSession, Counter] = WeakKeyDictionary()
+
 
 def build_session(
     app_name: str = "daybook", settings: Mapping[str, str] | None = None
@@ -31,15 +37,26 @@ def build_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Applies, for the length of the block, those settings that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Applies, for the length of the block, those settings that the session leaves unset.
+
+    Blocks may overlap across threads. A setting then stays until the last of them ends, because
+    taking it away between the planning and the running of a write can make that write fail.
+    """
+    with _SETTINGS_LOCK:
+        holders = _SETTING_HOLDERS.setdefault(spark, Counter())
+        held = [name for name in settings if holders[name] or spark.conf.get(name, None) is None]
+        for name in held:
+            if not holders[name]:
+                spark.conf.set(name, settings[name])
+        holders.update(held)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _SETTINGS_LOCK:
+            holders.subtract(held)
+            for name in held:
+                if not holders[name]:
+                    spark.conf.unset(name)
 
 
 def shared_folder(spark: SparkSession) -> str:

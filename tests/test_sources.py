@@ -80,6 +80,21 @@ def test_a_cluster_must_name_its_shared_folder():
         output_folder(cluster_session({}))
 
 
+def test_a_default_setting_lasts_until_its_last_block_ends(spark):
+    first, second = (default_settings(spark, {MAX_LOOKUP_BYTES: "1"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(MAX_LOOKUP_BYTES) == "1"
+    assert spark.conf.get(MAX_LOOKUP_BYTES, None) is None
+
+
+def test_a_default_setting_leaves_a_chosen_value_alone(spark):
+    with default_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_rewriting_parts_keeps_other_files_and_earlier_commits(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["region", "year"])
     rows = [(region, year, "old") for region in ("eu", "", "01", "a/b") for year in (1, 2, 3)]
