@@ -51,4 +51,9 @@ class PeriodCalendar:
         return F.when(held, period)
 
 
+def relative_period(period: Column, anchor: Column, anchor_number: int) -> Column:
+    """Renumbers periods so that ``anchor`` gets the given number. May be zero or negative."""
+    return period - anchor + anchor_number
+
+
 SEMESTERS = PeriodCalendar(date(2000, 4, 20), date(2030, 10, 19), months=6)

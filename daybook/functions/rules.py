@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daybook.functions.periods import SEMESTERS, PeriodCalendar
+from daybook.functions.periods import SEMESTERS, PeriodCalendar, relative_period
 from daybook.functions.values import first_match
 
 EU, US = "eu", "us"
@@ -77,8 +77,8 @@ def exam_own_date(year: Column, month: Column, day: Column) -> Column:
 
 
 def personal_semester(semester: Column, exam_semester: Column) -> Column:
-    """Renumbers a calendar semester around the user's exam. May be zero, negative or null."""
-    return semester - exam_semester + EXAM_SEMESTER
+    """Renumbers a calendar semester around the user's exam. Null without an exam semester."""
+    return relative_period(semester, exam_semester, EXAM_SEMESTER)
 
 
 def semester_status(user_semester: Column, profession: Column) -> Column:

@@ -58,15 +58,19 @@ def split_at(intervals: DataFrame, day: Column) -> DataFrame:
     return intervals.withColumn("_cut", day).select(*others, F.inline(pieces))
 
 
-def split_by_period(intervals: DataFrame, calendar: PeriodCalendar, name: str) -> DataFrame:
-    """One piece for each period that an interval overlaps, with the period's number as ``name``.
+def overlapping_periods(intervals: DataFrame, calendar: PeriodCalendar, name: str) -> DataFrame:
+    """One row for each period that shares a day with an interval, with its number as ``name``."""
+    first = F.greatest(START, F.lit(calendar.first_day))
+    last = F.least(END, F.lit(calendar.last_day))
+    periods = F.sequence(calendar.number_of(first), calendar.number_of(last))
+    return non_empty(intervals).where(first <= last).withColumn(name, F.explode(periods))
 
-    Days outside the calendar are lost.
-    """
-    inside = clip(intervals, calendar.first_day, calendar.last_day)
-    periods = F.sequence(calendar.number_of(F.col(START)), calendar.number_of(F.col(END)))
-    pieces = inside.withColumn(name, F.explode(periods))
-    return _narrow(pieces, calendar.start_of(F.col(name)), calendar.end_of(F.col(name)))
+
+def split_by_period(intervals: DataFrame, calendar: PeriodCalendar, name: str) -> DataFrame:
+    """Cuts intervals at period boundaries. Days outside the calendar are lost."""
+    pieces, period = overlapping_periods(intervals, calendar, name), F.col(name)
+    last = F.least(calendar.end_of(period), F.lit(calendar.last_day))
+    return _narrow(pieces, calendar.start_of(period), last)
 
 
 def split_by_year(intervals: DataFrame) -> DataFrame:

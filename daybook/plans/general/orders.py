@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import day_of, year_of
-from daybook.functions.periods import PeriodCalendar
+from daybook.functions.periods import PeriodCalendar, relative_period
 from daybook.operators.intervals import END, START, n_days, split_by_period
 from daybook.operators.timelines import daily_timeline, look_up_on_day
 from daybook.sources.inputs import Inputs
@@ -37,7 +37,7 @@ def order_priority_periods(
             period,
             "o_orderpriority",
             calendar.start_of(period).alias("period_start"),
-            (period - first_period + 1).alias("relative_period"),
+            relative_period(period, first_period, 1).alias("relative_period"),
         )
         .agg(F.sum(n_days()).alias("n_days"))
     )

@@ -10,7 +10,7 @@ from daybook.functions.dates import day_of
 from daybook.functions.periods import SEMESTERS, PeriodCalendar
 from daybook.functions.rules import DEFAULT_RULES, EU, StatusRules
 from daybook.model import studies
-from daybook.operators.intervals import END, START, period_table, split_by_period
+from daybook.operators.intervals import END, START, overlapping_periods, period_table
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import USER, VERSION_KEY
 
@@ -56,7 +56,7 @@ def semester_calendar_users(
     """The semester calendar, with the study intervals, users and new users in each semester."""
     intervals = studies.study_changes(Inputs(spark, source).log, run_date)
     counts = (
-        split_by_period(intervals, calendar, "semester")
+        overlapping_periods(intervals, calendar, "semester")
         .groupBy(*USER, "semester")
         .agg(F.count("*").alias("n_intervals"))
         .withColumn("first_semester", F.min("semester").over(Window.partitionBy(*USER)))
