@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from daybook.config import SECONDS_PER_CHUNK, VERSIONS_PER_CHUNK
 from daybook.operators import chunks
 from daybook.operators.chunks import CHUNK, Ordering
+from daybook.operators.intervals import expand_daily
+from daybook.operators.versions import drop_unchanged, with_validity
 from daybook.session import default_settings
-from tests.tables import bag
+from tests.tables import bag, day
 
 BY_NUMBER = Ordering(["key"], ["number"])
 ORDERINGS = [BY_NUMBER, Ordering(["key"], ["time", "number"]), Ordering(["key"], ["at", "number"])]
@@ -93,3 +95,16 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, number):
         rows_per_task = Counter(dict(result.groupBy(F.spark_partition_id()).count().collect()))
     assert rows_per_task.total() == log.distinct().count()
     assert max(rows_per_task.values()) < 0.2 * rows_per_task.total()
+
+
+def test_operators_compose_on_a_log_of_prices(spark):
+    saves = [(1, 1, 9.5), (2, 2, 9.5), (3, 3, 8.0), (4, 3, 7.0)]
+    prices = spark.createDataFrame(
+        [("tea", revision, datetime(2024, 1, on), price) for revision, on, price in saves],
+        "product string, revision int, changed_at timestamp_ntz, price double",
+    )
+    by_revision = Ordering(keys=["product"], by=["revision"])
+    changes = drop_unchanged(prices, by_revision, tracked=["price"])
+    intervals = with_validity(changes, by_revision, "changed_at", run_date=day("2024-01-04"))
+    daily = expand_daily(intervals).select(F.day("date"), "revision", "price")
+    assert sorted(daily.collect()) == [(1, 1, 9.5), (2, 1, 9.5), (3, 4, 7.0), (4, 4, 7.0)]
