@@ -24,8 +24,8 @@ from daybook.functions.values import div, finest_first
 
 CHUNK = "_chunk"
 _GUEST = "_guest"
-# Bounds a broadcast. A key that is not among this many longest ones is processed in one piece,
-# which is then at most one part in this many of all rows.
+# Bounds a broadcast, and never affects a result. A key that is not among this many longest ones
+# is processed in one piece, which is then at most one part in this many of all rows.
 _KEYS_CUT_BY_TIME = 20_000
 
 
@@ -63,7 +63,8 @@ def with_next(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> Da
     """Adds ``next``: a struct with ``columns`` of the key's next row, null on its last row."""
     hosts = _with_guests(rows, ordering, columns)
     if _has_bounded_chunks(hosts, ordering):
-        paired = _paired(hosts, ordering, "next", "slice(_rows, 2, size(_rows))")
+        wanted = ", ".join(f"_rows.`{column}`" for column in columns)
+        paired = _paired(hosts, ordering, "next", f"slice(arrays_zip({wanted}), 2, size(_rows))")
     else:
         following = F.lead(F.struct(*columns)).over(ordering.within_chunk())
         paired = hosts.distinct().withColumn("next", following)

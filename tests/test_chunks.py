@@ -62,6 +62,12 @@ def test_neighbours(log, ordering):
         assert_same(operator(log, ordering, ["number", "value"]), found, log, expected)
 
 
+def test_keys_that_are_not_cut_by_time_keep_all_their_rows(log, monkeypatch):
+    monkeypatch.setattr(chunks, "_KEYS_CUT_BY_TIME", 1)
+    result = chunks.with_next(log, ORDERINGS[1], ["number"])
+    assert_same(result, "next.number", log, F.lead("number").over(whole_key()))
+
+
 def test_a_second_step_builds_on_the_chunks_of_the_first(log):
     thinned = chunks.with_previous(log, BY_NUMBER, ["value"]).drop("previous").where("value = 'a'")
     result = chunks.with_next(thinned, BY_NUMBER, ["number"])
