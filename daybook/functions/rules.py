@@ -18,7 +18,8 @@ DEFAULT_EXAM_DAY = "15"
 
 BEFORE_STUDIES, UNKNOWN = "pre_cycle", "Unknown"
 
-# EU study phases, each with the last personal semester that belongs to it.
+# EU study phases, each with the last personal semester that belongs to it: the preclinical phase
+# and its exam, the clinical phase and the main exam, and the final year.
 PHASES = {BEFORE_STUDIES: 0, "VK": 3, "M1": 4, "K": 9, "M2": 10, "PJ-M3-A05": 13}
 GRADUATE, SELF_DECLARED_GRADUATE, UNKNOWN_PHASE = "A", "A-label", "Unknown DE"
 EU_STATUSES = (*PHASES, GRADUATE, SELF_DECLARED_GRADUATE, UNKNOWN_PHASE)
