@@ -21,6 +21,7 @@ ROWS_PER_CELL = "spark.daybook.rowsPerCell"
 TABLE_BUCKETS = "spark.daybook.tableBuckets"
 MAX_LOOKUP_BYTES = "spark.daybook.maxBroadcastLookupBytes"
 MAX_BROADCAST_ROWS = "spark.daybook.maxBroadcastRows"
+MAX_BROADCAST_BYTES = "spark.daybook.maxBroadcastBytes"
 
 _DEFAULTS = {
     VERSIONS_PER_CHUNK: 4096,
@@ -29,6 +30,7 @@ _DEFAULTS = {
     TABLE_BUCKETS: 16,
     MAX_LOOKUP_BYTES: 8 * 1024 * 1024,
     MAX_BROADCAST_ROWS: 500_000,
+    MAX_BROADCAST_BYTES: 64 * 1024 * 1024,
 }
 
 

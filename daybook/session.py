@@ -8,10 +8,11 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from daybook.config import MAX_BROADCAST_ROWS, setting
+from daybook.config import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, setting
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -88,12 +89,22 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def are_few(rows: DataFrame) -> bool:
-    """Counts narrow rows, to tell whether they can be broadcast."""
-    return rows.count() <= setting(rows.sparkSession, MAX_BROADCAST_ROWS)
+    """Counts rows and their bytes, to tell whether they can be broadcast."""
+    spark = rows.sparkSession
+    count, size = rows.agg(F.count("*"), F.sum(sum(map(_bytes_of, rows.schema)))).first()
+    few_bytes = (size or 0) <= setting(spark, MAX_BROADCAST_BYTES)
+    return few_bytes and count <= setting(spark, MAX_BROADCAST_ROWS)
+
+
+def _bytes_of(field: StructField) -> Column:
+    size = F.lit(8).cast("long")
+    if field.dataType.typeName() in ("string", "binary", "array", "map", "struct"):
+        size += F.zeroifnull(F.octet_length(F.col(f"`{field.name}`").cast("string")))
+    return size
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Checkpoints narrow rows, and marks them for broadcast only if they are counted to be few.
+    """Checkpoints rows, and marks them for broadcast only if they are measured to be small.
 
     Beyond that they are joined by a shuffle, in which adaptive execution splits oversized keys.
     """
