@@ -4,14 +4,24 @@ Digests make runs easy to compare. Every function takes a session and the folder
 ``documents``, ``labels``, ``benchmark`` and ``pages``.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.corpus import identified_texts, read_table, text_or_empty
+from daybook.llm import bpe, token_records, toxicity
+from daybook.llm.corpus import fold_of_id, identified_texts, read_table, text_or_empty
 from daybook.llm.decontamination import find_contamination
 from daybook.llm.exact_dedup import find_exact_copies, without_white_space
+from daybook.llm.html_extraction import extract_main_text
+from daybook.llm.jaccard_join import find_near_copies
+from daybook.llm.language_id import identify_languages, train_language_model
 from daybook.llm.line_dedup import drop_shared_lines
 from daybook.llm.sharding import assign_shards
+from daybook.session import output_folder
+
+BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +69,89 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score and number of toxic spans. A third is held out."""
+    docs = read_table(spark, folder, "documents")
+    return toxicity.score_toxicity(docs, toxicity_model(spark, folder)).select(
+        "doc_id",
+        (fold_of_id(3) == 1).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.size("spans").cast("long").alias("n_spans"),
+    )
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component of texts that share nine tenths of their three-word shingles."""
+    return find_near_copies(read_table(spark, folder, "documents"), words=3, threshold=0.9)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language. A fifth of the documents is held out from training."""
+    docs, held_out = read_table(spark, folder, "documents"), fold_of_id(5) == 0
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def bpe_round_trip(
+    spark: SparkSession, folder: str, *, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Each document encoded with the multilingual byte-level vocabulary, and decoded again."""
+    docs = read_table(spark, folder, "documents")
+    return encoded_and_decoded(docs, tokenizer_folder).drop("token_ids")
+
+
+def token_record_files(
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    tokenizer_folder: str | None = None,
+) -> DataFrame:
+    """Writes all documents' token ids as binary records, and reports what is read back."""
+    output = output_folder(spark, output)
+    token_records.write_token_records(
+        read_table(spark, folder, "documents"),
+        output,
+        tokenizer_file(WORD_TOKENIZER_FILE, tokenizer_folder),
+        end_id=1,
+        word_by_word=True,
+    )
+    return token_records.read_token_records(token_records.read_index(spark, output), output).select(
+        "doc_id",
+        "start",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The model fitted to the folder's labels that are not held out."""
+    labels = read_table(spark, folder, "labels").where(fold_of_id(3) != 1)
+    return toxicity.train_toxicity_model(read_table(spark, folder, "documents"), labels)
+
+
+def encoded_and_decoded(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Each document's ``token_ids``, with their number, their digest and that of their bytes."""
+    ranks = bpe.read_ranks(tokenizer_file(BYTE_RANKS_FILE, tokenizer_folder))
+    decimals = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(decimals, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
+    )
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A vocabulary in ``folder``, which defaults to the environment variable ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
