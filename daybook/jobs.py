@@ -29,7 +29,8 @@ from daybook.plans.history.validity import (
     study_intervals,
     validity_intervals,
 )
-from daybook.plans.learning.graduation import impute_graduation_year, true_career_path_inference
+from daybook.plans.learning.career_paths import true_career_path_inference
+from daybook.plans.learning.graduation import impute_graduation_year
 from daybook.plans.learning.job_titles import occupation_text_groups
 from daybook.plans.learning.occupation_reader import occupation_from_text
 from daybook.plans.learning.physician_switch import predict_physician_switch

@@ -8,30 +8,30 @@ from pyspark.sql import functions as F
 
 Centres = dict[int, list[float]]
 
-_MAX_STEPS = 100
-
 
 def refine_clusters(
-    points: DataFrame, dimensions: int, k: int, tolerance: float = 0.005
+    points: DataFrame, dimensions: int, k: int, tolerance: float = 0.005, max_steps: int = 1000
 ) -> DataFrame:
     """Moves each point's ``vector`` from its given ``cluster`` to the one with the nearest mean.
 
     It stops when at most the share ``tolerance`` of points would still move, and adds
     ``sq_distance`` to the mean of the point's cluster. Clusters are numbered from 0, and all ``k``
     are used if there are that many different vectors. Each step is one scan with a partial
-    aggregate, so ``points`` should be checkpointed.
+    aggregate, so ``points`` should be checkpointed. It raises if ``max_steps`` are not enough.
     """
     cluster = F.col("cluster")
     means, _ = _summarise(points, cluster, cluster, dimensions)
     if not means:
         return points.withColumn("sq_distance", F.lit(0.0))
-    for step in range(_MAX_STEPS):
+    for step in range(max_steps):
         centres = _with_missing_centres(points, means, k)
         nearest = _nearest(centres)["cluster"]
         new_means, moved = _summarise(points, nearest, cluster, dimensions)
         if step > 0 and moved <= tolerance and len(centres) == len(means):
             break
         cluster, means = nearest, new_means
+    else:
+        raise RuntimeError(f"The clusters have not settled after {max_steps} steps.")
     own_mean = f"map({', '.join(f'{n}, {_array(mean)}' for n, mean in means.items())})[cluster]"
     placed = points.withColumn("cluster", cluster.cast("long"))
     return placed.withColumn("sq_distance", F.expr(_sq_distance(own_mean, dimensions)))

@@ -8,25 +8,26 @@ Medians are used throughout, so stale and absurd values do little harm. They are
 because Spark only keeps one count per distinct month.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import month_number
-from daybook.functions.values import unless_blank
-from daybook.model.studies import with_exam
-from daybook.session import broadcast_if_few, checkpointed
-from daybook.sources.inputs import Inputs
+from daybook.functions.values import first_match, unless_blank
+from daybook.session import broadcast_if_few
 from daybook.sources.schemas import USER
 
 FIRST_YEAR, LAST_YEAR = 2000, 2030
 EXAM, STATED_YEAR, SIGN_UP = "exam", "graduation_year", "sign_up"
 
-# Clues of one sort share what is learned about them.
-SORT = ("region", "kind", "value", "is_edit")
+# Clues of one sort share what is learned about them. A cohort is a region or a part of one.
+SORT = ("cohort", "kind", "value", "is_edit")
 
 _REPORTED = ("stage", "profession", "occupation_id", "study_objective_id")
 # No clue is trusted to less than this, and one seen on few users is trusted even less.
 _MIN_SPREAD_MONTHS, _UNSEEN_SPREAD_MONTHS = 4, 48
+_DEFAULT_SPREAD_MONTHS = 12
 
 
 def plausible_year(year: str) -> Column:
@@ -38,15 +39,17 @@ def mid_year(year: Column) -> Column:
     return year * 12 + 6
 
 
-def collect_clues(inputs: Inputs) -> DataFrame:
-    """One row per user and ``SORT`` of clue, with the clue's ``month``.
+def collect_clues(versions: DataFrame, earliest: Mapping[str, Column] | None = None) -> DataFrame:
+    """One row per user and ``SORT`` of clue, with its ``month``, from versions with exams.
 
     A date counts as last stated. A reported value counts from when it first appeared, because its
     later copies may be stale. ``is_edit`` is true if it was not there from the start, in which case
-    the user has probably just got there.
+    the user has probably just got there. ``earliest`` gives the months of further kinds of clue, of
+    which each user's earliest counts.
     """
-    saved = month_number("updated_at")
+    saved, earliest = month_number("updated_at"), earliest or {}
     dates = {
+        **earliest,
         EXAM: month_number("exam_date"),
         STATED_YEAR: mid_year(plausible_year("graduation_year")),
         SIGN_UP: F.coalesce(month_number("created_at"), saved),
@@ -60,13 +63,16 @@ def collect_clues(inputs: Inputs) -> DataFrame:
         )
     )
     is_report = F.col("kind").isin(*_REPORTED)
-    month = F.when(is_report, F.min_by("month", "version")).otherwise(F.max_by("month", "version"))
-    return checkpointed(
-        with_exam(inputs.log, inputs)
-        .select(*USER, "version", F.inline(each_fact))
+    month = first_match(
+        [(is_report, F.min_by("month", "version")), (F.col("kind").isin(*earliest), F.min("month"))],
+        default=F.max_by("month", "version"),
+    )
+    return (
+        versions.select(*USER, "version", F.inline(each_fact))
         .dropna()
         .groupBy(*USER, "kind", "value")
         .agg((is_report & (F.min("version") > 1)).alias("is_edit"), month.alias("month"))
+        .withColumn("cohort", F.col("region"))
     )
 
 
@@ -82,9 +88,18 @@ def calibrate(known: DataFrame) -> DataFrame:
     )
 
 
-def votes(clues: DataFrame, calibration: DataFrame) -> DataFrame:
-    """The calibrated clues, each with the month that it votes for."""
-    return clues.join(calibration, list(SORT)).withColumn("vote", F.col("month") + F.col("lead"))
+def votes(
+    clues: DataFrame, calibration: DataFrame, default_leads: Mapping[str, int] | None = None
+) -> DataFrame:
+    """The clues that are calibrated or whose kind has a default lead, with the month they vote for."""
+    lead = F.col("lead")
+    defaults = [(F.col("kind") == kind, months) for kind, months in (default_leads or {}).items()]
+    return (
+        clues.join(calibration, list(SORT), "left")
+        .withColumn("vote", F.col("month") + first_match([(lead.isNotNull(), lead), *defaults]))
+        .where(F.isnotnull("vote"))
+        .fillna({"spread": _DEFAULT_SPREAD_MONTHS})
+    )
 
 
 def voted(fraction: float) -> Column:

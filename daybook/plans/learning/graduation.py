@@ -1,4 +1,4 @@
-"""When users graduate, and the career that follows from it, learned from indirect clues."""
+"""When users graduate, learned from indirect clues."""
 
 from datetime import date
 
@@ -6,30 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.config import RUN_DATE
-from daybook.functions.dates import first_of_month
-from daybook.functions.rules import PHYSICIAN, STUDENT
 from daybook.functions.values import clamp, div
-from daybook.operators.intervals import END, START
+from daybook.model.studies import with_exam
 from daybook.plans.learning import clues
 from daybook.plans.learning.roles import TRAINING, role_of
+from daybook.session import checkpointed
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import USER
 
-# The months from graduation to the start of each career stage, by the standard curriculum.
-CAREER_STAGES = {
-    "preclinical": -78,
-    "clinical": -54,
-    "final year": -18,
-    "residency": 0,
-    "practice": 72,
-}
-OTHER_CAREER, UNKNOWN_CAREER = "other", "unknown"
-
-# The final year begins with the main exam.
-_MONTHS_AFTER_EXAM = -CAREER_STAGES["final year"]
-# The curriculum counts as this many users who were seen to enter a stage.
-_CURRICULUM_WEIGHT = 20
-
 
 def impute_graduation_year(
     spark: SparkSession, source: str, *, run_date: date = RUN_DATE
@@ -46,7 +30,8 @@ def impute_graduation_year(
         .withColumn("role", role_of("stated_year"))
     )
     is_training = F.col("role") == TRAINING
-    indirect = clues.collect_clues(inputs).where(F.col("kind") != clues.STATED_YEAR)
+    evidence = clues.collect_clues(with_exam(inputs.log, inputs))
+    indirect = checkpointed(evidence.where(F.col("kind") != clues.STATED_YEAR))
     known = users.where(is_training).withColumn("graduation", clues.mid_year(F.col("stated_year")))
     votes = clues.votes(indirect, clues.calibrate(indirect.join(known, list(USER))))
     estimates = votes.groupBy(*USER).agg(div(clues.voted(0.5), 12).alias("year"))
@@ -56,83 +41,3 @@ def impute_graduation_year(
         .join(estimates, list(USER), "left")
         .select(*USER, "role", "stated_year", year.alias("predicted_year"))
     )
-
-
-def true_career_path_inference(spark: SparkSession, source: str) -> DataFrame:
-    """Each user's likeliest real career as five consecutive stages, past and future.
-
-    All of a user's clues vote on their ``graduation_date``, and the middle 80% of the vote lies
-    between ``graduation_earliest`` and ``graduation_latest``, so a wide range shows a conflict. The
-    stages lie around that date as they do for the region's other users. The last has no end.
-
-    Users who only ever named another profession have the single stage ``other``, and those without
-    a usable clue ``unknown``, both without dates.
-    """
-    inputs = Inputs(spark, source)
-    evidence = clues.collect_clues(inputs)
-    calibration = clues.calibrate(_with_independent_dates(evidence))
-    estimates = (
-        clues.votes(evidence, calibration)
-        .groupBy(*USER)
-        .agg(
-            first_of_month(clues.voted(0.5)).alias("graduation_date"),
-            first_of_month(clues.voted(0.1)).alias("graduation_earliest"),
-            first_of_month(clues.voted(0.9)).alias("graduation_latest"),
-            F.count("*").alias("n_clues"),
-        )
-        .withColumn("is_medical", F.lit(True))
-        .join(_stage_starts(calibration), "region")
-    )
-    place, names = F.col("place"), F.lit(list(CAREER_STAGES))
-    next_start = F.add_months("graduation_date", F.get("stage_starts", place + 1))
-    undated = F.when(F.col("is_medical"), UNKNOWN_CAREER).otherwise(OTHER_CAREER)
-    return (
-        _users(inputs)
-        .join(estimates, [*USER, "is_medical"], "left")
-        .select("*", F.posexplode_outer("stage_starts").alias("place", "months"))
-        .select(
-            *USER,
-            F.coalesce(place + 1, F.lit(1)).cast("long").alias("stage_no"),
-            F.coalesce(F.get(names, place), undated).alias("stage"),
-            F.add_months("graduation_date", F.col("months")).alias(START),
-            F.date_sub(next_start, 1).alias(END),
-            "graduation_date",
-            "graduation_earliest",
-            "graduation_latest",
-            F.coalesce("n_clues", F.lit(0)).alias("n_clues"),
-        )
-    )
-
-
-def _users(inputs: Inputs) -> DataFrame:
-    """All users. They are taken to be on the medical career unless they only name other ones."""
-    named = F.nullif(F.lower(F.trim("profession")), F.lit(""))
-    is_medical = F.coalesce(F.bool_or(named.isin(STUDENT, PHYSICIAN)), F.lit(True))
-    return inputs.log.groupBy(*USER).agg(is_medical.alias("is_medical"))
-
-
-def _with_independent_dates(evidence: DataFrame) -> DataFrame:
-    """Pairs clues with the graduation that the user's exam or stated year implies.
-
-    Nobody's true date is known. Each of these two is judged by the other, and never by itself.
-    """
-    is_exam = F.col("kind") == clues.EXAM
-    implied = evidence.where(is_exam | (F.col("kind") == clues.STATED_YEAR)).select(
-        *USER,
-        F.col("kind").alias("implied_by"),
-        (F.col("month") + F.when(is_exam, _MONTHS_AFTER_EXAM).otherwise(0)).alias("graduation"),
-    )
-    return evidence.join(implied, list(USER)).where(F.col("kind") != F.col("implied_by"))
-
-
-def _stage_starts(calibration: DataFrame) -> DataFrame:
-    """Per region, the months from graduation at which users edit their profile to each stage."""
-    starts = []
-    for stage, standard in CAREER_STAGES.items():
-        enters = (F.col("kind") == "stage") & (F.col("value") == stage) & F.col("is_edit")
-        n_seen = F.when(enters, F.col("n_seen")).otherwise(0)
-        total = F.sum(-F.col("lead") * n_seen) + standard * _CURRICULUM_WEIGHT
-        starts.append(F.round(total / (F.sum(n_seen) + _CURRICULUM_WEIGHT)).cast("int"))
-        if len(starts) > 1:
-            starts[-1] = F.greatest(starts[-1], starts[-2] + 1)
-    return calibration.groupBy("region").agg(F.array(*starts).alias("stage_starts"))

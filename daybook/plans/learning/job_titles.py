@@ -4,11 +4,14 @@ Spellings meet by folding case, accents and punctuation. Abbreviations and trans
 letters in common, so they meet by use: people who write them pick the same occupation codes.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.text import fold, tidy, words
 from daybook.functions.values import unless_blank
+from daybook.model.profiles import with_occupation
 from daybook.session import broadcast_if_few, checkpointed
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import USER
@@ -18,18 +21,27 @@ _PHRASE_BREAK = r"[,;:\"\t\r\n]|\.(\s|$)|\sat\s"
 _CODE = ["region", "occupation_id"]
 # A title is specific if one code has this share of its users, and broad otherwise.
 _SPECIFIC_SHARE = 0.6
+# A title must resemble its leader this much more than it resembles all users of its regions.
+_MARGIN = 0.1
 
 
 def occupation_text_groups(
-    spark: SparkSession, source: str, *, min_users: int = 2, min_similarity: float = 0.75
+    spark: SparkSession,
+    source: str,
+    *,
+    min_users: int = 2,
+    min_similarity: float = 0.75,
+    catch_all_names: Collection[str] = ("other",),
 ) -> DataFrame:
     """Every distinct occupation text with the job title in it and that title's canonical form.
 
     ``n_users`` counts the users who ever wrote the text, and ``similarity`` tells from 0 to 1 how
     alike the title and the canonical title are used. A title stays its own canonical form if fewer
-    than ``min_users`` coded it, or if no leading title reaches ``min_similarity``.
+    than ``min_users`` coded it, or if no leading title reaches ``min_similarity``. It also does if
+    its users pick codes much as everybody does, since the codes then say nothing about its meaning.
+    For the same reason, the codes of occupations in ``catch_all_names`` are ignored.
     """
-    texts = _coded_texts(Inputs(spark, source))
+    texts = _coded_texts(Inputs(spark, source), catch_all_names)
     titled = checkpointed(_with_title(texts, min_users))
     canonical = _canonical_titles(_usage(titled, min_users), min_similarity)
     return (
@@ -46,17 +58,19 @@ def occupation_text_groups(
     )
 
 
-def _coded_texts(inputs: Inputs) -> DataFrame:
+def _coded_texts(inputs: Inputs, catch_all_names: Collection[str]) -> DataFrame:
     """Users by text and the code they first gave with it, with the folded phrases of the text."""
 
     def spelling(phrase: Column) -> Column:
         return F.coalesce(F.nullif(F.array_join(words(phrase), " "), F.lit("")), F.trim(phrase))
 
-    code = unless_blank("occupation_id")
+    is_vague = F.col("occupation_name").isin(list(catch_all_names))
+    code = F.when(is_vague, None).otherwise(unless_blank("occupation_id"))
     coded_in = F.when(code.isNotNull(), F.col("version"))
     phrases = F.array_remove(F.transform(F.split(fold("raw"), _PHRASE_BREAK), spelling), "")
     return checkpointed(
-        inputs.log.groupBy(*USER, F.col("occupation_text").alias("raw"))
+        with_occupation(inputs.log, inputs)
+        .groupBy(*USER, F.col("occupation_text").alias("raw"))
         .agg(F.min_by(code, coded_in).alias("occupation_id"), F.min(coded_in).alias("version"))
         .groupBy(*USER, tidy("raw").alias("occupation_text"))
         .agg(F.min_by("occupation_id", "version").alias("occupation_id"), F.min("raw").alias("raw"))
@@ -120,13 +134,26 @@ def _canonical_titles(usage: DataFrame, min_similarity: float) -> DataFrame:
             *_CODE, "title AS leader", "n_title AS n_leader", "share AS leader_share"
         )
     )
-    # The Bhattacharyya coefficient in each region, weighted by the title's users there.
-    overlap = F.sqrt(F.col("share") * F.col("leader_share")) * F.col("n_region") / F.col("n_title")
+    everybody = broadcast_if_few(
+        usage.groupBy(*_CODE)
+        .agg(F.sum("n").alias("n"))
+        .select(*_CODE, F.expr("n / sum(n) OVER (PARTITION BY region) AS usual_share"))
+    )
+
+    def similarity_to(share: str) -> Column:
+        """The Bhattacharyya coefficient in each region, weighted by the title's users there."""
+        overlap = F.sqrt(F.col("share") * F.col(share)) * F.col("n_region") / F.col("n_title")
+        return F.round(F.sum(overlap), 9)
+
+    ordinariness = usage.join(everybody, _CODE).groupBy("title")
+    ordinariness = ordinariness.agg(similarity_to("usual_share").alias("ordinariness"))
     matches = checkpointed(
         usage.join(leaders, _CODE)
         .groupBy("title", "leader", "n_leader")
-        .agg(F.round(F.sum(overlap), 9).alias("similarity"))
+        .agg(similarity_to("leader_share").alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
+        .join(ordinariness, "title")
+        .where(F.col("similarity") >= F.col("ordinariness") + _MARGIN)
     )
     # A leader that resembles a more used one gives way to it, so canonical titles form no chains.
     remaining = (

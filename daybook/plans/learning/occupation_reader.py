@@ -27,25 +27,29 @@ def occupation_from_text(spark: SparkSession, source: str) -> DataFrame:
         .select(*USER, role_of("stated_name").alias("role"), "stated_name", "occupation_text")
     )
     is_training = F.col("role") == TRAINING
-    rules = _learn_rules(users.where(is_training))
+    priors = _count_names(users.where(is_training))
+    rules = _learn_rules(users.where(is_training), priors)
+    commonest = F.min_by("stated_name", F.struct(-F.col("n_named"), "stated_name"))
+    fallbacks = broadcast_if_few(priors.groupBy("region").agg(commonest.alias("usual")))
     best_name = F.min_by("name", F.when(F.isnotnull("name"), F.struct(-F.col("strength"), "name")))
     return (
         _with_terms(users.where(~is_training))
         .join(rules, ["region", "term"], "left")
         .groupBy(*USER, "role", "stated_name")
-        .agg(best_name.alias("predicted_name"))
+        .agg(best_name.alias("name"))
+        .join(fallbacks, "region", "left")
+        .select(*USER, "role", "stated_name", F.coalesce("name", "usual").alias("predicted_name"))
     )
 
 
 def _with_terms(users: DataFrame) -> DataFrame:
     """One row for each distinct ``term`` of a user's text, as a hash.
 
-    Terms are the words, the pairs of neighbouring words, the whole text, and the empty term that
-    all texts share.
+    Terms are the words, the pairs of neighbouring words, and the whole text.
     """
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda left, right: F.concat_ws(" ", left, right))
-    terms = F.array_distinct(F.concat("words", pairs, F.array("text", F.lit(""))))
+    terms = F.array_distinct(F.concat("words", pairs, F.array("text")))
     return (
         users.withColumn("text", fold(tidy("occupation_text")))
         .withColumn("words", words("text"))
@@ -54,17 +58,20 @@ def _with_terms(users: DataFrame) -> DataFrame:
     )
 
 
-def _learn_rules(training: DataFrame) -> DataFrame:
+def _count_names(training: DataFrame) -> DataFrame:
+    return broadcast_if_few(
+        training.groupBy("region", "stated_name")
+        .agg(F.count("*").alias("n_named"))
+        .withColumn("n_region", F.sum("n_named").over(Window.partitionBy("region")))
+    )
+
+
+def _learn_rules(training: DataFrame, priors: DataFrame) -> DataFrame:
     """The telling terms of each region, with their commonest ``name`` and their ``strength``.
 
     Strength is how far the names of a term's users diverge from those of the whole region, less a
     charge that keeps a chance pattern among a few users from counting.
     """
-    priors = broadcast_if_few(
-        training.groupBy("region", "stated_name")
-        .agg(F.count("*").alias("n_named"))
-        .withColumn("n_region", F.sum("n_named").over(Window.partitionBy("region")))
-    )
     n, n_term = F.col("n"), F.sum("n")
     divergence = F.sum(n * F.log(n * F.col("n_region") / F.col("n_named"))) / n_term - F.log(n_term)
     strength = F.round(divergence - F.log(F.max("n_region")) / n_term, 9)
@@ -78,5 +85,5 @@ def _learn_rules(training: DataFrame) -> DataFrame:
             F.min_by("stated_name", F.struct(-n, "stated_name")).alias("name"),
             strength.alias("strength"),
         )
-        .where((F.col("strength") > 0) | (F.col("term") == F.xxhash64(F.lit(""))))
+        .where(F.col("strength") > 0)
     )

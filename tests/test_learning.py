@@ -7,13 +7,15 @@ import pandas as pd
 import pytest
 
 from daybook.definitions import definition
-from daybook.plans.learning.graduation import impute_graduation_year, true_career_path_inference
+from daybook.operators.kmeans import refine_clusters
+from daybook.plans.learning.career_paths import true_career_path_inference
+from daybook.plans.learning.graduation import impute_graduation_year
 from daybook.plans.learning.job_titles import occupation_text_groups
 from daybook.plans.learning.occupation_reader import occupation_from_text
 from daybook.plans.learning.physician_switch import predict_physician_switch
 from daybook.plans.learning.segments import career_path_clusters
 from tests.dirty_data import dirty_tables
-from tests.tables import OCCUPATIONS, bag, query, version, write_tables
+from tests.tables import OCCUPATIONS, bag, day, query, version, write_tables
 
 USER = ["region", "user_id"]
 CURRENT = """(SELECT DISTINCT * FROM profile_versions
@@ -167,6 +169,12 @@ def test_clusters_are_filled_as_far_as_the_vectors_differ(spark, tmp_path, n_dif
     assert len(bag(result.selectExpr("cluster", f"user_id % {n_different}"))) == n_different
 
 
+def test_clusters_that_have_not_settled_are_refused(spark):
+    points = spark.range(50).selectExpr("array(double(id)) AS vector", "bigint(id > 0) AS cluster")
+    with pytest.raises(RuntimeError, match="not settled"):
+        refine_clusters(points, dimensions=1, k=2, max_steps=2)
+
+
 def simulated_career(random: Random, user_id: int, graduation: int) -> list[dict]:
     """A user who saves every half year. Their exam and year are each often missing or wrong."""
     exam_year, year = (
@@ -198,6 +206,43 @@ def test_careers_are_recovered_from_missing_and_conflicting_dates(spark, tmp_pat
     assert (following - pd.Timedelta(days=1)).equals(pd.to_datetime(stages.end_date))
 
 
+def test_careers_follow_the_programme_and_the_users_own_reports(spark, tmp_path):
+    def student(user_id: int, country: str, *saves: tuple[str, str]) -> list[dict]:
+        stated = {"region": "us", "profession_country_id": country, "graduation_year": 2022}
+        numbered = enumerate(saves or [("2020-01-01", None)], start=1)
+        return [version(n, on, user_id=user_id, stage=stage, **stated) for n, (on, stage) in numbered]
+
+    versions = [
+        *student(1, "US"),
+        *student(2, "GD"),
+        *student(3, "IN"),
+        *student(4, "US", ("2021-01-10", "preclinical"), ("2021-02-01", "clinical")),
+        *student(5, "US", ("2021-12-01", "preclinical")),
+        *student(6, "US", ("2017-09-05", "preclinical")),
+        version(1, "2020-05-20", user_id=7, profession="physician", occupation_id=3),
+    ]
+    source = write_tables(tmp_path, profile_versions=versions, occupations=OCCUPATIONS)
+    starts = frame(true_career_path_inference(spark, source), ["stage", "user_id"]).start_date
+    studies = starts["preclinical"]
+    assert [starts["residency"][user].year - studies[user].year for user in (1, 2, 3)] == [4, 5, 6]
+    # A late change moves the boundary. A value that was merely never updated does not.
+    assert starts["clinical"][4] == day("2021-01-11")
+    assert starts["clinical"][5] == starts["clinical"][1] == day("2020-07-01")
+    assert (studies[6], starts["residency"][7]) == (day("2017-09-05"), day("2018-05-01"))
+
+
+def test_saves_fall_into_one_stage_and_mostly_into_the_stated_one(spark, larger_sample_folder):
+    stages = true_career_path_inference(spark, larger_sample_folder).toPandas()
+    sql = f"SELECT region, user_id, stage AS stated, updated_at::DATE::TIMESTAMP AS saved FROM {CURRENT}"
+    saves = query(larger_sample_folder, sql).to_pandas().dropna()
+    paired = saves.merge(stages)
+    start, end = pd.to_datetime(paired.start_date), pd.to_datetime(paired.end_date)
+    held = paired[~(paired.saved < start) & ~(paired.saved > end)]
+    assert len(held) == len(saves)
+    medical = held[(held.stage != "other") & held.stated.isin(stages.stage) & (held.stated != "other")]
+    assert (medical.stage == medical.stated).groupby(medical.stated).mean().min() > 0.7
+
+
 def test_every_user_of_a_dirty_log_gets_a_career_in_order(spark, dirty_folder):
     stages = frame(true_career_path_inference(spark, dirty_folder), [*USER, "stage_no"])
     assert stages.index.droplevel("stage_no").unique().equals(stated_years(dirty_folder).index)
@@ -240,6 +285,26 @@ def test_titles_are_grouped_by_spelling_and_by_use(spark, tmp_path):
     assert groups.n_users.sum()["medical student"] == 26
 
 
+def test_codes_that_say_nothing_about_a_title_merge_none(spark, tmp_path):
+    like_everybody, other = [0, 0, 0, 7] * 2, [99] * 5
+    codes_of_text = {"student": [0] * 30, "pupil": [0] * 4, "consultant": [7] * 10, "boss": [7] * 3}
+    codes_of_text |= {"on leave": other, "researcher": other, "-": like_everybody, "hi": like_everybody}
+    pairs = [(text, code) for text, codes in codes_of_text.items() for code in codes]
+    source = write_tables(
+        tmp_path,
+        profile_versions=[
+            version(user_id=user_id, occupation_text=text, occupation_id=code)
+            for user_id, (text, code) in enumerate(pairs)
+        ],
+        occupations=[*OCCUPATIONS, {"region": "eu", "id": 99, "name": "other"}],
+    )
+    merged = occupation_text_groups(spark, source).where("title != canonical_title")
+    assert dict(merged.select("title", "canonical_title").collect()) == {
+        "pupil": "student",
+        "boss": "consultant",
+    }
+
+
 def test_every_text_of_a_dirty_log_gets_one_group(spark, dirty_folder):
     result = frame(occupation_text_groups(spark, dirty_folder), "occupation_text")
     texts = query(dirty_folder, definition("exact_occupation_text_counts"))["normalised_text"]
