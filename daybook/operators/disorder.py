@@ -5,14 +5,15 @@ solutions fit end to end, together they are the best one. Stray wrong times hard
 cut, so this one pass is normally all.
 
 Where two solutions don't fit, the chunks around the cut are pooled into a stretch that is solved
-as a whole. This repeats, with a wider reach each time, until everything fits.
+as a whole. This repeats, with a wider reach each time, until everything fits. A stretch falls
+apart wherever no earlier time exceeds a later one, and its parts are solved side by side.
 """
 
 import sys
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.chunks import CHUNK, Ordering, packed, with_chunk
@@ -90,11 +91,44 @@ def _pool(solved: DataFrame, ordering: Ordering, reach: int) -> DataFrame:
 
 def _solve_pooled(rows: DataFrame, pooled: DataFrame, ordering: Ordering) -> DataFrame:
     rows = checkpointed(rows.join(pooled, ordering.chunk_keys).distinct())
-    kept = longest_rises(rows, [*ordering.keys, "stretch"], "number", "time")
+    parts = checkpointed(_with_part(rows, ordering))
+    kept = longest_rises(parts, [*ordering.keys, "part"], "number", "time").drop("part")
     marked = rows.join(kept.withColumn("is_kept", F.lit(True)), kept.columns, "left")
     return _solutions(marked.drop("stretch"), ordering).join(pooled, ordering.chunk_keys)
 
 
+def _with_part(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    """Cuts stretches where all earlier times are at most all later ones, up to once per chunk.
+
+    Any rise before such a cut fits any rise after it. A ``part`` is named by its first number.
+    """
+
+    def preceding(value: Column, group: list[str], order: Column) -> Column:
+        window = Window.partitionBy(*group).orderBy(order)
+        return value.over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    stretch, chunk = [*ordering.keys, "stretch"], ordering.chunk_keys
+    extremes = rows.groupBy(*stretch, CHUNK).agg(
+        F.min("time").alias("low"), F.max("time").alias("high")
+    )
+    around = extremes.select(
+        *chunk,
+        preceding(F.max("high"), stretch, F.asc(CHUNK)).alias("high"),
+        preceding(F.min("low"), stretch, F.desc(CHUNK)).alias("low"),
+    )
+    before = F.greatest("high", preceding(F.max("time"), chunk, F.asc("number")))
+    onwards = F.least("low", "time", preceding(F.min("time"), chunk, F.desc("number")))
+    cuts = (
+        rows.join(around, chunk)
+        .withColumn("is_cut", F.coalesce(before <= onwards, F.lit(True)))
+        .groupBy(*stretch, CHUNK)
+        .agg(F.min(F.when(F.col("is_cut"), F.col("number"))).alias("cut"))
+        .select(*chunk, "cut", preceding(F.max("cut"), stretch, F.asc(CHUNK)).alias("last_cut"))
+    )
+    part = F.when(F.col("number") >= F.col("cut"), F.col("cut")).otherwise(F.col("last_cut"))
+    return rows.join(cuts, chunk).select(*ordering.keys, part.alias("part"), "number", "time")
+
+
 def _solutions(rows: DataFrame, ordering: Ordering) -> DataFrame:
     """For each chunk, its ``first`` and ``last`` kept time and its ``dropped`` rows.
 

@@ -13,7 +13,6 @@ import math
 import sys
 from bisect import bisect_right
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.config import ROWS_PER_CELL, setting
-from daybook.session import broadcast_if_few, checkpointed
+from daybook.session import broadcast_if_few, checkpointed, output_folder
 
 # Executors get this module's functions with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -64,18 +63,20 @@ def longest_rises(rows: DataFrame, keys: Sequence[str], position: str, value: st
         schema = pa.schema([*own.schema, *_CELL_OUTPUT.items()])
         return pa.Table.from_pylist([own.to_pylist()[0] | row for row in _solve_cell(cell)], schema)
 
-    waves = [rows.sparkSession.createDataFrame([], ", ".join(fields)).limit(0)]
+    spark, schema = rows.sparkSession, ", ".join(fields)
+    folder, reader = output_folder(spark), spark.read.schema(schema)
+    handed_on = spark.createDataFrame([], schema).limit(0)
     for wave in range(cells.agg(F.max("wave")).first()[0] + 1):
-        handed_on = waves[-1].where("lengths IS NULL")
         due = cells.where(F.col("wave") == wave).unionByName(handed_on, allowMissingColumns=True)
-        solved = due.groupBy(*sweep, "slab", "band").applyInArrow(solve, handed_on.schema)
-        waves.append(checkpointed(solved))
+        solved = due.groupBy(*sweep, "slab", "band").applyInArrow(solve, schema)
+        solved.write.parquet(f"{folder}/wave={wave}")
+        handed_on = reader.parquet(f"{folder}/wave={wave}").where("lengths IS NULL")
 
     # A row lies on a longest rise if its lengths in both directions add up to the most. The
     # earliest such rows, one for each forward length, form the wanted rise.
     forward_length = F.max(F.when(F.col("direction") == 1, F.col("length")))
     return (
-        reduce(DataFrame.union, waves)
+        reader.parquet(folder)
         .select(*sweep, F.inline(F.arrays_zip("positions", "lengths")).alias(position, "length"))
         .groupBy(*keys, position)
         .agg(forward_length.alias("place"), F.sum("length").alias("through"))

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from daybook.config import MAX_BROADCAST_ROWS, ROWS_PER_CELL, VERSIONS_PER_CHUNK
+from daybook.operators import rises
 from daybook.operators.rises import longest_rises
 from daybook.plans.quality.log_checks import misdated_versions
 from daybook.session import default_settings
@@ -81,6 +82,23 @@ def test_long_histories_with_stray_shifted_and_scrambled_times(spark, tmp_path):
     assert found == expected_rows(source, kept_by_trying_all_successors)
 
 
+def test_a_history_that_is_only_tangled_locally_takes_few_waves(spark, tmp_path, monkeypatch):
+    cells, n_waves = rises._cells, []
+
+    def counting(*arguments):
+        placed = cells(*arguments)
+        n_waves.append(placed.selectExpr("max(wave) + 1").first()[0])
+        return placed
+
+    monkeypatch.setattr(rises, "_cells", counting)
+    # Every four saves run backwards, across the cuts between chunks.
+    source = write_tables(tmp_path, profile_versions=history(1, [n ^ 3 for n in range(800)]))
+    with default_settings(spark, {VERSIONS_PER_CHUNK: "8", ROWS_PER_CELL: "40"}):
+        found = bag(misdated_versions(spark, source))
+    assert found == expected_rows(source, kept_by_trying_all_successors)
+    assert 0 < sum(n_waves) <= 3
+
+
 def test_groups_that_span_many_cells(spark):
     random = Random(6)
     groups = [
