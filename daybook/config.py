@@ -16,7 +16,7 @@ EXCLUDED_USER_IDS = (23560, 107297, 125100)
 SPECIALIST_HORIZON = date(2030, 1, 1)
 
 VERSIONS_PER_CHUNK = "spark.daybook.versionsPerChunk"
-SECONDS_PER_CHUNK = "spark.daybook.secondsPerChunk"
+ROWS_PER_CHUNK = "spark.daybook.rowsPerChunk"
 ROWS_PER_CELL = "spark.daybook.rowsPerCell"
 TABLE_BUCKETS = "spark.daybook.tableBuckets"
 MAX_LOOKUP_BYTES = "spark.daybook.maxBroadcastLookupBytes"
@@ -25,7 +25,7 @@ MAX_BROADCAST_BYTES = "spark.daybook.maxBroadcastBytes"
 
 _DEFAULTS = {
     VERSIONS_PER_CHUNK: 4096,
-    SECONDS_PER_CHUNK: 600,
+    ROWS_PER_CHUNK: 500_000,
     ROWS_PER_CELL: 500_000,
     TABLE_BUCKETS: 16,
     MAX_LOOKUP_BYTES: 8 * 1024 * 1024,

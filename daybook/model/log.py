@@ -1,6 +1,7 @@
 """When each version of a profile was in force."""
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,17 +12,17 @@ from daybook.operators.chunks import CHUNK, Ordering, for_each_chunk, with_chunk
 from daybook.operators.intervals import END, START
 from daybook.operators.timelines import resolve_overlaps
 from daybook.operators.versions import latest_rows, with_validity
-from daybook.session import broadcast_if_few
+from daybook.session import are_few
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import TIMESTAMPS, USER, VERSION_KEY
 
-BY_VERSION = Ordering(keys=USER, by=["version"])
+BY_VERSION = Ordering(USER, by=["version"], codes=("profession", "profession_country_id", "stage"))
 
 
-def validity(versions: DataFrame, run_date: date) -> DataFrame:
+def validity(versions: DataFrame, run_date: date, ordering: Ordering = BY_VERSION) -> DataFrame:
     """Each version with its interval. Version 1 counts from the day the profile was created."""
     start = F.when(F.col("version") == 1, day_of("created_at")).otherwise(day_of("updated_at"))
-    return with_validity(versions, BY_VERSION, "updated_at", run_date, start)
+    return with_validity(versions, ordering, "updated_at", run_date, start)
 
 
 def version_timeline(log: DataFrame, run_date: date, *attributes: str) -> DataFrame:
@@ -37,9 +38,15 @@ def current_versions(versions: DataFrame) -> DataFrame:
 
 
 def versions_of(users: DataFrame, log: DataFrame) -> DataFrame:
-    """The log rows of some distinct users. Unlike a join on the user, it gathers no user."""
-    chunks = broadcast_if_few(for_each_chunk(users, log, BY_VERSION))
-    kept = with_chunk(log, BY_VERSION).join(chunks, BY_VERSION.chunk_keys, "left_semi")
+    """The log rows that match one of some distinct ``users`` in all its columns.
+
+    Users who are too many to broadcast are joined chunk by chunk, which gathers no user in a task.
+    """
+    if are_few(users):
+        return log.join(F.broadcast(users), users.columns, "left_semi").select(log.columns)
+    ordering = replace(BY_VERSION, keys=users.columns)
+    chunks = for_each_chunk(users, log, ordering).hint("merge")
+    kept = with_chunk(log, ordering).join(chunks, ordering.chunk_keys, "left_semi")
     return kept.select(log.columns)
 
 

@@ -7,26 +7,29 @@ a copy of the next chunk's first row as a guest. Only these single rows are grou
 A key with an ordinary history stays whole in chunk 0 and needs no guests. In a numbered log, the
 search for guests is therefore a pushed-down filter on high numbers, and the log is shuffled once.
 
-Copies of a row count once, and are dropped before the shuffle. Results keep the ``CHUNK`` column,
-so that the next step can build on the same split.
+Copies of a row count once. Results keep the ``CHUNK`` column, so that the next step can build on
+the same split.
+
+Only narrow rows are ever held in memory by the chunk. Rows with free text pass through a sort,
+which spills to disk.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, TimestampType
+from pyspark.sql.types import IntegralType
 
-from daybook.config import SECONDS_PER_CHUNK, VERSIONS_PER_CHUNK, setting
-from daybook.functions.dates import epoch_seconds
-from daybook.functions.values import div, finest_first
+from daybook.config import ROWS_PER_CHUNK, VERSIONS_PER_CHUNK, setting
+from daybook.functions.values import differs, div, finest_first
+from daybook.session import broadcast_if_few, checkpointed, has_fixed_width
 
 CHUNK = "_chunk"
 _GUEST = "_guest"
-# Bounds a broadcast, and never affects a result. A key that is not among this many longest ones
-# is processed in one piece, which is then at most one part in this many of all rows.
-_KEYS_CUT_BY_TIME = 20_000
+# A row that turns up three times in this share of a table has tens of thousands of copies.
+_PROBED_SHARE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -34,11 +37,13 @@ class Ordering:
     """The entity that a row belongs to, and the columns that order the entity's rows.
 
     The first order column is a counter from 1 or a time. It and the keys are never null. Rows that
-    are equal in all these columns must be copies of each other.
+    are equal in all these columns must be copies of each other. ``codes`` names the text columns
+    whose values are always short. All others are treated as free text.
     """
 
     keys: Sequence[str]
     by: Sequence[str]
+    codes: Collection[str] = ()
 
     @property
     def chunk_keys(self) -> list[str]:
@@ -61,25 +66,25 @@ def with_chunk(rows: DataFrame, ordering: Ordering) -> DataFrame:
 
 def with_next(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
     """Adds ``next``: a struct with ``columns`` of the key's next row, null on its last row."""
-    hosts = _with_guests(rows, ordering, columns)
-    if _has_bounded_chunks(hosts, ordering):
+    if _has_bounded_chunks(rows, ordering):
         wanted = ", ".join(f"_rows.`{column}`" for column in columns)
-        paired = _paired(hosts, ordering, "next", f"slice(arrays_zip({wanted}), 2, size(_rows))")
+        shifted = f"slice(arrays_zip({wanted}), 2, size(_rows))"
+        paired = _paired(_with_guests(rows, ordering, columns), ordering, "next", shifted)
     else:
-        following = F.lead(F.struct(*columns)).over(ordering.within_chunk())
-        paired = hosts.distinct().withColumn("next", following)
+        hosts = _with_guests(_without_mass_copies(rows, ordering), ordering, columns)
+        paired = _paired_by_sorting(hosts, ordering, "next", F.lead, columns)
     return paired.where(f"{_GUEST} IS NULL").drop(_GUEST)
 
 
 def with_previous(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
     """Adds ``previous``: a struct with ``columns`` of the key's row before, null on its first."""
-    hosts = _with_guests(rows, ordering, rows.columns).drop(_GUEST)
-    if _has_bounded_chunks(hosts, ordering):
+    if _has_bounded_chunks(rows, ordering):
+        hosts = _with_guests(rows, ordering, rows.columns).drop(_GUEST)
         shifted = "concat(array(NULL), slice(_rows, 1, size(_rows) - 1))"
         paired = _paired(hosts, ordering, "previous", shifted)
     else:
-        preceding = F.lag(F.struct(*columns)).over(ordering.within_chunk())
-        paired = hosts.distinct().withColumn("previous", preceding)
+        hosts = _with_guests(_without_mass_copies(rows, ordering), ordering, rows.columns)
+        paired = _paired_by_sorting(hosts.drop(_GUEST), ordering, "previous", F.lag, columns)
     # A later chunk's first row meets its predecessor as a guest, so that is the copy to keep.
     return paired.where(f"previous IS NOT NULL OR {CHUNK} = 0")
 
@@ -145,8 +150,23 @@ def _is_numbered(rows: DataFrame, ordering: Ordering) -> bool:
 
 
 def _has_bounded_chunks(rows: DataFrame, ordering: Ordering) -> bool:
-    """Whether a counter alone orders the rows. A chunk then has no more rows than numbers."""
-    return len(ordering.by) == 1 and _is_numbered(rows, ordering)
+    """Whether a chunk's bytes are bounded: a counter alone orders the rows, and they are narrow."""
+    short = {*ordering.keys, *ordering.codes}
+    is_narrow = all(field.name in short or has_fixed_width(field) for field in rows.schema)
+    return is_narrow and len(ordering.by) == 1 and _is_numbered(rows, ordering)
+
+
+def _without_mass_copies(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    """Drops copies ahead of the sort if one row has so many that they would crowd its task.
+
+    That costs a second shuffle, so a probe of the key columns decides. The result is the same
+    either way. Rows that are cut by time, or that come from an earlier step, need no probe.
+    """
+    if CHUNK in rows.columns or not _is_numbered(rows, ordering):
+        return rows
+    probed = rows.select(*ordering.keys, *ordering.by).sample(_PROBED_SHARE, seed=0)
+    often = probed.groupBy(probed.columns).agg(F.count("*").alias("_seen")).where("_seen >= 3")
+    return rows if often.isEmpty() else rows.distinct()
 
 
 def _in_chunks(rows: DataFrame, ordering: Ordering) -> tuple[DataFrame, Column]:
@@ -156,24 +176,26 @@ def _in_chunks(rows: DataFrame, ordering: Ordering) -> tuple[DataFrame, Column]:
     if not _is_numbered(rows, ordering):
         return _in_time_chunks(rows, ordering), F.col(CHUNK) > 0
     number, width = F.col(ordering.by[0]), setting(rows.sparkSession, VERSIONS_PER_CHUNK)
-    return rows.withColumn(CHUNK, div(F.greatest(number, F.lit(0)), width)), number >= width
+    # In this form, a filter on later chunks turns into one on numbers, which reaches the scan.
+    chunk = F.when(number >= width, div(number, width)).otherwise(0)
+    return rows.withColumn(CHUNK, chunk), number >= width
 
 
 def _in_time_chunks(rows: DataFrame, ordering: Ordering) -> DataFrame:
-    """A time doesn't tell how long a history is, so the keys to cut are found by counting."""
-    spark, time = rows.sparkSession, F.col(ordering.by[0])
-    longest = (
-        rows.groupBy(*ordering.keys)
-        .agg(F.count("*").alias("_n_rows"))
-        .where(F.col("_n_rows") > setting(spark, VERSIONS_PER_CHUNK))
-        .orderBy(F.desc("_n_rows"), *ordering.keys)
-        .limit(_KEYS_CUT_BY_TIME)
-    )
-    has_zone = rows.schema[ordering.by[0]].dataType == TimestampType()
-    seconds = F.unix_seconds(time) if has_zone else epoch_seconds(time)
-    slot = div(F.greatest(seconds, F.lit(0)), setting(spark, SECONDS_PER_CHUNK))
-    marked = rows.join(F.broadcast(longest), list(ordering.keys), "left")
-    return marked.withColumn(CHUNK, F.nvl2("_n_rows", slot, F.lit(0))).drop("_n_rows")
+    """A time doesn't tell how long a history is, so the keys to cut are found by counting.
+
+    Their rows are cut into ranges of equal length, which splits even a burst within one instant.
+    """
+    keys, length = list(ordering.keys), setting(rows.sparkSession, ROWS_PER_CHUNK)
+    counted = rows.groupBy(keys).agg(F.count("*").alias("_n_rows"))
+    long_keys = broadcast_if_few(counted.where(F.col("_n_rows") > length))
+    n_rows, whole = long_keys.agg(F.sum("_n_rows")).first()[0], rows.withColumn(CHUNK, F.lit(0))
+    if not n_rows:
+        return whole
+    of_long_keys = rows.join(long_keys, keys, "left_semi").distinct()
+    ranges = of_long_keys.repartitionByRange(math.ceil(n_rows / length), *keys, *ordering.by)
+    cut = checkpointed(ranges.withColumn(CHUNK, F.spark_partition_id() + 1))
+    return whole.join(long_keys, keys, "left_anti").unionByName(cut)
 
 
 def _with_guests(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
@@ -198,3 +220,16 @@ def _paired(rows: DataFrame, ordering: Ordering, name: str, shifted_rows: str) -
     pairs = f"inline(arrays_zip(_rows, {shifted_rows})) AS (_row, {name})"
     unpacked = packed(rows, ordering).selectExpr(*ordering.chunk_keys, pairs)
     return unpacked.selectExpr(*ordering.keys, CHUNK, "_row.*", name)
+
+
+def _paired_by_sorting(
+    rows: DataFrame,
+    ordering: Ordering,
+    name: str,
+    shift: Callable[[Column], Column],
+    columns: Sequence[str],
+) -> DataFrame:
+    """Each row beside its neighbour. Of several copies, only one has another row as neighbour."""
+    beside = {name: F.struct(*columns), "_position": ordering.position()}
+    paired = rows.withColumns({n: shift(c).over(ordering.within_chunk()) for n, c in beside.items()})
+    return paired.where(differs(F.col("_position"), ordering.position())).drop("_position")

@@ -19,6 +19,8 @@ from daybook.operators.day_sets import BLOCK, DAYS
 from daybook.operators.intervals import END, START, bounds, clip, covers, n_days, non_empty
 from daybook.operators.versions import latest_rows
 
+GAINED = "n_gained"
+
 
 def in_time_order(keys: Sequence[str], *values: str) -> WindowSpec:
     """A window over each key's intervals, or over those among them with equal ``values``."""
@@ -28,27 +30,21 @@ def in_time_order(keys: Sequence[str], *values: str) -> WindowSpec:
 def resolve_overlaps(intervals: DataFrame, keys: Sequence[str], priority: str) -> DataFrame:
     """A timeline that gives each covered day to the covering interval with the highest priority.
 
-    An interval that touches no other stays whole. The few others are turned into sets of days, and
-    each keeps the days that no higher one has. They come out in pieces of at most two months, which
-    ``merge_adjacent`` joins.
+    Intervals are cut into blocks of two months and turned into sets of days, and each keeps the
+    days that no higher one has. Equal sets are merged before the shuffle, so a task sees under two
+    thousand rows of one key and block. ``merge_adjacent`` joins the pieces that come out.
     """
     carried = [c for c in intervals.columns if c not in (*keys, START, END)]
-    start, end, order = F.col(START), F.col(END), in_time_order(keys)
-    latest_end = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    by_priority = Window.partitionBy(*finest_first(keys), BLOCK).orderBy(F.desc(priority))
+    block = [*finest_first(keys), BLOCK]
+    by_priority = Window.partitionBy(*block).orderBy(F.desc(priority))
     taken = F.bit_or(DAYS).over(by_priority.rowsBetween(Window.unboundedPreceding, -1))
-    is_contested = F.col("_is_contested")
-    settled = (
-        non_empty(intervals)
-        .groupBy(*finest_first(keys), START, END)
+    return (
+        day_sets.to_day_sets(intervals)
+        .groupBy(*block, DAYS)
         .agg(*(F.max_by(c, priority).alias(c) for c in carried))
-        .withColumn("_is_contested", (start <= latest_end) | (F.lead(start).over(order) <= end))
-        .withColumn(BLOCK, F.explode_outer(F.when(is_contested, day_sets.blocks_of_interval())))
-        .withColumn(DAYS, day_sets.days_from_to(start, end))
         .withColumn(DAYS, day_sets.without(F.col(DAYS), F.coalesce(taken, F.lit(0))))
+        .select(*keys, *carried, F.inline(day_sets.runs_of(F.col(DAYS))))
     )
-    won = F.when(is_contested, day_sets.runs_of(F.col(DAYS))).otherwise(F.array(bounds(start, end)))
-    return settled.select(*keys, *carried, F.inline(won))
 
 
 def merge_adjacent(
@@ -100,13 +96,15 @@ def difference(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> D
     """How the daily rows of two interval tables differ in ``columns``, repeats counted.
 
     On each day of a result row, ``after`` has ``n_gained`` more such rows. It may be negative.
+    An input that has this column itself counts each interval that many times.
     """
 
     def signed(intervals: DataFrame, sign: int) -> DataFrame:
-        return intervals.select(*columns, START, END, F.lit(sign).alias("_sign"))
+        count = F.col(GAINED) if GAINED in intervals.columns else F.lit(1)
+        return intervals.select(*columns, START, END, (count * sign).alias(GAINED))
 
     both = signed(before, -1).unionByName(signed(after, 1))
-    return coverage(both, columns, "n_gained", F.col("_sign"))
+    return coverage(both, columns, GAINED, F.col(GAINED))
 
 
 def align(timeline: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from daybook.functions.dates import day_of
 from daybook.functions.values import differs, finest_first
 from daybook.operators.chunks import Ordering, with_next, with_previous
 from daybook.operators.intervals import END, START
+from daybook.session import broadcast_if_few, checkpointed
 
 IS_OPEN = "is_open"
 
@@ -24,13 +25,17 @@ def drop_unchanged(
 
     ``null_as`` gives, by column, a value that counts as equal to null. Kept rows are not altered.
     """
-    null_as = null_as or {}
+    paired = with_previous(rows, ordering, tracked)
+    return paired.where(has_changed(tracked, null_as or {})).drop("previous")
+
+
+def has_changed(tracked: Sequence[str], null_as: Mapping[str, object]) -> Column:
+    """Whether a row has no ``previous`` one, or differs from it in ``tracked``."""
 
     def compared(prefix: str) -> Column:
         return F.struct(*(F.coalesce(prefix + c, F.lit(null_as.get(c))).alias(c) for c in tracked))
 
-    changed = F.col("previous").isNull() | differs(compared(""), compared("previous."))
-    return with_previous(rows, ordering, tracked).where(changed).drop("previous")
+    return F.col("previous").isNull() | differs(compared(""), compared("previous."))
 
 
 def with_validity(
@@ -69,6 +74,21 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Data
     return rows.groupBy(*finest_first(keys)).agg(latest.alias("_row")).select(*keys, "_row.*")
 
 
+def newer_rows(
+    arrived: DataFrame, stored: DataFrame, keys: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """Each key's latest arrived row, if it is later by ``by`` than the key's one stored row.
+
+    The added struct ``replaced`` holds that stored row, if there is one. ``stored`` is only scanned
+    as long as the arrived keys can be broadcast.
+    """
+    arrived, keys = checkpointed(latest_rows(arrived, keys, by)), list(keys)
+    met = stored.join(broadcast_if_few(arrived.select(keys)), keys, "left_semi")
+    paired = arrived.join(met.select(*keys, F.struct("*").alias("replaced")), keys, "left")
+    is_later = F.struct(*by) > F.struct(*(f"replaced.{column}" for column in by))
+    return paired.where(F.isnull("replaced") | is_later)
+
+
 def latest_matching(
     rows: DataFrame, keys: Sequence[str], by: Sequence[str], condition: Column
 ) -> DataFrame:
@@ -77,7 +97,8 @@ def latest_matching(
     ``by`` orders the rows and begins with their time. The added struct ``latest`` holds these
     columns of that latest row, which tells it apart from the rows that tie with it.
     """
-    latest = rows.where(condition).groupBy(*keys).agg(F.max(F.struct(*by)).alias("latest"))
+    # Without a filter of its own, this side can share a shuffle below ``rows`` with the other.
+    latest = rows.groupBy(*keys).agg(F.max(F.when(condition, F.struct(*by))).alias("latest"))
     return rows.join(latest.select("*", f"latest.{by[0]}"), [*keys, by[0]])
 
 

@@ -11,7 +11,7 @@ from daybook.functions.dates import day_of
 from daybook.functions.rules import EU, US
 from daybook.model import feed
 from daybook.model.log import BY_VERSION, is_excluded, validity
-from daybook.operators.chunks import Ordering, with_last_known, with_previous
+from daybook.operators.chunks import Ordering, with_chunk, with_last_known, with_previous
 from daybook.operators.disorder import out_of_order_rows
 from daybook.operators.intervals import n_days
 from daybook.operators.timelines import coverage
@@ -43,7 +43,7 @@ def version_log_validation(
     is_clean = F.size(F.array_remove("rules", _HARMLESS_RULE)) == 0
     table = checked_log(spark, output_folder(spark, output))
     table.write(
-        with_previous(versions, BY_VERSION, ["updated_at"])
+        with_previous(with_chunk(versions, BY_VERSION), BY_VERSION, ["updated_at"])
         .select(*versions.columns, F.array_compact(F.array(*broken)).alias("rules"))
         .withColumn("verdict", F.when(is_clean, CLEAN).otherwise(QUARANTINE))
     )

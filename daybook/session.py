@@ -4,10 +4,12 @@ import tempfile
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -60,6 +62,13 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.unset(name)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Runs steps that don't depend on each other at the same time, and returns their results."""
+    with ThreadPoolExecutor() as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -96,9 +105,13 @@ def are_few(rows: DataFrame) -> bool:
     return few_bytes and count <= setting(spark, MAX_BROADCAST_ROWS)
 
 
+def has_fixed_width(field: StructField) -> bool:
+    return field.dataType.typeName() not in ("string", "binary", "array", "map", "struct")
+
+
 def _bytes_of(field: StructField) -> Column:
     size = F.lit(8).cast("long")
-    if field.dataType.typeName() in ("string", "binary", "array", "map", "struct"):
+    if not has_fixed_width(field):
         size += F.zeroifnull(F.octet_length(F.col(f"`{field.name}`").cast("string")))
     return size
 

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from daybook.config import SECONDS_PER_CHUNK, TABLE_BUCKETS, VERSIONS_PER_CHUNK
+from daybook.config import ROWS_PER_CHUNK, TABLE_BUCKETS, VERSIONS_PER_CHUNK
 from daybook.session import build_session
 from tests.dirty_data import dirty_tables
 from tests.tables import write_tables
@@ -53,5 +53,5 @@ def awkward_session(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     session.conf.set(VERSIONS_PER_CHUNK, "4")
-    session.conf.set(SECONDS_PER_CHUNK, "60")
+    session.conf.set(ROWS_PER_CHUNK, "25")
     return session

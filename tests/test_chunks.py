@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from daybook.config import SECONDS_PER_CHUNK, VERSIONS_PER_CHUNK
+from daybook.config import MAX_BROADCAST_ROWS, ROWS_PER_CHUNK, VERSIONS_PER_CHUNK
 from daybook.operators import chunks
 from daybook.operators.chunks import CHUNK, Ordering
 from daybook.operators.intervals import expand_daily
@@ -16,8 +16,13 @@ from daybook.operators.versions import drop_unchanged, with_validity
 from daybook.session import default_settings
 from tests.tables import bag, day
 
-BY_NUMBER = Ordering(["key"], ["number"])
-ORDERINGS = [BY_NUMBER, Ordering(["key"], ["time", "number"]), Ordering(["key"], ["at", "number"])]
+BY_NUMBER = Ordering(["key"], ["number"], codes=["value"])
+ORDERINGS = {
+    "number": BY_NUMBER,
+    "number with free text": Ordering(["key"], ["number"]),
+    "time": Ordering(["key"], ["time", "number"]),
+    "at": Ordering(["key"], ["at", "number"]),
+}
 
 
 @pytest.fixture(params=[1, 5], ids="chunks of {}".format)
@@ -37,7 +42,7 @@ def log(spark, request):
     ]
     rows += random.choices(rows, k=40)
     frame = spark.createDataFrame(rows, "key string, number long, time timestamp_ntz, value string")
-    widths = dict.fromkeys([VERSIONS_PER_CHUNK, SECONDS_PER_CHUNK], str(request.param))
+    widths = {VERSIONS_PER_CHUNK: str(request.param), ROWS_PER_CHUNK: str(4 * request.param)}
     with default_settings(spark, widths):
         yield frame.withColumn("at", F.col("time").cast("timestamp"))
 
@@ -51,7 +56,7 @@ def whole_key():
     return Window.partitionBy("key").orderBy("number")
 
 
-@pytest.mark.parametrize("ordering", ORDERINGS, ids=lambda ordering: ordering.by[0])
+@pytest.mark.parametrize("ordering", ORDERINGS.values(), ids=ORDERINGS)
 def test_neighbours(log, ordering):
     for name, operator, shift in [
         ("next", chunks.with_next, F.lead),
@@ -62,9 +67,10 @@ def test_neighbours(log, ordering):
         assert_same(operator(log, ordering, ["number", "value"]), found, log, expected)
 
 
-def test_keys_that_are_not_cut_by_time_keep_all_their_rows(log, monkeypatch):
-    monkeypatch.setattr(chunks, "_KEYS_CUT_BY_TIME", 1)
-    result = chunks.with_next(log, ORDERINGS[1], ["number"])
+def test_long_keys_are_cut_even_if_they_are_too_many_to_broadcast(spark, log):
+    with default_settings(spark, {MAX_BROADCAST_ROWS: "0"}):
+        result = chunks.with_next(log, ORDERINGS["time"], ["number"])
+    assert {("dense",), ("sparse",)} <= set(bag(result.where(F.col(CHUNK) > 0).select("key")))
     assert_same(result, "next.number", log, F.lead("number").over(whole_key()))
 
 
@@ -90,19 +96,35 @@ def test_per_key_rows_reach_every_chunk(log):
     assert chunks.with_chunk(log, BY_NUMBER).join(side, ["key", CHUNK]).count() == log.count()
 
 
+@pytest.mark.parametrize("ordering", list(ORDERINGS)[:3])
 @pytest.mark.parametrize("number", ["id + 1", "7L"], ids=["many versions", "many copies"])
-def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, number):
+def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, number, ordering):
     log = spark.range(300_000).selectExpr(
-        "if(id < 100000, -1, id div 20) AS key", f"if(id < 100000, {number}, id % 20 + 1) AS number"
+        "if(id < 100000, -1, id div 20) AS key",
+        f"if(id < 100000, {number}, id % 20 + 1) AS number",
+        "TIMESTAMP_NTZ '2020-01-01' AS time",
+        "'text' AS value",
     )
     on_all_cores = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with default_settings(spark, {VERSIONS_PER_CHUNK: "1000", **on_all_cores}):
-        result = chunks.with_next(log, BY_NUMBER, ["number"])
+    widths = {VERSIONS_PER_CHUNK: "1000", ROWS_PER_CHUNK: "2000"}
+    with default_settings(spark, {**widths, **on_all_cores}):
+        result = chunks.with_next(log, ORDERINGS[ordering], ["number"])
         rows_per_task = Counter(dict(result.groupBy(F.spark_partition_id()).count().collect()))
     assert rows_per_task.total() == log.distinct().count()
     assert max(rows_per_task.values()) < 0.2 * rows_per_task.total()
 
 
+def test_free_text_is_never_packed_and_mass_copies_are_dropped_early(spark, capsys):
+    def plan_for(number: str) -> str:
+        log = spark.range(200_000).selectExpr("1 AS key", f"{number} AS number")
+        chunks.with_previous(log.selectExpr("*", "hex(number) text"), BY_NUMBER, ["text"]).explain()
+        return capsys.readouterr().out
+
+    ordinary, copied = plan_for("id"), plan_for("id % 2")
+    assert "collect_set" not in ordinary + copied
+    assert "functions=[])" in copied and "functions=[])" not in ordinary
+
+
 def test_operators_compose_on_a_log_of_prices(spark):
     saves = [(1, 1, 9.5), (2, 2, 9.5), (3, 3, 8.0), (4, 3, 7.0)]
     prices = spark.createDataFrame(
