@@ -12,6 +12,7 @@ from daybook.functions.rules import StatusRules
 from daybook.jobs import JOBS
 from daybook.session import build_session
 from daybook.sources.inputs import InputError
+from daybook.sources.stored import StoredTable
 
 _CORRECTIONS = ("count_last_day_exams", "full_residency")
 
@@ -35,6 +36,7 @@ _OPTION_OF_TYPE = {
     bool: {"action": "store_true"},
     str | None: {"metavar": "FOLDER"},
     Collection[int]: {"type": int, "nargs": "*", "metavar": "N"},
+    Collection[str]: {"nargs": "*", "metavar": "NAME"},
     Sequence[int]: {"type": int, "nargs": "+", "metavar": "N"},
     Sequence[str]: {"nargs": "+", "metavar": "COLUMN"},
     StatusRules: {"type": corrections, "metavar": ",".join(_CORRECTIONS)},
@@ -43,8 +45,13 @@ _OPTION_OF_TYPE = {
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
-    name, source, result_path = (options.pop(key) for key in ("job", "source", "save_result"))
+    name = options.pop("job")
     spark = spark or build_session(f"daybook {name}")
+    if name == "compact":
+        for table in options["tables"]:
+            StoredTable(spark, table).compact()
+        return 0
+    source, result_path = options.pop("source"), options.pop("save_result")
     try:
         result = JOBS[name](spark, source, **options)
     except InputError as error:
@@ -64,6 +71,8 @@ def _parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)
+    compact = commands.add_parser("compact", help="Folds the patches of stored tables into them.")
+    compact.add_argument("tables", nargs="+", metavar="TABLE", help="the folder of a stored table")
     return parser
 
 

@@ -4,15 +4,19 @@ A job with an exact result has a ``.sql`` file of the same name beside its code.
 the result in the most literal way, mostly one row per day, and the tests compare the two.
 
 In a file, ``{{name}}`` stands for the result of another file, and ``{{name after feed}}`` for that
-result once the feed is applied and the run date has moved on.
+result once the feed is applied and the run date has moved on. ``{{name earlier}}`` reads the
+earlier states of the accounts and lookups.
 """
 
 import re
 from functools import cache
 from pathlib import Path
 
-_INCLUDE = re.compile(r"\{\{(\w+)( after feed)?\}\}")
+from daybook.sources.schemas import EARLIER, REFERENCE_TABLES
+
+_INCLUDE = re.compile(r"\{\{(\w+)( after feed)?( earlier)?\}\}")
 _AFTER_FEED = {"version_log": "merged_log", "run_date": "refresh_date"}
+_EARLIER_TABLES = ", ".join(f"{name} AS (FROM {EARLIER}{name})" for name in REFERENCE_TABLES)
 
 
 @cache
@@ -26,9 +30,11 @@ def has_definition(name: str) -> bool:
 
 def definition(name: str, after_feed: bool = False) -> str:
     """One self-contained query over the input tables that returns the named result."""
+
+    def included(match: re.Match) -> str:
+        query = f"(\n{definition(match[1], after_feed or bool(match[2]))})"
+        return f"(WITH {_EARLIER_TABLES} FROM {query})" if match[3] else query
+
     if after_feed and name in _AFTER_FEED:
         return definition(_AFTER_FEED[name])
-    return _INCLUDE.sub(
-        lambda include: f"(\n{definition(include[1], after_feed or bool(include[2]))})",
-        _files()[name].read_text(encoding="utf-8"),
-    )
+    return _INCLUDE.sub(included, _files()[name].read_text(encoding="utf-8"))

@@ -133,6 +133,14 @@ class StatusRules:
         phase = semester_status(user_semester, F.col("profession"))
         return F.when(F.col("region") == EU, phase).otherwise(self.cohort_status(day))
 
+    def first_graduate_day(self, first: Column, last: Column) -> Column:
+        """The first day from ``first`` to ``last`` with the status of a graduate, if any."""
+        semester = F.col("exam_semester") + (max(PHASES.values()) + 1 - EXAM_SEMESTER)
+        day = F.greatest(first, self.calendar.start_of(semester))
+        can_graduate = (F.col("region") == EU) & ~F.col("profession").eqNullSafe(PHYSICIAN)
+        is_reached = (first <= last) & (day <= last) & self.calendar.covers(day)
+        return F.when(can_graduate & semester.isNotNull() & is_reached, day)
+
     def graduate_occupation(self, status: Column, user_semester: Column) -> Column:
         """The occupation name that the semester implies for a graduate, and null for others."""
         years = RESIDENCY_YEARS if self.full_residency else RESIDENCY_YEARS[:4]
@@ -148,3 +156,4 @@ class StatusRules:
 
 
 DEFAULT_RULES = StatusRules()
+CORRECTED_RULES = StatusRules(count_last_day_exams=True, full_residency=True)

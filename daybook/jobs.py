@@ -13,6 +13,7 @@ from daybook.plans.daily.tables import (
     profile_daily,
     profile_daily_inferred,
     status_daily,
+    status_daily_corrected,
     status_daily_inferred,
 )
 from daybook.plans.general.events import event_state_daily
@@ -36,11 +37,15 @@ from daybook.plans.learning.occupation_reader import occupation_from_text
 from daybook.plans.learning.physician_switch import predict_physician_switch
 from daybook.plans.learning.segments import career_path_clusters
 from daybook.plans.maintenance.daily_tables import (
+    lookup_change_restatement,
+    profile_daily_inferred_refresh,
     profile_daily_refresh,
     publish_daily_tables,
     status_daily_backfill,
+    status_daily_inferred_refresh,
     status_daily_refresh,
 )
+from daybook.plans.maintenance.erasure import closed_account_erasure
 from daybook.plans.maintenance.version_tables import feed_upsert, validity_intervals_merge
 from daybook.plans.profiles.blanks import carry_forward_versions, profile_completeness
 from daybook.plans.profiles.edits import (
@@ -76,6 +81,7 @@ from daybook.plans.quality.result_checks import (
 from daybook.plans.sketches.frequent_texts import approx_frequent_occupation_texts
 from daybook.plans.sketches.lifetimes import approx_version_lifetimes
 from daybook.plans.sketches.reach import approx_status_reach
+from daybook.plans.statuses.beliefs import bitemporal_status_history
 from daybook.plans.statuses.headcounts import status_headcount_daily, status_stock_flow
 from daybook.plans.statuses.outlook import status_forecast, status_markov_projection
 from daybook.plans.statuses.progress import graduation_cohorts, study_funnel
@@ -99,11 +105,16 @@ JOBS = {
         profile_daily_inferred,
         status_daily,
         status_daily_inferred,
+        status_daily_corrected,
         user_snapshot,
         publish_daily_tables,
         profile_daily_refresh,
+        profile_daily_inferred_refresh,
         status_daily_refresh,
+        status_daily_inferred_refresh,
+        lookup_change_restatement,
         status_daily_backfill,
+        closed_account_erasure,
         feed_upsert,
         validity_intervals_merge,
         validity_intervals,
@@ -137,6 +148,7 @@ JOBS = {
         graduation_cohorts,
         study_funnel,
         status_spells,
+        bitemporal_status_history,
         first_status_days,
         status_transitions,
         status_durations,

@@ -48,7 +48,8 @@ def origins(inputs: Inputs, excluded_ids: Collection[int], strict: bool = False)
         )
     else:
         order = ["updated_at", "version", "region"]
-        tied = latest_matching(residents(inputs).distinct(), ["user_id"], order, is_report())
+        each_once = latest_rows(residents(inputs), VERSION_KEY, ["updated_at"])
+        tied = latest_matching(each_once, ["user_id"], order, is_report())
         latest = tied.join(inputs.accounts.distinct(), list(USER)).select(
             "latest.region",
             "user_id",
@@ -88,13 +89,14 @@ def stage_layers(stage_rows: DataFrame) -> DataFrame:
 
 
 def with_projected_occupation(
-    intervals: DataFrame, stage_rows: DataFrame, inputs: Inputs
+    intervals: DataFrame, stage_rows: DataFrame, versions: DataFrame
 ) -> DataFrame:
     """Profile intervals in which projected stages replace the stated occupation.
 
     Name and label fall back separately, so a stage without a label keeps the stated one.
+    ``versions`` is any table that is cheap to read and has all the intervals' versions.
     """
-    layers = for_each_chunk(stage_layers(stage_rows), inputs.log, BY_VERSION)
+    layers = for_each_chunk(stage_layers(stage_rows), versions, BY_VERSION)
     return overlay(with_chunk(intervals, BY_VERSION), layers, BY_VERSION.chunk_keys).withColumns(
         {
             "occupation_name": F.coalesce("projected_name", "occupation_name"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.values import differs
-from daybook.operators.versions import latest_rows, replace_groups
+from daybook.operators.versions import latest_rows, newer_rows, replace_groups
 from daybook.session import broadcast_if_few, checkpointed
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import USER, VERSION_KEY
@@ -39,44 +39,32 @@ def latest_deliveries(feed: DataFrame, columns: list[str]) -> DataFrame:
 def after_feed(inputs: Inputs) -> Inputs:
     """The inputs with a log in which each delivered version is taken from its latest delivery."""
     feed = inputs.table("profile_feed")
-    winners = checkpointed(latest_deliveries(feed, inputs.log.columns).drop("delivery_id"))
-    delivered = broadcast_if_few(winners.select(*VERSION_KEY))
-    merged = replace_groups(inputs.log, delivered, winners, VERSION_KEY)
+    return with_versions(inputs, latest_deliveries(feed, inputs.log.columns))
+
+
+def with_versions(inputs: Inputs, versions: DataFrame) -> Inputs:
+    """The inputs with a log in which ``versions`` are added, or replace those with their key."""
+    versions = checkpointed(versions.select(inputs.log.columns))
+    delivered = broadcast_if_few(versions.select(*VERSION_KEY))
+    merged = replace_groups(inputs.log, delivered, versions, VERSION_KEY)
     return inputs.replacing(profile_versions=merged)
 
 
 def as_tracked_log(log: DataFrame) -> DataFrame:
-    """The log's distinct versions, with the two columns in which ``upsert`` keeps track."""
+    """The log's distinct versions, with the two columns in which ``winners`` keeps track."""
     return log.distinct().withColumns(
         {"delivery_id": F.lit(None).cast("long"), "action": F.lit(UNCHANGED)}
     )
 
 
-def upsert(tracked_log: DataFrame, feed: DataFrame) -> DataFrame:
-    """Applies deliveries to a tracked log, and records each row's delivery and what it did.
+def winners(tracked_log: DataFrame, feed: DataFrame) -> DataFrame:
+    """The rows that deliveries put into a tracked log, each with its delivery and what it did.
 
     A delivery only replaces an older one, so deliveries may come twice and in any order.
     """
     values = [c for c in tracked_log.columns if c not in (*VERSION_KEY, "delivery_id", "action")]
-    stored = tracked_log.select(
-        *VERSION_KEY, F.struct(*values).alias("_old"), "delivery_id", "action"
-    )
-    delivered = latest_deliveries(feed, [*VERSION_KEY, *values]).select(
-        *VERSION_KEY, F.struct(*values).alias("_new"), F.col("delivery_id").alias("_new_id")
-    )
-    old, new = F.col("_old"), F.col("_new")
-    latest_id = F.greatest("delivery_id", "_new_id")
-    is_kept = latest_id.eqNullSafe(F.col("delivery_id"))
-    action = (
-        F.when(is_kept, F.col("action"))
-        .when(old.isNull(), INSERTED)
-        .when(differs(old, new), UPDATED)
-        .otherwise(UNCHANGED)
-    )
-    merged = stored.join(delivered, list(VERSION_KEY), "full").select(
-        *VERSION_KEY,
-        F.when(is_kept, old).otherwise(new).alias("_row"),
-        latest_id.alias("delivery_id"),
-        action.alias("action"),
-    )
-    return merged.select(*VERSION_KEY, "_row.*", "delivery_id", "action")
+    delivered = usable(feed).select(*VERSION_KEY, *values, "delivery_id")
+    is_other = differs(F.struct(values), F.struct([f"replaced.{column}" for column in values]))
+    action = F.when(F.isnull("replaced"), INSERTED).when(is_other, UPDATED).otherwise(UNCHANGED)
+    newer = newer_rows(delivered, tracked_log, VERSION_KEY, ["delivery_id"])
+    return newer.withColumn("action", action).select(tracked_log.columns)

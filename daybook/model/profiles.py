@@ -57,10 +57,14 @@ def with_labels(rows: DataFrame, inputs: Inputs) -> DataFrame:
     )
 
 
+def labels_by_name(inputs: Inputs) -> DataFrame:
+    """The label of each occupation name in any region. Of several, the smallest counts."""
+    return inputs.lookup("occupations").groupBy("name").agg(F.min("label").alias("label"))
+
+
 def with_label_of_name(rows: DataFrame, inputs: Inputs, name: str, label: str) -> DataFrame:
-    """Adds the label of the occupation ``name`` in any region. Of several, the smallest counts."""
-    labels = inputs.lookup("occupations").groupBy("name").agg(F.min("label").alias("label"))
-    return look_up(rows, labels, on={name: "name"}, columns={label: "label"})
+    """Adds the label of the occupation ``name``, whatever the row's region."""
+    return look_up(rows, labels_by_name(inputs), on={name: "name"}, columns={label: "label"})
 
 
 def profile_intervals(

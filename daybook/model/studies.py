@@ -120,11 +120,19 @@ def graduation_date() -> Column:
     return F.when(F.col("status") == GRADUATE, F.col(START))
 
 
+def graduate_since(rules: StatusRules = DEFAULT_RULES) -> Column:
+    """The year of an exam interval's first day as a graduate, if it has one."""
+    return year_of(rules.first_graduate_day(F.col(START), F.col(END)))
+
+
+def with_graduation(intervals: DataFrame, rules: StatusRules = DEFAULT_RULES) -> DataFrame:
+    """Adds ``graduation_de`` to exam intervals: the year in which their user first graduated."""
+    return with_key_minimum(intervals, BY_VERSION, "graduation_de", graduate_since(rules))
+
+
 def status_ranges(intervals: DataFrame, rules: StatusRules = DEFAULT_RULES) -> DataFrame:
     """The daily status table before it is expanded to days."""
-    pieces = by_status(intervals, rules)
-    pieces = with_key_minimum(pieces, BY_VERSION, "graduation_de", year_of(graduation_date()))
-    return pieces.withColumn("user_guid", user_guid())
+    return by_status(with_graduation(intervals, rules).withColumn("user_guid", user_guid()), rules)
 
 
 def with_detected_occupation(

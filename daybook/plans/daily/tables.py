@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.config import EXCLUDED_USER_IDS, RUN_DATE, SPECIALIST_HORIZON
-from daybook.functions.rules import DEFAULT_RULES, StatusRules
+from daybook.functions.rules import CORRECTED_RULES, DEFAULT_RULES, StatusRules
 from daybook.model import careers, studies
 from daybook.model.profiles import PROFILE_COLUMNS, profile_intervals
 from daybook.operators.intervals import expand_daily
@@ -47,7 +47,7 @@ def profile_daily_inferred(
     origins = careers.origins(inputs, excluded_ids, strict)
     stages = careers.stages(origins, inputs, specialist_horizon)
     intervals = profile_intervals(inputs, run_date, excluded_ids)
-    projected = careers.with_projected_occupation(intervals, stages, inputs)
+    projected = careers.with_projected_occupation(intervals, stages, inputs.log)
     return expand_daily(projected).select(*PROFILE_COLUMNS)
 
 
@@ -82,3 +82,18 @@ def status_daily_inferred(
     ranges = studies.status_ranges(studies.exam_intervals(inputs, run_date, rules), rules)
     detected = studies.with_detected_occupation(ranges, inputs, rules)
     return expand_daily(detected).select(*studies.INFERRED_STATUS_COLUMNS)
+
+
+def status_daily_corrected(
+    spark: SparkSession,
+    source: str,
+    *,
+    run_date: date = RUN_DATE,
+    rules: StatusRules = CORRECTED_RULES,
+) -> DataFrame:
+    """The inferred daily status with both rule corrections, each of which ``rules`` can turn off.
+
+    An exam on a semester's last day belongs to that semester, and graduates pass through the fifth
+    and sixth year of residency before they count as specialists.
+    """
+    return status_daily_inferred(spark, source, run_date=run_date, rules=rules)

@@ -1,26 +1,34 @@
-"""A folder of stored daily tables, and the three ways to change one: publish, refresh, backfill.
+"""A folder of stored daily tables, and the ways to change one: publish, refresh, backfill, erase.
 
-Beside its days, a table keeps the intervals that they were expanded from. These are some fifty
-times fewer, so a refresh finds what changed by comparing intervals, and never compares days.
+Beside its days, a table keeps three far smaller ones, so that no change has to read a day:
+
+- ``ledger``: ranges of days with their values, and the number of such rows that the table gained
+  or lost on each of those days. Its entries add up to the stored days.
+- ``open``: the intervals that grow with the run date, with the facts of their user.
+- ``references``: the accounts and lookup rows that the table was made from.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.model.log import versions_of
 from daybook.operators.chunks import CHUNK
-from daybook.operators.intervals import END, START, clip, expand_daily, split_by_year
-from daybook.operators.timelines import difference
-from daybook.operators.versions import IS_OPEN, advance_run_date, replace_groups
+from daybook.operators.intervals import END, START, clip, expand_daily, non_empty, split_by_year
+from daybook.operators.timelines import GAINED, coverage, difference
+from daybook.operators.versions import IS_OPEN, advance_run_date
+from daybook.plans.maintenance import references
 from daybook.plans.maintenance.recipes import DailyTable
-from daybook.session import are_few, broadcast_if_few, checkpointed, default_settings
+from daybook.session import broadcast_if_few, checkpointed, default_settings, side_by_side
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import USER
-from daybook.sources.stored import WRITER_SETTINGS, Commit, StoredTable
+from daybook.sources.stored import WRITER_SETTINGS, StoredTable
+
+LEDGER, OPEN, REFERENCES = "ledger", "open", "references"
 
 # Spark sizes tasks by bytes. But an interval grows into many days, and stored days compress to
 # about a byte each, so by default a few tasks would get most of the work.
@@ -34,79 +42,95 @@ DAY_TABLE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Refresh:
-    """A table's ranges before and after a refresh, and their ``difference``."""
+    """The ledger before a refresh and the entries it added, and the open intervals around it."""
 
     old_run_date: date
     before: DataFrame
-    after: DataFrame
     changes: DataFrame
+    old_facts: DataFrame
+    new_facts: DataFrame
 
 
 class DailyStore:
     """Daily tables below ``folder``, each split by region and year.
 
-    A change becomes visible with the one commit of its days. That commit records a stamp of the run
-    date, parameters and inputs, by which a repeated or restarted run knows that it is done.
+    A change becomes visible with the one commit of its days, which names the commits of the side
+    tables that go with it. It also records a stamp of the run date, parameters and inputs, by which
+    a repeated or restarted run knows that it is done.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._planned_ranges: dict[tuple[str, int], DataFrame] = {}
+        self._table_at = cache(lambda path, *by: StoredTable(spark, f"{folder}/{path}", by))
+        self._shared_intervals: dict[str, DataFrame] = {}
 
     def days(self, table: DailyTable) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{table.name}", ["region", "year"])
+        return self._table_at(table.name, "region", "year")
+
+    def side_table(self, table: DailyTable, kind: str) -> StoredTable:
+        return self._table_at(f"{kind}/{table.name}")
 
     def has(self, table: DailyTable) -> bool:
-        return self.days(table).latest() is not None
+        return self.days(table).exists()
 
     def read(self, table: DailyTable) -> DataFrame:
         return self.days(table).read().select(*table.columns)
 
     def publish(self, table: DailyTable, inputs: Inputs, run_date: date) -> None:
         """Builds the whole table, unless an equal run has already finished it."""
-        days, parameters = self.days(table), table.intervals.parameters
-        run = f"publish {run_date} with {parameters}"
+        run = f"publish {run_date} with {table.parameters}"
         stamp = f"{run} from {inputs.fingerprint(table.reads)}"
-        if days.notes().get("stamp") == stamp:
+        if self.days(table).notes().get("stamp") == stamp:
             return
-        intervals = self._store_intervals(
-            table,
-            f"{run} from {inputs.fingerprint(table.intervals.reads)}",
-            lambda: table.intervals.build(inputs, run_date),
+        if (run, inputs) not in self._shared_intervals:
+            self._shared_intervals[run, inputs] = _intervals(table, inputs, run_date)
+        intervals = table.with_facts(self._shared_intervals[run, inputs], inputs)
+        ledger = self._rewrite(table, LEDGER, _entries(table, intervals, inputs))
+        others = side_by_side(
+            self.spark,
+            lambda: self._rewrite(table, OPEN, intervals.where(IS_OPEN).drop(CHUNK)),
+            lambda: self._store_references(table, inputs),
         )
+        notes = reduce(dict.__or__, others, ledger)
         with default_settings(self.spark, DAY_TABLE_SETTINGS):
-            days.write(
-                _day_rows(table, split_by_year(self._ranges(table, intervals.number, inputs))),
+            self.days(table).write(
+                _day_rows(table, self._read_side(table, LEDGER, notes)),
+                **notes,
                 stamp=stamp,
                 run_date=str(run_date),
-                parameters=parameters,
-                intervals=intervals.number,
+                parameters=table.parameters,
             )
 
     def refresh(
-        self, table: DailyTable, inputs: Inputs, users: DataFrame, run_date: date, feed_id: str
+        self,
+        table: DailyTable,
+        inputs: Inputs,
+        users: DataFrame | None = None,
+        run_date: date | None = None,
+        feed_id: str = "",
     ) -> Refresh:
-        """Advances the table to a later run date, and takes in the new versions of ``users``.
+        """Brings the table up to date with ``inputs``, and to a later run date if one is given.
 
-        ``inputs`` holds the log with those versions applied, and ``feed_id`` identifies them. Other
-        users' intervals are only extended, so a change to their accounts or to a lookup table needs
-        a new ``publish``.
+        ``users`` are those whose versions changed, and ``feed_id`` identifies that change. Users
+        whom a changed account or lookup row concerns are found here. Only all these are computed
+        from the log. Everybody else's open intervals are extended by the new days.
         """
-        if not table.refreshable:
-            raise ValueError(f"{table.name} cannot be refreshed. Publish it again.")
-        days, stamp = self.days(table), f"refresh {run_date} {feed_id}"
-        stored = days.current().notes
-        if stored["parameters"] != table.intervals.parameters:
-            raise ValueError(f"{table.name} was made with {stored['parameters']}.")
+        days = self.days(table)
+        stored = self._notes_of(table)
+        run_date = run_date or date.fromisoformat(stored["run_date"])
+        stamp = f"refresh {run_date} {feed_id} with {inputs.fingerprint(table.references)}"
         if stored["stamp"] != stamp:
+            users = inputs.log.select(*USER).limit(0) if users is None else users
             self._advance(table, inputs, users, run_date, stamp)
-        notes, changes = days.notes(), self._changes(table)
+        new = days.notes()
+        old, ledger = days.commit(new["previous"]).notes, self.side_table(table, LEDGER)
         return Refresh(
-            old_run_date=date.fromisoformat(notes["previous_run_date"]),
-            before=self._ranges(table, notes["previous_intervals"], inputs),
-            after=self._ranges(table, notes["intervals"], inputs),
-            changes=changes.read(changes.commit(notes["changes"])),
+            old_run_date=date.fromisoformat(old["run_date"]),
+            before=self._read_side(table, LEDGER, old),
+            changes=ledger.added_by(ledger.commit(new["changes"])),
+            old_facts=self._read_side(table, OPEN, old),
+            new_facts=self._read_side(table, OPEN, new),
         )
 
     def backfill(
@@ -115,112 +139,160 @@ class DailyStore:
         """Rebuilds the days from ``first`` to ``last`` from the whole log, and keeps all others."""
         if first > last:
             raise ValueError(f"The range {first} to {last} is reversed.")
-        days = self.days(table)
-        ranges = table.ranges(table.intervals.build(inputs, run_date), inputs)
-        rebuilt = _day_rows(table, split_by_year(clip(ranges, first, last)))
-        limits = [str(first), str(last), *days.notes().get("backfilled", [])]
-        with default_settings(self.spark, DAY_TABLE_SETTINGS):
-            days.rewrite_parts(
-                range(first.year, last.year + 1),
-                lambda stored: stored.where(~F.col("date").between(first, last)).union(rebuilt),
-                stamp=f"backfill {first} {last}",
-                backfilled=[min(limits), max(limits)],
-            )
+        notes = self._notes_of(table)
+        intervals = table.with_facts(_intervals(table, inputs, run_date), inputs)
+        changes = difference(
+            clip(self._read_side(table, LEDGER, notes), first, last),
+            _entries(table, clip(intervals, first, last), inputs),
+            table.values,
+        )
+        filled = [*notes.get("backfilled", []), [str(first), str(min(last, run_date))]]
+        ahead = [limits for limits in filled if max(limits[0], notes["run_date"]) <= limits[1]]
+        self._apply(table, changes, dict, stamp=f"backfill {first} {last}", backfilled=ahead)
+
+    def compact(self, table: DailyTable) -> None:
+        """Folds all changes into the days and the ledger, which makes both cheaper to read."""
+        ledger = self._read_side(table, LEDGER, self._notes_of(table))
+        notes = self._rewrite(table, LEDGER, coverage(ledger, table.values, GAINED, F.col(GAINED)))
+        self._rewrite_days(table, self.days(table).read(), notes)
+
+    def erase(self, table: DailyTable, users: DataFrame, **notes) -> None:
+        """Writes the days and the side tables anew without ``users``. No day is recomputed."""
+        stored = self._notes_of(table)
+        for kind in (LEDGER, OPEN):
+            kept = self._read_side(table, kind, stored).join(users, list(USER), "left_anti")
+            notes |= self._rewrite(table, kind, kept)
+        accounts = users.selectExpr("'user_accounts' AS source", "region", "user_id AS id")
+        known = self._read_side(table, REFERENCES, stored)
+        notes |= self._rewrite(table, REFERENCES, known.join(accounts, accounts.columns, "anti"))
+        kept = self.days(table).read().join(users, list(USER), "left_anti")
+        self._rewrite_days(table, kept, notes | {"stamp": "erase"})
 
     def _advance(
         self, table: DailyTable, inputs: Inputs, users: DataFrame, run_date: date, stamp: str
     ) -> None:
-        notes, stored = self.days(table).notes(), self._intervals(table)
-        old_date, old = date.fromisoformat(notes["run_date"]), stored.commit(notes["intervals"])
-        if run_date < old_date:
-            raise ValueError(f"{table.name} is stored for {old_date}, which is after {run_date}.")
-
-        def new_intervals() -> DataFrame:
-            their_log = versions_of(users, inputs.log)
-            rebuilt = table.intervals.build(inputs.replacing(profile_versions=their_log), run_date)
-            extended = advance_run_date(stored.read(old), run_date)
-            return replace_groups(extended, broadcast_if_few(users), rebuilt.drop(CHUNK), USER)
-
-        new = self._store_intervals(table, f"{stamp} from {old.number}", new_intervals)
-        before, after = (self._ranges(table, commit.number, inputs) for commit in (old, new))
-        values = [column for column in table.columns if column != "date"]
-        changes = self._changes(table).write(difference(before, after, values))
-
-        stale = self._changes(table).read(changes).select(*USER, START, END)
-        if "backfilled" in notes:
-            # Backfilled days need not agree with the stored intervals, so a change may not show.
-            limits = (F.lit(date.fromisoformat(limit)) for limit in notes["backfilled"])
-            stale = stale.union(users.select(*USER, *limits))
-        self._rewrite_days(
+        old, notes = self._notes_of(table), {"stamp": stamp, "run_date": str(run_date)}
+        if str(run_date) < old["run_date"]:
+            message = f"{table.name} is stored for {old['run_date']}, which is after {run_date}."
+            raise ValueError(message)
+        ledger, still_open = (self._read_side(table, kind, old) for kind in (LEDGER, OPEN))
+        if old["references_id"] != inputs.fingerprint(table.references):
+            notes |= self._store_references(table, inputs)
+            snapshots = (self._read_side(table, REFERENCES, each) for each in (old, notes))
+            changed = references.changed_rows(*snapshots)
+            users = users.union(references.users_concerned(table, changed, inputs.log, still_open))
+        users = broadcast_if_few(table.users_reached_by(users).distinct())
+
+        rebuilt = _intervals_of(users, table, inputs, run_date)
+        before, after = ledger.join(users, list(USER), "left_semi"), _entries(table, rebuilt, inputs)
+        still_open = advance_run_date(still_open.join(users, list(USER), "left_anti"), run_date)
+        new_days = _unstored_days(still_open, old)
+        if (moved := table.facts_moved_by(new_days)) is not None and not moved.isEmpty():
+            moved = broadcast_if_few(moved)
+            their_past = ledger.join(moved, list(USER), "left_semi")
+            before = before.unionByName(their_past)
+            after = after.unionByName(_with_new_facts(their_past, moved))
+            still_open = _with_new_facts(still_open, moved)
+            new_days = _unstored_days(still_open, old)
+
+        changes = difference(before, after, table.values)
+        now_open = still_open.unionByName(rebuilt.where(IS_OPEN).drop(CHUNK))
+        self._apply(
             table,
-            after,
-            stale,
-            old_date,
-            stamp=stamp,
-            run_date=str(run_date),
-            intervals=new.number,
-            previous_run_date=str(old_date),
-            previous_intervals=old.number,
-            changes=changes.number,
+            changes.unionByName(_entries(table, new_days, inputs)),
+            lambda: self._rewrite(table, OPEN, now_open),
+            **notes,
         )
 
-    def _rewrite_days(
-        self, table: DailyTable, ranges: DataFrame, stale: DataFrame, old_date: date, **notes
+    def _apply(
+        self, table: DailyTable, changes: DataFrame, meanwhile: Callable[[], dict], **notes
     ) -> None:
-        """Rewrites the years with stale days from ``ranges``, and leaves the other years' files.
+        """Books changes in the ledger, and patches the days to match.
 
-        Days after the old run date are replaced for everybody, which takes no join. Earlier days
-        are replaced only for the users whose past changed, over the span in which it did. If those
-        spans are too many to broadcast, the years are expanded anew from the stored intervals,
-        which costs far less than shuffling their days.
+        Gains are just added. A user who loses rows has their days from the first to the last loss
+        withdrawn, and gets back those that the losses leave.
         """
-        years = split_by_year(stale).agg(F.collect_set("year")).first()[0]
-        spans = clip(stale, last=old_date).groupBy(*USER)
-        spans = checkpointed(spans.agg(F.min(START).alias("_first"), F.max(END).alias("_last")))
-
-        def days_of(part: DataFrame) -> DataFrame:
-            return _day_rows(table, split_by_year(part).where(F.col("year").isin(years)))
-
-        def update(stored: DataFrame) -> DataFrame:
-            if not are_few(spans):
-                return days_of(ranges)
-            span, first, last = F.broadcast(spans).alias("span"), F.col("_first"), F.col("_last")
-            same_user = [F.col(f"stored.{key}") == F.col(f"span.{key}") for key in USER]
-            past = stored.where(F.col("date") <= old_date).alias("stored")
-            kept = past.join(span, [*same_user, F.col("date").between(first, last)], "left_anti")
-            restated = clip(ranges.join(span, list(USER)), first, last).drop("_first", "_last")
-            recent = clip(ranges, first=old_date + timedelta(days=1))
-            return kept.union(days_of(recent.unionByName(restated)))
+        days, ledger = self.days(table), self.side_table(table, LEDGER)
+        old = ledger.commit(days.notes()[LEDGER])
+        new, more_notes = side_by_side(self.spark, lambda: ledger.patch(changes, base=old), meanwhile)
+        changes, gained = ledger.added_by(new), F.col(GAINED)
+        losses = changes.where(gained < 0)
+        spans = losses.groupBy(*USER).agg(F.min(START).alias("first"), F.max(END).alias("last"))
+        spans = broadcast_if_few(spans)
+        withdrawn = clip(ledger.read(old).join(spans, list(USER)), F.col("first"), F.col("last"))
+        both = withdrawn.select(losses.columns).union(losses)
+        added = coverage(both, table.values, GAINED, gained).unionByName(changes.where(gained > 0))
+        with default_settings(self.spark, DAY_TABLE_SETTINGS):
+            days.patch(
+                _day_rows(table, added),
+                spans.toDF(*USER, START, END),
+                **notes | more_notes | {LEDGER: new.number},
+                changes=new.number,
+                previous=days.current().number,
+            )
+
+    def _notes_of(self, table: DailyTable) -> dict:
+        notes = self.days(table).current().notes
+        if notes["parameters"] != table.parameters:
+            raise ValueError(f"{table.name} was made with {notes['parameters']}.")
+        return notes
+
+    def _read_side(self, table: DailyTable, kind: str, notes: dict) -> DataFrame:
+        side = self.side_table(table, kind)
+        return side.read(side.commit(notes[kind]))
+
+    def _rewrite(self, table: DailyTable, kind: str, rows: DataFrame) -> dict:
+        """Writes a side table anew, and returns the note that names this state of it."""
+        return {kind: self.side_table(table, kind).write(rows).number}
 
+    def _rewrite_days(self, table: DailyTable, rows: DataFrame, notes: dict) -> None:
         with default_settings(self.spark, DAY_TABLE_SETTINGS):
-            self.days(table).rewrite_parts(years, update, **notes)
-
-    def _intervals(self, table: DailyTable) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/intervals/{table.intervals.name}")
-
-    def _changes(self, table: DailyTable) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/changes/{table.name}")
-
-    def _ranges(self, table: DailyTable, commit_number: int, inputs: Inputs) -> DataFrame:
-        key, stored = (table.name, commit_number), self._intervals(table)
-        if key not in self._planned_ranges:
-            intervals = stored.read(stored.commit(commit_number))
-            self._planned_ranges[key] = table.ranges(intervals, inputs)
-        return self._planned_ranges[key]
-
-    def _store_intervals(
-        self, table: DailyTable, stamp: str, build: Callable[[], DataFrame]
-    ) -> Commit:
-        """Stores the intervals that cover a day or still may, unless an earlier step has."""
-        stored = self._intervals(table)
-        if stored.notes().get("stamp") == stamp:
-            return stored.current()
-        matters = (F.col(START) <= F.col(END)) | (F.col(IS_OPEN) & F.col(START).isNotNull())
-        return stored.write(build().where(matters).drop(CHUNK), stamp=stamp)
-
-
-def _day_rows(table: DailyTable, yearly_ranges: DataFrame) -> DataFrame:
-    """Expands ranges after ordering them, so that a task writes few folders and no day moves."""
+            self.days(table).write(rows, **self.days(table).notes() | notes)
+
+    def _store_references(self, table: DailyTable, inputs: Inputs) -> dict:
+        notes = {"references_id": inputs.fingerprint(table.references)}
+        return notes | self._rewrite(table, REFERENCES, references.snapshot(table, inputs))
+
+
+def _intervals(table: DailyTable, inputs: Inputs, run_date: date) -> DataFrame:
+    """The intervals that cover a day or still may. Every user has an open one."""
+    matters = (F.col(START) <= F.col(END)) | F.col(IS_OPEN)
+    return checkpointed(table.intervals(inputs, run_date).where(matters))
+
+
+def _intervals_of(users: DataFrame, table: DailyTable, inputs: Inputs, run_date: date) -> DataFrame:
+    own = related = inputs.replacing(profile_versions=versions_of(users, inputs.log))
+    if table.facts_depend_on != USER:
+        relatives = users.select(*table.facts_depend_on).distinct()
+        related = inputs.replacing(profile_versions=versions_of(relatives, inputs.log))
+    return checkpointed(table.with_facts(_intervals(table, own, run_date), related))
+
+
+def _entries(table: DailyTable, intervals: DataFrame, inputs: Inputs) -> DataFrame:
+    ranges = table.ranges(non_empty(intervals), inputs)
+    return ranges.select(*table.values, START, END, F.lit(1).cast("long").alias(GAINED))
+
+
+def _unstored_days(intervals: DataFrame, notes: dict) -> DataFrame:
+    """The parts of intervals after the stored run date that no backfill has written already."""
+    one_day, parts = timedelta(days=1), []
+    first = date.fromisoformat(notes["run_date"]) + one_day
+    for limits in sorted(notes.get("backfilled", [])):
+        filled_from, filled_to = map(date.fromisoformat, limits)
+        parts.append(clip(intervals, first, filled_from - one_day))
+        first = max(first, filled_to + one_day)
+    return reduce(DataFrame.union, parts, clip(intervals, first))
+
+
+def _with_new_facts(rows: DataFrame, moved: DataFrame) -> DataFrame:
+    facts = [column for column in moved.columns if column not in USER]
+    paired = rows.join(moved.select(*USER, F.struct(facts).alias("_new")), list(USER), "left")
+    return paired.withColumns({f: F.coalesce(f"_new.{f}", f) for f in facts}).drop("_new")
+
+
+def _day_rows(table: DailyTable, gains: DataFrame) -> DataFrame:
+    """Expands entries after ordering them, so that a task writes few folders and no day moves."""
     order = ("region", "year", "user_id", START)
-    ordered = yearly_ranges.repartitionByRange(*order).sortWithinPartitions(*order)
-    return expand_daily(ordered).select(*table.columns, "year")
+    ordered = split_by_year(gains).repartitionByRange(*order).sortWithinPartitions(*order)
+    repeated = ordered.withColumn(GAINED, F.explode(F.sequence(F.lit(1), GAINED)))
+    return expand_daily(repeated).select(*table.columns, "year")

@@ -24,8 +24,13 @@ class SharedPath:
         """Bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def modified_at(self) -> int:
-        return self._system.getFileStatus(self._path).getModificationTime()
+    def child_names(self) -> list[str]:
+        children = self._system.listStatus(self._path) if self.exists() else []
+        return [child.getPath().getName() for child in children]
+
+    def delete(self) -> None:
+        if self.exists() and not self._system.delete(self._path, True):
+            raise OSError(f"{self._path.toString()} could not be deleted.")
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -35,7 +40,11 @@ class SharedPath:
             stream.close()
 
     def create(self, text: str) -> None:
-        """Makes the file appear with its whole content or not at all. It must not exist yet."""
+        """Makes the file appear with its whole content or not at all. It must not exist yet.
+
+        On HDFS the rename also refuses a second writer. Local disks and object stores such as S3
+        show the file whole too, but of two writers at the same moment both may succeed.
+        """
         draft = self._new_path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.config import MAX_LOOKUP_BYTES, setting
 from daybook.sources.files import SharedPath
-from daybook.sources.schemas import SCHEMAS, VERSION_KEY
+from daybook.sources.schemas import EARLIER, SCHEMAS, VERSION_KEY
 
 CATALOG_PREFIX = "catalog:"
 
@@ -66,13 +66,22 @@ class Inputs:
         self.source = str(source).rstrip("/")
         self._given = given
         self._opened = dict(given)
+        self._stored_as: dict[str, str] = {}
+        self._facts: dict[str, tuple] = {}
 
     def replacing(self, **given: DataFrame) -> "Inputs":
         """The same inputs with some tables swapped for DataFrames."""
         replaced = Inputs(self.spark, self.source, **{**self._given, **given})
         replaced._opened = {**self._opened, **given}
+        replaced._stored_as = self._stored_as
         return replaced
 
+    def as_earlier(self, *names: str) -> "Inputs":
+        """The same inputs, with the earlier states of the named tables in their place."""
+        earlier = Inputs(self.spark, self.source, **self._given)
+        earlier._stored_as = {name: f"{EARLIER}{name}" for name in names}
+        return earlier
+
     def table(self, name: str, extra_columns: Iterable[str] = ()) -> DataFrame:
         return conform(self._open(name), name, extra_columns)
 
@@ -123,27 +132,32 @@ class Inputs:
         facts = [(name, self._file_facts(name)) for name in names]
         return hashlib.sha256(repr(facts).encode()).hexdigest()
 
-    def _file_facts(self, name: str) -> list:
-        if self._is_in_folder(name):
-            path = SharedPath(self.spark, self._path(name))
-            return [self._path(name), path.size(), path.modified_at()]
-        rows = self._open(name)
-        return [sorted(rows.inputFiles()), name in self._given and rows.semanticHash()]
+    def _file_facts(self, name: str) -> tuple:
+        """Each file's path, size and time, added up as hashes. No file is opened for this."""
+        if name not in self._facts:
+            rows = self._open(name)
+            paths = [self._path(name)] if self._is_in_folder(name) else rows.inputFiles()
+            files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+            digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+            plan = name in self._given and rows.semanticHash()
+            self._facts[name] = (files.agg(digest).first()[0], plan)
+        return self._facts[name]
 
     def _is_in_folder(self, name: str) -> bool:
         return name not in self._given and not self.source.startswith(CATALOG_PREFIX)
 
     def _path(self, name: str) -> str:
-        return f"{self.source}/{name}.parquet"
+        return f"{self.source}/{self._stored_as.get(name, name)}.parquet"
 
     def _open(self, name: str) -> DataFrame:
         if name not in self._opened:
+            stored_as = self._stored_as.get(name, name)
             try:
                 if self._is_in_folder(name):
                     self._opened[name] = self.spark.read.parquet(self._path(name))
                 else:
                     namespace = self.source.removeprefix(CATALOG_PREFIX)
-                    self._opened[name] = self.spark.table(f"{namespace}.{name}")
+                    self._opened[name] = self.spark.table(f"{namespace}.{stored_as}")
             except AnalysisException as error:
-                raise InputError(f"{name}: cannot be read from '{self.source}'") from error
+                raise InputError(f"{stored_as}: cannot be read from '{self.source}'") from error
         return self._opened[name]

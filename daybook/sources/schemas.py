@@ -76,3 +76,8 @@ SCHEMAS = {
         {"l_orderkey": "bigint", "l_shipdate": "timestamp_ntz"}, ("l_orderkey",)
     ),
 }
+
+# The tables that change outside the log. Each may also be given in an earlier state.
+REFERENCE_TABLES = ("user_accounts", "specialities", "occupations", "study_objectives", "exams")
+EARLIER = "earlier_"
+SCHEMAS |= {f"{EARLIER}{name}": SCHEMAS[name] for name in REFERENCE_TABLES}

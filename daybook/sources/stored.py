@@ -1,76 +1,62 @@
 """Parquet tables that are updated in one step, so that a stopped job leaves nothing half done.
 
-Spark writes every change to a new folder. A small numbered commit file then says which folder holds
-which part of the table. Readers follow the latest commit, so they never see an unfinished write.
-Nothing is overwritten or deleted. A table has one writer at a time.
+Spark writes every change to a new folder, and a small numbered commit file then lists the folders
+that make up the table. Readers follow the latest commit, so they never see an unfinished write.
+A table has one writer at a time.
+
+A patch writes only its new rows and the keys of the rows that it withdraws, and readers leave those
+out by an anti-join. ``compact`` folds the patches in, and is meant to be run now and then.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from daybook.config import TABLE_BUCKETS, setting
-from daybook.operators.versions import replace_groups
-from daybook.session import default_settings
+from daybook.config import MAX_BROADCAST_ROWS, setting
+from daybook.operators.intervals import END, START
+from daybook.session import checkpointed, default_settings
 from daybook.sources.files import SharedPath
 
 _WRITE = "write_id"
-_BUCKET = "bucket"
+_ROWS, _WITHDRAWN = "data", "withdrawn"
 
 # With one open file per partition, a task need not sort its rows before it writes them.
 WRITER_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
-@dataclass(frozen=True)
-class Write:
-    """A folder of files, the parts that it was written for if known, and those replaced since."""
-
-    name: str
-    parts: list[int] | None
-    replaced: list[int]
-
-    @property
-    def is_live(self) -> bool:
-        return self.parts is None or not set(self.parts) <= set(self.replaced)
-
-
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table."""
+    """One state of a table. ``writes`` names its folders, each with its number of withdrawals."""
 
     number: int
     schema: dict
-    writes: list[Write]
+    partition_by: list[str]
+    writes: dict[str, int]
+    withdrawn_schema: dict | None
     notes: dict
 
 
 class StoredTable:
-    """A table split by ``partition_by``. The last of these, an integer, numbers its parts."""
+    """A table at ``path``. If it is written anew, its folders are split by ``partition_by``."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
-        self.partition_by = tuple(partition_by)
+        self.partition_by = list(partition_by)
+        self._own_writes: set[str] = set()
 
     def commit(self, number: int) -> Commit:
-        fields = json.loads(self._commit_file(number).read_text())
-        return Commit(**{**fields, "writes": [Write(**write) for write in fields["writes"]]})
+        return Commit(**json.loads(self._commit_file(number).read_text()))
 
     def latest(self) -> Commit | None:
         """The table's current state, or None if no write has finished yet."""
-        # Commits are numbered without gaps, so a few probes find the last without a listing.
-        found, step = 0, 1
-        while step:
-            if self._commit_file(found + step).exists():
-                found, step = found + step, step * 2
-            else:
-                step //= 2
-        return self.commit(found) if found else None
+        number = self._last_number()
+        return self.commit(number) if number else None
 
     def current(self) -> Commit:
         """The latest commit of a table that must exist."""
@@ -79,6 +65,9 @@ class StoredTable:
             raise FileNotFoundError(f"No finished table at {self.path}")
         return latest
 
+    def exists(self) -> bool:
+        return self._commit_file(1).exists()
+
     def notes(self) -> dict:
         """What the writers have recorded about the table. Empty if it does not exist yet."""
         latest = self.latest()
@@ -87,113 +76,108 @@ class StoredTable:
     def read(self, commit: Commit | None = None) -> DataFrame:
         """The rows as of a commit, by default the latest. Later writes don't change them."""
         commit = commit or self.current()
-        schema = StructType.fromJson(commit.schema)
-        # Hive-style paths store empty text like null. Partition values are never null here.
-        columns = [
-            F.coalesce(field.name, F.lit("")).alias(field.name)
-            if field.name in self.partition_by and field.dataType == StringType()
-            else field.name
-            for field in schema
-        ]
-        reader = self.spark.read.schema(schema.add(_WRITE, StringType()))
-        reader = reader.option("basePath", f"{self.path}/data")
-        rows = reader.parquet(*(self._folder(write.name) for write in commit.writes))
-        for write in commit.writes:
-            if write.replaced:
-                is_replaced = F.col(self.partition_by[-1]).isin(write.replaced)
-                rows = rows.where((F.col(_WRITE) != write.name) | ~is_replaced)
-        return rows.select(*columns)
+        rows = self._read_rows(commit, list(commit.writes))
+        patches = [name for name, n_withdrawn in commit.writes.items() if n_withdrawn]
+        if not patches:
+            return rows.drop(_WRITE)
+        gone = self._read_folders(_WITHDRAWN, patches, commit.withdrawn_schema)
+        if sum(commit.writes.values()) <= setting(self.spark, MAX_BROADCAST_ROWS):
+            gone = F.broadcast(gone)
+        matches = [rows[c] == gone[c] for c in gone.columns if c in rows.columns and c != _WRITE]
+        if START in gone.columns:
+            matches.append(rows["date"].between(gone[START], gone[END]))
+        return rows.join(gone, [*matches, rows[_WRITE] < gone[_WRITE]], "left_anti").drop(_WRITE)
+
+    def added_by(self, commit: Commit) -> DataFrame:
+        """The rows that a commit wrote."""
+        return self._read_rows(commit, [max(commit.writes)]).drop(_WRITE)
 
     def write(self, rows: DataFrame, **notes) -> Commit:
         """Makes ``rows`` the whole table."""
-        latest = self.latest()
-        number = latest.number + 1 if latest else 1
-        return self._publish(Commit(number, rows.schema.jsonValue(), [self._save(rows)], notes))
+        empty = Commit(0, rows.schema.jsonValue(), self.partition_by, {}, None, {})
+        return self.patch(rows, base=empty, **notes)
+
+    def patch(
+        self,
+        rows: DataFrame,
+        withdrawn: DataFrame | None = None,
+        base: Commit | None = None,
+        **notes,
+    ) -> Commit:
+        """Adds ``rows`` to the latest commit or to ``base``, and creates the table if need be.
 
-    def append(self, rows: DataFrame, **notes) -> Commit:
-        """Adds ``rows``, and creates the table if need be."""
-        latest = self.latest()
-        if latest is None:
+        Stored rows go if they equal a row of ``withdrawn`` in its columns. If that holds intervals,
+        they go only if the interval covers their ``date``.
+        """
+        base = base or self.latest()
+        if base is None:
             return self.write(rows, **notes)
-        return self._follow(latest, [*latest.writes, self._save(rows)], notes)
+        number = self._last_number() + 1
+        name, n_withdrawn = f"{number:010d}-{uuid.uuid4().hex}", 0
+        self._own_writes.add(name)
+        with default_settings(rows.sparkSession, WRITER_SETTINGS):
+            rows.write.parquet(self._folder(_ROWS, name), partitionBy=base.partition_by or None)
+        if withdrawn is not None:
+            withdrawn.write.parquet(self._folder(_WITHDRAWN, name))
+            base = replace(base, withdrawn_schema=withdrawn.schema.jsonValue())
+            n_withdrawn = self._read_folders(_WITHDRAWN, [name], base.withdrawn_schema).count()
+        writes, notes = base.writes | {name: n_withdrawn}, base.notes | notes
+        return self._publish(replace(base, number=number, writes=writes, notes=notes))
 
-    def rewrite_parts(
-        self, parts: Collection[int], update: Callable[[DataFrame], DataFrame], **notes
-    ) -> Commit:
-        """Replaces the rows of some parts by ``update(those rows)``. Other parts aren't read."""
-        current, parts = self.current(), sorted(parts)
-        writes = [replace(old, replaced=sorted({*old.replaced, *parts})) for old in current.writes]
-        if parts:
-            stored = self.read(current).where(F.col(self.partition_by[-1]).isin(parts))
-            writes.append(self._save(update(stored).select(stored.columns), parts))
-        return self._follow(current, [write for write in writes if write.is_live], notes)
+    def put(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Adds rows in place of the stored ones with the same key. Without rows nothing happens."""
+        if not self.exists():
+            self.write(rows)
+        elif not (rows := checkpointed(rows)).isEmpty():
+            self.patch(rows, rows.select(*key))
+
+    def compact(self) -> None:
+        """Rewrites the table as a single write, which makes it cheaper to read. No row changes."""
+        current = self.current()
+        if len(current.writes) > 1:
+            self.patch(self.read(current), base=replace(current, writes={}))
+
+    def purge(self) -> list[str]:
+        """Deletes the folders that this object wrote and that the latest commit does not need.
+
+        Returns the unneeded folders of other writers, which it leaves for their owner to delete.
+        """
+        needed, remaining = set(self.current().writes), []
+        for kind in (_ROWS, _WITHDRAWN):
+            for name in self._own_writes - needed:
+                SharedPath(self.spark, self._folder(kind, name)).delete()
+            found = SharedPath(self.spark, f"{self.path}/{kind}").child_names()
+            unneeded = {child.removeprefix(f"{_WRITE}=") for child in found} - needed
+            remaining += [self._folder(kind, name) for name in sorted(unneeded)]
+        return remaining
+
+    def _read_rows(self, commit: Commit, writes: list[str]) -> DataFrame:
+        rows = self._read_folders(_ROWS, writes, commit.schema)
+        # Hive-style paths store empty text like null. Partition values are never null here.
+        texts = [name for name in commit.partition_by if rows.schema[name].dataType == StringType()]
+        return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in texts})
+
+    def _read_folders(self, kind: str, writes: list[str], fields: dict) -> DataFrame:
+        schema = StructType.fromJson(fields).add(_WRITE, StringType())
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
+        return reader.parquet(*(self._folder(kind, name) for name in writes)).select(schema.names)
 
-    def _folder(self, write: str) -> str:
-        return f"{self.path}/data/{_WRITE}={write}"
+    def _folder(self, kind: str, write: str) -> str:
+        return f"{self.path}/{kind}/{_WRITE}={write}"
 
     def _commit_file(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/commits/{number:010d}.json")
 
-    def _save(self, rows: DataFrame, parts: list[int] | None = None) -> Write:
-        name = uuid.uuid4().hex
-        with default_settings(rows.sparkSession, WRITER_SETTINGS):
-            rows.write.parquet(self._folder(name), partitionBy=list(self.partition_by) or None)
-        return Write(name, parts, replaced=[])
-
-    def _follow(self, current: Commit, writes: list[Write], notes: dict) -> Commit:
-        notes = {**current.notes, **notes}
-        return self._publish(Commit(current.number + 1, current.schema, writes, notes))
+    def _last_number(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last without a listing."""
+        found, step = 0, 1
+        while step:
+            if self._commit_file(found + step).exists():
+                found, step = found + step, step * 2
+            else:
+                step //= 2
+        return found
 
     def _publish(self, commit: Commit) -> Commit:
         self._commit_file(commit.number).create(json.dumps(asdict(commit), indent=1))
         return commit
-
-
-class BucketedTable:
-    """A stored table split by a hash of ``bucket_by``. An update rewrites only the buckets it hits.
-
-    A bucket is a folder, not a task: an oversized one is written and read by many tasks.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, bucket_by: Sequence[str]):
-        self.parts = StoredTable(spark, path, [_BUCKET])
-        self.bucket_by = tuple(bucket_by)
-
-    def exists(self) -> bool:
-        return self.parts.latest() is not None
-
-    def read(self) -> DataFrame:
-        return self.parts.read().drop(_BUCKET)
-
-    def read_buckets_of(self, keys: DataFrame) -> DataFrame:
-        """All rows of the buckets that ``keys`` fall into."""
-        buckets = self._buckets_of(keys, self.parts.notes()["buckets"])
-        return self.parts.read().where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET)
-
-    def write(self, rows: DataFrame) -> None:
-        n_buckets = setting(rows.sparkSession, TABLE_BUCKETS)
-        self.parts.write(self._in_buckets(rows, n_buckets), buckets=n_buckets)
-
-    def update(self, keys: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
-        """Replaces the rows of the buckets that ``keys`` fall into by ``update(those rows)``."""
-        n_buckets = self.parts.notes()["buckets"]
-        self.parts.rewrite_parts(
-            self._buckets_of(keys, n_buckets),
-            lambda stored: self._in_buckets(update(stored.drop(_BUCKET)), n_buckets),
-        )
-
-    def put(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Adds rows in place of any stored ones with the same key. Creates the table if need be."""
-        if self.exists():
-            self.update(rows, lambda stored: replace_groups(stored, rows, rows, key))
-        else:
-            self.write(rows)
-
-    def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(n_buckets)).cast("int")
-
-    def _in_buckets(self, rows: DataFrame, n_buckets: int) -> DataFrame:
-        return rows.withColumn(_BUCKET, self._bucket(n_buckets)).hint("rebalance", _BUCKET)
-
-    def _buckets_of(self, keys: DataFrame, n_buckets: int) -> list[int]:
-        return keys.agg(F.collect_set(self._bucket(n_buckets))).first()[0]

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from daybook.config import REFRESH_DATE
 from daybook.functions.dates import day_of
+from daybook.functions.values import differs
 from daybook.model import feed
 from daybook.model.log import current_versions, versions_of
 from daybook.model.studies import STUDY_ATTRIBUTES, STUDY_INTERVAL_COLUMNS, study_changes
-from daybook.operators.versions import IS_OPEN, advance_run_date, latest_rows, replace_groups
+from daybook.operators.versions import IS_OPEN, advance_run_date, newer_rows
 from daybook.plans.maintenance.version_tables import set_aside_rejects
-from daybook.session import broadcast_if_few, output_folder
+from daybook.session import checkpointed, output_folder
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import ATTRIBUTES, TIMESTAMPS, USER, VERSION_KEY
-from daybook.sources.stored import BucketedTable, StoredTable
+from daybook.sources.stored import StoredTable
 from daybook.streaming.runner import FILES_PER_BATCH, catch_up, once_per_batch, sightings
 
 _DAILY_SAVES = """region string, save_date date, n_deliveries bigint, n_versions bigint,
@@ -35,7 +36,7 @@ def stream_current_profile(
     """
     inputs, output = Inputs(spark, source), output_folder(spark, output)
     columns = (*VERSION_KEY, "updated_at", *ATTRIBUTES)
-    profiles = BucketedTable(spark, f"{output}/current_profiles", USER)
+    profiles = StoredTable(spark, f"{output}/current_profiles")
     if not profiles.exists():
         from_log = current_versions(inputs.log.select(*columns))
         profiles.write(from_log.withColumn("delivery_id", F.lit(None).cast("long")))
@@ -43,10 +44,8 @@ def stream_current_profile(
     def apply(batch: DataFrame, _batch_id: int) -> None:
         set_aside_rejects(batch, output)
         arrived = feed.usable(batch).select(*columns, "delivery_id")
-        profiles.update(
-            arrived,
-            lambda stored: latest_rows(stored.union(arrived), USER, ["version", "delivery_id"]),
-        )
+        newer = newer_rows(arrived, profiles.read(), USER, ["version", "delivery_id"])
+        profiles.put(newer.drop("replaced"), USER)
 
     deliveries = inputs.stream("profile_feed", files_per_batch)
     catch_up(spark, deliveries.writeStream.foreachBatch(apply), output, "current_profiles")
@@ -64,11 +63,12 @@ def stream_study_intervals(
     """Study intervals, starting from the log and kept current from the feed.
 
     A late or corrected version can bring back one that was dropped as unchanged. So the study
-    attributes of all versions are stored too, and a batch recomputes its users from them.
+    attributes of all versions are stored too, and a batch recomputes its users from them. It writes
+    only the intervals that differ.
     """
     inputs, output = Inputs(spark, source), output_folder(spark, output)
-    versions = BucketedTable(spark, f"{output}/study_versions", USER)
-    intervals = BucketedTable(spark, f"{output}/study_intervals", USER)
+    versions = StoredTable(spark, f"{output}/study_versions")
+    intervals = StoredTable(spark, f"{output}/study_intervals")
 
     def intervals_of(log: DataFrame) -> DataFrame:
         return study_changes(log, run_date).select(*STUDY_INTERVAL_COLUMNS, IS_OPEN)
@@ -79,11 +79,18 @@ def stream_study_intervals(
         intervals.write(intervals_of(versions.read()))
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        users = feed.affected_users(batch)
-        versions.update(users, lambda stored: feed.upsert(stored, batch))
-        rebuilt = intervals_of(versions_of(users, versions.read_buckets_of(users)))
-        replaced = broadcast_if_few(users)
-        intervals.update(users, lambda stored: replace_groups(stored, replaced, rebuilt, USER))
+        users = checkpointed(feed.affected_users(batch))
+        versions.put(feed.winners(versions.read(), batch), VERSION_KEY)
+        sides = {
+            "old": versions_of(users, intervals.read()),
+            "new": intervals_of(versions_of(users, versions.read())),
+        }
+        old, new = (rows.select(*VERSION_KEY, F.struct("*").alias(n)) for n, rows in sides.items())
+        paired = old.join(new, list(VERSION_KEY), "full")
+        changes = checkpointed(paired.where(differs(F.col("old"), F.col("new"))))
+        if not changes.isEmpty():
+            added = changes.where(F.isnotnull("new")).select("new.*")
+            intervals.patch(added, changes.where(F.isnotnull("old")).select(*VERSION_KEY))
 
     deliveries = inputs.stream("profile_feed", files_per_batch)
     catch_up(spark, deliveries.writeStream.foreachBatch(apply), output, "study_intervals")

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from daybook.config import EXCLUDED_USER_IDS, RUN_DATE
 from daybook.functions.values import user_guid
 from daybook.model import studies
-from daybook.model.log import current_versions, is_excluded, versions_of
+from daybook.model.log import is_excluded, versions_of
 from daybook.model.profiles import LABELLED_IDS, with_labels
-from daybook.session import output_folder
+from daybook.operators.versions import newer_rows
+from daybook.session import broadcast_if_few, checkpointed, output_folder
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import USER, VERSION_KEY
-from daybook.sources.stored import BucketedTable, StoredTable
+from daybook.sources.stored import StoredTable
 from daybook.streaming.runner import FILES_PER_BATCH, catch_up, once_per_batch, sightings
 
 _LABELS = (
@@ -43,13 +44,17 @@ def stream_labelled_versions(
     shown = (*VERSION_KEY, "updated_at", "profession")
 
     def labelled(versions: DataFrame) -> DataFrame:
-        known = versions_of(inputs.accounts.distinct(), versions.where(~is_excluded(excluded_ids)))
+        users = broadcast_if_few(versions.where(~is_excluded(excluded_ids)).select(*USER).distinct())
+        accounts = inputs.accounts.join(users, list(USER), "left_semi").distinct()
+        known = versions_of(checkpointed(accounts), versions)
         return with_labels(known, inputs).select(user_guid().alias("user_guid"), *shown, *_LABELS)
 
     def apply(versions: DataFrame, batch_id: int) -> None:
-        table.append(labelled(versions.where("is_new")), batch_id=batch_id)
+        arrived = versions.where("is_new").select(*VERSION_KEY, "values.*")
+        table.patch(labelled(arrived), batch_id=batch_id)
 
-    seen = sightings(inputs.stream("profile_versions", files_per_batch), [shown + LABELLED_IDS])
+    values = F.first(F.struct("updated_at", "profession", *LABELLED_IDS)).alias("values")
+    seen = sightings(inputs.stream("profile_versions", files_per_batch), [VERSION_KEY], values)
     catch_up(spark, once_per_batch(seen, table, apply), output, "labelled_versions")
     return table.read() if table.latest() else labelled(inputs.log.limit(0))
 
@@ -64,27 +69,37 @@ def stream_status_headcount(
 ) -> DataFrame:
     """Users per status on the run date, by their highest version so far, stored after each batch.
 
-    The counts are taken from a table with one row per user, so a user who moves to a new status
-    leaves the old one, and a repeated or late version moves nobody.
+    A table keeps each user's highest version. A batch takes the users whose version it raises out
+    of their old status and into the new one, so a repeated or late version moves nobody. All users
+    are counted anew only after a stop, or for another run date or other exams.
     """
     inputs, output = Inputs(spark, source), output_folder(spark, output)
-    users = BucketedTable(spark, f"{output}/current_studies", USER)
+    users = StoredTable(spark, f"{output}/current_studies")
     headcount = StoredTable(spark, f"{output}/status_headcount")
 
-    def store_headcount() -> None:
+    def basis() -> str:
+        return f"{run_date} {inputs.fingerprint(['exams'])} {users.current().number}"
+
+    def counted(rows: DataFrame, sign: int = 1) -> DataFrame:
         status = studies.status_on(F.lit(run_date)).alias("status")
-        groups = studies.with_exam(users.read(), inputs).groupBy("region", status)
-        headcount.write(groups.agg(F.count("*").alias("n_users")), run_date=str(run_date))
+        return studies.with_exam(rows, inputs).select("region", status, F.lit(sign).alias("n_users"))
+
+    def store(counts: DataFrame) -> None:
+        totals = counts.groupBy("region", "status").agg(F.sum("n_users").alias("n_users"))
+        headcount.write(totals.where(F.col("n_users") > 0), basis=basis())
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        users.update(batch, lambda stored: current_versions(stored.union(batch)))
-        store_headcount()
+        moved = checkpointed(newer_rows(batch, users.read(), USER, ["version"]))
+        entered = moved.drop("replaced")
+        left = moved.where(F.isnotnull("replaced")).select("replaced.*")
+        users.put(entered, USER)
+        store(headcount.read().union(counted(entered)).union(counted(left, -1)))
 
     versions = inputs.stream("profile_versions", files_per_batch)
     versions = versions.select(*VERSION_KEY, *studies.STUDY_ATTRIBUTES)
     if not users.exists():
         users.write(inputs.log.select(*versions.columns).limit(0))
+    if headcount.notes().get("basis") != basis():
+        store(counted(users.read()))
     catch_up(spark, versions.writeStream.foreachBatch(apply), output, "status_headcount")
-    if headcount.notes().get("run_date") != str(run_date):
-        store_headcount()
     return headcount.read()

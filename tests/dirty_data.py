@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 from random import Random
 
 from daybook.functions.rules import RESIDENCY_YEARS
+from daybook.sources.schemas import EARLIER, REFERENCE_TABLES
 
 REGIONS = ("eu", "us", "xx", "")
 BUSY_USER = ("eu", 77)
@@ -58,13 +59,24 @@ def dirty_tables(seed: int) -> dict[str, list[dict]]:
     accounts += random.choices(accounts, k=5)
     log = logged + random.choices(logged, k=40)
     random.shuffle(log)
-    return {
+    tables = {
         "profile_versions": log,
         "profile_feed": _feed(random, saves),
         "user_accounts": [{"region": region, "id": user_id} for region, user_id in accounts],
         **_lookups(),
         **_other_logs(random),
     }
+    return tables | {EARLIER + name: _earlier(random, tables[name]) for name in REFERENCE_TABLES}
+
+
+def _earlier(random: Random, current: list[dict]) -> list[dict]:
+    """A state in which some rows are missing, some have another's values, and some are extra."""
+    rows = [row for row in current if random.random() < 0.9]
+    for place in random.sample(range(len(rows)), k=len(rows) // 8):
+        rows[place] = random.choice(current) | {key: rows[place][key] for key in ("region", "id")}
+    taken = {(row["region"], row["id"]) for row in current}
+    free = [(region, id_) for region in ("eu", "us") for id_ in (*range(1, 23), 99, 999)]
+    return rows + [current[0] | {"region": r, "id": id_} for r, id_ in free if (r, id_) not in taken]
 
 
 def _edit(random: Random, row: dict) -> dict:

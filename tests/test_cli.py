@@ -2,6 +2,7 @@ import pytest
 
 from daybook.cli import main
 from daybook.jobs import JOBS
+from daybook.sources.stored import StoredTable
 from tests.tables import bag, version, write_tables
 
 
@@ -14,6 +15,15 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, tmp_path):
     assert bag(spark.read.parquet(result).select("status")) == {("M2",): 3}
 
 
+def test_a_stored_table_is_compacted_in_its_own_layout(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), ["part"])
+    for _ in range(2):
+        table.put(spark.range(4).selectExpr("id", "id % 2 AS part"), ["id"])
+    assert main(["compact", str(tmp_path)], spark) == 0
+    (write,) = table.current().writes
+    assert table.read().count() == 4 and (tmp_path / f"data/write_id={write}/part=1").exists()
+
+
 def test_unusable_input_is_reported_without_a_trace(spark, tmp_path, capsys):
     assert main(["publish_daily_tables", str(tmp_path), "--run-date", "today"], spark) == 1
     assert "profile_versions: cannot be read" in capsys.readouterr().err

@@ -1,8 +1,10 @@
 """Stored tables end equal to a full rebuild, also when a job is stopped or repeated."""
 
+import warnings
 from collections import Counter
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -10,9 +12,9 @@ import pytest
 from daybook.config import MAX_BROADCAST_ROWS, REFRESH_DATE, RUN_DATE
 from daybook.definitions import definition
 from daybook.functions.rules import StatusRules
-from daybook.model import feed
+from daybook.model import feed, studies
 from daybook.operators.intervals import n_days
-from daybook.plans.maintenance import daily_tables, version_tables
+from daybook.plans.maintenance import daily_tables, erasure, version_tables
 from daybook.plans.maintenance.recipes import (
     PROFILE_DAILY,
     PROFILE_DAILY_INFERRED,
@@ -25,8 +27,9 @@ from daybook.plans.quality.log_checks import checked_log, version_log_validation
 from daybook.session import default_settings
 from daybook.sources.inputs import InputError, Inputs
 from daybook.sources.schemas import VERSION_COLUMNS
-from tests.stops import stopped_before_commit
+from tests.stops import stopped_after_commit, stopped_before_commit
 from tests.tables import (
+    OCCUPATIONS,
     add_file,
     as_tuples,
     assert_matches_definition,
@@ -97,9 +100,11 @@ def test_a_table_is_rebuilt_for_a_new_run_date_or_new_inputs(spark, tmp_path, ou
     ("job", "table"),
     [
         (daily_tables.profile_daily_refresh, PROFILE_DAILY),
+        (daily_tables.profile_daily_inferred_refresh, PROFILE_DAILY_INFERRED),
         (daily_tables.status_daily_refresh, STATUS_DAILY),
+        (daily_tables.status_daily_inferred_refresh, STATUS_DAILY_INFERRED),
     ],
-    ids=["profiles", "statuses"],
+    ids=["profiles", "inferred profiles", "statuses", "inferred statuses"],
 )
 def test_a_stopped_and_repeated_refresh_equals_a_rebuild(spark, dirty_folder, output, job, table):
     store = DailyStore(spark, output)
@@ -113,7 +118,7 @@ def test_a_stopped_and_repeated_refresh_equals_a_rebuild(spark, dirty_folder, ou
     assert store.days(table).current().number == 2
 
 
-def test_refreshes_rewrite_only_the_years_that_change(spark, tmp_path, output):
+def test_refreshes_write_only_the_days_that_change(spark, tmp_path, output):
     source = write_tables(
         tmp_path,
         profile_versions=[version(created="2018-01-01"), version(3, "2019-09-01", exam_id=1)],
@@ -122,17 +127,19 @@ def test_refreshes_rewrite_only_the_years_that_change(spark, tmp_path, output):
     )
     store = DailyStore(spark, output)
 
-    def refresh(run_date: str) -> tuple[list, list]:
+    def refresh(run_date: str) -> tuple[dict, list]:
         options = {"output": output, "run_date": day(run_date)}
         report = daily_tables.status_daily_refresh(spark, source, **options)
-        rewritten = store.days(STATUS_DAILY).current().writes[-1].parts
-        return rewritten, [tuple(row)[2:] for row in report.collect()]
+        days = store.days(STATUS_DAILY)
+        written = dict(days.added_by(days.current()).groupBy("year").count().collect())
+        return written, [tuple(row)[2:] for row in report.collect()]
 
-    assert refresh("2022-01-31") == ([2022], [])
+    assert refresh("2022-01-31") == ({2022: 31}, [])
     add_file(source, "profile_feed", [delivery(2, 2, "2019-08-01", profession="physician")])
-    assert refresh("2022-02-28") == ([2019, 2022], [(31, day("2019-08-01"), None, None)])
+    assert refresh("2022-02-28") == ({2019: 31, 2022: 28}, [(31, day("2019-08-01"), None, None)])
     # Graduating changes a column on all of the user's days.
-    assert refresh("2022-04-20") == ([2018, 2019, 2020, 2021, 2022], [(0, None, None, 2022)])
+    all_days = {2018: 365, 2019: 365, 2020: 366, 2021: 365, 2022: 110}
+    assert refresh("2022-04-20") == (all_days, [(0, None, None, 2022)])
     assert bag(store.read(STATUS_DAILY).select("graduation_de")) == {(2022,): 1571}
     with pytest.raises(ValueError, match="is after 2022-03-01"):
         refresh("2022-03-01")
@@ -192,6 +199,126 @@ def test_a_refresh_undoes_a_backfill_whose_correction_was_withdrawn(spark, tmp_p
     assert_matches_definition(stored, source, "status_daily", after_feed=True)
 
 
+@pytest.mark.parametrize("max_broadcast_rows", ["0", "100"])
+def test_a_refresh_keeps_other_users_backfills(spark, tmp_path, output, max_broadcast_rows):
+    log = [version(), version(user_id=2)]
+    corrections, later = [delivery(1, profession="physician")], [delivery(2, 2, user_id=2)]
+    with default_settings(spark, {MAX_BROADCAST_ROWS: max_broadcast_rows}):
+        source = write_tables(tmp_path / "first", profile_versions=log, profile_feed=corrections)
+        limits = {"first_date": day("2021-12-22"), "last_date": day("2022-01-10")}
+        daily_tables.status_daily_backfill(spark, source, output=output, **limits)
+        source = write_tables(tmp_path / "second", profile_versions=log, profile_feed=later)
+        daily_tables.status_daily_refresh(spark, source, output=output)
+    stored = DailyStore(spark, output).read(STATUS_DAILY).select("user_id", "status")
+    assert bag(stored) == {(1, "A-label"): 20, (1, "Unknown DE"): 742, (2, "Unknown DE"): 762}
+
+
+def test_no_earlier_day_of_other_users_is_classified_again(spark, tmp_path, output, monkeypatch):
+    source = write_tables(
+        tmp_path,
+        profile_versions=[version(), version(user_id=2, exam_id=1)],
+        profile_feed=[delivery(1, 2)],
+        exams=[{"region": "eu", "id": 1, "year": "2020", "month": "10"}],
+    )
+    store, classified, by_status = DailyStore(spark, output), set(), studies.by_status
+    store.publish(STATUS_DAILY, Inputs(spark, source), RUN_DATE)
+
+    def watched(intervals, rules):
+        classified.update(bag(intervals.select("user_id", "start_date")))
+        return by_status(intervals, rules)
+
+    monkeypatch.setattr(studies, "by_status", watched)
+    daily_tables.status_daily_refresh(spark, source, output=output, run_date=day("2022-04-30"))
+    assert classified == {(1, day("2020-01-01")), (2, day("2022-01-01"))}
+    expected = {(1, None): 851, (2, 2022): 851}
+    assert bag(store.read(STATUS_DAILY).select("user_id", "graduation_de")) == expected
+    store.compact(STATUS_DAILY)
+    assert bag(store.read(STATUS_DAILY).select("user_id", "graduation_de")) == expected
+
+
+def test_a_tie_from_another_region_restates_a_career(spark, tmp_path, output):
+    report = {"updated": "2020-06-01", "profession": "physician"}
+    source = write_tables(
+        tmp_path,
+        profile_versions=[version(**report, occupation_id=2), version(region="us")],
+        profile_feed=[delivery(1, 2, **report, region="us", occupation_id=4)],
+        occupations=OCCUPATIONS + [row | {"region": "us"} for row in OCCUPATIONS],
+    )
+    changed = daily_tables.profile_daily_inferred_refresh(spark, source, output=output)
+    assert changed.where("region = 'eu'").first()[-3:] == (731, day("2019-06-01"), day("2017-06-01"))
+    stored = DailyStore(spark, output).read(PROFILE_DAILY_INFERRED)
+    assert_matches_definition(stored, source, PROFILE_DAILY_INFERRED.name, after_feed=True)
+
+
+def test_a_refresh_takes_in_changed_lookups_and_accounts(spark, dirty_folder, output):
+    store, table = DailyStore(spark, output), PROFILE_DAILY_INFERRED
+    store.publish(table, Inputs(spark, dirty_folder).as_earlier(*table.references), RUN_DATE)
+    daily_tables.profile_daily_inferred_refresh(spark, dirty_folder, output=output)
+    assert_matches_definition(store.read(table), dirty_folder, table.name, after_feed=True)
+
+
+def test_a_stopped_restatement_ends_equal_to_a_rebuild(spark, dirty_folder, output):
+    with stopped_before_commit("output/profile_daily_inferred", 2):
+        daily_tables.lookup_change_restatement(spark, dirty_folder, output=output)
+    report = daily_tables.lookup_change_restatement(spark, dirty_folder, output=output)
+    assert_matches_definition(report, dirty_folder, "lookup_change_restatement")
+    store = DailyStore(spark, output)
+    for table in DAILY_TABLES:
+        assert store.days(table).current().number == 2
+        assert_matches_definition(store.read(table), dirty_folder, table.name)
+
+
+def files_with_closed_user(output: str) -> list[str]:
+    files = f"read_parquet('{output}/**/*.parquet', union_by_name = true, hive_partitioning = false)"
+    sql = f"""SELECT DISTINCT filename FROM {files} WHERE coalesce(user_id, id) = 2
+              AND (region = 'eu' OR filename LIKE '%/region=eu/%')"""
+    return [name for (name,) in duckdb.connect().sql(sql).fetchall()]
+
+
+@pytest.mark.parametrize("is_stopped", [False, True], ids=["one run", "stopped and restarted"])
+def test_erasure_leaves_no_trace_that_it_does_not_name(spark, tmp_path, output, is_stopped):
+    users = [("eu", 1), ("eu", 2), ("eu", 2), ("us", 2), ("eu", 3)]
+    accounts = [{"region": region, "id": id_} for region, id_ in users[:-1]]
+    source = write_tables(
+        tmp_path,
+        profile_versions=[version(created="2021-12-22", region=r, user_id=id_) for r, id_ in users],
+        profile_feed=[delivery(1, user_id=2), delivery(2, user_id=2, region=None)],
+        earlier_user_accounts=accounts,
+        user_accounts=[accounts[0], accounts[3]],
+    )
+    if is_stopped:
+        with stopped_after_commit("ledger/status_daily", 2):
+            erasure.closed_account_erasure(spark, source, output=output)
+    with warnings.catch_warnings(record=True) as raised:
+        warnings.simplefilter("always", erasure.ErasureIncomplete)
+        figures = erasure.closed_account_erasure(spark, source, output=output)
+    named = [each.message for each in raised if each.category is erasure.ErasureIncomplete]
+    assert len(named) == is_stopped == bool(files_with_closed_user(output))
+    assert all(file.startswith(tuple(named[0].folders)) for file in files_with_closed_user(output))
+    assert set(bag(figures)) == {
+        ("profile_versions", "eu", 4, 2, 2, 1),
+        ("profile_versions", "us", 1, 0, 1, 0),
+        ("profile_feed", "eu", 1, 1, 0, 1),
+        ("profile_feed", None, 1, 0, 1, 0),
+        *((table.name, "eu", 20, 10, 10, 1) for table in DAILY_TABLES[:2]),
+        *((table.name, "eu", 30, 10, 20, 1) for table in DAILY_TABLES[2:]),
+        *((table.name, "us", 10, 0, 10, 0) for table in DAILY_TABLES),
+    }
+
+
+def test_an_upsert_writes_as_many_rows_as_it_changes(spark, tmp_path, output):
+    source = write_tables(
+        tmp_path,
+        profile_versions=[version(user_id=n) for n in range(5000)],
+        profile_feed=[delivery(n, 1 + n % 2, user_id=50 * n, stage="new") for n in range(100)],
+    )
+    assert version_tables.feed_upsert(spark, source, output=output).count() == 5050
+    log, files = version_tables.stored_log(spark, output), sorted(Path(output).rglob("*"))
+    assert log.added_by(log.current()).count() == 100
+    version_tables.feed_upsert(spark, source, output=output)
+    assert sorted(Path(output).rglob("*")) == files
+
+
 def test_a_stopped_and_repeated_upsert_gives_the_same_log(spark, dirty_folder, output):
     with stopped_before_commit("profile_versions", 2):
         version_tables.feed_upsert(spark, dirty_folder, output=output)

@@ -1,5 +1,6 @@
 """Reading inputs by their declared schema, and storing tables safely."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,13 +8,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.config import MAX_LOOKUP_BYTES
+from daybook.config import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, MAX_LOOKUP_BYTES
 from daybook.plans.history.semesters import exam_milestones
-from daybook.session import CHECKPOINT_DIR, default_settings, output_folder
+from daybook.session import CHECKPOINT_DIR, are_few, default_settings, output_folder
 from daybook.sources.inputs import InputError, Inputs
 from daybook.sources.schemas import SCHEMAS
-from daybook.sources.stored import BucketedTable, StoredTable
-from tests.tables import add_file, assert_matches_definition, bag, version, write_tables
+from daybook.sources.stored import StoredTable
+from tests.tables import add_file, assert_matches_definition, bag, day, version, write_tables
 
 
 def test_extra_columns_are_dropped_and_narrow_types_widened(awkward_session):
@@ -66,7 +67,20 @@ def test_fingerprint_follows_the_files(spark, tmp_path):
     before = fingerprint()
     assert fingerprint() == before
     add_file(source, "profile_versions", [version(2)])
-    assert fingerprint() != before
+    with_two_files = fingerprint()
+    assert with_two_files != before
+
+    # One file gets other bytes of the same length, and its folder keeps its time.
+    file = Path(source, "profile_versions.parquet", "part-0.parquet")
+    file.write_bytes(file.read_bytes().replace(b"student", b"Student"))
+    os.utime(file, (0, file.stat().st_mtime + 1))
+    assert fingerprint() != with_two_files
+
+
+def test_a_few_long_rows_are_too_many_to_broadcast(spark):
+    rows = spark.range(10).selectExpr("id", "array(repeat('x', 1000)) AS texts")
+    with default_settings(spark, {MAX_BROADCAST_BYTES: "5000"}):
+        assert are_few(rows.select("id")) and not are_few(rows)
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -95,19 +109,35 @@ def test_a_default_setting_leaves_a_chosen_value_alone(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_rewriting_parts_keeps_other_files_and_earlier_commits(spark, tmp_path):
+@pytest.mark.parametrize("max_broadcast_rows", ["0", "100"])
+def test_patches_keep_other_files_and_earlier_commits(spark, tmp_path, max_broadcast_rows):
     table = StoredTable(spark, str(tmp_path), ["region", "year"])
     rows = [(region, year, "old") for region in ("eu", "", "01", "a/b") for year in (1, 2, 3)]
-    first = table.write(spark.createDataFrame(rows, "region string, year long, value string"))
-    table.rewrite_parts([2, 3], lambda stored: stored.withColumn("value", F.lit("new")))
-    table.rewrite_parts([3], lambda stored: stored.limit(0), reason="emptied")
-    table.rewrite_parts([], lambda stored: stored)
+    old = spark.createDataFrame(rows, "region string, year long, value string")
+    first = table.write(old)
+    table.put(old.where("year > 1").withColumn("value", F.lit("new")), ["region", "year"])
+    table.patch(old.limit(0), old.where("year = 3").drop("value"), reason="emptied")
+    table.put(old.limit(0), ["region", "year"])
     expected = [(r, year, "new" if year == 2 else "old") for r, year, _ in rows if year != 3]
-    assert sorted(bag(table.read()).elements()) == sorted(expected)
+    with default_settings(spark, {MAX_BROADCAST_ROWS: max_broadcast_rows}):
+        assert sorted(bag(table.read()).elements()) == sorted(expected)
     assert sorted(bag(table.read(first)).elements()) == sorted(rows)
-    files = table.read().where("year = 1").select(F.input_file_name()).collect()
-    assert all(first.writes[0].name in name for (name,) in files)
-    assert (table.current().number, table.notes()) == (4, {"reason": "emptied"})
+    assert (table.current().number, table.notes()) == (3, {"reason": "emptied"})
+    assert set(first.writes) < set(table.current().writes)
+
+    table.compact()
+    assert sorted(bag(table.read()).elements()) == sorted(expected)
+    assert (list(table.current().writes.values()), table.notes()) == ([0], {"reason": "emptied"})
+
+
+def test_a_withdrawn_interval_takes_only_its_days(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    days = spark.range(8).selectExpr("id % 2 AS key", "DATE '2020-01-01' + int(id div 2) AS date")
+    table.write(days)
+    gone = [(1, day("2020-01-02"), day("2020-01-03"))]
+    table.patch(days.limit(0), spark.createDataFrame(gone, ["key", "start_date", "end_date"]))
+    left = sorted(table.read().select("key", F.day("date")).collect())
+    assert left == [(0, 1), (0, 2), (0, 3), (0, 4), (1, 1), (1, 4)]
 
 
 def test_a_failed_write_is_never_visible(spark, tmp_path):
@@ -123,12 +153,11 @@ def test_a_failed_write_is_never_visible(spark, tmp_path):
     assert table.read().count() == 3
 
 
-def test_putting_rows_rewrites_only_their_buckets(spark, tmp_path):
-    table = BucketedTable(spark, str(tmp_path), ["id"])
-    table.put(spark.range(50).withColumn("value", F.lit("old")), ["id"])
-    table.put(spark.range(7, 8).withColumn("value", F.lit("new")), ["id"])
-    assert dict(table.read().collect()) == {n: "new" if n == 7 else "old" for n in range(50)}
-    _, write = table.parts.current().writes
-    assert len(list(Path(tmp_path).glob(f"data/*{write.name}/bucket=*"))) == 1
-    neighbours = bag(table.read_buckets_of(spark.range(7, 8)))
-    assert (7, "new") in neighbours and len(neighbours) < 25
+def test_purging_deletes_only_the_writers_own_folders(spark, tmp_path):
+    (of_another_run,) = StoredTable(spark, str(tmp_path)).write(spark.range(1)).writes
+    table = StoredTable(spark, str(tmp_path))
+    table.write(spark.range(2))
+    (current,) = table.write(spark.range(3)).writes
+    assert table.purge() == [f"{tmp_path}/data/write_id={of_another_run}"]
+    left = {folder.name.removeprefix("write_id=") for folder in (tmp_path / "data").iterdir()}
+    assert left == {of_another_run, current}
