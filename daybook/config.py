@@ -18,7 +18,6 @@ SPECIALIST_HORIZON = date(2030, 1, 1)
 VERSIONS_PER_CHUNK = "spark.daybook.versionsPerChunk"
 ROWS_PER_CHUNK = "spark.daybook.rowsPerChunk"
 ROWS_PER_CELL = "spark.daybook.rowsPerCell"
-TABLE_BUCKETS = "spark.daybook.tableBuckets"
 MAX_LOOKUP_BYTES = "spark.daybook.maxBroadcastLookupBytes"
 MAX_BROADCAST_ROWS = "spark.daybook.maxBroadcastRows"
 MAX_BROADCAST_BYTES = "spark.daybook.maxBroadcastBytes"
@@ -27,7 +26,6 @@ _DEFAULTS = {
     VERSIONS_PER_CHUNK: 4096,
     ROWS_PER_CHUNK: 500_000,
     ROWS_PER_CELL: 500_000,
-    TABLE_BUCKETS: 16,
     MAX_LOOKUP_BYTES: 8 * 1024 * 1024,
     MAX_BROADCAST_ROWS: 500_000,
     MAX_BROADCAST_BYTES: 64 * 1024 * 1024,

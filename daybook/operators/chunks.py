@@ -230,6 +230,8 @@ def _paired_by_sorting(
     columns: Sequence[str],
 ) -> DataFrame:
     """Each row beside its neighbour. Of several copies, only one has another row as neighbour."""
-    beside = {name: F.struct(*columns), "_position": ordering.position()}
-    paired = rows.withColumns({n: shift(c).over(ordering.within_chunk()) for n, c in beside.items()})
-    return paired.where(differs(F.col("_position"), ordering.position())).drop("_position")
+    window, position = ordering.within_chunk(), ordering.position()
+    paired = rows.withColumns(
+        {name: shift(F.struct(*columns)).over(window), "_position": shift(position).over(window)}
+    )
+    return paired.where(differs(F.col("_position"), position)).drop("_position")

@@ -30,7 +30,9 @@ BEFORE_STUDIES, OTHER_CAREER, UNKNOWN_CAREER = "before studies", "other", "unkno
 
 # The months from graduation to the start of each stage: in the EU, and by programme elsewhere.
 _EU_CURRICULUM = (-78, -54, -18, 0, 72)
-_CURRICULA = {each.code: (-12 * each.years, 24 - 12 * each.years, -12, 0, 48) for each in PROGRAMMES}
+_CURRICULA = {
+    each.code: (-12 * each.years, 24 - 12 * each.years, -12, 0, 48) for each in PROGRAMMES
+}
 # A curriculum counts as this many users who were seen to enter a stage.
 _CURRICULUM_WEIGHT = 20
 _RESIDENCY, _RESIDENCY_YEAR = STAGES.index("residency"), "residency_year"
@@ -87,7 +89,7 @@ def true_career_path_inference(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _users(versions: DataFrame) -> DataFrame:
-    """All users with their ``cohort``, and the ``first`` and ``last`` day of each stage they stated.
+    """Each user's ``cohort``, and the ``first`` and ``last`` day on which they stated each stage.
 
     Users are taken to be on the medical career unless they only name other professions. A stage
     beyond the one that they stated last was withdrawn, and does not count.

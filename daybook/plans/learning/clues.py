@@ -63,9 +63,10 @@ def collect_clues(versions: DataFrame, earliest: Mapping[str, Column] | None = N
         )
     )
     is_report = F.col("kind").isin(*_REPORTED)
-    month = first_match(
-        [(is_report, F.min_by("month", "version")), (F.col("kind").isin(*earliest), F.min("month"))],
-        default=F.max_by("month", "version"),
+    month = (
+        F.when(is_report, F.min_by("month", "version"))
+        .when(F.col("kind").isin(*earliest), F.min("month"))
+        .otherwise(F.max_by("month", "version"))
     )
     return (
         versions.select(*USER, "version", F.inline(each_fact))
@@ -91,7 +92,7 @@ def calibrate(known: DataFrame) -> DataFrame:
 def votes(
     clues: DataFrame, calibration: DataFrame, default_leads: Mapping[str, int] | None = None
 ) -> DataFrame:
-    """The clues that are calibrated or whose kind has a default lead, with the month they vote for."""
+    """The clues with a calibrated or default lead, each with the month that it votes for."""
     lead = F.col("lead")
     defaults = [(F.col("kind") == kind, months) for kind, months in (default_leads or {}).items()]
     return (

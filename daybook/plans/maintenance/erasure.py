@@ -52,8 +52,9 @@ def closed_account_erasure(
     are first stored as of the earlier accounts. A stopped run is finished by the next one.
 
     The job deletes the superseded folders that it wrote itself. It never deletes what other runs
-    wrote: such folders are named in an ``ErasureIncomplete`` warning, and hold the erased rows until
-    you delete them. The inputs stay as they are, so erase the users there before the next publish.
+    wrote: such folders are named in an ``ErasureIncomplete`` warning, and hold the erased rows
+    until you delete them. The inputs stay as they are, so erase the users there before you publish
+    again.
     """
     inputs, store = Inputs(spark, source), DailyStore(spark, output_folder(spark, output))
     pairs = [profile_tables(excluded_ids), status_tables(rules)]
@@ -78,10 +79,12 @@ def closed_account_erasure(
         elif table.notes().get("erasure") != erasure:
             rows = table.read()
             table.write(rows.join(closed, list(USER), "anti").select(rows.columns), erasure=erasure)
-        return _with_rows_after(audit.read(), table.read()).select(F.lit(name).alias("table_name"), "*")
+        figures = _with_rows_after(audit.read(), table.read())
+        return figures.select(F.lit(name).alias("table_name"), "*")
 
     figures = side_by_side(spark, *(partial(erase, name) for name in tables))
-    sides = [store.side_table(t, kind) for t in daily.values() for kind in (LEDGER, OPEN, REFERENCES)]
+    kinds = (LEDGER, OPEN, REFERENCES)
+    sides = [store.side_table(table, kind) for table in daily.values() for kind in kinds]
     if remaining := [folder for table in (*tables.values(), *sides) for folder in table.purge()]:
         warnings.warn(ErasureIncomplete(remaining), stacklevel=2)
     return reduce(DataFrame.union, figures)

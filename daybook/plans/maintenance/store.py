@@ -63,7 +63,7 @@ class DailyStore:
         self.spark = spark
         self.folder = folder
         self._table_at = cache(lambda path, *by: StoredTable(spark, f"{folder}/{path}", by))
-        self._shared_intervals: dict[str, DataFrame] = {}
+        self._shared_intervals: dict[tuple[str, Inputs], DataFrame] = {}
 
     def days(self, table: DailyTable) -> StoredTable:
         return self._table_at(table.name, "region", "year")
@@ -184,7 +184,8 @@ class DailyStore:
         users = broadcast_if_few(table.users_reached_by(users).distinct())
 
         rebuilt = _intervals_of(users, table, inputs, run_date)
-        before, after = ledger.join(users, list(USER), "left_semi"), _entries(table, rebuilt, inputs)
+        before = ledger.join(users, list(USER), "left_semi")
+        after = _entries(table, rebuilt, inputs)
         still_open = advance_run_date(still_open.join(users, list(USER), "left_anti"), run_date)
         new_days = _unstored_days(still_open, old)
         if (moved := table.facts_moved_by(new_days)) is not None and not moved.isEmpty():
@@ -210,11 +211,14 @@ class DailyStore:
         """Books changes in the ledger, and patches the days to match.
 
         Gains are just added. A user who loses rows has their days from the first to the last loss
-        withdrawn, and gets back those that the losses leave.
+        withdrawn, and gets back those that the losses leave. ``meanwhile`` runs beside the booking,
+        and returns more notes for the commit.
         """
         days, ledger = self.days(table), self.side_table(table, LEDGER)
         old = ledger.commit(days.notes()[LEDGER])
-        new, more_notes = side_by_side(self.spark, lambda: ledger.patch(changes, base=old), meanwhile)
+        new, more_notes = side_by_side(
+            self.spark, lambda: ledger.patch(changes, base=old), meanwhile
+        )
         changes, gained = ledger.added_by(new), F.col(GAINED)
         losses = changes.where(gained < 0)
         spans = losses.groupBy(*USER).agg(F.min(START).alias("first"), F.max(END).alias("last"))

@@ -66,7 +66,8 @@ def bitemporal_status_history(
     versions = _relevant_versions(inputs.versions(*_VALUES), deliveries)
 
     def contenders(intervals: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-        return with_exam(intervals, inputs, rules).select(*keys, "version", START, END, *STATUS_FACTS)
+        with_facts = with_exam(intervals, inputs, rules)
+        return with_facts.select(*keys, "version", START, END, *STATUS_FACTS)
 
     settled = contenders(validity(versions, run_date).where("is_settled"), USER)
     settled = resolve_overlaps(settled, USER, priority="version").join(days, list(USER), "left")
@@ -123,7 +124,8 @@ def _unsettled_intervals(
     delivered = with_chunk(deliveries, BY_VERSION)
     rows = needed.drop("previous").unionByName(delivered, allowMissingColumns=True)
     rows = rows.join(for_each_chunk(days, rows, BY_VERSION), BY_VERSION.chunk_keys)
-    has_arrived = F.isnull("received_on") | (F.col("received_on") <= F.get("days", F.col("state") - 1))
+    state_day = F.get("days", F.col("state") - 1)
+    has_arrived = F.isnull("received_on") | (F.col("received_on") <= state_day)
     known = _in_each_state(rows).where(has_arrived).drop(CHUNK, "days")
     current = checkpointed(latest_rows(known, [*_STATE, "version"], ["delivery_id"]))
     changes = with_previous(current, _BY_STATE, STUDY_ATTRIBUTES).where(

@@ -19,10 +19,20 @@ from daybook.sources.schemas import ATTRIBUTES, TIMESTAMPS, USER, VERSION_KEY
 from daybook.sources.stored import StoredTable
 from daybook.streaming.runner import FILES_PER_BATCH, catch_up, once_per_batch, sightings
 
+_PROFILE = (*VERSION_KEY, "updated_at", *ATTRIBUTES)
 _DAILY_SAVES = """region string, save_date date, n_deliveries bigint, n_versions bigint,
     n_users bigint, n_late bigint, last_received_at timestamp_ntz"""
 
 
+def current_profiles(inputs: Inputs, output: str) -> StoredTable:
+    """The stored table of each user's highest version, made from the log if it is missing."""
+    profiles = StoredTable(inputs.spark, f"{output}/current_profiles")
+    if not profiles.exists():
+        from_log = current_versions(inputs.log.select(*_PROFILE))
+        profiles.write(from_log.withColumn("delivery_id", F.lit(None).cast("long")))
+    return profiles
+
+
 def stream_current_profile(
     spark: SparkSession,
     source: str,
@@ -35,15 +45,11 @@ def stream_current_profile(
     Of several deliveries of that version the latest wins, whatever the order of arrival.
     """
     inputs, output = Inputs(spark, source), output_folder(spark, output)
-    columns = (*VERSION_KEY, "updated_at", *ATTRIBUTES)
-    profiles = StoredTable(spark, f"{output}/current_profiles")
-    if not profiles.exists():
-        from_log = current_versions(inputs.log.select(*columns))
-        profiles.write(from_log.withColumn("delivery_id", F.lit(None).cast("long")))
+    profiles = current_profiles(inputs, output)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         set_aside_rejects(batch, output)
-        arrived = feed.usable(batch).select(*columns, "delivery_id")
+        arrived = feed.usable(batch).select(*_PROFILE, "delivery_id")
         newer = newer_rows(arrived, profiles.read(), USER, ["version", "delivery_id"])
         profiles.put(newer.drop("replaced"), USER)
 

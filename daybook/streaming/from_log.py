@@ -44,8 +44,8 @@ def stream_labelled_versions(
     shown = (*VERSION_KEY, "updated_at", "profession")
 
     def labelled(versions: DataFrame) -> DataFrame:
-        users = broadcast_if_few(versions.where(~is_excluded(excluded_ids)).select(*USER).distinct())
-        accounts = inputs.accounts.join(users, list(USER), "left_semi").distinct()
+        users = versions.where(~is_excluded(excluded_ids)).select(*USER).distinct()
+        accounts = inputs.accounts.join(broadcast_if_few(users), list(USER), "left_semi").distinct()
         known = versions_of(checkpointed(accounts), versions)
         return with_labels(known, inputs).select(user_guid().alias("user_guid"), *shown, *_LABELS)
 
@@ -82,7 +82,8 @@ def stream_status_headcount(
 
     def counted(rows: DataFrame, sign: int = 1) -> DataFrame:
         status = studies.status_on(F.lit(run_date)).alias("status")
-        return studies.with_exam(rows, inputs).select("region", status, F.lit(sign).alias("n_users"))
+        statuses = studies.with_exam(rows, inputs).select("region", status)
+        return statuses.withColumn("n_users", F.lit(sign))
 
     def store(counts: DataFrame) -> None:
         totals = counts.groupBy("region", "status").agg(F.sum("n_users").alias("n_users"))

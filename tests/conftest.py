@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from daybook.config import ROWS_PER_CHUNK, TABLE_BUCKETS, VERSIONS_PER_CHUNK
+from daybook.config import ROWS_PER_CHUNK, VERSIONS_PER_CHUNK
 from daybook.session import build_session
 from tests.dirty_data import dirty_tables
 from tests.tables import write_tables
@@ -24,7 +24,6 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            TABLE_BUCKETS: "4",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -76,7 +76,8 @@ def _earlier(random: Random, current: list[dict]) -> list[dict]:
         rows[place] = random.choice(current) | {key: rows[place][key] for key in ("region", "id")}
     taken = {(row["region"], row["id"]) for row in current}
     free = [(region, id_) for region in ("eu", "us") for id_ in (*range(1, 23), 99, 999)]
-    return rows + [current[0] | {"region": r, "id": id_} for r, id_ in free if (r, id_) not in taken]
+    extra = [key for key in free if key not in taken]
+    return rows + [current[0] | {"region": region, "id": id_} for region, id_ in extra]
 
 
 def _edit(random: Random, row: dict) -> dict:

@@ -8,7 +8,7 @@ import pytest
 
 from daybook.definitions import definition
 from daybook.operators.kmeans import refine_clusters
-from daybook.plans.learning.career_paths import true_career_path_inference
+from daybook.plans.learning.career_paths import STAGES, true_career_path_inference
 from daybook.plans.learning.graduation import impute_graduation_year
 from daybook.plans.learning.job_titles import occupation_text_groups
 from daybook.plans.learning.occupation_reader import occupation_from_text
@@ -209,8 +209,8 @@ def test_careers_are_recovered_from_missing_and_conflicting_dates(spark, tmp_pat
 def test_careers_follow_the_programme_and_the_users_own_reports(spark, tmp_path):
     def student(user_id: int, country: str, *saves: tuple[str, str]) -> list[dict]:
         stated = {"region": "us", "profession_country_id": country, "graduation_year": 2022}
-        numbered = enumerate(saves or [("2020-01-01", None)], start=1)
-        return [version(n, on, user_id=user_id, stage=stage, **stated) for n, (on, stage) in numbered]
+        saves = enumerate(saves or [("2020-01-01", None)], start=1)
+        return [version(n, on, user_id=user_id, stage=stage, **stated) for n, (on, stage) in saves]
 
     versions = [
         *student(1, "US"),
@@ -233,13 +233,14 @@ def test_careers_follow_the_programme_and_the_users_own_reports(spark, tmp_path)
 
 def test_saves_fall_into_one_stage_and_mostly_into_the_stated_one(spark, larger_sample_folder):
     stages = true_career_path_inference(spark, larger_sample_folder).toPandas()
-    sql = f"SELECT region, user_id, stage AS stated, updated_at::DATE::TIMESTAMP AS saved FROM {CURRENT}"
+    sql = f"""SELECT region, user_id, stage AS stated, updated_at::DATE::TIMESTAMP AS saved
+              FROM {CURRENT}"""
     saves = query(larger_sample_folder, sql).to_pandas().dropna()
     paired = saves.merge(stages)
     start, end = pd.to_datetime(paired.start_date), pd.to_datetime(paired.end_date)
     held = paired[~(paired.saved < start) & ~(paired.saved > end)]
     assert len(held) == len(saves)
-    medical = held[(held.stage != "other") & held.stated.isin(stages.stage) & (held.stated != "other")]
+    medical = held[(held.stage != "other") & held.stated.isin(STAGES)]
     assert (medical.stage == medical.stated).groupby(medical.stated).mean().min() > 0.7
 
 
@@ -288,7 +289,8 @@ def test_titles_are_grouped_by_spelling_and_by_use(spark, tmp_path):
 def test_codes_that_say_nothing_about_a_title_merge_none(spark, tmp_path):
     like_everybody, other = [0, 0, 0, 7] * 2, [99] * 5
     codes_of_text = {"student": [0] * 30, "pupil": [0] * 4, "consultant": [7] * 10, "boss": [7] * 3}
-    codes_of_text |= {"on leave": other, "researcher": other, "-": like_everybody, "hi": like_everybody}
+    codes_of_text |= {"on leave": other, "researcher": other}
+    codes_of_text |= {"-": like_everybody, "hi": like_everybody}
     pairs = [(text, code) for text, codes in codes_of_text.items() for code in codes]
     source = write_tables(
         tmp_path,

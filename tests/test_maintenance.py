@@ -245,7 +245,8 @@ def test_a_tie_from_another_region_restates_a_career(spark, tmp_path, output):
         occupations=OCCUPATIONS + [row | {"region": "us"} for row in OCCUPATIONS],
     )
     changed = daily_tables.profile_daily_inferred_refresh(spark, source, output=output)
-    assert changed.where("region = 'eu'").first()[-3:] == (731, day("2019-06-01"), day("2017-06-01"))
+    *_, n_restated, old_origin, new_origin = changed.where("region = 'eu'").first()
+    assert (n_restated, old_origin, new_origin) == (731, day("2019-06-01"), day("2017-06-01"))
     stored = DailyStore(spark, output).read(PROFILE_DAILY_INFERRED)
     assert_matches_definition(stored, source, PROFILE_DAILY_INFERRED.name, after_feed=True)
 
@@ -269,7 +270,7 @@ def test_a_stopped_restatement_ends_equal_to_a_rebuild(spark, dirty_folder, outp
 
 
 def files_with_closed_user(output: str) -> list[str]:
-    files = f"read_parquet('{output}/**/*.parquet', union_by_name = true, hive_partitioning = false)"
+    files = f"read_parquet('{output}/**/*.parquet', union_by_name=true, hive_partitioning=false)"
     sql = f"""SELECT DISTINCT filename FROM {files} WHERE coalesce(user_id, id) = 2
               AND (region = 'eu' OR filename LIKE '%/region=eu/%')"""
     return [name for (name,) in duckdb.connect().sql(sql).fetchall()]

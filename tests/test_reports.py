@@ -195,8 +195,8 @@ def test_changes_and_blanks_of_single_attributes(run):
         (2, "exam_id", "1", "-1"),
         (3, "profession", "student", ""),
     ]
-    filled = run(jobs.carry_forward_versions, saves)
-    assert listed(filled, "n_filled", "exam_id", "profession") == [(n, 1, "student") for n in range(3)]
+    filled = listed(run(jobs.carry_forward_versions, saves), "n_filled", "exam_id", "profession")
+    assert filled == [(n, 1, "student") for n in range(3)]
 
 
 def test_a_stale_residency_year_is_corrected_at_month_ends(run):
