@@ -1,7 +1,12 @@
 """From raw documents to token ids for training a language model.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the
-tables ``documents``, ``labels`` and ``benchmark``. All but the last return documents.
+tables ``documents``, ``labels`` and ``benchmark``. All but the last return documents, with all
+their columns and unchanged texts.
+
+In every stage a null text counts as empty, texts of any length are read whole, and an empty table
+gives an empty one. Of null, empty and blank texts one stays, and so does one of a repeated row. A
+row without an id is only judged for toxicity, and then encoded.
 """
 
 from pyspark.sql import DataFrame, SparkSession

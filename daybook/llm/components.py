@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm import arrays
-from daybook.llm.groups import SALTS
+from daybook.llm.groups import with_group_row
 from daybook.session import checkpointed
 
 
@@ -60,17 +60,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> D
 def _moved_up(stars: DataFrame) -> DataFrame:
     """A node's edge to its smallest root skips that root. Its other edges pass to that root."""
     parents = stars.groupBy("node").agg(F.min("root").alias("parent"))
-    edges = _with_parent(_with_parent(stars, parents, "node", "root"), parents, "root", "node")
+    edges = with_group_row(stars, parents.toDF("node", "node_parent"), "node", spread_by="root")
+    edges = with_group_row(edges, parents.toDF("root", "root_parent"), "root", spread_by="node")
     is_smallest = F.col("root") == F.col("node_parent")
     return edges.select(
         F.when(is_smallest, F.col("node")).otherwise(F.col("node_parent")).alias("node"),
         F.coalesce("root_parent", "root").alias("root"),
         (~is_smallest | F.col("root_parent").isNotNull()).alias("has_moved"),
     )
-
-
-def _with_parent(edges: DataFrame, parents: DataFrame, end: str, other_end: str) -> DataFrame:
-    """Looks up one end's parent. The other end salts the join, which spreads the edges of a hub."""
-    salted = edges.withColumn("salt", F.pmod(F.xxhash64(other_end), F.lit(SALTS)))
-    wanted = salted.select(end, "salt").distinct().join(parents.toDF(end, f"{end}_parent"), end)
-    return salted.join(wanted, [end, "salt"], "left").drop("salt")

@@ -59,7 +59,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 
 def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``doc_id`` and ``text`` of each document, less its hit words and the separators after them."""
+    """Each document's ``doc_id`` and ``text``, less the hit words and the separators after them."""
     found = find_contamination(docs, benchmark, **options).where("n_hit > 0")
     words = F.regexp_extract_all("text", F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0)
     marked = identified_texts(docs).join(found.select("doc_id", "spans"), "doc_id", "left")

@@ -58,8 +58,14 @@ def find_exact_copies(docs: DataFrame, *, block_bytes: int = 4096) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` without those that ``find_exact_copies`` does not keep."""
-    return without(docs, find_exact_copies(docs, **options).where(~F.col("kept")))
+    """The rows of ``docs`` that ``find_exact_copies`` keeps, each once, and those without an id."""
+    kept = without(docs, find_exact_copies(docs, **options).where(~F.col("kept")))
+    counted = docs.groupBy("doc_id").agg(F.count("doc_id").alias("n_rows"))
+    repeated = broadcast_if_few(counted.where(F.col("n_rows") > 1))
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return without(kept, repeated).unionByName(once)
 
 
 def document_identities(docs: DataFrame, *, block_bytes: int = 4096) -> DataFrame:

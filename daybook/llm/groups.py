@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.session import are_few, checkpointed
+
 SALTS = 1024
 
 
@@ -21,7 +23,7 @@ def with_group_figures(
     ``doc_id``, and its figures are handed back to just the parts that exist. Groups that fail
     ``having`` lose their rows. Keys must not be null, and ``rows`` is read twice.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
+    salted = _salted(rows, "doc_id")
     parts = salted.groupBy(*keys, "salt").agg(
         *(aggregate(column).alias(name) for name, (aggregate, column) in figures.items())
     )
@@ -33,3 +35,20 @@ def with_group_figures(
         groups = groups.where(having)
     handed_back = groups.select(*keys, F.explode("salts").alias("salt"), *figures)
     return salted.join(handed_back, [*keys, "salt"]).drop("salt")
+
+
+def with_group_row(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join with ``groups``, which has one row per ``key``, that gathers no group in a task.
+
+    ``groups`` is broadcast if it is measured to be small. Otherwise ``spread_by`` salts the join.
+    """
+    groups = checkpointed(groups)
+    if are_few(groups):
+        return rows.join(F.broadcast(groups), key, "left")
+    salted = _salted(rows, spread_by)
+    wanted = salted.select(key, "salt").distinct().join(groups, key)
+    return salted.join(wanted, [key, "salt"], "left").drop("salt")
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm import arrays
 from daybook.llm.corpus import text_or_empty
+from daybook.llm.groups import with_group_row
 from daybook.llm.page_tree import HEADINGS, Element, PageTree
 from daybook.session import broadcast_if_few, checkpointed
 
@@ -60,13 +61,14 @@ def extract_main_text(pages: DataFrame, *, trust_markup: bool = True, **options)
             sites, texts = {}, []
             for host, source, tree in zip(slab["host"].to_pylist(), slab["text"], slab["nodes"]):
                 if host not in sites:
-                    sites[host] = {row.pop("node"): _Importance(**row) for row in tree.as_py() or ()}
+                    known = tree.as_py() or ()
+                    sites[host] = {row.pop("node"): _Importance(**row) for row in known}
                 texts.append(_main_text(PageTree(source.as_py()), sites[host], trust_markup))
             yield slab.select(["page_id", "url"]).append_column("text", pa.array(texts))
 
     rows = _with_host(pages)
     schema = rows.select("page_id", "url", "text").schema
-    return rows.join(broadcast_if_few(trees), "host", "left").mapInArrow(extract, schema)
+    return with_group_row(rows, trees, "host", spread_by="page_id").mapInArrow(extract, schema)
 
 
 def site_style_trees(pages: DataFrame, *, min_pages: int = 3, min_share: float = 0.02) -> DataFrame:
@@ -88,6 +90,7 @@ def site_style_trees(pages: DataFrame, *, min_pages: int = 3, min_share: float =
             names = ["host", "node", "is_style", "feature", "n_pages"]
             yield pa.record_batch([*zip(*counts), list(counts.values())], names)
 
+    schema = "host string, node long, is_style boolean, feature long, n_pages long"
     n_pages, is_style = F.col("n_pages"), F.col("is_style")
 
     def mean_log_pages(kind: Column) -> Column:
@@ -97,7 +100,7 @@ def site_style_trees(pages: DataFrame, *, min_pages: int = 3, min_share: float =
         _with_host(pages)
         .where(F.col("host") != "")
         .select("host", "text")
-        .mapInArrow(features, "host string, node long, is_style boolean, feature long, n_pages long")
+        .mapInArrow(features, schema)
         .groupBy("host", "node", "is_style", "feature")
         .agg(F.sum(n_pages).alias("n_pages"))
         .groupBy("host", "node")
@@ -112,7 +115,8 @@ def site_style_trees(pages: DataFrame, *, min_pages: int = 3, min_share: float =
     hosts = nodes.where(F.col("node") == _ROOT).select("host", n_pages.alias("host_pages"))
     # A feature on k of a node's m pages has the entropy log(k) / log(m) over those pages.
     importances = [
-        (1 - F.zeroifnull(name) / F.log(n_pages)).alias(name) for name in ("content", "presentation")
+        (1 - F.zeroifnull(name) / F.log(n_pages)).alias(name)
+        for name in ("content", "presentation")
     ]
     return (
         nodes.join(broadcast_if_few(hosts), "host")
@@ -133,7 +137,8 @@ def _features(page: PageTree) -> set[tuple[int, bool, int]]:
         styles[element.node].update(element.child_labels)
     found = [(node, True, "|".join(labels)) for node, labels in styles.items()]
     found += [(element.node, False, text) for element, text in page.blocks]
-    return {(node, kind, xxhash.xxh3_64_intdigest(text.encode()) >> 1) for node, kind, text in found}
+    digest = xxhash.xxh3_64_intdigest
+    return {(node, is_style, digest(text.encode()) >> 1) for node, is_style, text in found}
 
 
 def _main_text(page: PageTree, site: Mapping[int, _Importance], trust_markup: bool) -> str:

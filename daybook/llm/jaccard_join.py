@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from daybook.llm import arrays, incidence
 from daybook.llm.components import connected_components, smallest_reachable
 from daybook.llm.corpus import identified_texts, without
-from daybook.llm.groups import with_group_figures
+from daybook.llm.groups import with_group_figures, with_group_row
 from daybook.llm.incidence import Similarity
 from daybook.session import broadcast_if_few, checkpointed
 
@@ -224,7 +224,7 @@ def _beside_outsiders(members: DataFrame, rows_per_block: int) -> DataFrame:
     inner = F.ceil(F.col("largest.load") / rows_per_block)
     is_outside = F.col("root") != F.col("largest.root")
     return _placed(
-        members.join(broadcast_if_few(largest), "family").where(outer > 0),
+        with_group_row(members, largest, "family", spread_by="doc_id").where(outer > 0),
         F.when(is_outside, _dealt(outer)).otherwise(outer + _dealt(inner)),
         F.lit(0),
         F.when(is_outside, outer + inner).otherwise(outer) - 1,

@@ -52,7 +52,7 @@ _ASIDE_WORDS = frozenset(
 
 
 class Element:
-    """``node`` names the element's place in the tree, and is equal on pages with the same layout."""
+    """``node`` names the element's place in the tree, and is equal on pages of one layout."""
 
     def __init__(self, parent: "Element | None", tag: str, names: list[str], is_hidden: bool):
         self.parent, self.tag, self.is_hidden = parent, tag, is_hidden
@@ -103,7 +103,8 @@ class PageTree:
                 self._end_block()
         elif tag not in _IGNORED and (tag in _BLOCKS or not attributes.endswith("/")):
             names, is_hidden = _read_attributes(attributes) if attributes else ([], False)
-            if tag in _BLOCKS or tag in _ASIDE_TAGS or is_hidden or _ASIDE_WORDS.intersection(names):
+            is_marked = is_hidden or tag in _ASIDE_TAGS or not _ASIDE_WORDS.isdisjoint(names)
+            if is_marked or tag in _BLOCKS:
                 self._start(tag, names, is_hidden)
 
     def _start(self, tag: str, names: list[str], is_hidden: bool) -> None:

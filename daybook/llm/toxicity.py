@@ -11,11 +11,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm import arrays, crf
-from daybook.llm.corpus import texts_of, without
+from daybook.llm.corpus import text_or_empty
 from daybook.llm.training_sample import training_sample
 
 THRESHOLD = 0.7
@@ -86,22 +86,27 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A text without words, null included, scores 0. Texts of any length are tagged whole, and rows
     without an id and repeated rows are scored like all others.
     """
+    judged = docs.select(F.col("doc_id").cast("long"), _toxicity(model).alias("toxicity"))
+    return judged.select("doc_id", "toxicity.*")
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose score is below ``threshold``."""
+    return docs.where(_toxicity(model)["score"] < threshold)
+
+
+def _toxicity(model: ToxicityModel) -> Column:
+    @F.arrow_udf("score double, spans array<struct<start: long, end: long>>")
+    def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        batches = (pa.record_batch({"text": texts}) for texts in columns)
         for slab in arrays.text_slabs(batches, _SLAB_BYTES):
             tokens = _tokenize(slab["text"].to_pylist())
             marginals = _marginals(tokens, model.features, model.weights)
             scores = _logistic(model.curve @ _curve_inputs(tokens, marginals))
             results = [scores * (np.diff(tokens.offsets) > 0), _spans(tokens, marginals > 0.5)]
-            yield pa.record_batch([slab["doc_id"], *results], ["doc_id", "score", "spans"])
+            yield pa.StructArray.from_arrays(results, ["score", "spans"])
 
-    schema = "doc_id long, score double, spans array<struct<start: long, end: long>>"
-    return texts_of(docs).mapInArrow(score, schema)
-
-
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` without the ids whose score reaches ``threshold``."""
-    return without(docs, score_toxicity(docs, model).where(F.col("score") >= threshold))
+    return judge(text_or_empty())
 
 
 def _tokenize(texts: Sequence[str]) -> _Tokens:

@@ -23,6 +23,8 @@ def training_sample(
     chosen = (
         labels.join(frequencies, "label")
         .select("doc_id", "label", turn.alias("turn"))
+        # Only about twice the wanted rows of each label go on to the task that picks among them.
+        .where(F.col("turn") < 2 * max_documents)
         .orderBy("turn")
         .limit(max_documents)
     )

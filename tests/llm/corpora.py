@@ -28,7 +28,8 @@ CLASHING_COLUMNS = (
 
 
 def prose(random: Random, n_words: int, letters: str = "abcdefghiklmnoprstu") -> str:
-    return " ".join("".join(random.choices(letters, k=random.randint(2, 7))) for _ in range(n_words))
+    words = ("".join(random.choices(letters, k=random.randint(2, 7))) for _ in range(n_words))
+    return " ".join(words)
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

@@ -60,7 +60,8 @@ def test_hits_equal_a_full_search(spark, max_broadcast_bytes):
 
 
 def test_spans_or_documents_are_removed(spark):
-    docs = documents(spark, [(1, "¿ Keep THIS, cut me out! And-this. Cut me"), (2, " Clean. "), (3, None)])
+    texts = ["¿ Keep THIS, cut me out! And-this. Cut me", " Clean. ", None]
+    docs = documents(spark, enumerate(texts, start=1))
     items = benchmark(spark, [(1, "cut me out")])
     cut = cut_contaminated_spans(docs, items, window_words=2)
     assert by_id(cut) == {1: ("¿ Keep THIS, And-this. ",), 2: (" Clean. ",), 3: ("",)}

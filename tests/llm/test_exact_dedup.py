@@ -44,7 +44,7 @@ def test_copies_that_are_a_third_of_the_rows_share_no_bucket(spark):
 
 
 def test_dropping_keeps_all_columns_of_the_longest_copy(spark):
-    docs = documents(spark, [(1, "ab"), (2, "a b"), (3, "a\tb"), (4, "AB")])
+    docs = documents(spark, [(1, "ab"), (2, "a b"), (3, "a\tb"), (4, "AB"), (4, "AB")])
     assert sorted(exact_dedup.drop_exact_copies(docs).collect()) == sorted(docs.collect())[1::2]
 
 

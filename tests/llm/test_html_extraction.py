@@ -4,7 +4,9 @@ from random import Random
 
 import pytest
 
+from daybook.config import MAX_BROADCAST_ROWS
 from daybook.llm.html_extraction import extract_main_text, site_style_trees
+from daybook.session import default_settings
 from tests.llm.corpora import by_id, frame, prose, with_odd_rows
 
 SINGLE_PAGES = [
@@ -13,7 +15,10 @@ SINGLE_PAGES = [
     ("<html><head><title>Only a title</title></head><body> </body></html>", ""),
     ("<nav><a href='/'>Home</a></nav><footer>Imprint</footer>", ""),
     ("plain 1 < 2 &amp;amp; &#x1FA7A; &eacute;", "plain 1 < 2 &amp; 🩺 é"),
-    ("<P TITLE='a > b'>un<B>closed<BR>tags<p>and\n\t white&nbsp;space", "unclosed tags and white space"),
+    (
+        "<P TITLE='a > b'>un<B>closed<BR>tags<p>and\n\t white&nbsp;space",
+        "unclosed tags and white space",
+    ),
     (
         '<script>var t="</p>";</script><style>p{}</style><p>a<!-- <p>b</p> -->c</p><script>d',
         "ac",
@@ -21,7 +26,8 @@ SINGLE_PAGES = [
     (
         """<header><h1>Site</h1></header><div class="cookie-notice">We use cookies.</div>
         <div class="page has-sidebar"><main><p>Trending now</p><article>
-        <header><h1>Title</h1></header><p>One <a href="/x">link</a>.</p><div class="adSlot">Buy!</div>
+        <header><h1>Title</h1></header><p>One <a href="/x">link</a>.</p>
+        <div class="adSlot">Buy!</div>
         <ul><li>Two<li>three</ul><table><tr><td>4<td>5</table><p hidden>Hidden</p>
         <form><label>Mail</label><input></form><footer>Share</footer></article>
         <section id="comments"><article><p>A comment that is far longer than the whole article is.
@@ -62,8 +68,8 @@ def test_pages_without_a_site(spark):
     assert result.count() == len(rows)
 
 
-@pytest.mark.parametrize("trust_markup", [True, False])
-def test_entropy_alone_removes_what_a_site_repeats(spark, trust_markup):
+@pytest.mark.parametrize(("trust_markup", "max_broadcast_rows"), [(True, "0"), (False, "100")])
+def test_entropy_alone_removes_what_a_site_repeats(spark, trust_markup, max_broadcast_rows):
     random = Random(15)
     articles = [
         (prose(random, 4), [prose(random, 30) for _ in range(random.randint(1, 4))])
@@ -74,8 +80,10 @@ def test_entropy_alone_removes_what_a_site_repeats(spark, trust_markup):
         (n, f"https://News.example:80/{n}", unmarked_page(*article, f"Slogan {n % 3}"))
         for n, article in enumerate(articles)
     ]
-    found = by_id(extract_main_text(pages(spark, rows), trust_markup=trust_markup))
-    assert [found[n][1] for n in range(30)] == [" ".join([title, *rest]) for title, rest in articles]
+    with default_settings(spark, {MAX_BROADCAST_ROWS: max_broadcast_rows}):
+        found = by_id(extract_main_text(pages(spark, rows), trust_markup=trust_markup))
+    expected = [" ".join([title, *paragraphs]) for title, paragraphs in articles]
+    assert [found[n][1] for n in range(30)] == expected
 
 
 def test_a_site_of_copies_keeps_its_article(spark):

@@ -77,7 +77,8 @@ def test_components_equal_those_of_all_pairs(spark, words, percent, options):
     texts = tangled_texts()
     sets = [shingles(text, words) for text in texts]
     links = all_links(sets, percent)
-    roots, degrees = roots_of(range(len(sets)), links), np.bincount(np.ravel(links), None, len(sets))
+    roots = roots_of(range(len(sets)), links)
+    degrees = np.bincount(np.ravel(links), None, len(sets))
     docs = documents(spark, with_odd_rows(enumerate(texts)))
     found = by_id(find_near_copies(docs, words=words, threshold=percent / 100, **options))
     width = 3 if options.get("count_links") else 2

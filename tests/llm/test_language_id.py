@@ -24,7 +24,8 @@ def speech(random: Random, language: str, n_words: int) -> str:
 def model(spark):
     random = Random(9)
     languages = random.choices(list(SYLLABLES), [20, 3, 1], k=400)
-    rows = [(n, speech(random, name, random.randint(3, 60)), name) for n, name in enumerate(languages)]
+    texts = [speech(random, name, random.randint(3, 60)) for name in languages]
+    rows = list(zip(range(400), texts, languages))
     rows += [(900, None, "aa"), (901, "123", "digits"), (902, "kato", None), (None, "kato", "lost")]
     docs = frame(spark, [*rows, rows[0]], "doc_id long, text string, lang string")
     return train_language_model(docs, n_landmarks=40)

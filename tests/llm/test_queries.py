@@ -11,7 +11,7 @@ import corpus_pipeline
 from daybook.definitions import definition
 from daybook.llm import queries
 from daybook.llm.corpus import read_table
-from tests.llm.corpora import by_id
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_odd_rows
 from tests.tables import as_tuples, bag
 
 NATIVE = [
@@ -77,3 +77,17 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_folder, tmp_path
         before, kept = kept, set(spark.read.parquet(str(tmp_path / name)).collect())
         assert kept < before and len(kept) > 0.8 * len(before)
     assert sorted(by_id(encoded)) == sorted(row.doc_id for row in kept)
+
+
+@pytest.mark.parametrize(
+    ("rows", "kept_ids"),
+    [([], []), (with_odd_rows(enumerate(ODD_TEXTS)), [None, 2, *range(4, len(ODD_TEXTS))])],
+    ids=["empty table", "odd rows"],
+)
+def test_the_stages_on_unusual_tables(spark, sample_folder, tmp_path, rows, kept_ids):
+    docs = given = documents(spark, rows)
+    for name, stage in corpus_pipeline.STAGES:
+        assert docs.columns == given.columns
+        stage(spark, docs, sample_folder).write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+    assert Counter(row.doc_id for row in docs.collect()) == Counter(kept_ids)

@@ -22,7 +22,8 @@ def assert_balanced_and_gapless(rows: list, n_shards: int) -> None:
 def test_only_a_group_too_large_for_a_shard_is_split(spark):
     random = Random(13)
     texts = [prose(random, random.randint(1, 20)) for _ in range(1000)] * 3
-    texts += [prose(random, 150), *["one text on a third of all rows, far too much for a shard"] * 1500]
+    texts.append(prose(random, 150))
+    texts += ["one text on a third of all rows, far too much for a shard"] * 1500
     docs = documents(spark, enumerate(texts))
     rows = assign_shards(docs, 12).collect()
     assert_balanced_and_gapless(rows, 12)

@@ -82,7 +82,8 @@ def test_empty_tables(spark):
     nothing = frame(spark, [], "doc_id long, text string, toxic int")
     untrained = toxicity.train_toxicity_model(nothing, nothing)
     assert toxicity.score_toxicity(nothing, untrained).isEmpty()
-    assert by_id(toxicity.score_toxicity(documents(spark, [(1, "zwixy")]), untrained)) == {1: (0, [])}
+    scored = toxicity.score_toxicity(documents(spark, [(1, "zwixy")]), untrained)
+    assert by_id(scored) == {1: (0, [])}
 
 
 def test_the_training_sample_is_bounded_balanced_and_whole(spark):
