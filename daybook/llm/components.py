@@ -25,7 +25,7 @@ def smallest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.
     return parent
 
 
-def as_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _as_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Edges with the same components, in which every node leads straight to the smallest."""
     nodes, numbers = np.unique(np.concatenate([left, right]), return_inverse=True)
     roots = nodes[smallest_reachable(len(nodes), numbers[: len(left)], numbers[len(left) :])]
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> D
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in arrays.slabs(batches, edges_per_task, lambda batch: np.ones(len(batch), int)):
-            stars = as_stars(slab["node"].to_numpy(), slab["root"].to_numpy())
+            stars = _as_stars(slab["node"].to_numpy(), slab["root"].to_numpy())
             yield pa.record_batch(list(stars), ["node", "root"])
 
     edges = checkpointed(edges.toDF("node", "root"))

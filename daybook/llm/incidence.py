@@ -9,15 +9,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column
 
 from daybook.llm import arrays
-from daybook.llm.components import as_stars
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A column with more entries than this is never multiplied out pair by pair.
-_LIGHT_COLUMN = 16
+LIGHT_COLUMN = 16
 _DENSE_BLOCK_COLUMNS = 2048
 _COLUMN_BLOCK_ENTRIES = 200_000
+_EARLY_GRAMS, _GRAMS_PER_EARLY_GRAM = 2, 50
 
 
 @dataclass(frozen=True)
@@ -59,74 +60,74 @@ class Similarity:
 
         One would do for an exact result. More keep apart documents that only share a passage.
         """
-        return 2 + smaller_size // 50
+        return _EARLY_GRAMS + smaller_size // _GRAMS_PER_EARLY_GRAM
 
-    def prefix_length(self, size: np.ndarray) -> np.ndarray:
-        unshared = size * (1 - self.threshold).numerator // (1 - self.threshold).denominator
-        return np.minimum(size, unshared + self.least_early_overlap(size))
+    @property
+    def prefix_share(self) -> float:
+        return float(1 - self.threshold) + 1 / _GRAMS_PER_EARLY_GRAM
 
+    def prefix_end(self, size: np.ndarray | Column) -> np.ndarray | Column:
+        """A row's prefix is the positions below this: room for unshared and early n-grams."""
+        return size * self.prefix_share + _EARLY_GRAMS
 
-def prefix_entries(
-    docs: pa.RecordBatch, similarity: Similarity, frequencies: np.ndarray, crowded_from: int
+
+def early_entries(
+    docs: pa.RecordBatch, similarity: Similarity, counters: np.ndarray, counted_up_to: int
 ) -> pa.RecordBatch:
-    """The first entries of each row, with columns in the order of rising frequency, then hash."""
+    """The entries that can be in a row's prefix: its counted ones, and more if those are too few.
+
+    A column is counted if its counter is at most ``counted_up_to``. The others follow in the order
+    of their counters and hashes. A counted entry's ``position`` is left at the end of its kind.
+    """
     grams, offsets = similarity.rows(docs["text"])
-    order = frequencies[grams & len(frequencies) - 1].astype(np.int64) << 31 | np.arange(len(grams))
+    estimates = counters[grams & len(counters) - 1]
+    order = estimates.astype(np.int64) << 31 | np.arange(len(grams))
     arrays.sort_rows(order, offsets)
     sizes = np.diff(offsets)
-    lengths = similarity.prefix_length(sizes)
-    frequency, entry = np.divmod(order[arrays.ranges(offsets[:-1], lengths)], 1 << 31)
+    n_counted = np.diff(arrays.offsets_of(estimates <= counted_up_to)[offsets])
+    lengths = np.ceil(similarity.prefix_end(sizes)).astype(np.int64).clip(n_counted, sizes)
+    places, n_counted = arrays.ranges(np.zeros_like(lengths), lengths), n_counted.repeat(lengths)
     return pa.record_batch(
         {
-            "column": grams[entry],
-            "doc_id": np.repeat(docs["doc_id"].to_numpy(), lengths),
-            "size": np.repeat(sizes.astype(np.int32), lengths),
-            "position": arrays.ranges(np.zeros_like(lengths), lengths).astype(np.int32),
-            "is_crowded": frequency >= crowded_from,
+            "column": grams[order[arrays.ranges(offsets[:-1], lengths)] % (1 << 31)],
+            "doc_id": docs["doc_id"].to_numpy().repeat(lengths),
+            "size": sizes.astype(np.int32).repeat(lengths),
+            "position": np.maximum(places, n_counted).astype(np.int32),
+            "is_counted": places < n_counted,
         }
     )
 
 
 def column_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cuts entries sorted by column into blocks that split no light column.
-
-    A heavy column may span blocks. Enough of it is then repeated for it to be heavy in each.
-    """
+    """Cuts entries that are sorted by column into blocks of whole columns."""
     rest = []
     for slab in arrays.slabs(batches, _COLUMN_BLOCK_ENTRIES, lambda rows: np.ones(len(rows), int)):
         block = pa.concat_batches([*rest, slab])
         columns = block["column"].to_numpy()
         last_start = int(columns.searchsorted(columns[-1]))
-        is_heavy = len(block) - last_start > _LIGHT_COLUMN
-        yield block if is_heavy else block.slice(0, last_start)
-        rest = [block.slice(max(last_start, len(block) - _LIGHT_COLUMN - 1))]
+        yield block.slice(0, last_start)
+        rest = [block.slice(last_start)]
     yield from rest
 
 
 def prefix_products(block: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """The terms of a column block's product with its transpose, as ``left``, ``right``, ``needed``.
+    """The terms of a column block's product with its transpose, each with its column's ``pivot``.
 
-    A term is left out if the sizes of its two rows, or the n-grams that they have left after it,
-    rule out enough overlap. A similar pair gets ``needed`` terms from all blocks together, unless
-    it shares a heavy column. The documents of such a column are just connected with each other.
+    A term is left out if the sizes of its rows ``left`` and ``right``, or the n-grams that they
+    have after it, rule out enough overlap. Over all columns, a similar pair gets ``needed`` terms.
     """
-    columns, ids = block["column"].to_numpy(), block["doc_id"].to_numpy()
-    is_heavy = np.asarray(block["is_crowded"]) | (arrays.run_lengths(columns) > _LIGHT_COLUMN)
-    left, right = as_stars(ids[is_heavy], columns[is_heavy])
-    yield pa.record_batch({"left": left, "right": right, "needed": np.ones_like(left)})
-
-    ids, sizes, positions = (
-        block[name].to_numpy()[~is_heavy].astype(np.int64)
-        for name in ("doc_id", "size", "position")
+    columns, ids, sizes, positions, pivots = (
+        block[name].to_numpy().astype(np.int64)
+        for name in ("column", "doc_id", "size", "position", "pivot")
     )
-    for a, b in _pairs_within_runs(columns[~is_heavy]):
+    for a, b in _pairs_within_runs(columns):
         overlap = similarity.least_overlap(sizes[a], sizes[b])
         smaller = np.minimum(sizes[a], sizes[b])
         needed = np.minimum(overlap, similarity.least_early_overlap(smaller))
         remaining = np.minimum(sizes[a] - positions[a], sizes[b] - positions[b])
-        can_link = (smaller >= overlap) & (remaining + needed > overlap)
-        pair = np.sort([ids[a[can_link]], ids[b[can_link]]], axis=0)
-        yield pa.record_batch({"left": pair[0], "right": pair[1], "needed": needed[can_link]})
+        left, right = np.sort([ids[a], ids[b]], axis=0)
+        terms = {"left": left, "right": right, "needed": needed, "pivot": pivots[a]}
+        yield pa.record_batch(terms).filter((smaller >= overlap) & (remaining + needed > overlap))
 
 
 def similar_pairs(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
@@ -146,7 +147,7 @@ def _overlaps(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     n_rows = len(offsets) - 1
     order = np.argsort(grams, kind="stable")
     grams, rows = grams[order], arrays.row_numbers(offsets)[order]
-    is_light = arrays.run_lengths(grams) <= _LIGHT_COLUMN
+    is_light = arrays.run_lengths(grams) <= LIGHT_COLUMN
 
     overlaps, light_rows = np.zeros((n_rows, n_rows), np.int32), rows[is_light]
     for a, b in _pairs_within_runs(grams[is_light]):

@@ -4,10 +4,13 @@ With A the incidence matrix of documents by n-grams, A times its transpose holds
 the parts of it that can reach the threshold are computed:
 
 1. Documents with equal rows are represented by one of them.
-2. Columns are ordered from rare to frequent. Similar rows must then overlap within short prefixes.
-   These are multiplied in blocks of columns, the overlap counts are added up per pair, and pairs
-   below the bound for their sizes are discarded. The rest connect documents into families.
-3. Each family's whole rows are multiplied in tiles of two blocks of rows, which decides the links.
+2. Columns are ordered from rare to frequent. Hashed counters over the whole corpus set the
+   frequent ones aside, and of the others a share is counted exactly and put first. Similar rows
+   must overlap within short prefixes of that order.
+3. The prefixes are multiplied in blocks of columns, the overlap counts are added up per pair, and
+   pairs below the bound for their sizes are discarded. A column with many rows is not multiplied
+   out. Its rows, and the remaining pairs, join the family of one document that holds the column.
+4. Each family's whole rows are multiplied in tiles of two blocks of rows, which decides the links.
    A large family first has every block multiplied with one of them. Tiles are added only for rows
    that this leaves outside the largest component, so a crowd of near copies costs linear work.
 
@@ -21,7 +24,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm import arrays, incidence
@@ -33,6 +36,8 @@ from daybook.session import broadcast_if_few, checkpointed
 
 _SLAB_BYTES = 4 << 20
 _COUNTER_PARTS = 1024
+# A column is never counted in one task if its counter is this far above twice the usual.
+_COUNTED_EXCESS = 128
 # In a block, a long row takes the place of one row for every so many n-grams.
 _GRAMS_PER_ROW = 512
 
@@ -45,6 +50,7 @@ def find_near_copies(
     count_links: bool = False,
     rows_per_block: int = 1024,
     counter_bits: int = 22,
+    counted_share: float | None = None,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, and ``component_id``.
 
@@ -54,8 +60,9 @@ def find_near_copies(
     and ``component_id`` is the smallest id that links lead to. No link is missed.
 
     ``count_links`` adds each document's ``n_links``. That needs every tile, so its work grows with
-    the square of the largest family. Frequencies are kept in ``2 ** counter_bits`` counters. More
-    of them prune a large corpus better, and no number of them changes the result.
+    the square of the largest family. The other options never change the result. There are
+    ``2 ** counter_bits`` counters, and ``counted_share`` of the rare columns is counted, by default
+    twice what prefixes need. Raise it, up to 1, if most n-grams of a typical text recur elsewhere.
 
     A text without words, null included, has no shingles and no links. Texts of any length are
     compared whole. Repeated rows count once, and a row without an id is not reported.
@@ -64,10 +71,18 @@ def find_near_copies(
         raise ValueError("words must be positive, and threshold above 0 and at most 1.")
     similarity = Similarity(words, Fraction(threshold).limit_denominator(10**6))
     texts = identified_texts(docs)
-    classes, frequencies = _classes_and_frequencies(texts, similarity, counter_bits)
+    classes, counters = _classes_and_counters(texts, similarity, counter_bits)
     is_representative = F.col("doc_id") == F.col("representative")
-    pairs = _candidates(without(texts, classes.where(~is_representative)), similarity, frequencies)
-    members = _family_members(classes.where(is_representative), pairs, rows_per_block)
+    prefixes = _prefixes(
+        without(texts, classes.where(~is_representative)),
+        similarity,
+        counters,
+        min(counted_share or 2 * similarity.prefix_share, 1),
+    )
+    families = _families(prefixes, similarity)
+    if count_links:
+        families = _made_disjoint(families)
+    members = _members(families.join(classes, "doc_id"), rows_per_block)
 
     def multiplied(placed: DataFrame) -> DataFrame:
         placed = placed.select("doc_id", "family", "class_size", "block", "first", "last")
@@ -94,10 +109,10 @@ def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
     return without(docs, found.where(F.col("doc_id") != F.col("component_id")))
 
 
-def _classes_and_frequencies(
+def _classes_and_counters(
     texts: DataFrame, similarity: Similarity, counter_bits: int
 ) -> tuple[DataFrame, np.ndarray]:
-    """From one scan: each document's class of equal rows, and the columns' hashed frequencies."""
+    """From one scan: each document's class of equal rows, and the counters of hashed columns."""
     fields = {"doc_id": "int64", "n_shingles": "int64", "part": "int32", "bytes": "binary"}
     schema = pa.schema(fields.items())
 
@@ -148,31 +163,69 @@ def _summed(counters: DataFrame, counter_bits: int) -> np.ndarray:
     return frequencies
 
 
-def _candidates(texts: DataFrame, similarity: Similarity, frequencies: np.ndarray) -> DataFrame:
-    """Edges that connect every two documents that may be similar, some by way of a column."""
-    crowded_from = 2 * int(np.median(frequencies)) + 128
+def _prefixes(
+    texts: DataFrame, similarity: Similarity, counters: np.ndarray, counted_share: float
+) -> DataFrame:
+    """The entries of all prefixes, except in columns that are known to have no other entry."""
+    usual, wanted = np.quantile(counters, [0.5, counted_share])
+    counted_up_to = int(min(wanted + 1, 2 * usual + _COUNTED_EXCESS))
 
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in arrays.text_slabs(batches, _SLAB_BYTES):
-            yield incidence.prefix_entries(slab, similarity, frequencies, crowded_from)
+            yield incidence.early_entries(slab, similarity, counters, counted_up_to)
+
+    is_counted = F.col("is_counted")
+    # Only counted columns are gathered, and their counters show that none of them is large.
+    column = Window.partitionBy("column", F.when(~is_counted, F.col("doc_id")))
+    row = Window.partitionBy("doc_id", is_counted).orderBy(F.desc("frequency"), F.desc("column"))
+    from_the_end = F.when(is_counted, F.dense_rank().over(row)).otherwise(0)
+    schema = "column long, doc_id long, size int, position int, is_counted boolean"
+    return checkpointed(
+        texts.mapInArrow(scan, schema)
+        .withColumn("frequency", F.count("*").over(column))
+        .where(~is_counted | (F.col("frequency") > 1))
+        .select("column", "doc_id", "size", (F.col("position") - from_the_end).alias("position"))
+        .where(F.col("position") < similarity.prefix_end(F.col("size")))
+    )
+
+
+def _families(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """``doc_id`` and ``family``, such that any two similar documents have a family in common.
+
+    A column's pivot is the row that has it earliest. That is mostly the same row for all columns of
+    some near copies, so a document is in few families. Families never merge through their members.
+    """
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in incidence.column_blocks(batches):
             yield from incidence.prefix_products(block, similarity)
 
-    schema = "column long, doc_id long, size int, position int, is_crowded boolean"
-    # A crowded column is not multiplied out, so its entries need not meet in one task.
-    route = F.when(F.col("is_crowded"), F.col("doc_id")).otherwise(F.col("column"))
-    return (
-        texts.mapInArrow(prefixes, schema)
-        .repartition(route)
+    shared = with_group_figures(
+        prefixes,
+        ["column"],
+        having=F.col("n_rows") > 1,
+        n_rows=(F.sum, F.lit(1)),
+        pivot=(F.min, F.struct("position", "doc_id")),
+    )
+    shared = checkpointed(shared.withColumn("pivot", F.col("pivot.doc_id")))
+    is_light = F.col("n_rows") <= incidence.LIGHT_COLUMN
+    paired = (
+        shared.where(is_light)
+        .repartition("column")
         .sortWithinPartitions("column")
-        .mapInArrow(products, "left long, right long, needed long")
+        .mapInArrow(products, "left long, right long, needed long, pivot long")
         .groupBy("left", "right")
-        .agg((F.count("*") >= F.min("needed")).alias("is_possible"))
+        .agg((F.count("*") >= F.min("needed")).alias("is_possible"), F.min("pivot").alias("family"))
         .where("is_possible")
-        .select("left", "right")
+        .select(F.explode(F.array("left", "right")).alias("doc_id"), "family")
     )
+    return checkpointed(paired.union(shared.where(~is_light).select("doc_id", "pivot")).distinct())
+
+
+def _made_disjoint(families: DataFrame) -> DataFrame:
+    """Merges families that share a member, so that no link is in two of them."""
+    members = families.select("doc_id").distinct()
+    return _with_root(members, connected_components(families)).withColumnRenamed("root", "family")
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -180,18 +233,11 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.withColumn("root", F.coalesce("root", "doc_id"))
 
 
-def _family_members(rows: DataFrame, pairs: DataFrame, rows_per_block: int) -> DataFrame:
-    rows = _with_root(rows, connected_components(pairs)).select(
-        "doc_id",
-        "class_size",
-        F.col("root").alias("family"),
-        F.ceil(F.col("n_shingles") / _GRAMS_PER_ROW).alias("load"),
-    )
+def _members(rows: DataFrame, rows_per_block: int) -> DataFrame:
+    load = F.ceil(F.col("n_shingles") / _GRAMS_PER_ROW)
     members = with_group_figures(
-        rows,
+        rows.select("doc_id", "family", "class_size", load.alias("load")),
         ["family"],
-        having=F.col("n_members") > 1,
-        n_members=(F.sum, F.lit(1)),
         family_load=(F.sum, F.col("load")),
     )
     n_blocks = F.ceil(F.col("family_load") / rows_per_block)

@@ -1,5 +1,6 @@
 """The blocked product finds the components and links that comparing all pairs does."""
 
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from random import Random
@@ -69,9 +70,10 @@ def tangled_texts() -> list[str | None]:
     [
         (3, 90, {"rows_per_block": 8}),
         (5, 80, {"counter_bits": 10}),
+        (2, 70, {"counted_share": 1}),
         (3, 90, {"rows_per_block": 32, "count_links": True}),
     ],
-    ids=["small blocks", "few counters", "counted links"],
+    ids=["small blocks", "few counters", "all columns counted", "counted links"],
 )
 def test_components_equal_those_of_all_pairs(spark, words, percent, options):
     texts = tangled_texts()
@@ -98,22 +100,21 @@ def test_the_bounds_discard_no_similar_pair(word_lists, words, percent, block_en
     assert list(zip(*incidence.similar_pairs(pa.array(texts), similarity))) == links
 
     docs = pa.record_batch({"doc_id": np.arange(len(texts)), "text": texts})
-    entries = incidence.prefix_entries(docs, similarity, np.arange(8), 7).sort_by("column")
+    entries = incidence.early_entries(docs, similarity, np.arange(1, 9), 0).sort_by("column")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(incidence, "_COLUMN_BLOCK_ENTRIES", block_entries)
-        patch.setattr(incidence, "_LIGHT_COLUMN", 4)
-        terms = [
-            tuple(term.values())
-            for block in incidence.column_blocks([entries])
+        terms = Counter(
+            (term["left"], term["right"], term["needed"])
+            for block in incidence.column_blocks([entries.append_column("pivot", entries[1])])
             for batch in incidence.prefix_products(block, similarity)
             for term in batch.to_pylist()
-        ]
-    edges = [term[:2] for term in terms if terms.count(term) >= term[2]]
-    families = roots_of({*range(len(texts)), *(node for edge in edges for node in edge)}, edges)
-    assert all(families[a] == families[b] for a, b in links)
+        )
+    assert set(links) <= {(a, b) for (a, b, needed), n in terms.items() if n >= needed}
 
 
-def test_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
+@pytest.fixture
+def rows_in_tiles(monkeypatch) -> list[int]:
+    """Records how many rows each round of tiles takes."""
     shipped, tile_links = [], jaccard_join._tile_links
 
     def counting(placed, similarity):
@@ -121,10 +122,22 @@ def test_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
         return tile_links(placed, similarity)
 
     monkeypatch.setattr(jaccard_join, "_tile_links", counting)
+    return shipped
+
+
+def test_shared_passages_make_few_candidates_even_if_the_counters_miss_them(spark, rows_in_tiles):
+    random = Random(4)
+    passages = [prose(random, 20) for _ in range(80)]
+    texts = [" ".join([*random.sample(passages, 2), prose(random, 100)]) for _ in range(1000)]
+    assert drop_near_copies(documents(spark, enumerate(texts)), counter_bits=10).count() == 1000
+    assert sum(rows_in_tiles) < 50
+
+
+def test_a_crowd_of_near_copies_takes_linear_work(spark, rows_in_tiles):
     base = prose(Random(6), 100)
     docs = documents(spark, [(n, f"{base} {n}") for n in range(2000)])
     assert [row.doc_id for row in drop_near_copies(docs, rows_per_block=100).collect()] == [0]
-    assert sum(shipped) < 3 * 2000
+    assert sum(rows_in_tiles) < 3 * 2000
 
 
 def test_components_of_more_edges_than_a_task_takes(spark):
