@@ -114,7 +114,7 @@ def test_the_bounds_discard_no_similar_pair(word_lists, words, percent, block_en
 
 @pytest.fixture
 def rows_in_tiles(monkeypatch) -> list[int]:
-    """Records how many rows each round of tiles takes."""
+    """Records how many rows each pass over tiles takes."""
     shipped, tile_links = [], jaccard_join._tile_links
 
     def counting(placed, similarity):
