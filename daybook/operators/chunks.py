@@ -188,10 +188,11 @@ def _in_time_chunks(rows: DataFrame, ordering: Ordering) -> DataFrame:
     """
     keys, length = list(ordering.keys), setting(rows.sparkSession, ROWS_PER_CHUNK)
     counted = rows.groupBy(keys).agg(F.count("*").alias("_n_rows"))
-    long_keys = broadcast_if_few(counted.where(F.col("_n_rows") > length))
-    n_rows, whole = long_keys.agg(F.sum("_n_rows")).first()[0], rows.withColumn(CHUNK, F.lit(0))
-    if not n_rows:
+    long_keys = checkpointed(counted.where(F.col("_n_rows") > length))
+    whole = rows.withColumn(CHUNK, F.lit(0))
+    if long_keys.isEmpty():
         return whole
+    n_rows, long_keys = long_keys.agg(F.sum("_n_rows")).first()[0], broadcast_if_few(long_keys)
     of_long_keys = rows.join(long_keys, keys, "left_semi").distinct()
     ranges = of_long_keys.repartitionByRange(math.ceil(n_rows / length), *keys, *ordering.by)
     cut = checkpointed(ranges.withColumn(CHUNK, F.spark_partition_id() + 1))

@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Iterable
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -67,7 +67,7 @@ class Inputs:
         self._given = given
         self._opened = dict(given)
         self._stored_as: dict[str, str] = {}
-        self._facts: dict[str, tuple] = {}
+        self._digests: dict[str, int | None] = {}
 
     def replacing(self, **given: DataFrame) -> "Inputs":
         """The same inputs with some tables swapped for DataFrames."""
@@ -129,19 +129,20 @@ class Inputs:
 
     def fingerprint(self, names: Iterable[str]) -> str:
         """A digest that changes when files of the named tables are added, removed or rewritten."""
-        facts = [(name, self._file_facts(name)) for name in names]
+        names = list(names)
+        if unknown := [name for name in names if name not in self._digests]:
+            files = reduce(DataFrame.union, map(self._file_hashes, unknown))
+            found = dict(files.groupBy("name").agg(F.bit_xor("hash")).collect())
+            self._digests |= {name: found.get(name) for name in unknown}
+        plans = {name: self._given[name].semanticHash() for name in names if name in self._given}
+        facts = [(name, self._digests[name], plans.get(name)) for name in names]
         return hashlib.sha256(repr(facts).encode()).hexdigest()
 
-    def _file_facts(self, name: str) -> tuple:
-        """Each file's path, size and time, added up as hashes. No file is opened for this."""
-        if name not in self._facts:
-            rows = self._open(name)
-            paths = [self._path(name)] if self._is_in_folder(name) else rows.inputFiles()
-            files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-            digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-            plan = name in self._given and rows.semanticHash()
-            self._facts[name] = (files.agg(digest).first()[0], plan)
-        return self._facts[name]
+    def _file_hashes(self, name: str) -> DataFrame:
+        """A hash of the path, size and time of each of a table's files. No file is opened."""
+        paths = [self._path(name)] if self._is_in_folder(name) else self._open(name).inputFiles()
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return files.selectExpr(f"'{name}' name", "xxhash64(path, length, modificationTime) hash")
 
     def _is_in_folder(self, name: str) -> bool:
         return name not in self._given and not self.source.startswith(CATALOG_PREFIX)

@@ -77,6 +77,11 @@ def test_fingerprint_follows_the_files(spark, tmp_path):
     assert fingerprint() != with_two_files
 
 
+def test_tables_that_are_given_without_files_have_a_fingerprint(spark):
+    short, long = (Inputs(spark, orders=spark.range(n)).fingerprint(["orders"]) for n in (1, 2))
+    assert short != long
+
+
 def test_a_few_long_rows_are_too_many_to_broadcast(spark):
     rows = spark.range(10).selectExpr("id", "array(repeat('x', 1000)) AS texts")
     with default_settings(spark, {MAX_BROADCAST_BYTES: "5000"}):
