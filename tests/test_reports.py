@@ -221,6 +221,107 @@ def test_the_backtest_compares_each_new_report_with_the_projection(run):
     ]
 
 
+def test_semesters_and_who_overlaps_them(run):
+    segments = run(jobs.semester_segments, TWO_STUDENTS).where("user_id = 2 AND semester < 43")
+    assert listed(segments.drop("user_id")) == [
+        (1, 40, "2020-01-01", "2020-04-19", 9),
+        (1, 41, "2020-04-20", "2020-05-31", 10),
+        (2, 41, "2020-06-01", "2020-10-19", 9),
+        (2, 42, "2020-10-20", "2021-04-19", 10),
+    ]
+    overlapped = run(jobs.semester_calendar_users, TWO_STUDENTS).where("n_users > 0")
+    figures = listed(overlapped, "semester", "n_intervals", "n_new_users")
+    assert figures == [(40, 2, 2), (41, 3, 0), (42, 2, 0), (43, 2, 0), (44, 2, 0)]
+
+
+def test_headcounts_of_the_past_and_the_future(run):
+    assert listed(run(jobs.status_headcount_daily, TWO_STUDENTS).where("date = '2021-04-19'")) == [
+        ("M2", "2021-04-19", 1, 0.5, 2),
+        (FINAL_YEAR, "2021-04-19", 1, 0.5, 0),
+    ]
+    assert listed(run(jobs.status_forecast, TWO_STUDENTS))[:3] == [
+        ("2022-04-20", "A", 1, None),
+        ("2022-04-20", FINAL_YEAR, 1, None),
+        ("2022-10-20", "A", 2, 1),
+    ]
+    june = run(jobs.speciality_month_end_rollup, TWO_STUDENTS).where("month_end = '2020-06-30'")
+    assert listed(june, "level", "speciality", "n_users") == [
+        *((level, None, 2) for level in ("all", "group", "region")),
+        ("speciality", "Eye", 1),
+        ("speciality", "Skin", 1),
+    ]
+
+
+def test_graduates_and_their_occupations(run):
+    # This exam makes its candidates graduates on 20 April 2020.
+    exams = [{"region": "eu", "id": 1, "year": "2018", "month": "10"}]
+    versions = [
+        version(exam_id=1, occupation_id=0),
+        version(created="2020-12-31", user_id=2, exam_id=1),
+        version(user_id=3, profession="physician", occupation_id=1),
+    ]
+    assert listed(run(jobs.graduation_cohorts, versions, exams=exams)) == [
+        (2020, None, 1, 0, None),
+        (2020, 2020, 2, 1, 0.6667),
+    ]
+    assert listed(run(jobs.stated_vs_inferred_occupation, versions, exams=exams)) == [
+        (None, None, "doctor t1", 366, 1),
+        ("doctor t1", "doctor t1", None, 366, 1),
+        ("doctor t1", "doctor t2", None, 365, 1),
+        ("student", None, None, 110, 1),
+        ("student", None, "doctor t1", 621, 1),
+    ]
+
+
+def test_programme_years_turn_in_june_or_july(run):
+    stated = {"region": "us", "graduation_year": 2021}
+    versions = [
+        version(number, "2020-06-15", profession_country_id=country, **stated)
+        for number, country in enumerate(["US", "GD", "", None], start=1)
+    ]
+    assert listed(run(jobs.cohort_status, versions), "version", "programme", "status") == [
+        (1, "US", "4th year"),
+        (2, "CB", "5th year"),
+        (3, "INT", "5th year"),
+        (4, None, "Unknown"),
+    ]
+
+
+def test_unusable_exams_are_traced(run):
+    exams = [
+        {"region": "eu", "id": 1, "year": "2020", "month": "2", "day": "30"},
+        {"region": "eu", "id": 2, "year": "2020", "month": "4", "day": "19"},
+    ]
+    versions = [
+        version(created="2021-12-30", user_id=user_id, exam_id=exam_id)
+        for user_id, exam_id in enumerate([None, 1, 2, 9, 9])
+    ]
+    assert listed(run(jobs.exam_date_check, versions, exams=exams)) == [
+        (1, None, "invalid", 1, 1),
+        (2, "2020-04-19", "last_day", 1, 1),
+    ]
+    assert listed(run(jobs.dangling_references, versions, exams=exams)) == [("exam_id", 9, 2, 2)]
+    assert listed(run(jobs.unknown_status_causes, versions, exams=exams), "cause", "n_rows") == [
+        ("exam_not_found", 4),
+        ("no_exam", 2),
+        ("no_exam_date", 2),
+        ("no_exam_semester", 2),
+    ]
+
+
+def test_figures_per_account(run):
+    assert listed(run(jobs.busy_accounts, TWO_STUDENTS * 2)) == [
+        (1, 2, 1, 1, 1, False),
+        (2, 1, 3, 2, 2, False),
+    ]
+    stages = run(jobs.profile_completeness, TWO_STUDENTS).where("attribute = 'stage'")
+    assert listed(stages) == [("2020-01-01", "stage", 2, 2, 2, 1)]
+    accounts = [{"region": "eu", "id": 1}]
+    assert listed(run(jobs.daily_table_reconciliation, TWO_STUDENTS, user_accounts=accounts)) == [
+        (2, 0, 0, 731, "2020-01-01", "no_account")
+    ]
+
+
 def test_both_corrections_can_be_turned_off(spark, tmp_path):
     # The exam is on a semester's last day, and 14 semesters before the end of 2021.
     source = write_tables(
