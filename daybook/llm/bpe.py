@@ -9,7 +9,7 @@ word is encoded once per slab, and nothing is shuffled.
 import base64
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import count, pairwise
 from pathlib import Path
 
@@ -29,6 +29,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 
 # Stands between words and where a token was merged away, and is the rank of a pair with no merge.
 _NONE = np.iinfo(np.int32).max
+_PART_ELEMENTS = 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -42,13 +43,15 @@ def encode(
     ranks: Mapping[bytes, int],
     *,
     pattern: str = WORD_PATTERN,
-    slab_bytes: int = 8 << 20,
+    slab_bytes: int = 6 << 20,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``token_ids``, where a token's id is its rank.
 
     Every match of ``pattern`` is encoded by itself. A match that is a token stays whole. Otherwise
     the neighbours that form the token of lowest rank are merged, leftmost first, for as long as any
     do. There are no special tokens. Letters and digits are those known to the installed ``regex``.
+    ``with_decoded`` adds what ``decode`` would, without a second Python process for each task.
 
     A null or empty text has no ids. Texts and words of any length are encoded whole, and rows
     without an id and repeated rows like all others. Memory use follows ``slab_bytes``.
@@ -56,19 +59,14 @@ def encode(
     vocabulary = _Vocabulary(ranks)
 
     def encode_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find_words = regex.compile(pattern).findall
         for slab in arrays.text_slabs(batches, slab_bytes):
-            numbers = defaultdict(count().__next__)
-            texts = [
-                np.fromiter(map(numbers.__getitem__, find_words(text.as_py())), np.int32)
-                for text in slab["text"]
-            ]
-            encoded_words = _MergeReplay([word.encode() for word in numbers], vocabulary).run()
-            offsets = arrays.offsets_of([len(words) for words in texts])
-            ids = arrays.joined_lists(encoded_words, np.concatenate(texts), offsets)
-            yield pa.record_batch([slab["doc_id"], ids], ["doc_id", "token_ids"])
+            for part in _encoded(slab, pattern, vocabulary):
+                yield vocabulary.with_decoded(part) if with_decoded else part
+            # Arrow keeps freed memory, which would count against the executor from then on.
+            pa.default_memory_pool().release_unused()
 
-    return texts_of(docs).mapInArrow(encode_slabs, "doc_id long, token_ids array<int>")
+    schema = "doc_id long, token_ids array<int>" + ", decoded binary" * with_decoded
+    return texts_of(docs).mapInArrow(encode_slabs, schema)
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -76,35 +74,46 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     They are null if the list is null, or holds a null or an id that is not in ``ranks``.
     """
-    token_of = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array([token_of.get(rank) for rank in range(max(token_of) + 1)], pa.binary())
+    vocabulary = _Vocabulary(ranks)
 
     def decode_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in arrays.slabs(batches, 1 << 20, lambda batch: _id_counts(batch) + 16):
-            ids = slab["token_ids"].flatten()
-            is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-            pieces = pa.ListArray.from_arrays(
-                arrays.offsets_of(_id_counts(slab)),
-                tokens.take(pc.if_else(is_known, ids, None)),
-                mask=slab["token_ids"].is_null(),
-            )
-            yield slab.append_column("decoded", pc.binary_join(pieces, b""))
+        return map(vocabulary.with_decoded, _in_parts(batches, "token_ids"))
 
     rows = encoded.drop("decoded").withColumn("token_ids", F.col("token_ids").cast("array<int>"))
     return rows.mapInArrow(decode_slabs, StructType([*rows.schema]).add("decoded", "binary"))
 
 
-def _id_counts(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["token_ids"].value_lengths().fill_null(0).to_numpy()
+def _encoded(
+    slab: pa.RecordBatch, pattern: str, vocabulary: "_Vocabulary"
+) -> Iterator[pa.RecordBatch]:
+    find_words, numbers = regex.compile(pattern).findall, defaultdict(count().__next__)
+    numbered = (map(numbers.__getitem__, find_words(text.as_py())) for text in slab["text"])
+    texts = pa.array([np.fromiter(text, np.int32) for text in numbered], pa.list_(pa.int32()))
+    replay = _MergeReplay([word.encode() for word in numbers], vocabulary)
+    numbers.clear()
+    words = replay.run()
+    for part in _in_parts([pa.record_batch({"doc_id": slab["doc_id"], "words": texts})], "words"):
+        offsets = arrays.offsets_of(part["words"].value_lengths())
+        ids = arrays.joined_lists(words, part["words"].flatten(), offsets)
+        yield pa.record_batch({"doc_id": part["doc_id"], "token_ids": ids})
+
+
+def _in_parts(batches: Iterable[pa.RecordBatch], lists: str) -> Iterator[pa.RecordBatch]:
+    return arrays.slabs(batches, _PART_ELEMENTS, lambda batch: _lengths(batch[lists]) + 16)
+
+
+def _lengths(lists: pa.ListArray) -> np.ndarray:
+    return lists.value_lengths().fill_null(0).to_numpy()
 
 
 class _Vocabulary:
-    """Tokens by their bytes, and by every pair of tokens that spells them."""
+    """Tokens by their id, by their bytes, and by every pair of tokens that spells them."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every single byte.")
-        self.ranks = dict(ranks)
+        self.ranks, token_of = dict(ranks), {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(token_of.get, range(max(token_of) + 1)), pa.binary())
         self.of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         pairs = sorted(
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
@@ -119,6 +128,16 @@ class _Vocabulary:
         found = self._pairs.searchsorted(pairs)
         return np.where(self._pairs[found] == pairs, self._merged[found], _NONE).astype(np.int32)
 
+    def with_decoded(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        ids = rows["token_ids"].flatten()
+        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
+        pieces = pa.ListArray.from_arrays(
+            arrays.offsets_of(_lengths(rows["token_ids"])),
+            self._tokens.take(pc.if_else(is_known, ids, None)),
+            mask=rows["token_ids"].is_null(),
+        )
+        return rows.append_column("decoded", pc.binary_join(pieces, b""))
+
 
 class _MergeReplay:
     """Words as one linked list of tokens. A pair is known by its rank and its left position."""

@@ -143,7 +143,7 @@ def encoded_and_decoded(docs: DataFrame, tokenizer_folder: str | None = None) ->
     """Each document's ``token_ids``, with their number, their digest and that of their bytes."""
     ranks = bpe.read_ranks(tokenizer_file(BYTE_RANKS_FILE, tokenizer_folder))
     decimals = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    return bpe.encode(docs, ranks, with_decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(decimals, 256).alias("ids_sha256"),

@@ -21,7 +21,7 @@ from daybook.llm.training_sample import training_sample
 THRESHOLD = 0.7
 
 _PREFIX_LENGTHS = (6, 5, 4)
-_SLAB_BYTES = 2 << 20
+_SLAB_BYTES, _FOLDED_BYTES = 2 << 20, 256 << 10
 _FIELD_PENALTY, _CURVE_PENALTY, _NEGLIGIBLE_WEIGHT = 0.1, 0.05, 0.01
 # Lower marginals don't add up, or a long enough clean text would count as toxic.
 _MIN_ADDED_MARGINAL = 0.1
@@ -96,11 +96,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _toxicity(model: ToxicityModel) -> Column:
-    @F.arrow_udf("score double, spans array<struct<start: long, end: long>>")
+    @F.arrow_udf("score double, spans array<struct<start: int, end: int>>")
     def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         batches = (pa.record_batch({"text": texts}) for texts in columns)
         for slab in arrays.text_slabs(batches, _SLAB_BYTES):
-            tokens = _tokenize(slab["text"].to_pylist())
+            tokens = _tokenize(slab["text"])
             marginals = _marginals(tokens, model.features, model.weights)
             scores = _logistic(model.curve @ _curve_inputs(tokens, marginals))
             results = [scores * (np.diff(tokens.offsets) > 0), _spans(tokens, marginals > 0.5)]
@@ -109,14 +109,18 @@ def _toxicity(model: ToxicityModel) -> Column:
     return judge(text_or_empty())
 
 
-def _tokenize(texts: Sequence[str]) -> _Tokens:
-    codes, text_offsets = arrays.folded_characters(texts, str.isalnum)
-    edges = np.flatnonzero(np.diff(codes != arrays.SPACE))
-    joined = pa.array([codes.tobytes().decode("utf-32-le")])
-    vocabulary, words, _ = arrays.split_words(joined)
-    offsets = np.searchsorted(edges[::2], text_offsets)
-    origins = np.repeat(text_offsets[:-1], np.diff(offsets))
-    return _Tokens(vocabulary, words, offsets, edges[::2] - origins, edges[1::2] - origins)
+def _tokenize(texts: Sequence[str] | pa.Array) -> _Tokens:
+    folded, edges, counts = [], [np.zeros((0, 2), np.int32)], []
+    given = pa.record_batch({"text": pa.array(texts, pa.string())})
+    for slab in arrays.text_slabs([given], _FOLDED_BYTES):
+        codes, text_offsets = arrays.folded_characters(slab["text"].to_pylist(), str.isalnum)
+        places = np.flatnonzero(np.diff(codes != arrays.SPACE)).reshape(-1, 2)
+        n_tokens = np.diff(np.searchsorted(places[:, 0], text_offsets))
+        folded.append(codes.tobytes().decode("utf-32-le"))
+        edges.append((places - text_offsets[:-1, None].repeat(n_tokens, axis=0)).astype(np.int32))
+        counts += n_tokens.tolist()
+    vocabulary, words, _ = arrays.split_words(pa.array(folded, pa.string()))
+    return _Tokens(vocabulary, words, arrays.offsets_of(counts), *np.concatenate(edges).T)
 
 
 def _feature_names(vocabulary: pa.Array) -> pa.Array:

@@ -22,8 +22,9 @@ def test_ids_and_round_trip(spark):
     random, ranks = Random(12), bpe.read_ranks(tokenizer_file(BYTE_RANKS_FILE))
     texts = [prose(random, 200, "aeinrst'.  \n1äж医🩺") for _ in range(30)]
     texts += [*ODD_TEXTS, " " * 999 + "ha" * 5001 + "." * 777, prose(random, 20_000)]
-    encoded = bpe.encode(documents(spark, with_odd_rows(enumerate(texts))), ranks, slab_bytes=9000)
-    found, encode = by_id(bpe.decode(encoded, ranks)), library(ranks).encode_ordinary
+    docs, encode = documents(spark, with_odd_rows(enumerate(texts))), library(ranks).encode_ordinary
+    found = by_id(bpe.decode(bpe.encode(docs, ranks, slab_bytes=9000), ranks))
+    assert by_id(bpe.encode(docs, ranks, with_decoded=True)) == found
     assert found.pop(None) == found[len(texts) - 1]
     assert found == {n: (encode(text or ""), (text or "").encode()) for n, text in enumerate(texts)}
 
