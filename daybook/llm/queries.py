@@ -118,6 +118,7 @@ def token_record_files(
         tokenizer_file(WORD_TOKENIZER_FILE, tokenizer_folder),
         end_id=1,
         word_by_word=True,
+        plain_word="[a-z]+",
     )
     return token_records.read_token_records(token_records.read_index(spark, output), output).select(
         "doc_id",

@@ -13,6 +13,7 @@ that the committed index names belong to the data. So a lost or repeated task do
 """
 
 import math
+import os
 import struct
 import uuid
 import zlib
@@ -52,6 +53,7 @@ def write_token_records(
     *,
     end_id: int,
     word_by_word: bool = False,
+    plain_word: str | None = None,
     text_bytes_per_file: int = 128 << 20,
 ) -> None:
     """Encodes each text with a local ``tokenizers`` file, appends ``end_id``, and writes a record.
@@ -59,7 +61,8 @@ def write_token_records(
     Records are in ascending order of ``doc_id``, within and across files. ``folder`` must be new,
     and on a file system that PyArrow can reach from all executors. ``word_by_word`` encodes each
     distinct word of a file only once. That is many times faster, and right for tokenizers that drop
-    white space and let no token cross it.
+    white space and let no token cross it. ``plain_word`` is then a pattern of words that the
+    tokenizer neither normalizes nor splits, which saves them those two steps.
 
     A null or empty text gives a record of the end id alone. Texts of any length are encoded whole.
     A repeated row gives a record each time, a row without an id gives none, and an empty table
@@ -75,7 +78,9 @@ def write_token_records(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slabs = arrays.text_slabs(batches, _SLAB_BYTES)
         if (first := next(slabs, None)) is not None:
-            encoder = _Encoder(Tokenizer.from_str(definition), word_by_word)
+            # A task has one core, so the library's own threads would only get in each other's way.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            encoder = _Encoder(Tokenizer.from_str(definition), word_by_word, plain_word)
             encoded = ((slab["doc_id"], encoder(slab["text"])) for slab in chain([first], slabs))
             width = 2 if max(encoder.largest_id, end_id) < 1 << 16 else 4
             yield from _write_file(records_uri, encoded, end_id, width)
@@ -184,11 +189,11 @@ def _read_frames(records_uri: str, entries: pa.RecordBatch) -> Iterator[bytes]:
 class _Encoder:
     """Turns texts into lists of token ids, either whole or from remembered words."""
 
-    def __init__(self, tokenizer: Tokenizer, word_by_word: bool):
+    def __init__(self, tokenizer: Tokenizer, word_by_word: bool, plain_word: str | None):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.largest_id = max(tokenizer.get_vocab().values())
-        self._tokenizer, self._word_by_word = tokenizer, word_by_word
+        self._tokenizer, self._word_by_word, self._plain_word = tokenizer, word_by_word, plain_word
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
@@ -199,12 +204,21 @@ class _Encoder:
         # Looking the remembered words up among the slab's keeps the hash table small.
         found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *self._encoded(new)])
+        is_new, is_plain = places < 0, np.zeros(len(words), bool)
+        if self._plain_word:
+            is_plain = np.asarray(pc.match_substring_regex(words, f"^(?:{self._plain_word})$"))
+        plain, others = np.flatnonzero(is_new & is_plain), np.flatnonzero(is_new & ~is_plain)
+        places[np.r_[plain, others]] = len(self._words) + np.arange(is_new.sum())
+        plain, others = words.take(plain), words.take(others)
+        self._words = pa.concat_arrays([self._words, plain, others])
+        self._ids = pa.concat_arrays([self._ids, self._modelled(plain), *self._encoded(others)])
         return arrays.joined_lists(self._ids.take(places), numbers, offsets)
 
+    def _modelled(self, words: pa.Array) -> pa.ListArray:
+        tokens = map(self._tokenizer.model.tokenize, words.to_numpy(zero_copy_only=False))
+        ids = ([token.id for token in word] for word in tokens)
+        return pa.array(ids, self._ids.type, size=len(words))
+
     def _encoded(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         for slab in arrays.text_slabs([pa.record_batch({"text": texts})], 256 << 10):
             strings = slab["text"].to_pylist()
