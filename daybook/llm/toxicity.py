@@ -62,7 +62,9 @@ def train_toxicity_model(
     labels = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("label"))
     texts, is_toxic = training_sample(docs, labels, max_documents, max_bytes)
     tokens, is_toxic = _tokenize(texts), np.array(is_toxic, bool)
-    return _fit(tokens, _bears_cue(tokens, is_toxic), is_toxic)
+    model = _fit(tokens, _bears_cue(tokens, is_toxic), is_toxic)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def train_on_spans(examples: Sequence[tuple[str, Sequence[tuple[int, int]]]]) -> ToxicityModel:
