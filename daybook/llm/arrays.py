@@ -32,6 +32,8 @@ def slabs(
                 held, room = [], max_size
     if held:
         yield pa.concat_batches(held)
+    # A worker outlives its task, and Arrow would keep the freed memory for as long.
+    pa.default_memory_pool().release_unused()
 
 
 def text_slabs(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:

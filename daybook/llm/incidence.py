@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from daybook.llm import arrays
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Turning texts into rows takes many times their bytes, so only this much is done at once.
+SLAB_BYTES = 1 << 20
 # A column with more entries than this is never multiplied out pair by pair.
 LIGHT_COLUMN = 16
 _DENSE_BLOCK_COLUMNS = 2048
@@ -132,8 +134,10 @@ def prefix_products(block: pa.RecordBatch, similarity: Similarity) -> Iterator[p
 
 def similar_pairs(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of every two similar texts, from the whole product of their rows."""
-    grams, offsets = similarity.rows(texts)
-    overlaps, sizes = _overlaps(grams, offsets), np.diff(offsets)
+    slabs = arrays.text_slabs([pa.record_batch({"text": texts})], SLAB_BYTES)
+    grams, offsets = zip(*(similarity.rows(slab["text"]) for slab in slabs))
+    grams, sizes = np.concatenate(grams), np.concatenate([np.diff(each) for each in offsets])
+    overlaps = _overlaps(grams, arrays.offsets_of(sizes))
     later = [
         np.flatnonzero(overlaps[row, row + 1 :] >= similarity.least_overlap(size, sizes[row + 1 :]))
         for row, size in enumerate(sizes)
@@ -145,8 +149,8 @@ def similar_pairs(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray,
 def _overlaps(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The upper triangle of the product: light columns term by term, the others in dense blocks."""
     n_rows = len(offsets) - 1
-    order = np.argsort(grams, kind="stable")
-    grams, rows = grams[order], arrays.row_numbers(offsets)[order]
+    rows = arrays.row_numbers(offsets)[np.argsort(grams, kind="stable")]
+    grams = np.sort(grams)
     is_light = arrays.run_lengths(grams) <= LIGHT_COLUMN
 
     overlaps, light_rows = np.zeros((n_rows, n_rows), np.int32), rows[is_light]

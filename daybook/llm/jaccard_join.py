@@ -34,7 +34,6 @@ from daybook.llm.groups import with_group_figures, with_group_row
 from daybook.llm.incidence import Similarity
 from daybook.session import broadcast_if_few, checkpointed
 
-_SLAB_BYTES = 4 << 20
 _COUNTER_PARTS = 1024
 # A column is never counted in one task if its counter is this far above twice the usual.
 _COUNTED_EXCESS = 128
@@ -118,7 +117,7 @@ def _classes_and_counters(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(1 << counter_bits, np.uint32)
-        for slab in arrays.text_slabs(batches, _SLAB_BYTES):
+        for slab in arrays.text_slabs(batches, incidence.SLAB_BYTES):
             grams, offsets = similarity.rows(slab["text"])
             np.add.at(counters, grams & len(counters) - 1, np.uint32(1))
             digests = [xxhash.xxh3_128_digest(grams[a:b]) for a, b in pairwise(offsets)]
@@ -171,7 +170,7 @@ def _prefixes(
     counted_up_to = int(min(wanted + 1, 2 * usual + _COUNTED_EXCESS))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in arrays.text_slabs(batches, _SLAB_BYTES):
+        for slab in arrays.text_slabs(batches, incidence.SLAB_BYTES):
             yield incidence.early_entries(slab, similarity, counters, counted_up_to)
 
     is_counted = F.col("is_counted")

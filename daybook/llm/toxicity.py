@@ -21,7 +21,7 @@ from daybook.llm.training_sample import training_sample
 THRESHOLD = 0.7
 
 _PREFIX_LENGTHS = (6, 5, 4)
-_SLAB_BYTES, _FOLDED_BYTES = 2 << 20, 256 << 10
+_SLAB_BYTES, _FOLDED_BYTES = 1 << 20, 256 << 10
 _FIELD_PENALTY, _CURVE_PENALTY, _NEGLIGIBLE_WEIGHT = 0.1, 0.05, 0.01
 # Lower marginals don't add up, or a long enough clean text would count as toxic.
 _MIN_ADDED_MARGINAL = 0.1
