@@ -1,26 +1,29 @@
 """Each corpus operator applied to a whole table, with digests in place of its bulky results.
 
-Digests make runs easy to compare. Every function takes a session and the folder of the tables
+Digests make runs easy to compare. Every query takes a session and the folder of the tables
 ``documents``, ``labels``, ``benchmark`` and ``pages``.
 """
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import bpe, token_records, toxicity
+from daybook.llm import bpe, packing, token_records, toxicity
 from daybook.llm.corpus import fold_of_id, identified_texts, read_table, text_or_empty
 from daybook.llm.decontamination import find_contamination
 from daybook.llm.exact_dedup import find_exact_copies, without_white_space
+from daybook.llm.filter_audit import audit_filters, measure_documents
 from daybook.llm.html_extraction import extract_main_text
 from daybook.llm.jaccard_join import find_near_copies
 from daybook.llm.language_id import identify_languages, train_language_model
 from daybook.llm.line_dedup import drop_shared_lines
+from daybook.llm.periodic_runs import find_periodic_runs
 from daybook.llm.sharding import assign_shards
 from daybook.session import output_folder
 
 BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -134,6 +137,66 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five common filters remove from each source, at every step of all their orders."""
+    measured = measure_documents(
+        read_table(spark, folder, "documents"),
+        source=F.col("source"),
+        has_symbol=text_or_empty().rlike("[#$%&*|]"),
+    )
+    labels = read_table(spark, folder, "labels").groupBy("doc_id")
+    labels = labels.agg(*(F.max(F.col(name) == 1).alias(name) for name in ("quality", "toxic")))
+    filters = {
+        "A": F.col("n_words") < 50,
+        "B": 100 * F.col("n_distinct_words") < 65 * F.col("n_words"),
+        "C": 100 * F.col("n_capitals") > 5 * F.col("n_chars"),
+        "D": F.col("has_symbol"),
+        "E": F.col("is_later_copy"),
+    }
+    audit = audit_filters(
+        # Labels grow with the corpus, so they are never broadcast.
+        measured.join(labels.hint("merge"), "doc_id", "left"),
+        filters,
+        F.col("source"),
+        losses={"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")},
+    )
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def packed_pieces(
+    spark: SparkSession, folder: str, *, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in sequences of at most 2,048 byte-level tokens."""
+    path = tokenizer_file(BYTE_TOKENIZER_FILE, tokenizer_folder)
+    pieces = packing.cut_documents(read_table(spark, folder, "documents"), path, end_id=0)
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its longest, and digests of all runs and the collapsed text.
+
+    Of equally long runs the one with the smallest start, then period, is shown.
+    """
+    lengths = F.col("runs.length")
+    longest = F.get("runs", (F.array_position(lengths, F.array_max(lengths)) - 1).cast("int"))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", *_fields_of(run)))
+    start, length, period = _fields_of(longest)
+    return find_periodic_runs(docs).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.call_function("div", 1000 * length, period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def _fields_of(run: Column) -> tuple[Column, Column, Column]:
+    return run["start"], run["length"], run["period"]
+
+
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """The model fitted to the folder's labels that are not held out."""
     labels = read_table(spark, folder, "labels").where(fold_of_id(3) != 1)

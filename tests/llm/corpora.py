@@ -23,7 +23,8 @@ ODD_TEXTS = [
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = (
     "hash salt size shard slot key row run score spans words lines name level position count "
-    "label root family rejected_id decoded host nodes start length"
+    "label root family rejected_id decoded host nodes start length lane offset sequence_id found "
+    "digest first carried part mask layout file"
 ).split()
 
 

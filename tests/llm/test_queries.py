@@ -20,12 +20,13 @@ NATIVE = [
     queries.exact_copies,
     queries.balanced_shards,
 ]
+DEFINED = [*NATIVE[:3], queries.near_copies, queries.filter_interactions]
 
 
-@pytest.mark.parametrize("query", [*NATIVE[:3], queries.near_copies], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("query", DEFINED, ids=lambda f: f.__name__)
 def test_a_query_equals_its_definition(spark, sample_folder, query):
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "labels"):
             connection.read_parquet(f"{sample_folder}/{name}.parquet").create_view(name)
         expected = connection.sql(definition(query.__name__)).to_arrow_table()
     actual = query(spark, sample_folder).toArrow()
