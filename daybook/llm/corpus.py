@@ -9,6 +9,9 @@ from daybook.session import broadcast_if_few
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
+# Limits the text that goes to Python at once. A task holds several copies of it outside the heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")

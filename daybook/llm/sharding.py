@@ -45,8 +45,8 @@ def assign_shards(
     so that no task needs a whole shard.
 
     A null text counts as empty. Rows without an id and repeated rows get slots like all others,
-    though repeats are never parted. Shards may stay empty if there are few documents. Columns named
-    ``size``, ``shard`` or ``slot`` are replaced.
+    though repeats are never parted. Shards may stay empty if there are few documents, and an empty
+    table gives an empty one. Columns named ``size``, ``shard`` or ``slot`` are replaced.
     """
     size = F.octet_length(text_or_empty()).cast("long") + RECORD_OVERHEAD
     keyed = docs.drop("size", "shard", "slot").withColumn("size", size)
@@ -54,7 +54,7 @@ def assign_shards(
     sizes = checkpointed(keyed.select("key", "row.size"))
     splitters = _splitters(sizes, n_shards, runs_per_shard, tolerance)
 
-    run = _count_at_most(splitters, F.col("key"))
+    run = count_at_most(splitters, F.col("key"))
     shard = (F.col("run") / runs_per_shard).cast("int")
     so_far = Window.partitionBy(shard).orderBy("run")
     # One row per run, so that the arguments bound this broadcast.
@@ -126,7 +126,7 @@ def _refined(sizes: DataFrame, coarse: set[_Bin], free_bits: int) -> list[_Bin]:
     return bins
 
 
-def _count_at_most(values: list[int], key: Column) -> Column:
+def count_at_most(values: list[int], key: Column) -> Column:
     """How many of the sorted ``values`` are at most ``key``, by binary search."""
     table = F.from_json(F.lit(str(values)), "array<bigint>")
     steps = F.lit([1 << bit for bit in reversed(range(len(values).bit_length() + 1))])

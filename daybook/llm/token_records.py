@@ -7,13 +7,14 @@ A record is, with all numbers little-endian::
     payload int64 doc_id, uint8 bytes per token id (2 or 4), then the unsigned token ids
     uint32  masked CRC-32 of the payload
 
-A folder holds the files in ``records``, and two Parquet tables: ``index`` with a row per record,
-and ``files`` with a row per file. Every task attempt writes a file of its own name, and only files
-that the committed index names belong to the data. So a lost or repeated task does no harm.
+A folder holds the files in ``records``, the tokenizer's name and the end id in ``about.json``, and
+two Parquet tables: ``index`` with a row per record, and ``files`` with a row per file. Every task
+attempt writes a file of its own name, and only files that the committed index names belong to the
+data. So a lost or repeated task does no harm.
 """
 
+import json
 import math
-import os
 import struct
 import uuid
 import zlib
@@ -23,22 +24,25 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from daybook.llm import arrays
-from daybook.llm.corpus import identified_texts
-from daybook.session import broadcast_if_few
+from daybook.llm.corpus import SMALL_BATCHES, identified_texts
+from daybook.llm.sharding import count_at_most
+from daybook.llm.tokenizing import Encoder
+from daybook.session import broadcast_if_few, checkpointed, default_settings
 from daybook.sources.files import SharedPath
 
 _LENGTH_BYTES, _CHECKSUM_BYTES, _PAYLOAD_HEAD = 8, 4, "<qB"
 # The customary constant for masking checksums that are stored among the data they protect.
 _MASK_DELTA = 0xA282EAD8
-_SLAB_BYTES = 8 << 20
+_SLAB_BYTES = 4 << 20
+# What a record weighs beside its text, so that a file of empty texts is bounded too.
+_RECORD_BYTES = 32
+_SMALLEST_FILE_BYTES = 1 << 20
 _INDEX_COLUMNS = ("offset", "length", "n_tokens", "start_in_file")
 
 
@@ -46,6 +50,10 @@ class CorruptRecord(ValueError):
     """A record's length or content does not match its checksums."""
 
 
+class UnreachableFolder(OSError):
+    """PyArrow, which reads and writes the records, does not see a folder as Spark does."""
+
+
 def write_token_records(
     docs: DataFrame,
     folder: str,
@@ -58,11 +66,10 @@ def write_token_records(
 ) -> None:
     """Encodes each text with a local ``tokenizers`` file, appends ``end_id``, and writes a record.
 
-    Records are in ascending order of ``doc_id``, within and across files. ``folder`` must be new,
-    and on a file system that PyArrow can reach from all executors. ``word_by_word`` encodes each
-    distinct word of a file only once. That is many times faster, and right for tokenizers that drop
-    white space and let no token cross it. ``plain_word`` is then a pattern of words that the
-    tokenizer neither normalizes nor splits, which saves them those two steps.
+    Records are in ascending order of ``doc_id``, within and across files. A file, and the task that
+    writes it, takes at most ``text_bytes_per_file`` of text and one more id's, wherever the long
+    texts lie. ``folder`` must be new. If PyArrow cannot reach it, ``UnreachableFolder`` is raised
+    before any text is read. ``word_by_word`` and ``plain_word`` go to the ``Encoder``.
 
     A null or empty text gives a record of the end id alone. Texts of any length are encoded whole.
     A repeated row gives a record each time, a row without an id gives none, and an empty table
@@ -70,24 +77,23 @@ def write_token_records(
     """
     spark, texts = docs.sparkSession, identified_texts(docs)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    records_uri = _records_uri(spark, folder)
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    enough_for_all_cores = min(spark.sparkContext.defaultParallelism, math.ceil(text_bytes / 2**20))
-    n_files = max(math.ceil(text_bytes / text_bytes_per_file), enough_for_all_cores)
+    about = {"tokenizer": Path(tokenizer_file).name, "end_id": end_id}
+    SharedPath(spark, f"{folder}/about.json").create(json.dumps(about))
+    records_uri, first_ids = _records_uri(spark, folder), _first_ids(texts, text_bytes_per_file)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slabs = arrays.text_slabs(batches, _SLAB_BYTES)
         if (first := next(slabs, None)) is not None:
-            # A task has one core, so the library's own threads would only get in each other's way.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            encoder = _Encoder(Tokenizer.from_str(definition), word_by_word, plain_word)
+            encoder = Encoder(definition, word_by_word, plain_word)
             encoded = ((slab["doc_id"], encoder(slab["text"])) for slab in chain([first], slabs))
             width = 2 if max(encoder.largest_id, end_id) < 1 << 16 else 4
             yield from _write_file(records_uri, encoded, end_id, width)
 
     schema = ", ".join(["doc_id long", "file string", *(f"{name} long" for name in _INDEX_COLUMNS)])
-    ordered = texts.repartitionByRange(n_files, "doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(write, schema).write.parquet(f"{folder}/index")
+    dealt = texts.repartitionById(len(first_ids) + 1, count_at_most(first_ids, F.col("doc_id")))
+    index = dealt.sortWithinPartitions("doc_id").mapInArrow(write, schema)
+    with default_settings(spark, SMALL_BATCHES):
+        index.write.parquet(f"{folder}/index")
 
     files = spark.read.parquet(f"{folder}/index").groupBy("file")
     files = files.agg(F.sum("n_tokens").alias("n_tokens"))
@@ -146,10 +152,44 @@ def _masked_checksum(data: bytes) -> bytes:
     return masked.to_bytes(_CHECKSUM_BYTES, "little")
 
 
+def _first_ids(texts: DataFrame, max_bytes: int) -> list[int]:
+    """The first ``doc_id`` of every file but the first, by the exact bytes up to each text's middle.
+
+    Only sizes are shuffled. They add up within ranges of ids, and one row per range links those.
+    """
+    size = (F.octet_length("text").cast("long") + _RECORD_BYTES).alias("size")
+    ranged = checkpointed(texts.select("doc_id", size)).repartitionByRange("doc_id")
+    ranged = checkpointed(ranged.withColumn("range", F.spark_partition_id()))
+    of_range = dict(ranged.groupBy("range").sum("size").collect())
+    *starts, total = arrays.offsets_of([of_range.get(n, 0) for n in range(max([0, *of_range]) + 1)])
+    for_all_cores = math.ceil(total / texts.sparkSession.sparkContext.defaultParallelism)
+    per_file = min(max_bytes, max(for_all_cores, _SMALLEST_FILE_BYTES))
+
+    start = F.from_json(F.lit(json.dumps(starts, default=int)), "array<bigint>")[F.col("range")]
+    within = F.sum("size").over(Window.partitionBy("range").orderBy("doc_id"))
+    middle = start + within - F.shiftright("size", 1)
+    files = (
+        ranged.repartition("range")
+        .groupBy("range", "doc_id")
+        .agg(F.sum("size").alias("size"))
+        .select("doc_id", F.call_function("div", middle, F.lit(per_file)).alias("file"))
+    )
+    return sorted(first for _, first in files.groupBy("file").min("doc_id").collect())[1:]
+
+
 def _records_uri(spark: SparkSession, folder: str) -> str:
-    """The records' folder as Spark resolves it, under the scheme by which PyArrow knows it."""
-    scheme, _, rest = SharedPath(spark, f"{folder}/records").uri().partition(":")
-    return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
+    """The records' folder as PyArrow knows it, once that has found the file which Spark put there."""
+    scheme, _, rest = SharedPath(spark, folder).uri().partition(":")
+    uri = f"{'s3' if scheme == 's3a' else scheme}:{rest}"
+    problem = f"PyArrow does not find {uri}/about.json. Use a file system that it is set up for."
+    try:
+        system, path = FileSystem.from_uri(uri)
+        is_found = system.get_file_info(f"{path}/about.json").type == FileType.File
+    except (OSError, pa.ArrowException) as error:
+        raise UnreachableFolder(problem) from error
+    if not is_found:
+        raise UnreachableFolder(problem)
+    return f"{uri}/records"
 
 
 def _write_file(
@@ -184,43 +224,3 @@ def _read_frames(records_uri: str, entries: pa.RecordBatch) -> Iterator[bytes]:
             data = file.read_at(sum(sizes), starts[0])
         for start, size in zip(starts, sizes):
             yield data[start - starts[0] : start - starts[0] + size]
-
-
-class _Encoder:
-    """Turns texts into lists of token ids, either whole or from remembered words."""
-
-    def __init__(self, tokenizer: Tokenizer, word_by_word: bool, plain_word: str | None):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self.largest_id = max(tokenizer.get_vocab().values())
-        self._tokenizer, self._word_by_word, self._plain_word = tokenizer, word_by_word, plain_word
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        if not self._word_by_word:
-            return pa.concat_arrays(self._encoded(texts))
-        words, numbers, offsets = arrays.split_words(texts.cast(pa.string()))
-        places = np.full(len(words), -1)
-        # Looking the remembered words up among the slab's keeps the hash table small.
-        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        is_new, is_plain = places < 0, np.zeros(len(words), bool)
-        if self._plain_word:
-            is_plain = np.asarray(pc.match_substring_regex(words, f"^(?:{self._plain_word})$"))
-        plain, others = np.flatnonzero(is_new & is_plain), np.flatnonzero(is_new & ~is_plain)
-        places[np.r_[plain, others]] = len(self._words) + np.arange(is_new.sum())
-        plain, others = words.take(plain), words.take(others)
-        self._words = pa.concat_arrays([self._words, plain, others])
-        self._ids = pa.concat_arrays([self._ids, self._modelled(plain), *self._encoded(others)])
-        return arrays.joined_lists(self._ids.take(places), numbers, offsets)
-
-    def _modelled(self, words: pa.Array) -> pa.ListArray:
-        tokens = map(self._tokenizer.model.tokenize, words.to_numpy(zero_copy_only=False))
-        ids = ([token.id for token in word] for word in tokens)
-        return pa.array(ids, self._ids.type, size=len(words))
-
-    def _encoded(self, texts: pa.Array) -> Iterator[pa.ListArray]:
-        for slab in arrays.text_slabs([pa.record_batch({"text": texts})], 256 << 10):
-            strings = slab["text"].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            yield pa.array([encoding.ids for encoding in encodings], self._ids.type)
