@@ -5,6 +5,9 @@ Adjacent names are paired and named in the same way, level by level, until a doc
 left. Names come from comparing contents, and hashes only choose where the comparison happens. So
 two documents have the same identity exactly if their texts are equal, and no row that is shuffled
 is larger than a block, however long a text is.
+
+A name that occurs only once in the corpus already tells its document from all others. Such a
+document takes it as its identity, and goes through no further level.
 """
 
 from functools import reduce
@@ -18,6 +21,8 @@ from daybook.llm.groups import SALTS, with_group_figures
 from daybook.session import broadcast_if_few, checkpointed
 
 _BUCKETS = 1 << 30
+# Each cut may read the whole value again, so a text is first cut into pieces of this many blocks.
+_BLOCKS_PER_PIECE = 128
 # Contents with this many copies are spread over tasks. If there are more of them than may be
 # broadcast, each of the others makes up less than 1 / _MAX_SPREAD_CONTENTS of the rows.
 _COPIES_TO_SPREAD = 128
@@ -36,17 +41,11 @@ def find_exact_copies(docs: DataFrame, *, block_bytes: int = 4096) -> DataFrame:
     characters stays, and of those the one with the smallest id.
 
     A null text counts as empty, so null, empty and blank texts form one group. Rows with the same
-    id are taken for repeats and count once. A row without an id is not reported.
+    id are taken for repeats and count once. A row without an id is not reported. Texts of any
+    length are compared whole, and an empty table gives an empty one.
     """
-    lengths = identified_texts(docs).select("doc_id", F.length("text").alias("length"))
-    described = (
-        document_identities(docs, block_bytes=block_bytes)
-        .unionByName(lengths, allowMissingColumns=True)
-        .groupBy("doc_id")
-        .agg(*(F.max(name).alias(name) for name in ("level", "name", "length")))
-    )
     grouped = with_group_figures(
-        checkpointed(described),
+        document_identities(docs, block_bytes=block_bytes),
         ["level", "name"],
         group_size=(F.sum, F.lit(1)),
         keeper=(F.min, F.struct((-F.col("length")).alias("shortness"), "doc_id")),
@@ -69,41 +68,60 @@ def drop_exact_copies(docs: DataFrame, **options) -> DataFrame:
 
 
 def document_identities(docs: DataFrame, *, block_bytes: int = 4096) -> DataFrame:
-    """``doc_id`` with the ``level`` at which one name was left, and that ``name``."""
+    """``doc_id``, its text's ``length``, and the ``level`` and ``name`` that identify the text."""
     pieces, finished = _blocks(docs, block_bytes), []
     for level in count():
-        named = _named(pieces)
-        whole = named.where(F.col("last") == 0)
-        finished.append(whole.select("doc_id", F.lit(level).alias("level"), "name"))
-        pieces = checkpointed(_paired(named.where(F.col("last") > 0)))
+        paired, name = checkpointed(_paired(_named(pieces))), F.col("identity")
+        identified = paired.where(name.isNotNull()).withColumn("level", F.lit(level))
+        finished.append(identified.select("doc_id", "length", "level", name.alias("name")))
+        pieces = paired.where(name.isNull())
         if pieces.isEmpty():
             return reduce(DataFrame.union, finished)
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """Each block's ``content`` and ``position``, and the ``last`` position in its document."""
-    encoded = identified_texts(docs).select(
-        "doc_id", without_white_space(F.col("text")).cast("binary").alias("bytes")
-    )
-    last = (F.greatest(F.length("bytes") - 1, F.lit(0)) / block_bytes).cast("int")
-    blocks = F.transform(
-        F.sequence(F.lit(0), "last"),
-        lambda position: F.substring("bytes", position * block_bytes + 1, block_bytes),
-    )
-    return encoded.withColumn("last", last).select(
-        "doc_id", "last", F.posexplode(blocks).alias("position", "content")
+
+    def last_part(width: int) -> Column:
+        return (F.greatest(F.length("content") - 1, F.lit(0)) / width).cast("int")
+
+    parts = identified_texts(docs).select(
+        "doc_id",
+        F.length("text").alias("length"),
+        F.lit(0).alias("position"),
+        without_white_space(F.col("text")).cast("binary").alias("content"),
     )
+    parts = parts.withColumn("last", last_part(block_bytes))
+    for n_blocks in (_BLOCKS_PER_PIECE, 1):
+        number, width = F.col("number"), n_blocks * block_bytes
+        numbered = parts.withColumn("number", F.explode_outer(F.sequence(F.lit(0), last_part(width))))
+        cut = {
+            "position": F.col("position") + number * n_blocks,
+            "content": F.substring("content", number * width + 1, width),
+        }
+        parts = numbered.withColumns(cut).drop("number")
+    return parts
 
 
 def _paired(named: DataFrame) -> DataFrame:
-    """The next level's pieces: two adjacent names each, with -1 beside a name that is left over."""
+    """The next level's pieces: two adjacent names each, with -1 beside a name that is left over.
+
+    A document that has found its ``identity`` gets one row with that instead.
+    """
 
     def side(parity: int) -> Column:
         return F.max(F.when(F.col("position") % 2 == parity, F.col("name")).otherwise(-1))
 
-    halved = [F.shiftright(name, 1).alias(name) for name in ("last", "position")]
-    return named.groupBy("doc_id", *halved).agg(
-        F.struct(side(0).alias("left"), side(1).alias("right")).alias("content")
+    telling = F.when(F.col("is_alone") | (F.col("last") == 0), F.col("name"))
+    place = F.when(F.col("identity").isNull(), F.shiftright("position", 1)).alias("position")
+    return (
+        named.withColumn("identity", F.min(telling).over(Window.partitionBy("doc_id")))
+        .groupBy("doc_id", "identity", place)
+        .agg(
+            F.max("length").alias("length"),
+            F.shiftright(F.max("last"), 1).alias("last"),
+            F.struct(side(0).alias("left"), side(1).alias("right")).alias("content"),
+        )
     )
 
 
@@ -111,15 +129,17 @@ def _named(pieces: DataFrame) -> DataFrame:
     """Replaces ``content`` by a ``name``: its bucket, and its rank among that bucket's contents.
 
     A content that is spread over several buckets gets a name in each, and keeps the smallest.
+    ``is_alone`` marks a content that is known to occur only once.
     """
     in_order = Window.partitionBy("bucket").orderBy("content")
     is_spread = F.col("bucket") >= _BUCKETS
     is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+    is_last = ~F.lead("content").over(in_order).eqNullSafe(F.col("content"))
+    carried = ["doc_id", "length", "last", "position"]
     ranked = checkpointed(
         _with_bucket(pieces).select(
-            "doc_id",
-            "last",
-            "position",
+            *carried,
+            (is_first & is_last & ~is_spread).alias("is_alone"),
             (F.shiftleft("bucket", 32) + F.dense_rank().over(in_order)).alias("name"),
             F.when(is_spread & is_first, F.col("content")).alias("content"),
         )
@@ -128,7 +148,7 @@ def _named(pieces: DataFrame) -> DataFrame:
         "name", F.min("name").over(Window.partitionBy("content")).alias("smallest")
     )
     return ranked.join(broadcast_if_few(synonyms), "name", "left").select(
-        "doc_id", "last", "position", F.coalesce("smallest", "name").alias("name")
+        *carried, "is_alone", F.coalesce("smallest", "name").alias("name")
     )
 
 

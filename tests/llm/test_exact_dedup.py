@@ -1,9 +1,11 @@
 """Block naming finds exactly the groups that comparing whole texts does."""
 
+import time
 from collections import defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.llm import exact_dedup
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, largest_share, with_odd_rows
@@ -38,6 +40,37 @@ def test_names_do_not_rest_on_hashes_or_on_where_copies_go(spark, monkeypatch, b
     assert by_id(found) == compared(texts)
 
 
+def test_texts_of_several_megabytes_that_differ_in_their_last_byte(spark):
+    body = Random(28).randbytes(3 << 19).hex()
+    texts = [f"{body}x", f"{body}y", f"{body} x", f"{body}\ty", body, f"{body}z"]
+    found = exact_dedup.find_exact_copies(documents(spark, enumerate(texts)))
+    assert by_id(found) == compared(texts)
+
+
+def test_cutting_one_long_text_costs_about_as_much_as_cutting_its_parts(spark):
+    def seconds(n_texts: int) -> float:
+        text = f"repeat(lpad(string(id), 16, 'x'), {(1 << 20) // n_texts}) AS text"
+        docs = spark.range(n_texts, numPartitions=1).selectExpr("id AS doc_id", text)
+        blocks, started = exact_dedup._blocks(docs, 4096), time.perf_counter()
+        assert blocks.agg(F.count("*"), F.sum(F.length("content"))).first() == (4096, 16 << 20)
+        return time.perf_counter() - started
+
+    assert min(seconds(1) for _ in range(3)) < 3 * min(seconds(1024) for _ in range(3))
+
+
+def test_the_texts_are_read_twice(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    docs = spark.range(10).selectExpr("id AS doc_id", "repeat(string(id % 4), 5000) AS text")
+    assert exact_dedup.find_exact_copies(docs.mapInArrow(counted, docs.schema)).count() == 10
+    assert reads.value == 2 * 10
+
+
 def test_copies_that_are_a_third_of_the_rows_share_no_bucket(spark):
     docs = spark.range(9000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'copy', string(id)) text")
     assert largest_share(exact_dedup._with_bucket(exact_dedup._blocks(docs, 64)), "bucket") < 0.01
