@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from daybook.llm import arrays
 
@@ -72,6 +73,26 @@ class Similarity:
         """A row's prefix is the positions below this: room for unshared and early n-grams."""
         return size * self.prefix_share + _EARLY_GRAMS
 
+    def smallest_partner(self, size: Column) -> Column:
+        """No smaller set is similar to one of this size."""
+        top, bottom = self.threshold.as_integer_ratio()
+        return _divided(size.cast("long") * top + bottom - 1, bottom)
+
+    def largest_partner(self, size: Column, position: Column, n_light: Column) -> Column:
+        """The largest set for which a row needs its entry at ``position`` in a heavy column.
+
+        A pair needs only its first shared heavy column, and only if too few shared light columns
+        come before that. So the overlap is at most these few and the n-grams from there on.
+        """
+        before = F.least(n_light, _divided(size, _GRAMS_PER_EARLY_GRAM) + _EARLY_GRAMS - 1)
+        overlap = F.least(size - position + before, size).cast("long")
+        top, bottom = self.threshold.as_integer_ratio()
+        return _divided(overlap * (top + bottom), top) - size
+
+
+def _divided(dividend: Column, divisor: int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
+
 
 def early_entries(
     docs: pa.RecordBatch, similarity: Similarity, counters: np.ndarray, counted_up_to: int
@@ -132,11 +153,9 @@ def prefix_products(block: pa.RecordBatch, similarity: Similarity) -> Iterator[p
         yield pa.record_batch(terms).filter((smaller >= overlap) & (remaining + needed > overlap))
 
 
-def similar_pairs(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of every two similar texts, from the whole product of their rows."""
-    slabs = arrays.text_slabs([pa.record_batch({"text": texts})], SLAB_BYTES)
-    grams, offsets = zip(*(similarity.rows(slab["text"]) for slab in slabs))
-    grams, sizes = np.concatenate(grams), np.concatenate([np.diff(each) for each in offsets])
+def similar_pairs(rows: pa.ListArray, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of every two similar rows of n-grams, from their whole product."""
+    grams, sizes = rows.flatten().to_numpy(), rows.value_lengths().to_numpy().astype(np.int64)
     overlaps = _overlaps(grams, arrays.offsets_of(sizes))
     later = [
         np.flatnonzero(overlaps[row, row + 1 :] >= similarity.least_overlap(size, sizes[row + 1 :]))

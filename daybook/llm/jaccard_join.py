@@ -8,18 +8,22 @@ the parts of it that can reach the threshold are computed:
    frequent ones aside, and of the others a share is counted exactly and put first. Similar rows
    must overlap within short prefixes of that order.
 3. The prefixes are multiplied in blocks of columns, the overlap counts are added up per pair, and
-   pairs below the bound for their sizes are discarded. A column with many rows is not multiplied
-   out. Its rows, and the remaining pairs, join the family of one document that holds the column.
-4. Each family's whole rows are multiplied in tiles of two blocks of rows, which decides the links.
+   pairs below the bound for their sizes are discarded. The remaining pairs join the family of one
+   document that holds the column.
+4. A heavy column, one with many rows, is not multiplied out. The same bound is applied between each
+   row and whole bands of sizes, and the rows that pass it join their band's family. So documents
+   that share a template but too little else are never compared.
+5. Each family's whole rows are multiplied in tiles of two blocks of rows, which decides the links.
    A large family first has every block multiplied with one of them. Tiles are added only for rows
    that this leaves outside the largest component, so a crowd of near copies costs linear work.
 
-A tile hands on one edge per document, never its pairs.
+A tile receives hashes, weighed by their bytes, and hands on one edge per document, never its pairs.
 """
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +41,10 @@ from daybook.session import broadcast_if_few, checkpointed
 _COUNTER_PARTS = 1024
 # A column is never counted in one task if its counter is this far above twice the usual.
 _COUNTED_EXCESS = 128
-# In a block, a long row takes the place of one row for every so many n-grams.
-_GRAMS_PER_ROW = 512
+# In a block, a long row takes the place of one row for every so many bytes of its hashes.
+_BYTES_PER_ROW, _BYTES_PER_GRAM = 4096, 8
+# The least ratio between the sizes at which two neighbouring bands begin.
+_NARROWEST_BAND = 1.1
 
 
 def find_near_copies(
@@ -64,7 +70,8 @@ def find_near_copies(
     twice what prefixes need. Raise it, up to 1, if most n-grams of a typical text recur elsewhere.
 
     A text without words, null included, has no shingles and no links. Texts of any length are
-    compared whole. Repeated rows count once, and a row without an id is not reported.
+    compared whole. Repeated rows count once, a row without an id is not reported, and an empty
+    table gives an empty one.
     """
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("words must be positive, and threshold above 0 and at most 1.")
@@ -216,15 +223,49 @@ def _families(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("left", "right")
         .agg((F.count("*") >= F.min("needed")).alias("is_possible"), F.min("pivot").alias("family"))
         .where("is_possible")
-        .select(F.explode(F.array("left", "right")).alias("doc_id"), "family")
+        .selectExpr("explode(array(left, right)) AS doc_id", "family", "true AS is_host")
     )
-    return checkpointed(paired.union(shared.where(~is_light).select("doc_id", "pivot")).distinct())
+    n_light = shared.where(is_light).groupBy("doc_id").agg(F.count("*").alias("n_light"))
+    heavy = shared.where(~is_light).join(n_light.hint("merge"), "doc_id", "left")
+    joined = paired.union(_band_members(heavy, similarity)).groupBy("doc_id", "family")
+    return checkpointed(joined.agg(F.max("is_host").alias("is_host")))
+
+
+def _band_members(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """``doc_id``, ``family`` and ``is_host`` for the entries of heavy columns that pass the bound.
+
+    An entry's position limits the size of its partners. The smaller of two similar rows must have
+    room for a partner of its own size, which makes it a host in the band of that size. Every row
+    visits the bands in which a smaller partner could lie, and stays only if the smallest host there
+    suits it, and it suits the host with the most room.
+    """
+
+    def band_of(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(max(1 / similarity.threshold, _NARROWEST_BAND)))
+
+    size, room, band = F.col("size"), F.col("room"), F.col("band")
+    largest = similarity.largest_partner(size, F.col("position"), F.zeroifnull("n_light"))
+    low, high = similarity.smallest_partner(size), F.least(size, room)
+    is_host = (room >= size) & (band == band_of(size))
+    visits = with_group_figures(
+        entries.select("column", "doc_id", "size", "position", largest.alias("room"))
+        .where(low <= high)
+        .withColumn("band", F.explode(F.sequence(band_of(low), band_of(high)))),
+        ["column", "band"],
+        having=F.col("pivot").isNotNull(),
+        smallest_host=(F.min, F.when(is_host, size)),
+        most_room=(F.max, F.when(is_host, room)),
+        pivot=(F.min, F.when(is_host, F.struct("position", "doc_id"))),
+    )
+    suited = visits.where((F.col("smallest_host") <= high) & (size <= F.col("most_room")))
+    return suited.select("doc_id", F.col("pivot.doc_id").alias("family"), is_host.alias("is_host"))
 
 
 def _made_disjoint(families: DataFrame) -> DataFrame:
     """Merges families that share a member, so that no link is in two of them."""
-    members = families.select("doc_id").distinct()
-    return _with_root(members, connected_components(families)).withColumnRenamed("root", "family")
+    members = families.select("doc_id", F.lit(True).alias("is_host")).distinct()
+    roots = connected_components(families.select("doc_id", "family"))
+    return _with_root(members, roots).withColumnRenamed("root", "family")
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -233,10 +274,12 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _members(rows: DataFrame, rows_per_block: int) -> DataFrame:
-    load = F.ceil(F.col("n_shingles") / _GRAMS_PER_ROW)
+    load = F.ceil(F.col("n_shingles") * _BYTES_PER_GRAM / _BYTES_PER_ROW)
     members = with_group_figures(
-        rows.select("doc_id", "family", "class_size", load.alias("load")),
+        rows.select("doc_id", "family", "is_host", "class_size", load.alias("load")),
         ["family"],
+        having=F.col("n_members") > 1,
+        n_members=(F.sum, F.lit(1)),
         family_load=(F.sum, F.col("load")),
     )
     n_blocks = F.ceil(F.col("family_load") / rows_per_block)
@@ -257,32 +300,54 @@ def _in_all_tiles(members: DataFrame) -> DataFrame:
 
 
 def _beside_first_block(members: DataFrame) -> DataFrame:
+    """The first block holds the family's pivot, which is the row likeliest to link the others."""
+    block = F.when(F.col("doc_id") == F.col("family"), 0).otherwise(_dealt("n_blocks"))
     last = F.when(F.col("block") == 0, F.col("n_blocks") - 1).otherwise(0)
-    return _placed(members, _dealt("n_blocks"), F.least(last, F.lit(1)), last)
+    return _placed(members, block, F.least(last, F.lit(1)), last)
 
 
 def _beside_outsiders(members: DataFrame, rows_per_block: int) -> DataFrame:
-    """Rows outside a family's largest component fill its first blocks, which meet all blocks."""
-    loads = members.groupBy("family", "root").agg(F.sum("load").alias("load"))
-    largest = loads.groupBy("family").agg(F.max(F.struct("load", "root")).alias("largest"))
-    outer = F.ceil((F.col("family_load") - F.col("largest.load")) / rows_per_block)
-    inner = F.ceil(F.col("largest.load") / rows_per_block)
-    is_outside = F.col("root") != F.col("largest.root")
-    return _placed(
-        with_group_row(members, largest, "family", spread_by="doc_id").where(outer > 0),
-        F.when(is_outside, _dealt(outer)).otherwise(outer + _dealt(inner)),
-        F.lit(0),
-        F.when(is_outside, outer + inner).otherwise(outer) - 1,
+    """The tiles that can still add a link: one with a host, and a row outside the largest component.
+
+    A family's blocks hold, in turn, its outer guests, outer hosts, inner hosts and inner guests. So
+    each kind meets one range of blocks.
+    """
+    host_load = F.sum(F.when(F.col("is_host"), F.col("load")).otherwise(0)).alias("hosts")
+    loads = members.groupBy("family", "root").agg(F.sum("load").alias("load"), host_load)
+    largest = F.max(F.struct("load", "root", "hosts"))
+    outer, outer_hosts = F.sum("load") - largest["load"], F.sum("hosts") - largest["hosts"]
+    kinds = [outer - outer_hosts, outer_hosts, largest["hosts"], largest["load"] - largest["hosts"]]
+    starts = accumulate((F.ceil(load / rows_per_block) for load in kinds), initial=F.lit(0))
+    layouts = loads.groupBy("family").agg(
+        largest["root"].alias("largest"), F.array(*starts).alias("starts")
     )
 
+    def start_of(kinds: list[int]) -> Column:
+        is_inner = F.col("root") == F.col("largest")
+        own_kind = 2 * is_inner.cast("int") + (F.col("is_host") != is_inner).cast("int")
+        return F.col("starts")[F.lit(kinds)[own_kind]]
+
+    own = start_of([0, 1, 2, 3])
+    return _placed(
+        with_group_row(members, layouts, "family", spread_by="doc_id"),
+        own + _dealt(start_of([1, 2, 3, 4]) - own),
+        start_of([1, 0, 0, 1]),
+        start_of([3, 4, 2, 2]) - 1,
+    ).where(F.col("first") <= F.col("last"))
+
 
 def _tile_links(placed: DataFrame, similarity: Similarity) -> DataFrame:
     """For each linked row of each tile, the ``root`` that it reaches there, and its ``n_links``."""
 
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in arrays.text_slabs(batches, incidence.SLAB_BYTES):
+            grams = arrays.list_array(*similarity.rows(slab["text"]))
+            yield slab.drop_columns("text").append_column("grams", grams)
+
     def multiply(tile: pa.Table) -> pa.Table:
         ids, rows = np.unique(tile["doc_id"].to_numpy(), return_index=True)
         blocks, class_sizes = (tile[name].to_numpy()[rows] for name in ("block", "class_size"))
-        left, right = incidence.similar_pairs(tile["text"].take(rows).combine_chunks(), similarity)
+        left, right = incidence.similar_pairs(tile["grams"].take(rows).combine_chunks(), similarity)
         roots = ids[smallest_reachable(len(ids), left, right)]
         is_linked = np.zeros(len(ids), bool)
         is_linked[left] = is_linked[right] = True
@@ -295,11 +360,13 @@ def _tile_links(placed: DataFrame, similarity: Similarity) -> DataFrame:
         found = pa.table({"doc_id": ids, "root": roots, "n_links": n_links.astype(np.int64)})
         return found.filter(is_linked)
 
-    tiles = placed.withColumn("partner", F.explode(F.sequence("first", "last"))).select(
+    fields = [f"{name} {kind}" for name, kind in placed.drop("text").dtypes]
+    rows = placed.mapInArrow(hashed, ", ".join([*fields, "grams array<long>"]))
+    tiles = rows.withColumn("partner", F.explode(F.sequence("first", "last"))).select(
         "family",
         F.least("block", "partner").alias("low"),
         F.greatest("block", "partner").alias("high"),
-        *("block", "doc_id", "class_size", "text"),
+        *("block", "doc_id", "class_size", "grams"),
     )
     schema = "doc_id long, root long, n_links long"
     return tiles.groupBy("family", "low", "high").applyInArrow(multiply, schema)

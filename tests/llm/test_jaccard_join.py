@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from daybook.llm import incidence, jaccard_join
+from daybook.llm import arrays, incidence, jaccard_join
 from daybook.llm.components import connected_components
 from daybook.llm.incidence import Similarity
 from daybook.llm.jaccard_join import drop_near_copies, find_near_copies
@@ -97,7 +97,8 @@ def test_components_equal_those_of_all_pairs(spark, words, percent, options):
 def test_the_bounds_discard_no_similar_pair(word_lists, words, percent, block_entries):
     texts, similarity = list(map(" ".join, word_lists)), Similarity(words, Fraction(percent, 100))
     links = all_links([shingles(text, words) for text in texts], percent)
-    assert list(zip(*incidence.similar_pairs(pa.array(texts), similarity))) == links
+    rows = arrays.list_array(*similarity.rows(pa.array(texts)))
+    assert list(zip(*incidence.similar_pairs(rows, similarity))) == links
 
     docs = pa.record_batch({"doc_id": np.arange(len(texts)), "text": texts})
     entries = incidence.early_entries(docs, similarity, np.arange(1, 9), 0).sort_by("column")
@@ -140,6 +141,47 @@ def test_a_crowd_of_near_copies_takes_linear_work(spark, rows_in_tiles):
     assert sum(rows_in_tiles) < 3 * 2000
 
 
+def templated(random: Random, template: str, own_words: list[int]) -> list[str]:
+    return [f"{template} {prose(random, n_words)}" for n_words in own_words]
+
+
+def test_twice_the_templated_documents_take_at_most_twice_the_rows_in_tiles(spark, rows_in_tiles):
+    """Three templates: too little for any link, enough only with the bare one, and a decoy."""
+    random, shipped = Random(29), []
+    unlinked, hub, decoyed = (prose(random, 100) for _ in range(3))
+    # It holds the template's rarer words early enough to host all the others, but is like none.
+    decoy = " ".join([*decoyed.split()[:50], *unlinked.split()[:40]])
+    for n in (200, 400):
+        texts = templated(random, unlinked, [7, 10] * n) + templated(random, decoyed, [8] * n)
+        texts += [f"{decoy} {unlinked[-45:]}", hub, *templated(random, hub, [10] * n)]
+        options = {"words": 3, "threshold": 0.9, "rows_per_block": 16}
+        assert drop_near_copies(documents(spark, enumerate(texts)), **options).count() == 3 * n + 2
+        shipped.append(sum(rows_in_tiles) - sum(shipped))
+    assert shipped[1] <= 2.2 * shipped[0]
+
+
+def test_a_template_that_links_nothing_reaches_no_tile(spark, rows_in_tiles):
+    random = Random(30)
+    docs = documents(spark, enumerate(templated(random, prose(random, 100), [10] * 4000)))
+    assert drop_near_copies(docs, words=3, threshold=0.9).count() == 4000
+    assert sum(rows_in_tiles) == 0
+
+
+@pytest.mark.parametrize(("words", "percent"), [(3, 90), (1, 75)])
+def test_bands_lose_no_link_among_parts_of_templates(spark, words, percent):
+    random, texts = Random(31), []
+    templates = [prose(random, n_words).split() for n_words in (30, 110)]
+    for template in random.choices(templates, k=500):
+        first, last, n_own = (random.randint(0, len(template) // 4) for _ in range(3))
+        texts += templated(random, " ".join(template[first : len(template) - last]), [n_own])
+    sets = [shingles(text, words) for text in texts]
+    roots = roots_of(range(len(sets)), all_links(sets, percent))
+    assert 50 < len(set(roots.values())) < 450
+    options = {"words": words, "threshold": percent / 100, "rows_per_block": 16}
+    found = by_id(find_near_copies(documents(spark, enumerate(texts)), **options))
+    assert found == {n: (len(own), roots[n]) for n, own in enumerate(sets)}
+
+
 def test_components_of_more_edges_than_a_task_takes(spark):
     random = Random(7)
     nodes = random.sample(range(-(10**6), 10**6), 300)
