@@ -2,127 +2,157 @@
 
 The pages of a host are merged into one tree, whose nodes are the places in their layout. What a
 site repeats at a node has low entropy, and what belongs to single pages has high entropy. That is
-measured for each node's presentation (the kinds of its children) and content (its text blocks).
-Each page then loses the branches whose importance is low beside that of its main text.
+measured for each node's presentation (the kinds of its children) and content (its text blocks), over
+the pages that have the node. Each page then loses the branches whose importance is low beside that
+of its main text.
 
 Entropy cannot tell reader comments or changing adverts from an article, and a host with one page
-has none. So links and the parts that the markup itself sets aside count as unimportant too.
+has none. So links and aside tags count as unimportant too. Class names are only a prior, which the
+measured importance can overrule.
 
-Only hashes are shuffled to build the trees, and they are counted before the shuffle.
+Only hashes are shuffled to build the trees, and they are counted before the shuffle. No tree is
+ever gathered: pages with the same nodes share a layout, which looks up just those nodes.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping
-from typing import NamedTuple
+from collections import Counter
+from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from daybook.llm import arrays
 from daybook.llm.corpus import text_or_empty
 from daybook.llm.groups import with_group_row
-from daybook.llm.page_tree import HEADINGS, Element, PageTree
-from daybook.session import broadcast_if_few, checkpointed
+from daybook.llm.page_pruning import Importance, kept_elements
+from daybook.llm.page_tree import Element, PageTree
+from daybook.session import checkpointed
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-_ROOT = 0
-_SLAB_BYTES = 2 << 20
-# With each further style of a node, its content weighs this much less against its presentation.
-_ATTENUATION = 0.9
-# The share of the main text's importance that a branch needs, within its container and elsewhere.
-_INNER_SHARE, _OUTER_SHARE = 0.25, 0.8
-_LEAST_IMPORTANCE = 0.05
-
-
-class _Importance(NamedTuple):
-    content: float = 1.0
-    presentation: float = 0.0
-    n_styles: int = 0
-
-
-def extract_main_text(pages: DataFrame, *, trust_markup: bool = True, **options) -> DataFrame:
+_SLAB_BYTES, _SLAB_ELEMENTS = 1 << 20, 50_000
+_TREE = """layout long,
+    elements array<struct<
+        parent: int, node: long, tag: string, prior: double, in_article: boolean,
+        chars: int, link_chars: int
+    >>,
+    blocks array<struct<element: int, text: string>>"""
+# What a page tells about each of its nodes.
+_STYLE, _CONTENT, _LAYOUT = range(3)
+
+
+def extract_main_text(
+    pages: DataFrame, *, trust_markup: bool = True, min_pages: int = 3
+) -> DataFrame:
     """Each row's ``page_id``, ``url`` and the main ``text`` of its ``html``.
 
     Character references are decoded, white space becomes single spaces, and blocks are joined by a
     space in page order. Without ``trust_markup``, tags and class names that set parts aside are
-    not heeded. ``options`` go to ``site_style_trees``.
+    not heeded. A node on fewer than ``min_pages`` pages is not measured and counts as important.
 
     Null or empty markup gives an empty text. Pages of any length and depth are read whole. A page
-    without a host has no site to be compared with. Every row is returned, also if it is repeated
-    or has no id, and copies of a page never lose their main text.
+    without a host has no site to be compared with. Of equally good main texts the first is taken.
+    Every row is returned, also if it is repeated or has no id, and copies of a page never lose
+    their main text. An empty table gives an empty one.
     """
-    nodes = F.collect_list(F.struct("node", *_Importance._fields)).alias("nodes")
-    trees = site_style_trees(pages, **options).groupBy("host").agg(nodes)
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in arrays.text_slabs(batches, _SLAB_BYTES):
-            sites, texts = {}, []
-            for host, source, tree in zip(slab["host"].to_pylist(), slab["text"], slab["nodes"]):
-                if host not in sites:
-                    known = tree.as_py() or ()
-                    sites[host] = {row.pop("node"): _Importance(**row) for row in known}
-                texts.append(_main_text(PageTree(source.as_py()), sites[host], trust_markup))
-            yield slab.select(["page_id", "url"]).append_column("text", pa.array(texts))
-
-    rows = _with_host(pages)
-    schema = rows.select("page_id", "url", "text").schema
-    return with_group_row(rows, trees, "host", spread_by="page_id").mapInArrow(extract, schema)
+    nodes = _merged_nodes(pages)
+    own_nodes = nodes.where(F.isnotnull("layout")).select("node", "layout")
+    measured = _importances(nodes, min_pages).drop("host")
+    layouts = (
+        with_group_row(own_nodes, measured, "node", spread_by="layout")
+        .where(F.isnotnull("n_styles"))
+        .groupBy("layout")
+        .agg(F.collect_list(F.struct("node", *Importance._fields)).alias("nodes"))
+    )
+    trees = with_group_row(_page_trees(pages), layouts, "layout", spread_by="page_id")
+    blocks = F.filter("blocks", lambda block: F.col("kept")[block["element"]])
+    return trees.withColumn("kept", _kept(trust_markup)).select(
+        "page_id", "url", F.array_join(blocks["text"], " ").alias("text")
+    )
 
 
-def site_style_trees(pages: DataFrame, *, min_pages: int = 3, min_share: float = 0.02) -> DataFrame:
+def site_style_trees(pages: DataFrame, *, min_pages: int = 3) -> DataFrame:
     """Each ``host``'s nodes, with ``n_styles`` and a ``content`` and ``presentation`` importance.
 
-    An importance is 1 if every page has something else at the node, and 0 if all have the same. A
-    node on fewer than ``min_pages`` pages, or on less than ``min_share`` of its host's, is no part
-    of the site's style and counts as important. So a tree is at most ``1 / min_share`` times as
-    large as its host's average page, however many pages there are.
+    An importance is 1 if every page with the node has something else there, and 0 if all have the
+    same. Pages without the node play no part. Nodes on fewer than ``min_pages`` are left out.
     """
+    return _importances(_merged_nodes(pages), min_pages)
+
+
+def _merged_nodes(pages: DataFrame) -> DataFrame:
+    """A row with the figures of each node, and one for every ``layout`` that has the node."""
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in arrays.text_slabs(batches, _SLAB_BYTES):
-            counts = Counter(
-                (host, *feature)
-                for host, source in zip(slab["host"].to_pylist(), slab["text"].to_pylist())
-                for feature in _features(PageTree(source))
-            )
-            names = ["host", "node", "is_style", "feature", "n_pages"]
+            counts = Counter((host, *each) for host, page in _parsed(slab) for each in _features(page))
+            names = ["host", "node", "kind", "feature", "n_pages"]
             yield pa.record_batch([*zip(*counts), list(counts.values())], names)
 
-    schema = "host string, node long, is_style boolean, feature long, n_pages long"
-    n_pages, is_style = F.col("n_pages"), F.col("is_style")
+    n_pages, kind = F.col("n_pages"), F.col("kind")
 
-    def mean_log_pages(kind: Column) -> Column:
-        return F.sum(F.when(kind, n_pages * F.log(n_pages))) / F.sum(F.when(kind, n_pages))
+    def mean_log_pages(wanted: int) -> Column:
+        weight = F.when(kind == wanted, n_pages)
+        return F.sum(weight * F.log(n_pages)) / F.sum(weight)
 
-    nodes = checkpointed(
+    return checkpointed(
         _with_host(pages)
         .where(F.col("host") != "")
         .select("host", "text")
-        .mapInArrow(features, schema)
-        .groupBy("host", "node", "is_style", "feature")
+        .mapInArrow(features, "host string, node long, kind long, feature long, n_pages long")
+        .groupBy("host", "node", "kind", "feature")
         .agg(F.sum(n_pages).alias("n_pages"))
-        .groupBy("host", "node")
+        .groupBy("host", "node", F.when(kind == _LAYOUT, F.col("feature")).alias("layout"))
         .agg(
-            F.sum(F.when(is_style, n_pages)).alias("n_pages"),
-            F.count_if(is_style).alias("n_styles"),
-            mean_log_pages(is_style).alias("presentation"),
-            mean_log_pages(~is_style).alias("content"),
+            F.sum(F.when(kind == _STYLE, n_pages)).alias("n_pages"),
+            F.count_if(kind == _STYLE).alias("n_styles"),
+            mean_log_pages(_STYLE).alias("presentation"),
+            mean_log_pages(_CONTENT).alias("content"),
         )
-        .where(n_pages >= max(min_pages, 2))
     )
-    hosts = nodes.where(F.col("node") == _ROOT).select("host", n_pages.alias("host_pages"))
+
+
+def _importances(nodes: DataFrame, min_pages: int) -> DataFrame:
     # A feature on k of a node's m pages has the entropy log(k) / log(m) over those pages.
     importances = [
-        (1 - F.zeroifnull(name) / F.log(n_pages)).alias(name)
+        (1 - F.zeroifnull(name) / F.log("n_pages")).alias(name)
         for name in ("content", "presentation")
     ]
-    return (
-        nodes.join(broadcast_if_few(hosts), "host")
-        .where(n_pages >= F.col("host_pages") * min_share)
-        .select("host", "node", "n_styles", *importances)
-    )
+    measured = nodes.where(F.col("n_pages") >= max(min_pages, 2))
+    return measured.select("host", "node", "n_styles", *importances)
+
+
+def _page_trees(pages: DataFrame) -> DataFrame:
+    """Each page's ``layout``, ``elements`` and text ``blocks``."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in arrays.text_slabs(batches, _SLAB_BYTES):
+            trees = ((_layout(page), page.elements, page.blocks) for _, page in _parsed(slab))
+            columns = [pa.array(values, field.type) for values, field in zip(zip(*trees), fields)]
+            yield pa.record_batch([slab["page_id"], slab["url"], *columns], schema.names)
+
+    rows, tree = _with_host(pages), StructType.fromDDL(_TREE)
+    schema, fields = StructType([*rows.schema[:2], *tree]), to_arrow_schema(tree)
+    return rows.mapInArrow(parse, schema)
+
+
+def _kept(trust_markup: bool) -> Column:
+    """Which ``elements`` hold main text, given their ``nodes``. The text stays out of Python."""
+
+    @F.arrow_udf("array<boolean>")
+    def prune(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        batches = (pa.record_batch(list(pair), ["elements", "nodes"]) for pair in columns)
+        for slab in arrays.slabs(batches, _SLAB_ELEMENTS, lambda rows: rows[0].value_lengths()):
+            kept = []
+            for rows, nodes in zip(*map(_lists_of_tuples, slab.columns)):
+                measured = {node: Importance(*figures) for node, *figures in nodes}
+                kept.append(kept_elements([*map(Element._make, rows)], measured, trust_markup))
+            yield pa.array(kept, pa.list_(pa.bool_()))
+
+    return prune("elements", F.coalesce("nodes", F.array()))
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
@@ -130,99 +160,29 @@ def _with_host(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", host.alias("host"), text_or_empty("html").alias("text"))
 
 
-def _features(page: PageTree) -> set[tuple[int, bool, int]]:
-    """Each node of the page with its one style, and with each of its text blocks."""
-    styles = defaultdict(dict)
-    for element in page.elements:
-        styles[element.node].update(element.child_labels)
-    found = [(node, True, "|".join(labels)) for node, labels in styles.items()]
-    found += [(element.node, False, text) for element, text in page.blocks]
-    digest = xxhash.xxh3_64_intdigest
-    return {(node, is_style, digest(text.encode()) >> 1) for node, is_style, text in found}
-
-
-def _main_text(page: PageTree, site: Mapping[int, _Importance], trust_markup: bool) -> str:
-    elements, unknown = page.elements, _Importance()
-    eligible = _marked_article(_not_set_aside(elements)) if trust_markup else elements
-    nodes = {element: site.get(element.node, unknown) for element in elements}
-    # Links are part of an article's text, and a sign of navigation elsewhere.
-    prose = {
-        element: max(element.chars - (0 if element.in_article else element.link_chars), 0)
-        for element in eligible
-    }
-    # The main text is the node with most prose, where even prose that a site repeats counts a bit.
-    weights = Counter()
-    for element, chars in prose.items():
-        weights[element.node] += chars * (nodes[element].content + _LEAST_IMPORTANCE)
-    main = max(prose, key=lambda element: (weights[element.node], prose[element]))
-    if not prose[main]:
-        return ""
-
-    importance = _composite_importances(nodes, prose)
-    trunk = _with_ancestors(element for element in prose if element.node == main.node)
-    kept, inner = {None}, {main.parent if main.tag in ("p", "li") else main}
-    for element in elements:
-        if element.parent in inner or element.in_article:
-            inner.add(element)
-        is_heading = element.tag in HEADINGS and element in inner and element.parent.node != _ROOT
-        share = _INNER_SHARE if element in inner else _OUTER_SHARE
-        is_important = importance[element] >= share * (nodes[main].content + _LEAST_IMPORTANCE)
-        if element.parent in kept and (element in trunk or is_heading or is_important):
-            kept.add(element)
-    return " ".join(text for element, text in page.blocks if element in kept and element in prose)
-
-
-def _composite_importances(
-    nodes: Mapping[Element, _Importance], prose: Mapping[Element, int]
-) -> dict[Element, float]:
-    """A branch's mean content importance by characters, raised where its presentation varies."""
-    chars, content, importance = defaultdict(int), defaultdict(float), {}
-    for element, node in reversed(nodes.items()):
-        if element in prose:
-            chars[element] += element.chars
-            content[element] += prose[element] * (node.content + _LEAST_IMPORTANCE)
-        mean = content[element] / (chars[element] or 1)
-        gain = (1 - _ATTENUATION**node.n_styles) * max(node.presentation - mean, 0)
-        importance[element] = mean + gain
-        chars[element.parent] += chars[element]
-        content[element.parent] += importance[element] * chars[element]
-    return importance
-
-
-def _not_set_aside(elements: list[Element]) -> list[Element]:
-    """The elements outside hidden and aside parts. What wraps the page's article is no aside."""
-    chars = defaultdict(int)
-    for element in reversed(elements):
-        chars[element] += element.chars
-        chars[element.parent] += chars[element]
-    titled = _with_ancestors(element for element in elements if element.tag == "h1")
-    bulky = [element for element in titled if chars[element] > chars[None] / 2]
-    wrappers = _with_ancestors(element for element in elements if element.tag == "main")
-    wrappers |= _with_ancestors(each for each in bulky if each.tag in ("article", "div", "form"))
-    aside = set()
-    for element in elements:
-        is_marked = element.is_hidden or (element.is_aside and element not in wrappers)
-        if is_marked or element.parent in aside:
-            aside.add(element)
-    return [element for element in elements if element not in aside]
-
-
-def _marked_article(elements: list[Element]) -> list[Element]:
-    """The elements within ``main`` and ``article``, as far as the page has these and fills them."""
-    for tag in ("main", "article"):
-        inside = set()
-        for element in elements:
-            if element.tag == tag or element.parent in inside:
-                inside.add(element)
-        if any(element.chars for element in inside):
-            elements = [element for element in elements if element in inside]
-    return elements
-
-
-def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
-    found = set()
-    for element in elements:
-        while element and element not in found:
-            found.add(element)
-            element = element.parent
-    return found
+def _parsed(slab: pa.RecordBatch) -> Iterator[tuple[str, PageTree]]:
+    """Each page with its host, which is part of all its nodes."""
+    for host, source in zip(slab["host"].to_pylist(), slab["text"]):
+        yield host, PageTree(source.as_py(), _digest(host))
+
+
+def _features(page: PageTree) -> set[tuple[int, int, int]]:
+    """Each node of the page with its one style, with each of its text blocks, and with the layout."""
+    found = {(node, _STYLE, _digest("|".join(labels))) for node, labels in page.styles().items()}
+    found |= {(page.elements[n].node, _CONTENT, _digest(text)) for n, text in page.blocks}
+    layout = _layout(page)
+    return found | {(element.node, _LAYOUT, layout) for element in page.elements}
+
+
+def _layout(page: PageTree) -> int:
+    return sum({element.node for element in page.elements}) % 2**63
+
+
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
+
+
+def _lists_of_tuples(lists: pa.ListArray) -> Iterator[list[tuple]]:
+    fields = (field.to_numpy(zero_copy_only=False).tolist() for field in lists.flatten().flatten())
+    rows = zip(*fields)
+    return (list(islice(rows, length)) for length in lists.value_lengths().to_pylist())

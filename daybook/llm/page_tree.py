@@ -2,7 +2,8 @@
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from typing import NamedTuple
 
 import xxhash
 
@@ -18,8 +19,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)-\S*")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
+ARTICLE_TAGS = ("main", "article")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that lay a page out. Siblings among them are told apart by their order.
 _CONTAINERS = frozenset(
@@ -41,42 +43,57 @@ _ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Tags, and words in class names, ids and roles, with which pages mark what is not their article.
+# Tags and roles with which pages declare what is not their article.
 _ASIDE_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
-_ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog foot footer masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies share "
-    "sidebar signup social sponsor sponsored subscribe topbar".split()
+_ASIDE_ROLES = frozenset("banner complementary contentinfo dialog menu navigation search".split())
+# Words in class names and ids: for readers' comments, for adverts, for what a site usually repeats,
+# and those that say nothing by themselves.
+_COMMENT_WORDS = frozenset("comment comments replies".split())
+_ADVERT_WORDS = frozenset(
+    "ad ads advert advertisement advertising adverts promo sponsor sponsored".split()
 )
+_FURNITURE_WORDS = frozenset(
+    "alert banner breadcrumb breadcrumbs consent cookie cookies dialog foot footer masthead menu "
+    "modal nav navbar navigation newsletter notice pagination popup related share sidebar signup "
+    "social subscribe topbar".split()
+)
+_NEUTRAL_WORDS = frozenset(
+    "area article articles bar block body bottom box buttons container content form global icons "
+    "inline inner item items left links list main mobile page panel post posts primary reader "
+    "right secondary section site slot stories text thread top unit user widget wrap wrapper".split()
+)
+_MARKING_WORDS = _COMMENT_WORDS | _ADVERT_WORDS | _FURNITURE_WORDS
+_CODE = frozenset("code kbd samp".split())
+
+# The odds that an element holds the main text, against one that nothing marks. Comments and adverts
+# change from page to page like articles, so it takes far more text to overrule their names.
+UNMARKED, FURNITURE, CHANGING, DECLARED = 1.0, 0.1, 0.001, 0.0
 
 
-class Element:
+class Element(NamedTuple):
     """``node`` names the element's place in the tree, and is equal on pages of one layout."""
 
-    def __init__(self, parent: "Element | None", tag: str, names: list[str], is_hidden: bool):
-        self.parent, self.tag, self.is_hidden = parent, tag, is_hidden
-        self.in_article = tag in ("article", "main") or bool(parent and parent.in_article)
-        is_page_header = "header" in (tag, *names) and not self.in_article
-        self.is_aside = tag in _ASIDE_TAGS or is_page_header or not _ASIDE_WORDS.isdisjoint(names)
-        self.child_labels: dict[str, int] = {}
-        self.chars = self.link_chars = self.node = 0
-        if parent:
-            label = " ".join([tag, *names])
-            order = parent.child_labels[label] = parent.child_labels.get(label, 0) + 1
-            place = f"{label} {order}" if tag in _CONTAINERS else label
-            self.node = xxhash.xxh64_intdigest(place.encode(), parent.node) >> 1
+    parent: int
+    node: int
+    tag: str
+    prior: float
+    in_article: bool
+    chars: int
+    link_chars: int
 
 
 class PageTree:
-    """``elements`` in page order from the root, and ``blocks`` of text with their elements."""
-
-    def __init__(self, source: str):
-        self.elements = [Element(None, "body", [], False)]
-        self.blocks: list[tuple[Element, str]] = []
-        self._open, self._open_tags = self.elements[0], Counter()
-        self._pieces, self._in_link = [], False
-        parts = _MARKUP.split(source.removeprefix("﻿"))
+    """``elements`` in page order from the root, and ``blocks`` of text with their elements' numbers.
+
+    The root's node is ``site`` and its parent -1. Hidden elements and their text are left out.
+    """
+
+    def __init__(self, source: str, site: int = 0):
+        self.blocks: list[tuple[int, str]] = []
+        self._open, self._open_tags = _Open(None, 0, site, "body", UNMARKED), Counter()
+        self._shown, self._pieces = [self._open], []
+        self._in_link = self._in_code = False
+        parts = _MARKUP.split(source.removeprefix("\ufeff"))
         self._add_text(parts[0])
         for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if tag:
@@ -84,15 +101,27 @@ class PageTree:
             if text:
                 self._add_text(text)
         self._end_block()
+        self.elements = [each.finished() for each in self._shown]
+
+    def styles(self) -> dict[int, dict[str, int]]:
+        """The labels of each node's children, in the order in which they first appear."""
+        styles = defaultdict(dict)
+        for each in self._shown:
+            styles[each.node].update(each.child_labels)
+        return styles
 
     def _add_text(self, text: str) -> None:
-        self._pieces.append(html.unescape(text))
+        if "&" in text:
+            text = html.unescape(_LONG_REFERENCE.sub(_shortened, text))
+        self._pieces.append(text)
         if self._in_link:
-            self._open.link_chars += len(self._pieces[-1].strip())
+            self._open.link_chars += len(text.strip())
 
     def _add_tag(self, tag: str, attributes: str, is_end: bool) -> None:
         if tag == "a":
             self._in_link = not is_end and "href" in attributes.lower()
+        elif tag in _CODE:
+            self._in_code = not is_end
         if tag in ("br", "hr"):
             self._pieces.append(" ")
         elif is_end:
@@ -102,42 +131,89 @@ class PageTree:
             elif tag in _BLOCKS:
                 self._end_block()
         elif tag not in _IGNORED and (tag in _BLOCKS or not attributes.endswith("/")):
-            names, is_hidden = _read_attributes(attributes) if attributes else ([], False)
-            is_marked = is_hidden or tag in _ASIDE_TAGS or not _ASIDE_WORDS.isdisjoint(names)
-            if is_marked or tag in _BLOCKS:
-                self._start(tag, names, is_hidden)
-
-    def _start(self, tag: str, names: list[str], is_hidden: bool) -> None:
+            names, prior, is_hidden = self._marks(tag, attributes)
+            if is_hidden or prior < UNMARKED or tag in _BLOCKS:
+                self._start(tag, names, prior, is_hidden)
+
+    def _marks(self, tag: str, attributes: str) -> tuple[list[str], float, bool]:
+        """The words that name an element's place, its prior, and whether it is hidden."""
+        in_article = self._open.in_article
+        is_aside = tag in _ASIDE_TAGS or (tag == "header" and not in_article)
+        if not attributes:
+            return [], DECLARED if is_aside else UNMARKED, False
+        values = {key.lower(): value.strip("'\"") for key, value in _ATTRIBUTE.findall(attributes)}
+        names = list(map(_words_of, values.get("class", "").split()))
+        if own := _words_of(values.get("id", "")):
+            # The ids of headings, and of the sections of an article, are anchors named after them.
+            is_anchor = tag not in _CONTAINERS or (tag == "section" and in_article)
+            if not is_anchor or (tag == "section" and not _COMMENT_WORDS.isdisjoint(own)):
+                names.append(own)
+        if self._in_code or tag == "pre" or self._open_tags["pre"]:
+            names = []
+        priors = [_prior_of(name, in_article) for name in names]
+        if is_aside or values.get("role", "").lower() in _ASIDE_ROLES:
+            priors.append(DECLARED)
+        is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+        return [word for name in names for word in name], min(priors, default=UNMARKED), is_hidden
+
+    def _start(self, tag: str, names: list[str], prior: float, is_hidden: bool) -> None:
         self._end_block()
         while tag in _BLOCKS and (
             self._open.tag in HEADINGS or self._open.tag in ("p", *_ENDS.get(tag, ()))
         ):
             self._close()
-        self._open = Element(self._open, tag, names, is_hidden)
+        parent, label = self._open, " ".join([tag, *names])
+        order = parent.child_labels[label] = parent.child_labels.get(label, 0) + 1
+        place = f"{label} {order}" if tag in _CONTAINERS else label
+        node = xxhash.xxh64_intdigest(place.encode(), parent.node) >> 1
+        number = None if is_hidden or parent.number is None else len(self._shown)
+        self._open = _Open(parent, number, node, tag, prior)
         self._open_tags[tag] += 1
-        self.elements.append(self._open)
+        if number is not None:
+            self._shown.append(self._open)
 
     def _close(self) -> str:
         self._end_block()
-        closed, self._open, self._in_link = self._open, self._open.parent, False
+        closed, self._open = self._open, self._open.parent
+        self._in_link = self._in_code = False
         self._open_tags[closed.tag] -= 1
         return closed.tag
 
     def _end_block(self) -> None:
         if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append((self._open, text))
+            text = " ".join("".join(self._pieces).split())
+            if text and self._open.number is not None:
+                self.blocks.append((self._open.number, text))
                 self._open.chars += len(text)
             self._pieces.clear()
 
 
-def _read_attributes(attributes: str) -> tuple[list[str], bool]:
-    """The words in an element's class, id and role, and whether it is hidden."""
-    names, is_hidden = [], False
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name in ("class", "id", "role"):
-            names += map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", value)))
-        elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
-            is_hidden = True
-    return names, is_hidden
+class _Open:
+    """An element while the page is being read. A hidden one has no ``number``."""
+
+    def __init__(self, parent: "_Open | None", number: int | None, node: int, tag: str, prior: float):
+        self.parent, self.number, self.node, self.tag, self.prior = parent, number, node, tag, prior
+        self.in_article = tag in ARTICLE_TAGS or bool(parent and parent.in_article)
+        self.child_labels: dict[str, int] = {}
+        self.chars = self.link_chars = 0
+
+    def finished(self) -> Element:
+        parent, sizes = self.parent.number if self.parent else -1, (self.chars, self.link_chars)
+        return Element(parent, self.node, self.tag, self.prior, self.in_article, *sizes)
+
+
+def _words_of(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
+def _prior_of(name: list[str], in_article: bool) -> float:
+    """Only a whole name marks an element, so ``related-posts`` does and ``related-work`` doesn't."""
+    telling = set(name) - _NEUTRAL_WORDS
+    if not telling or telling - _MARKING_WORDS - (set() if in_article else {"header"}):
+        return UNMARKED
+    return CHANGING if telling & (_COMMENT_WORDS | _ADVERT_WORDS) else FURNITURE
+
+
+def _shortened(reference: re.Match) -> str:
+    """Python refuses to read thousands of digits. Eight are enough to lie beyond all code points."""
+    return f"&#0{reference[1].lstrip('0')[:8]}"

@@ -1,11 +1,15 @@
 """Main texts of made-up pages whose article is known."""
 
+import math
+from collections import Counter, defaultdict
 from random import Random
+from xml.etree import ElementTree
 
 import pytest
 
 from daybook.config import MAX_BROADCAST_ROWS
 from daybook.llm.html_extraction import extract_main_text, site_style_trees
+from daybook.llm.queries import page_texts
 from daybook.session import default_settings
 from tests.llm.corpora import by_id, frame, prose, with_odd_rows
 
@@ -39,6 +43,21 @@ SINGLE_PAGES = [
         <div><h1>Title</h1><p>A page that is wrapped in a form.</p></div></form>""",
         "Title A page that is wrapped in a form.",
     ),
+    ('<article class="post comments-open"><h2>Title</h2><p>Text.</p></article>', "Title Text."),
+    ('<nav>Menu</nav><article class="sponsored"><h2>Title</h2><p>Text.</article>', "Title Text."),
+    (
+        """<article><p>Intro.</p><section id="related-work"><p>Others did.</p></section>
+        <h2 id="social-effects">Effects</h2><section id="advertising"><h2 id="cookies">Cookies</h2>
+        </section><div class="related-posts">More</div><section id="comments">First!</section>""",
+        "Intro. Others did. Effects Cookies",
+    ),
+    (
+        """<article><pre>x = 1 <span class="hljs-comment"># set x</span></pre>
+        <p><code>y<span class="token comment">#z</span></code><span class="ad">Buy!</span>""",
+        "x = 1 # set x y#z",
+    ),
+    ('<div class="cookie-banner">We use cookies.</div><div id="comments"><p>First!</div>', ""),
+    (f"<p>a&#{'9' * 5000};b&#{'0' * 5000}233;c&#x{'f' * 5000};d&#{'0' * 5000}", "a�béc�d�"),
     ("<div>" * 20_000 + "deep", "deep"),
     ("<article>" + "<p>long" * 30_000, " ".join(["long"] * 30_000)),
 ]
@@ -86,6 +105,87 @@ def test_entropy_alone_removes_what_a_site_repeats(spark, trust_markup, max_broa
     assert [found[n][1] for n in range(30)] == expected
 
 
+def test_a_section_is_clean_however_large_the_rest_of_its_host_is(spark, tmp_path):
+    """Neither layout marks anything, so the texts are only right through the style tree."""
+    random = Random(32)
+    articles = [(prose(random, 4), [prose(random, 30), prose(random, 20)]) for _ in range(20)]
+    other = "<table><tr><td>Archive of the whole site, year by year</td><td>Entry %d</td></table>"
+    table = pages(spark, []).select("page_id", "url", "html")
+    for n_others in (100, 1100, 50_000):
+        url = f"http://site{n_others}.example/"
+        section = [(-1 - n, url, unmarked_page(*own, "Slogan")) for n, own in enumerate(articles)]
+        rest = spark.range(n_others).selectExpr("id", f"'{url}'", f"printf('{other}', id)")
+        table = table.union(spark.createDataFrame(section, table.schema)).union(rest)
+    table.coalesce(4).write.parquet(str(tmp_path / "pages.parquet"))
+    found = page_texts(spark, str(tmp_path)).toArrow().to_pydict()
+    expected = {-1 - n: " ".join([title, *texts]) for n, (title, texts) in enumerate(articles)}
+    assert found["text"] == [expected.get(n, f"Entry {n}") for n in found["page_id"]]
+    assert len(found["text"]) == 51_260
+
+
+def test_measured_importance_overrules_class_names(spark):
+    random, boilerplate = Random(33), "All rights reserved. " * 20
+    # In each layout, {0} is the article and {1} is text that changes too but is no part of it.
+    layouts = [
+        f'<div>{boilerplate}</div><div class="sidebar"><p>{{0}}</div><div class="ad">{{1}}</div>',
+        f'<div>{boilerplate}</div><div id="comments"><p>{{0}}</p></div><footer>{{1}}</footer>',
+        '<div><p>{0}</p></div><div class="sidebar"><p>{1}</div><div class="comments"><p>{1}</div>',
+    ]
+    rows, expected = [], []
+    for n in range(8):
+        for site, layout in enumerate(layouts):
+            expected.append(prose(random, 20))
+            rows.append((f"http://{site}.example/", layout.format(expected[-1], prose(random, 90))))
+        text, note, advert = (prose(random, 20) for _ in range(3))
+        boxes = {"notice": note, "share": "Share this", "promo": advert}
+        inside = "".join(f'<div class="{name}">{box}</div>' for name, box in boxes.items())
+        rows.append(("http://notes.example/", f"<article><p>{text}</p>{inside}</article>"))
+        rows.append(("http://copies.example/", f'<article>Hi</article><p class="ad">{advert}'))
+        rows.append(("http://blank.example/", f'<article></article><p class="ad">{advert}'))
+        expected += [f"{text} {note}", "Hi", ""]
+    found = by_id(extract_main_text(pages(spark, [(n, *row) for n, row in enumerate(rows)])))
+    assert [found[n][1] for n in range(len(rows))] == expected
+
+
+def test_the_first_of_two_equal_main_texts_wins(spark):
+    sources = [f'<div class="menu">one {n}</div><div class="share">two {n}</div>' for n in range(3)]
+    rows = [(n, "http://tie.example/", source) for n, source in enumerate(sources)]
+    found = extract_main_text(pages(spark, rows)).collect()
+    assert sorted(row.text for row in found) == ["one 0", "one 1", "one 2"]
+
+
+def test_style_trees_equal_those_of_merging_parsed_pages(spark):
+    random = Random(34)
+
+    def markup(depth: int) -> str:
+        tag = random.choice(["div", "div", "section", "blockquote"])
+        children = "".join(markup(depth - 1) for _ in range(random.randint(0, depth)))
+        return f"<{tag}>{random.choice(['', 'same', prose(random, 1, 'ab')])}{children}</{tag}>"
+
+    def merge(element: ElementTree.Element, path: tuple, page: int) -> None:
+        styles[path].setdefault(page, {}).update(dict.fromkeys(child.tag for child in element))
+        texts[path] |= {(page, element.text)} if element.text else set()
+        for n, child in enumerate(element):
+            order = [other.tag for other in element[:n]].count(child.tag)
+            merge(child, (*path, child.tag, order * (child.tag != "blockquote")), page)
+
+    def importance(features: list, n_pages: int) -> float:
+        entropies = [math.log(k, n_pages) for k in Counter(features).values() for _ in range(k)]
+        return round(1 - sum(entropies) / (len(entropies) or 1), 6)
+
+    rows = [(n, f"site{n % 2}", markup(3) + markup(2)) for n in range(80)]
+    styles, texts = defaultdict(dict), defaultdict(set)
+    for page, host, source in rows:
+        merge(ElementTree.fromstring(f"<body>{source}</body>"), (host,), page)
+    expected = Counter()
+    for path, of_page in styles.items():
+        if len(seen := list(map(tuple, of_page.values()))) >= 3:
+            content = importance([text for _, text in texts[path]], len(seen))
+            expected[path[0], len(set(seen)), content, importance(seen, len(seen))] += 1
+    found = site_style_trees(pages(spark, rows)).drop("node").collect()
+    assert Counter((*row[:2], round(row[2], 6), round(row[3], 6)) for row in found) == expected
+
+
 def test_a_site_of_copies_keeps_its_article(spark):
     html = "<nav>Menu</nav><article><h1>Title</h1><p>Text.</p><pre>Code</pre></article>"
     copies = pages(spark, [(n, f"http://copies.example/{n}", html) for n in range(5)])
