@@ -54,7 +54,8 @@ def encode(
     ``with_decoded`` adds what ``decode`` would, without a second Python process for each task.
 
     A null or empty text has no ids. Texts and words of any length are encoded whole, and rows
-    without an id and repeated rows like all others. Memory use follows ``slab_bytes``.
+    without an id and repeated rows like all others. An empty table gives an empty one. Memory use
+    follows ``slab_bytes``.
     """
     vocabulary = _Vocabulary(ranks)
 

@@ -37,7 +37,7 @@ def find_contamination(
 
     A null or empty text has no words, in either table. An item without an id makes hits but is not
     listed. Repeated rows count once, and a document without an id is not reported. Texts of any
-    length are scanned whole, and an empty benchmark hits nothing.
+    length are scanned whole. An empty benchmark hits nothing, and no documents give no rows.
     """
     windows = checkpointed(_benchmark_windows(benchmark, window_words))
     strings = F.concat("item_words", "item_ids")

@@ -88,7 +88,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is that language's regression value, and a tie goes to the first language by name. A
     text that is null or has no letter is ``und`` with score 0. Texts of any length are read whole,
-    and rows without an id and repeated rows are scored like all others. Nothing is shuffled.
+    and rows without an id and repeated rows are scored like all others. An empty table gives an
+    empty one. Nothing is shuffled.
     """
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,8 @@ def drop_shared_lines(
 
     A null or empty text is one empty line, and a text that loses all its lines becomes empty. A
     document counts once however often it holds a line or its row is repeated, and each repeat is
-    returned. A row without an id neither counts nor loses lines. Texts may have any length.
+    returned. A row without an id neither counts nor loses lines. Texts may have any length, and an
+    empty table gives an empty one.
     """
     dropped = _dropped_positions(docs, min_documents, min_length)
     marked = (

@@ -86,7 +86,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     toxic than not, as character offsets from 0 with the end excluded.
 
     A text without words, null included, scores 0. Texts of any length are tagged whole, and rows
-    without an id and repeated rows are scored like all others.
+    without an id and repeated rows are scored like all others. An empty table gives an empty one.
     """
     judged = docs.select(F.col("doc_id").cast("long"), _toxicity(model).alias("toxicity"))
     return judged.select("doc_id", "toxicity.*")
