@@ -11,20 +11,17 @@ row without an id is only judged for toxicity, and then encoded.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.llm.corpus import read_table
+from daybook.llm.corpus import SMALL_BATCHES, read_table
 from daybook.llm.decontamination import drop_contaminated
 from daybook.llm.exact_dedup import drop_exact_copies
 from daybook.llm.jaccard_join import drop_near_copies
 from daybook.llm.queries import encoded_and_decoded, toxicity_model
 from daybook.llm.toxicity import drop_toxic
-from daybook.session import output_folder
-
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+from daybook.session import default_settings, output_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that a model fitted to the folder's labels rejects."""
-    _use_small_batches(spark)
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
@@ -35,7 +32,6 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one of the documents that are linked by four fifths of their five-word shingles."""
-    _use_small_batches(spark)
     return drop_near_copies(docs, words=5, threshold=0.8)
 
 
@@ -46,7 +42,6 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's byte-level token ids, with a digest of the bytes that they decode to."""
-    _use_small_batches(spark)
     return encoded_and_decoded(docs)
 
 
@@ -67,17 +62,8 @@ def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataF
     """
     output = output_folder(spark, output)
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+    with default_settings(spark, SMALL_BATCHES):
+        for name, stage in STAGES:
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+            docs = spark.read.parquet(f"{output}/{name}")
     return docs
-
-
-def _use_small_batches(spark: SparkSession) -> None:
-    """Limits the text that goes to Python at once, unless the session has a limit of its own.
-
-    A task holds several copies of each batch outside the heap. The setting has to stay, because a
-    stage's result is only computed when its caller writes it.
-    """
-    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
