@@ -94,12 +94,12 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     parts = parts.withColumn("last", last_part(block_bytes))
     for n_blocks in (_BLOCKS_PER_PIECE, 1):
         number, width = F.col("number"), n_blocks * block_bytes
-        numbered = parts.withColumn("number", F.explode_outer(F.sequence(F.lit(0), last_part(width))))
+        numbers = F.explode_outer(F.sequence(F.lit(0), last_part(width)))
         cut = {
             "position": F.col("position") + number * n_blocks,
             "content": F.substring("content", number * width + 1, width),
         }
-        parts = numbered.withColumns(cut).drop("number")
+        parts = parts.withColumn("number", numbers).withColumns(cut).drop("number")
     return parts
 
 

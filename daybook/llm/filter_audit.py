@@ -118,7 +118,7 @@ def _numbered_orders(names: list[str], orders: Sequence[Sequence[str]] | None) -
 
 
 def _figures(counts_of_mask: Mapping[int, Counts], orders: list[list[int]]) -> list[np.ndarray]:
-    """A column for each figure, with a value per order and step. A mask's first count is its rows."""
+    """Each figure's values by order and step. The first of a mask's counts is that of its rows."""
     diagram = DecisionDiagram(counts_of_mask, n_bits := len(orders[0]))
     nothing, steps = (0,) * len(diagram.root.counts), []
     for order in orders:

@@ -2,9 +2,9 @@
 
 The pages of a host are merged into one tree, whose nodes are the places in their layout. What a
 site repeats at a node has low entropy, and what belongs to single pages has high entropy. That is
-measured for each node's presentation (the kinds of its children) and content (its text blocks), over
-the pages that have the node. Each page then loses the branches whose importance is low beside that
-of its main text.
+measured for each node's presentation (the kinds of its children) and content (its text blocks),
+over the pages that have the node. Each page then loses the branches whose importance is low beside
+that of its main text.
 
 Entropy cannot tell reader comments or changing adverts from an article, and a host with one page
 has none. So links and aside tags count as unimportant too. Class names are only a prior, which the
@@ -88,7 +88,9 @@ def _merged_nodes(pages: DataFrame) -> DataFrame:
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in arrays.text_slabs(batches, _SLAB_BYTES):
-            counts = Counter((host, *each) for host, page in _parsed(slab) for each in _features(page))
+            counts = Counter(
+                (host, *feature) for host, page in _parsed(slab) for feature in _features(page)
+            )
             names = ["host", "node", "kind", "feature", "n_pages"]
             yield pa.record_batch([*zip(*counts), list(counts.values())], names)
 
@@ -167,7 +169,7 @@ def _parsed(slab: pa.RecordBatch) -> Iterator[tuple[str, PageTree]]:
 
 
 def _features(page: PageTree) -> set[tuple[int, int, int]]:
-    """Each node of the page with its one style, with each of its text blocks, and with the layout."""
+    """Each node with its one style, with each of its text blocks, and with the page's layout."""
     found = {(node, _STYLE, _digest("|".join(labels))) for node, labels in page.styles().items()}
     found |= {(page.elements[n].node, _CONTENT, _digest(text)) for n, text in page.blocks}
     layout = _layout(page)

@@ -307,7 +307,7 @@ def _beside_first_block(members: DataFrame) -> DataFrame:
 
 
 def _beside_outsiders(members: DataFrame, rows_per_block: int) -> DataFrame:
-    """The tiles that can still add a link: one with a host, and a row outside the largest component.
+    """Tiles for the links still needed: those with a host and a row outside the main component.
 
     A family's blocks hold, in turn, its outer guests, outer hosts, inner hosts and inner guests. So
     each kind meets one range of blocks.

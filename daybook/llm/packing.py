@@ -116,7 +116,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 class OpenBins:
-    """At most ``limit`` bins. Bit ``n`` of the bitset says that one of them has ``n`` places free."""
+    """At most ``limit`` bins. Bit ``n`` of the bitset says that one has ``n`` places free."""
 
     def __init__(self, capacity: int, limit: int):
         self._capacity, self._room, self._n_bins = capacity, limit, 0

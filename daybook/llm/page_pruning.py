@@ -116,8 +116,8 @@ def _own_parts_of_article(elements: Sequence[Element], nodes: Sequence[Importanc
     if not named:
         return set()
     chars = _branch_sums(elements, [element.chars for element in elements])
-    own = [_unlinked(each) * node.content * bool(node.n_styles) for each, node in zip(elements, nodes)]
-    own = _branch_sums(elements, own)
+    shares = (node.content if node.n_styles else 0 for node in nodes)
+    own = _branch_sums(elements, (_unlinked(each) * share for each, share in zip(elements, shares)))
     return {n for n in named if own[n] > _OUTER_SHARE * chars[n]}
 
 

@@ -60,7 +60,8 @@ _FURNITURE_WORDS = frozenset(
 _NEUTRAL_WORDS = frozenset(
     "area article articles bar block body bottom box buttons container content form global icons "
     "inline inner item items left links list main mobile page panel post posts primary reader "
-    "right secondary section site slot stories text thread top unit user widget wrap wrapper".split()
+    "right secondary section site slot stories text thread top unit user widget wrap "
+    "wrapper".split()
 )
 _MARKING_WORDS = _COMMENT_WORDS | _ADVERT_WORDS | _FURNITURE_WORDS
 _CODE = frozenset("code kbd samp".split())
@@ -83,7 +84,7 @@ class Element(NamedTuple):
 
 
 class PageTree:
-    """``elements`` in page order from the root, and ``blocks`` of text with their elements' numbers.
+    """``elements`` in page order from the root, and text ``blocks`` with their elements' numbers.
 
     The root's node is ``site`` and its parent -1. Hidden elements and their text are left out.
     """
@@ -191,7 +192,9 @@ class PageTree:
 class _Open:
     """An element while the page is being read. A hidden one has no ``number``."""
 
-    def __init__(self, parent: "_Open | None", number: int | None, node: int, tag: str, prior: float):
+    def __init__(
+        self, parent: "_Open | None", number: int | None, node: int, tag: str, prior: float
+    ):
         self.parent, self.number, self.node, self.tag, self.prior = parent, number, node, tag, prior
         self.in_article = tag in ARTICLE_TAGS or bool(parent and parent.in_article)
         self.child_labels: dict[str, int] = {}
@@ -207,7 +210,7 @@ def _words_of(name: str) -> list[str]:
 
 
 def _prior_of(name: list[str], in_article: bool) -> float:
-    """Only a whole name marks an element, so ``related-posts`` does and ``related-work`` doesn't."""
+    """Only a whole name marks an element: ``related-posts`` does, ``related-work`` doesn't."""
     telling = set(name) - _NEUTRAL_WORDS
     if not telling or telling - _MARKING_WORDS - (set() if in_article else {"header"}):
         return UNMARKED
@@ -215,5 +218,5 @@ def _prior_of(name: list[str], in_article: bool) -> float:
 
 
 def _shortened(reference: re.Match) -> str:
-    """Python refuses to read thousands of digits. Eight are enough to lie beyond all code points."""
+    """Python refuses to read thousands of digits. Eight already lie beyond all code points."""
     return f"&#0{reference[1].lstrip('0')[:8]}"

@@ -48,7 +48,7 @@ def find_periodic_runs(docs: DataFrame, *, min_words: int = MIN_RUN_WORDS) -> Da
 
 
 def collapse_periodic_runs(docs: DataFrame, *, min_words: int = MIN_RUN_WORDS) -> DataFrame:
-    """All rows and columns of ``docs``. Texts with a run are collapsed, and the others untouched."""
+    """All rows and columns of ``docs``. Texts with a run are collapsed, others untouched."""
     found = _repetitions(min_words)
     return docs.withColumn(
         "text", F.when(F.size(found["runs"]) > 0, found["collapsed"]).otherwise(F.col("text"))
@@ -84,7 +84,7 @@ def _repetitions(min_words: int) -> Column:
 
 
 def _apart(words: np.ndarray, offsets: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Texts as one string, and their starts in it. Each has its own symbols and its own end mark."""
+    """Texts as one string, and their starts in it. Each has its own symbols and end mark."""
     texts = np.arange(len(offsets))
     own_words = arrays.row_numbers(offsets) * n_words + words
     return np.insert(own_words, offsets[1:], -texts[1:]), offsets + texts

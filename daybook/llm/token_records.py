@@ -153,7 +153,7 @@ def _masked_checksum(data: bytes) -> bytes:
 
 
 def _first_ids(texts: DataFrame, max_bytes: int) -> list[int]:
-    """The first ``doc_id`` of every file but the first, by the exact bytes up to each text's middle.
+    """The first ``doc_id`` of every later file, by the exact bytes up to each text's middle.
 
     Only sizes are shuffled. They add up within ranges of ids, and one row per range links those.
     """
@@ -178,7 +178,7 @@ def _first_ids(texts: DataFrame, max_bytes: int) -> list[int]:
 
 
 def _records_uri(spark: SparkSession, folder: str) -> str:
-    """The records' folder as PyArrow knows it, once that has found the file which Spark put there."""
+    """The records' folder as PyArrow knows it, once it has found the file that Spark wrote."""
     scheme, _, rest = SharedPath(spark, folder).uri().partition(":")
     uri = f"{'s3' if scheme == 's3a' else scheme}:{rest}"
     problem = f"PyArrow does not find {uri}/about.json. Use a file system that it is set up for."

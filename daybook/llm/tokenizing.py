@@ -128,7 +128,7 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
 
 
 def _byte_level_words(texts: pa.StringArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """As ``arrays.split_words``, but cuts only where the byte-level pattern does, and drops nothing.
+    """As ``arrays.split_words``, but drops nothing and cuts only where the pattern does.
 
     That is before a space that leads a word, before white space that follows a visible character,
     and before a stop that follows a letter or digit.

@@ -47,7 +47,7 @@ def test_the_query_on_odd_rows(spark, tmp_path):
     texts = random.choices([*ODD_TEXTS, *texts], k=150) + at_the_limits
     sources = random.choices([None, "", "web", "web", "Web"], k=len(texts))
     rows = with_odd_rows(zip(random.sample(range(-99, 99), len(texts)), texts, sources))
-    labels = {n: (random.choice([0, 1, None]), random.choice([0, 1, None])) for n in range(-60, 300)}
+    labels = {n: random.choices([0, 1, None], k=2) for n in range(-60, 300)}
     tables = {
         "documents": frame(spark, rows, "doc_id long, text string, source string"),
         "labels": frame(
@@ -86,8 +86,8 @@ def test_chosen_orders_of_many_filters_with_null_conditions(spark):
     found = audit_filters(rows, filters, F.col("counts"), orders=orders).collect()
     assert all(row.filter == row.filter_order[row.step - 1] for row in found)
     judged = [
-        (str(value % 2), {name for n, name in enumerate(names) if value and not value % (n + 3)}, [])
-        for value in range(2000)
+        (str(id_ % 2), {name for n, name in enumerate(names) if id_ and not id_ % (n + 3)}, [])
+        for id_ in range(2000)
     ]
     figures = Counter((row.part, "".join(row.filter_order), row.step, *row[4:]) for row in found)
     assert figures == applied_in_turn(judged, orders)
@@ -110,7 +110,7 @@ def test_swaps_keep_every_masks_counts_and_share_equal_nodes(counts, swaps):
     for bit in diagram.order:
         nodes = set(reached.values())
         assert len({(node.passed, node.failed) for node in nodes}) == len(nodes)
-        assert sum(node.counts[0] for node in reached.values()) == sum(n for (n,) in counts.values())
+        assert sum(node.counts[0] for node in reached.values()) == sum(map(sum, counts.values()))
         reached = {
             mask | fails << bit: branch
             for mask, node in reached.items()

@@ -1,5 +1,6 @@
 """The string kernel against sets of n-grams, and the model on held-out documents."""
 
+import zlib
 from itertools import pairwise
 from random import Random
 
@@ -9,6 +10,7 @@ from numpy.testing import assert_allclose
 
 from daybook.llm import language_id
 from daybook.llm.language_id import identify_languages, train_language_model
+from daybook.llm.queries import document_languages
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, frame, with_odd_rows
 
 # Made-up languages. The first two differ only in the order of their letters.
@@ -20,6 +22,15 @@ def speech(random: Random, language: str, n_words: int) -> str:
     return " ".join("".join(random.choices(syllables, k=3)) for _ in range(n_words))
 
 
+def plain_kernel(texts: list[str], landmarks: list[str]) -> np.ndarray:
+    def grams(text: str) -> set[str]:
+        padded = f" {''.join(c if c.isalpha() else ' ' for c in text.lower())} "
+        return {padded[i : i + n] for n in range(1, 5) for i in range(len(padded) - n + 1)}
+
+    rows, columns = list(map(grams, texts)), list(map(grams, landmarks))
+    return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in columns] for a in rows])
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     random = Random(9)
@@ -33,13 +44,42 @@ def model(spark):
 
 def test_the_kernel_counts_shared_n_grams():
     texts = ["abab", "Ba, ab!", "ÄäÖ жа", "b"]
-    padded = [f" {''.join(c if c.isalpha() else ' ' for c in text.lower())} " for text in texts]
-    sets = [{s[i : i + n] for n in range(1, 5) for i in range(len(s) - n + 1)} for s in padded]
     ((grams, offsets),) = language_id._presence(texts)
     rows = [grams[start:end] for start, end in pairwise(offsets)]
     kernel = language_id._kernel(rows, rows[:2], language_id._columns(np.union1d(*rows[:2])))
-    expected = [[len(a & b) / np.sqrt(len(a) * len(b)) for b in sets[:2]] for a in sets]
-    assert_allclose(kernel, expected)
+    assert_allclose(kernel, plain_kernel(texts, texts[:2]))
+
+
+def test_the_query_equals_ridge_regression_on_the_landmarks_kernel(spark, tmp_path, monkeypatch):
+    random, samples, training_sample = Random(35), [], language_id.training_sample
+    languages = random.choices(list(SYLLABLES), k=700)
+    texts = [speech(random, name, random.randint(2, 6)) for name in languages]
+    docs = frame(spark, zip(range(700), texts, languages), "doc_id long, text string, lang string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+
+    def recorded(*arguments):
+        samples.append(training_sample(*arguments))
+        return samples[-1]
+
+    monkeypatch.setattr(language_id, "training_sample", recorded)
+    found = sorted(document_languages(spark, str(tmp_path)).collect())
+    ((examples, labels),), held_out = samples, [zlib.crc32(b"%d" % n) % 5 == 0 for n in range(700)]
+    assert set(examples) == {text for text, is_out in zip(texts, held_out) if not is_out}
+    assert len(examples) > len(landmarks := examples[:512])
+
+    kernel, targets = plain_kernel(examples, landmarks), np.equal.outer(labels, list(SYLLABLES))
+    normal = kernel.T @ kernel + 0.01 * kernel[: len(landmarks)]
+    values = plain_kernel(texts, landmarks) @ np.linalg.lstsq(normal, kernel.T @ targets)[0]
+    predicted = [list(SYLLABLES)[best] for best in values.argmax(axis=1)]
+    assert [(row.held_out, row.lang_pred) for row in found] == list(zip(held_out, predicted))
+    assert_allclose([row.score for row in found], values.max(axis=1).clip(0, 1), atol=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    rows = [(1, "kato", "zz"), (2, "kato", "mm"), (3, "kato", "nn")]
+    docs = frame(spark, rows, "doc_id long, text string, lang string")
+    found = by_id(identify_languages(docs, train_language_model(docs)))
+    assert list(found.values()) == [("mm", pytest.approx(1 / 3, abs=0.01))] * 3
 
 
 def test_held_out_documents(spark, model):

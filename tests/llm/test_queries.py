@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from daybook.definitions import definition
 from daybook.llm import queries
-from daybook.llm.corpus import read_table
+from daybook.llm.corpus import SMALL_BATCHES, read_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_odd_rows
 from tests.tables import as_tuples, bag
 
@@ -78,6 +78,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_folder, tmp_path
         before, kept = kept, set(spark.read.parquet(str(tmp_path / name)).collect())
         assert kept < before and len(kept) > 0.8 * len(before)
     assert sorted(by_id(encoded)) == sorted(row.doc_id for row in kept)
+    assert all(spark.conf.get(name, None) is None for name in SMALL_BATCHES)
 
 
 @pytest.mark.parametrize(

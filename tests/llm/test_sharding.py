@@ -1,9 +1,13 @@
 """Shards are balanced by bytes, numbered without gaps, and the same on every run."""
 
+import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 from random import Random
 
+from xxhash import xxh64_intdigest
+
+from daybook.llm.queries import balanced_shards
 from daybook.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_odd_rows
 
@@ -34,6 +38,27 @@ def test_only_a_group_too_large_for_a_shard_is_split(spark):
     assert sorted(assign_shards(docs.repartition(5), 12).collect()) == sorted(rows)
 
 
+def test_the_query_cuts_where_sorting_all_documents_would(spark, tmp_path):
+    random = Random(36)
+    texts = [prose(random, random.randint(3, 40)) for _ in range(3000)]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(balanced_shards(spark, str(tmp_path)).collect(), key=lambda row: row[4:6])
+
+    # Spark seeds its hash with 42.
+    order = sorted(range(3000), key=lambda n: xxh64_intdigest(texts[n].encode(), 42))
+    described = [(n, len(texts[n]) + 16, zlib.crc32(texts[n].encode()), "bytes") for n in order]
+    assert [row[:4] for row in found] == described
+    bytes_before = list(accumulate((size for _, size, _, _ in described), initial=0))
+    allowed, first = max(size for _, size, _, _ in described) / 2, 0
+    for shard in range(40):
+        target = bytes_before[-1] * shard / 40
+        assert first in [n for n, size in enumerate(bytes_before) if abs(size - target) <= allowed]
+        slots = [row.slot for row in found if row.shard == shard]
+        assert slots == list(range(len(slots)))
+        first += len(slots)
+    assert first == 3000
+
+
 def test_odd_rows_are_written_with_their_columns(spark, tmp_path):
     given = with_odd_rows(enumerate([*ODD_TEXTS, "last"]))
     write_shards(documents(spark, given), str(tmp_path / "shards"), 40)

@@ -1,13 +1,14 @@
 """The field against enumerating all taggings, and the model on held-out documents."""
 
-from itertools import product
+from itertools import groupby, product
 from random import Random
 
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from daybook.llm import crf, toxicity
+from daybook.llm import crf, queries, toxicity
+from daybook.llm.corpus import read_table
 from daybook.llm.training_sample import training_sample
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, frame, prose, with_odd_rows
 
@@ -33,6 +34,70 @@ def test_forward_backward_equals_enumeration(monkeypatch, transition):
     assert_allclose(found[1:], [transitions, log_partition])
 
 
+def test_the_loss_and_its_gradient_equal_those_of_enumeration(monkeypatch):
+    random, penalty, objectives = np.random.default_rng(2), 0.1, []
+    offsets, features = np.cumsum([0, 3, 0, 1, 6, 5]), np.array([[0, 1, 2, 3], [4, 4, 5, 5]])
+    words, marked = random.integers(0, 4, offsets[-1]), random.random(offsets[-1]) < 0.5
+
+    def enumerated_loss(weights: np.ndarray) -> float:
+        *of_feature, bias, transition = weights
+        loss = penalty / 2 * weights @ weights
+        for chain, own in zip(np.split(words, offsets), np.split(marked, offsets)):
+            scores = [bias + sum(of_feature[n] for n in features[:, word]) for word in chain]
+            tags = np.array([own, *product([False, True], repeat=len(chain))], bool)
+            totals = tags @ scores + transition * (tags[:, 1:] & tags[:, :-1]).sum(axis=1)
+            loss += np.logaddexp.reduce(totals[1:]) - totals[0]
+        return loss
+
+    def slopes(weights: np.ndarray) -> list[float]:
+        steps = np.eye(len(weights)) * 1e-5
+        return [(enumerated_loss(weights + s) - enumerated_loss(weights - s)) / 2e-5 for s in steps]
+
+    def to_the_end(objective, start, scale, minimize=crf.minimize):
+        objectives.append(objective)
+        return minimize(objective, start, scale, tolerance=1e-12)
+
+    monkeypatch.setattr(crf, "minimize", to_the_end)
+    fitted = crf.fit(features, words, offsets, marked, penalty)
+    for weights in random.normal(0, 2, (3, 8)):
+        loss, gradient = objectives[0](weights)
+        assert_allclose([loss, *gradient], [enumerated_loss(weights), *slopes(weights)], atol=1e-6)
+    assert_allclose(slopes(np.hstack(fitted)), 0, atol=1e-3)
+
+
+def test_the_querys_scores_equal_those_of_a_word_by_word_pass(spark, sample_folder, monkeypatch):
+    model = queries.toxicity_model(spark, sample_folder)
+    weight_of = dict(zip(model.features.to_pylist(), model.weights.features))
+    coupling = np.array([[1, 1], [1, np.exp(model.weights.transition)]])
+
+    def potentials(word: str) -> np.ndarray:
+        names = [word, *(f"{word[:n]}-{n}" for n in (4, 5, 6))]
+        return np.exp([0, model.weights.bias + sum(weight_of.get(name, 0) for name in names)])
+
+    def messages(chain: list[np.ndarray]) -> np.ndarray:
+        passed = [np.ones(2)]
+        for own in chain[:-1]:
+            passed.append(coupling @ (passed[-1] * own) / (passed[-1] @ own))
+        return np.array(passed)
+
+    def score(text: str) -> float:
+        words = ["".join(run) for is_word, run in groupby(text.lower(), str.isalnum) if is_word]
+        if not (chain := list(map(potentials, words))):
+            return 0
+        beliefs = messages(chain) * chain * messages(chain[::-1])[::-1]
+        marginals = beliefs[:, 1] / beliefs.sum(axis=1)
+        n_toxic_words = max(marginals[marginals >= 0.1].sum(), marginals.max())
+        return 1 / (1 + np.exp(-model.curve @ [np.log1p(n_toxic_words), 1]))
+
+    monkeypatch.setattr(queries, "toxicity_model", lambda *_: model)
+    found = by_id(queries.toxicity_scores(spark, sample_folder))
+    docs = read_table(spark, sample_folder, "documents").collect()
+    expected = [score(row.text or "") for row in docs]
+    assert_allclose([found[row.doc_id][1] for row in docs], expected, atol=1e-9)
+    assert [found[row.doc_id][2] for row in docs] == [each >= 0.7 for each in expected]
+    assert min(expected) < 0.7 < max(expected)
+
+
 @pytest.fixture(scope="module")
 def labelled() -> list[tuple[int, str, int]]:
     random = Random(8)
