@@ -19,10 +19,14 @@ from daybook.sources.schemas import TIMESTAMPS, USER, VERSION_KEY
 BY_VERSION = Ordering(USER, by=["version"], codes=("profession", "profession_country_id", "stage"))
 
 
+def first_valid_day() -> Column:
+    """Version 1 counts from the day the profile was created, and any other from its save."""
+    return F.when(F.col("version") == 1, day_of("created_at")).otherwise(day_of("updated_at"))
+
+
 def validity(versions: DataFrame, run_date: date, ordering: Ordering = BY_VERSION) -> DataFrame:
-    """Each version with its interval. Version 1 counts from the day the profile was created."""
-    start = F.when(F.col("version") == 1, day_of("created_at")).otherwise(day_of("updated_at"))
-    return with_validity(versions, ordering, "updated_at", run_date, start)
+    """Each version with its interval."""
+    return with_validity(versions, ordering, "updated_at", run_date, first_valid_day())
 
 
 def version_timeline(log: DataFrame, run_date: date, *attributes: str) -> DataFrame:

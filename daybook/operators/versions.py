@@ -51,13 +51,20 @@ def with_validity(
     next row's ``changed_at``. Without one it is open, and ends on the run date. A row that is
     replaced on its first day gets a reversed range, which covers nothing.
     """
+    validity = validity_columns(changed_at, run_date, start)
+    return with_next(rows, ordering, [changed_at]).withColumns(validity).drop("next")
+
+
+def validity_columns(
+    changed_at: str, run_date: date, start: Column | None = None
+) -> dict[str, Column]:
+    """What ``with_validity`` adds, for rows that have their ``next`` one beside them."""
     replaced_on = day_of(f"next.{changed_at}")
-    validity = {
+    return {
         START: day_of(changed_at) if start is None else start,
         END: F.coalesce(F.date_sub(replaced_on, 1), F.lit(run_date)),
         IS_OPEN: replaced_on.isNull(),
     }
-    return with_next(rows, ordering, [changed_at]).withColumns(validity).drop("next")
 
 
 def advance_run_date(intervals: DataFrame, run_date: date) -> DataFrame:

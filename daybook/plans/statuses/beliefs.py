@@ -1,14 +1,13 @@
 """Stays in a status, together with the days on which they were believed.
 
-A user's history passes through a state for each day on which a delivery for them arrived. Only the
-versions next to a delivered one can fare differently in those states. So just these are worked out
-once per state, and all others once in all, however long the user's log is.
+Every version carries the range of days on which the log held it, through all the steps that lead to
+spells. A delivery cuts only the ranges of the rows beside it. So the work grows with the number
+of deliveries, and is not multiplied by the days of the feed.
 """
 
-from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.config import REFRESH_DATE
@@ -16,20 +15,19 @@ from daybook.functions.dates import day_of
 from daybook.functions.rules import DEFAULT_RULES, StatusRules
 from daybook.functions.values import PLACEHOLDERS
 from daybook.model import feed
-from daybook.model.log import BY_VERSION, validity
-from daybook.model.studies import STATUS_FACTS, STUDY_ATTRIBUTES, by_status, with_exam
-from daybook.operators.chunks import CHUNK, for_each_chunk, with_chunk, with_next, with_previous
+from daybook.model.log import BY_VERSION, first_valid_day, versions_of
+from daybook.model.studies import STUDY_ATTRIBUTES, by_status, spells, with_exam
+from daybook.operators import bitemporal
+from daybook.operators.bitemporal import KNOWN_FROM, SUPERSEDED_ON
+from daybook.operators.chunks import with_previous
 from daybook.operators.intervals import END, START
-from daybook.operators.timelines import merge_adjacent, resolve_overlaps
-from daybook.operators.versions import has_changed, latest_rows
-from daybook.session import checkpointed, output_folder
+from daybook.operators.versions import has_changed, validity_columns
+from daybook.session import broadcast_if_few, output_folder
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import TIMESTAMPS, USER, VERSION_KEY
 from daybook.sources.stored import StoredTable
 
 _VALUES = (*TIMESTAMPS, *STUDY_ATTRIBUTES)
-_STATE = ("region", "state", "user_id")
-_BY_STATE = replace(BY_VERSION, keys=_STATE)
 _SPELL = (*USER, "status", START, END)
 
 
@@ -39,8 +37,8 @@ def status_beliefs(spark: SparkSession, output: str) -> StoredTable:
 
 def spells_known_on(history: DataFrame, day: date) -> DataFrame:
     """The spells of a stored history that were believed at the end of a day."""
-    is_known = F.coalesce(F.col("known_from") <= day, F.lit(True))
-    still_holds = F.coalesce(F.col("superseded_on") > day, F.lit(True))
+    is_known = F.coalesce(F.col(KNOWN_FROM) <= day, F.lit(True))
+    still_holds = F.coalesce(F.col(SUPERSEDED_ON) > day, F.lit(True))
     return history.where(is_known & still_holds).select(*_SPELL)
 
 
@@ -59,43 +57,29 @@ def bitemporal_status_history(
     """
     inputs = Inputs(spark, source)
     deliveries = feed.usable(inputs.table("profile_feed")).select(
-        *VERSION_KEY, *_VALUES, "delivery_id", day_of("received_at").alias("received_on")
+        *VERSION_KEY, *_VALUES, "delivery_id", day_of("received_at").alias(KNOWN_FROM)
     )
-    # State 0 is the log alone, and state n begins on the user's n-th day with a delivery.
-    days = deliveries.groupBy(*USER).agg(F.sort_array(F.collect_set("received_on")).alias("days"))
-    versions = _relevant_versions(inputs.versions(*_VALUES), deliveries)
-
-    def contenders(intervals: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-        with_facts = with_exam(intervals, inputs, rules)
-        return with_facts.select(*keys, "version", START, END, *STATUS_FACTS)
-
-    settled = contenders(validity(versions, run_date).where("is_settled"), USER)
-    settled = resolve_overlaps(settled, USER, priority="version").join(days, list(USER), "left")
-    unsettled = contenders(_unsettled_intervals(versions, deliveries, days, run_date), _STATE)
-    intervals = unsettled.unionByName(_in_each_state(settled).drop("days"))
-    pieces = by_status(resolve_overlaps(intervals, _STATE, priority="version"), rules)
-
-    run = F.col("state") - F.row_number().over(Window.partitionBy(*_SPELL).orderBy("state"))
-    beliefs = (
-        merge_adjacent(pieces, _STATE, ["status"])
-        .join(days, list(USER), "left")
-        .withColumn("run", run)
-        .groupBy(*_SPELL, "run")
-        .agg(
-            F.min_by(F.get("days", F.col("state") - 1), "state").alias("known_from"),
-            F.max_by(F.get("days", F.col("state")), "state").alias("superseded_on"),
-        )
+    users = broadcast_if_few(feed.affected_users(deliveries))
+    logged = _relevant_versions(versions_of(users, inputs.versions(*_VALUES)), deliveries)
+    reports = logged.unionByName(deliveries, allowMissingColumns=True)
+    versions = bitemporal.with_belief(reports, VERSION_KEY, "delivery_id").drop("delivery_id")
+
+    paired = bitemporal.with_previous_as_believed(versions, BY_VERSION)
+    changes = paired.where(has_changed(STUDY_ATTRIBUTES, PLACEHOLDERS)).drop("previous")
+    intervals = bitemporal.with_next_as_believed(changes, BY_VERSION).withColumns(
+        validity_columns("updated_at", run_date, first_valid_day())
     )
+    pieces = by_status(with_exam(intervals, inputs, rules), rules)
+    revised = bitemporal.runs_as_believed(pieces, BY_VERSION, "status")
+
+    others = inputs.replacing(profile_versions=inputs.log.join(users, list(USER), "left_anti"))
+    unrevised = spells(others, run_date, rules).select(*_SPELL)
     table = status_beliefs(spark, output_folder(spark, output))
-    return table.read(table.write(beliefs.drop("run")))
+    return table.read(table.write(revised.unionByName(unrevised, allowMissingColumns=True)))
 
 
 def _relevant_versions(log: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The versions that are a change of studies in some state.
-
-    An anchor is a change in every state. It is settled if the next such version is an anchor too,
-    or if there is none, since its interval is then the same in all states.
-    """
+    """The logged versions that change the studies, or that a delivery could make do so."""
     delivered = deliveries.select(*VERSION_KEY, F.lit(False).alias("is_logged"))
     both = log.withColumn("is_logged", F.lit(True)).unionByName(delivered, allowMissingColumns=True)
     once = both.groupBy(*VERSION_KEY).agg(
@@ -103,38 +87,8 @@ def _relevant_versions(log: DataFrame, deliveries: DataFrame) -> DataFrame:
         (~F.min("is_logged")).alias("is_delivered"),
     )
     is_touched = F.col("is_delivered") | F.col("previous.is_delivered").eqNullSafe(True)
-    relevant = (
+    return (
         with_previous(once, BY_VERSION, [*STUDY_ATTRIBUTES, "is_delivered"])
-        .where(is_touched | has_changed(STUDY_ATTRIBUTES, PLACEHOLDERS))
-        .withColumn("is_anchor", ~is_touched)
-        .drop("previous")
-    )
-    is_settled = F.col("is_anchor") & ~F.col("next.is_anchor").eqNullSafe(False)
-    paired = with_next(checkpointed(relevant), BY_VERSION, ["is_anchor"])
-    return checkpointed(paired.withColumn("is_settled", is_settled).drop("next"))
-
-
-def _unsettled_intervals(
-    versions: DataFrame, deliveries: DataFrame, days: DataFrame, run_date: date
-) -> DataFrame:
-    """Each state's intervals of the unsettled versions. The anchor after them ends the last one."""
-    needed = with_previous(versions, BY_VERSION, ["is_settled"]).where(
-        F.col("is_logged") & (~F.col("is_settled") | ~F.col("previous.is_settled"))
-    )
-    delivered = with_chunk(deliveries, BY_VERSION)
-    rows = needed.drop("previous").unionByName(delivered, allowMissingColumns=True)
-    rows = rows.join(for_each_chunk(days, rows, BY_VERSION), BY_VERSION.chunk_keys)
-    state_day = F.get("days", F.col("state") - 1)
-    has_arrived = F.isnull("received_on") | (F.col("received_on") <= state_day)
-    known = _in_each_state(rows).where(has_arrived).drop(CHUNK, "days")
-    current = checkpointed(latest_rows(known, [*_STATE, "version"], ["delivery_id"]))
-    changes = with_previous(current, _BY_STATE, STUDY_ATTRIBUTES).where(
-        F.col("is_anchor") | has_changed(STUDY_ATTRIBUTES, PLACEHOLDERS)
+        .where(F.col("is_logged") & (is_touched | has_changed(STUDY_ATTRIBUTES, PLACEHOLDERS)))
+        .select(log.columns)
     )
-    intervals = validity(changes.drop("previous"), run_date, _BY_STATE)
-    return intervals.where(~F.col("is_settled").eqNullSafe(True))
-
-
-def _in_each_state(rows: DataFrame) -> DataFrame:
-    last_state = F.zeroifnull(F.array_size("days"))
-    return rows.withColumn("state", F.explode(F.sequence(F.lit(0), last_state)))

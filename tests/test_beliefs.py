@@ -1,11 +1,18 @@
 """The stored beliefs reproduce the spells that each day's deliveries would have given."""
 
-from datetime import datetime
+from collections import Counter, defaultdict
+from datetime import datetime, timedelta
+from itertools import groupby, pairwise
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from daybook.definitions import definition
+from daybook.operators import bitemporal
 from daybook.plans.statuses.beliefs import bitemporal_status_history, spells_known_on
+from daybook.session import checkpointed
 from tests.tables import as_tuples, bag, day, days_from, delivery, query, version, write_tables
 
 
@@ -36,3 +43,57 @@ def test_a_spell_that_vanishes_and_returns_has_two_rows(spark, tmp_path):
         ("Unknown DE", "2020-01-01", "2022-01-31", "2022-01-09", "None"),
         ("Unknown DE", "2020-01-01", "2022-01-31", "None", "2022-01-05"),
     ]
+
+
+def ranges_of(facts_by_day: list[set]) -> Counter:
+    """Each fact with every longest range of days on which it holds."""
+    days_of, ranges = defaultdict(list), Counter()
+    for number, facts in enumerate(facts_by_day):
+        for fact in facts:
+            days_of[fact].append(number)
+    for fact, days in days_of.items():
+        for _, run in groupby(enumerate(days), lambda pair: pair[1] - pair[0]):
+            run = [number for _, number in run]
+            ranges[(run[0], run[-1] + 1, *fact)] += 1
+    return ranges
+
+
+BOUNDS = st.lists(st.integers(0, 9), min_size=2, max_size=2, unique=True).map(sorted)
+
+
+@given(st.lists(st.tuples(BOUNDS, BOUNDS, st.integers(1, 2)), min_size=1, max_size=12))
+@settings(deadline=None, max_examples=300)
+def test_the_sweeps_equal_working_out_every_day(drawn):
+    rows = [[*belief, a, b - 1, rank, value] for rank, (belief, (a, b), value) in enumerate(drawn)]
+    links, runs = [], []
+    for known_on in range(10):
+        held = [n for n, row in enumerate(rows) if row[0] <= known_on < row[1]]
+        links.append(set(pairwise([-1, *held, len(rows)])) if held else set())
+        covering = [[n for n in held if rows[n][2] <= on <= rows[n][3]] for on in range(10)]
+        values = ranges_of([{(rows[max(own)][5],)} if own else set() for own in covering])
+        runs.append({(first, end - 1, value) for first, end, value in values})
+    assert Counter(bitemporal._link_sweep(rows)) == ranges_of(links)
+    assert Counter(bitemporal._run_sweep(rows)) == ranges_of(runs)
+
+
+def test_the_work_for_a_daily_saver_grows_with_the_days_of_the_feed(spark, tmp_path, monkeypatch):
+    swept, n_rows = bitemporal._swept, Counter()
+
+    def counting(packed, *arguments):
+        packed = checkpointed(packed)
+        n_rows[n_days] += packed.agg(F.sum(F.size("items"))).first()[0]
+        return swept(packed, *arguments)
+
+    monkeypatch.setattr(bitemporal, "_swept", counting)
+    for n_days in (30, 300):
+        saves = [datetime(2022, 1, 1) + timedelta(days=n) for n in range(n_days)]
+        arrivals = [
+            delivery(n, n + 2, str(saved), profession=["physician", "student"][n % 2])
+            | {"received_at": saved}
+            for n, saved in enumerate(saves)
+        ]
+        tables = {"profile_versions": [version()], "profile_feed": arrivals}
+        source = write_tables(tmp_path / str(n_days), **tables)
+        history = bitemporal_status_history(spark, source, run_date=day("2022-12-31"))
+        assert history.count() == 2 * n_days + 1
+    assert n_rows[300] <= 10 * n_rows[30]
