@@ -33,7 +33,7 @@ _OPTION_OF_TYPE = {
     date: {"type": iso_date, "metavar": "YYYY-MM-DD|today"},
     int: {"type": int},
     float: {"type": float},
-    bool: {"action": "store_true"},
+    bool: {"action": argparse.BooleanOptionalAction},
     str | None: {"metavar": "FOLDER"},
     Collection[int]: {"type": int, "nargs": "*", "metavar": "N"},
     Collection[str]: {"nargs": "*", "metavar": "NAME"},

@@ -5,7 +5,7 @@ the result in the most literal way, mostly one row per day, and the tests compar
 
 In a file, ``{{name}}`` stands for the result of another file, and ``{{name after feed}}`` for that
 result once the feed is applied and the run date has moved on. ``{{name earlier}}`` reads the
-earlier states of the accounts and lookups.
+earlier states of the accounts and lookups, and a closing ``on 2022-01-15`` sets the run date.
 """
 
 import re
@@ -14,7 +14,7 @@ from pathlib import Path
 
 from daybook.sources.schemas import EARLIER, REFERENCE_TABLES
 
-_INCLUDE = re.compile(r"\{\{(\w+)( after feed)?( earlier)?\}\}")
+_INCLUDE = re.compile(r"\{\{(\w+)( after feed)?( earlier)?(?: on ([\d-]+))?\}\}")
 _AFTER_FEED = {"version_log": "merged_log", "run_date": "refresh_date"}
 _EARLIER_TABLES = ", ".join(f"{name} AS (FROM {EARLIER}{name})" for name in REFERENCE_TABLES)
 
@@ -28,13 +28,15 @@ def has_definition(name: str) -> bool:
     return name in _files()
 
 
-def definition(name: str, after_feed: bool = False) -> str:
+def definition(name: str, after_feed: bool = False, run_date: str | None = None) -> str:
     """One self-contained query over the input tables that returns the named result."""
 
     def included(match: re.Match) -> str:
-        query = f"(\n{definition(match[1], after_feed or bool(match[2]))})"
+        query = f"(\n{definition(match[1], after_feed or bool(match[2]), match[4] or run_date)})"
         return f"(WITH {_EARLIER_TABLES} FROM {query})" if match[3] else query
 
+    if run_date and name == "run_date":
+        return f"SELECT DATE '{run_date}'"
     if after_feed and name in _AFTER_FEED:
         return definition(_AFTER_FEED[name])
     return _INCLUDE.sub(included, _files()[name].read_text(encoding="utf-8"))

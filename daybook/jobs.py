@@ -36,7 +36,9 @@ from daybook.plans.learning.job_titles import occupation_text_groups
 from daybook.plans.learning.occupation_reader import occupation_from_text
 from daybook.plans.learning.physician_switch import predict_physician_switch
 from daybook.plans.learning.segments import career_path_clusters
+from daybook.plans.maintenance.compaction import stored_table_compaction
 from daybook.plans.maintenance.daily_tables import (
+    career_rule_restatement,
     lookup_change_restatement,
     profile_daily_inferred_refresh,
     profile_daily_refresh,
@@ -46,6 +48,7 @@ from daybook.plans.maintenance.daily_tables import (
     status_daily_refresh,
 )
 from daybook.plans.maintenance.erasure import closed_account_erasure
+from daybook.plans.maintenance.schedule import scheduled_maintenance
 from daybook.plans.maintenance.version_tables import feed_upsert, validity_intervals_merge
 from daybook.plans.profiles.blanks import carry_forward_versions, profile_completeness
 from daybook.plans.profiles.edits import (
@@ -115,6 +118,9 @@ JOBS = {
         lookup_change_restatement,
         status_daily_backfill,
         closed_account_erasure,
+        career_rule_restatement,
+        scheduled_maintenance,
+        stored_table_compaction,
         feed_upsert,
         validity_intervals_merge,
         validity_intervals,

@@ -1,0 +1,56 @@
+"""The keys of erased users, which keep every later job from storing those users again."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from daybook.session import are_few, checkpointed
+from daybook.sources.inputs import Inputs
+from daybook.sources.schemas import USER
+from daybook.sources.stored import StoredTable
+
+# A stored table's notes: the last batch of erased users that it has taken in, and the commit that
+# last rewrote it without them. Only folders up to that commit can still hold their rows.
+ERASED_BATCH, CLEANED_IN = "erased_batch", "cleaned_in"
+
+
+def closed_users(earlier_accounts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The users who had an account and have none now, each once."""
+    return earlier_accounts.select(*USER).subtract(accounts.select(*USER))
+
+
+class ErasedUsers:
+    """The users erased from the tables below ``output``, in numbered batches and by key alone.
+
+    A key stays refused for good, even if an account is opened under it again.
+    """
+
+    def __init__(self, spark: SparkSession, output: str):
+        self._table = StoredTable(spark, f"{output}/erased_users")
+        self._keys_up_to: dict[int, DataFrame] = {}
+
+    def last_batch(self) -> int:
+        return self._table.last_number()
+
+    def add(self, users: DataFrame) -> None:
+        """Makes a batch of those among some distinct users who are new, if there are any."""
+        if not (new := checkpointed(self.refuse(users))).isEmpty():
+            self._table.patch(new.withColumn("batch", F.lit(self.last_batch() + 1)))
+
+    def since(self, batch: int) -> DataFrame:
+        """The users of all later batches, of which there must be one."""
+        return self._table.read().where(F.col("batch") > batch).select(*USER)
+
+    def refuse(self, rows: DataFrame) -> DataFrame:
+        """The rows that are no erased user's. A null in the key matches nobody."""
+        if not (batch := self.last_batch()):
+            return rows
+        if batch not in self._keys_up_to:
+            keys = self.since(0)
+            self._keys_up_to[batch] = F.broadcast(keys) if are_few(keys) else keys.hint("merge")
+        return rows.join(self._keys_up_to[batch], list(USER), "left_anti").select(rows.columns)
+
+    def left_out_of(self, inputs: Inputs) -> Inputs:
+        """The inputs with a log that has no erased user's versions."""
+        if not self.last_batch():
+            return inputs
+        return inputs.replacing(profile_versions=self.refuse(inputs.log))

@@ -1,6 +1,5 @@
 """Erasing the users whose accounts were closed from the stored log, feed and daily tables."""
 
-import warnings
 from collections.abc import Collection
 from datetime import date
 from functools import partial, reduce
@@ -10,9 +9,11 @@ from pyspark.sql import functions as F
 
 from daybook.config import EXCLUDED_USER_IDS, RUN_DATE
 from daybook.functions.rules import DEFAULT_RULES, StatusRules
+from daybook.plans.maintenance import version_tables
 from daybook.plans.maintenance.daily_tables import publish_pairs
-from daybook.plans.maintenance.recipes import profile_tables, status_tables
-from daybook.plans.maintenance.store import LEDGER, OPEN, REFERENCES, DailyStore
+from daybook.plans.maintenance.erased_users import CLEANED_IN, closed_users
+from daybook.plans.maintenance.recipes import DailyTable, profile_tables, status_tables
+from daybook.plans.maintenance.store import DailyStore
 from daybook.session import broadcast_if_few, output_folder, side_by_side
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import USER
@@ -22,11 +23,11 @@ _COPIED = ("profile_versions", "profile_feed")
 _ACCOUNTS = ("earlier_user_accounts", "user_accounts")
 
 
-class ErasureIncomplete(UserWarning):
+class ErasureIncomplete(RuntimeError):
     """Superseded ``folders`` from other runs may still hold erased rows, and must be deleted."""
 
     def __init__(self, folders: list[str]):
-        super().__init__("Delete these superseded folders to finish the erasure:", *folders)
+        super().__init__("Delete these superseded folders, then run the erasure again:", *folders)
         self.folders = folders
 
     def __str__(self) -> str:
@@ -49,47 +50,94 @@ def closed_account_erasure(
     """Erases users whose accounts were closed from six stored tables, and counts what was erased.
 
     The tables are copies of the log and the feed, and the four daily tables. Those that are missing
-    are first stored as of the earlier accounts. A stopped run is finished by the next one.
-
-    The job deletes the superseded folders that it wrote itself. It never deletes what other runs
-    wrote: such folders are named in an ``ErasureIncomplete`` warning, and hold the erased rows
-    until you delete them. The inputs stay as they are, so erase the users there before you publish
-    again.
+    are first stored as of the earlier accounts. The merged log, its quarantine and its validity
+    intervals are erased too if they are stored. Only the users' keys remain, so that no later
+    upsert, refresh or publication brings them back.
+
+    The job returns only once no file of these tables holds an erased row. It deletes the superseded
+    folders that it wrote itself, and if it fails, it takes back the tables that it stored and has
+    not erased yet. So a restart finishes the work. It never deletes what other runs wrote, a killed
+    one included: it raises ``ErasureIncomplete`` with those folders until you have deleted them.
     """
     inputs, store = Inputs(spark, source), DailyStore(spark, output_folder(spark, output))
-    pairs = [profile_tables(excluded_ids), status_tables(rules)]
-    daily = {table.name: table for pair in pairs for table in pair}
     inputs.require([*_COPIED, *_ACCOUNTS])
-    publish_pairs(store, pairs, inputs.as_earlier("user_accounts"), run_date, only_missing=True)
-    tables = {name: stored_copy(spark, store.folder, name) for name in _COPIED}
-    tables |= {name: store.days(table) for name, table in daily.items()}
+    earlier, erasure = inputs.as_earlier("user_accounts"), inputs.fingerprint(_ACCOUNTS)
+    closed = broadcast_if_few(closed_users(earlier.accounts, inputs.accounts))
+
+    pairs = [profile_tables(excluded_ids), status_tables(rules)]
+    reported = {name: _Target(stored_copy(spark, store.folder, name)) for name in _COPIED}
+    reported |= {table.name: _DailyTarget(store, table) for pair in pairs for table in pair}
+    others = list(map(_Target, version_tables.existing_tables(spark, store.folder)))
+    missing = [target for target in reported.values() if not target.table.exists()]
+
+    def is_erased(target: _Target) -> bool:
+        return target.table.notes().get("erasure") == erasure
 
-    earlier, current = (inputs.table(name) for name in _ACCOUNTS)
-    closed = broadcast_if_few(earlier.subtract(current).toDF(*USER))
-    erasure = inputs.fingerprint(_ACCOUNTS)
+    def erase(target: _Target) -> None:
+        if not is_erased(target):
+            target.erase(closed, {"erasure": erasure, CLEANED_IN: target.table.last_number() + 1})
 
-    def erase(name: str) -> DataFrame:
-        table, audit = tables[name], StoredTable(spark, f"{store.folder}/erasures/{name}")
+    def erase_and_count(name: str) -> DataFrame:
+        table, audit = reported[name].table, StoredTable(spark, f"{store.folder}/erasures/{name}")
         if not table.exists():
-            table.write(inputs.table(name))
+            table.write(store.erased.refuse(inputs.table(name)))
         if audit.notes().get("erasure") != erasure:
             audit.write(_counted(table.read(), closed), erasure=erasure)
-        if table.notes().get("erasure") != erasure and name in daily:
-            store.erase(daily[name], closed, erasure=erasure)
-        elif table.notes().get("erasure") != erasure:
-            rows = table.read()
-            table.write(rows.join(closed, list(USER), "anti").select(rows.columns), erasure=erasure)
+        erase(reported[name])
         figures = _with_rows_after(audit.read(), table.read())
         return figures.select(F.lit(name).alias("table_name"), "*")
 
-    figures = side_by_side(spark, *(partial(erase, name) for name in tables))
-    kinds = (LEDGER, OPEN, REFERENCES)
-    sides = [store.side_table(table, kind) for table in daily.values() for kind in kinds]
-    if remaining := [folder for table in (*tables.values(), *sides) for folder in table.purge()]:
-        warnings.warn(ErasureIncomplete(remaining), stacklevel=2)
+    try:
+        publish_pairs(store, pairs, earlier, run_date, only_missing=True)
+        figures = side_by_side(spark, *(partial(erase_and_count, name) for name in reported))
+        side_by_side(spark, *(partial(erase, target) for target in others))
+        store.erased.add(closed)
+    finally:
+        for target in missing:
+            if not is_erased(target):
+                target.take_back()
+        erased = filter(is_erased, [*reported.values(), *others])
+        remaining = [folder for target in erased for folder in target.purge()]
+    if remaining and store.erased.last_batch():
+        raise ErasureIncomplete(remaining)
     return reduce(DataFrame.union, figures)
 
 
+class _Target:
+    """A stored table to erase users from."""
+
+    def __init__(self, table: StoredTable):
+        self.table = table
+
+    def erase(self, users: DataFrame, notes: dict) -> None:
+        rows = self.table.read()
+        kept = rows.join(users, list(USER), "left_anti").select(rows.columns)
+        self.table.write(kept, **self.table.notes() | notes)
+
+    def purge(self) -> list[str]:
+        return self.table.purge(up_to=self.table.notes()[CLEANED_IN])
+
+    def take_back(self) -> None:
+        self.table.take_back()
+
+
+class _DailyTarget(_Target):
+    """A daily table, whose side tables share its fate."""
+
+    def __init__(self, store: DailyStore, daily: DailyTable):
+        super().__init__(store.days(daily))
+        self._store, self._daily = store, daily
+
+    def erase(self, users: DataFrame, notes: dict) -> None:
+        self._store.erase(self._daily, users, **notes)
+
+    def purge(self) -> list[str]:
+        return self._store.purge(self._daily)
+
+    def take_back(self) -> None:
+        self._store.take_back(self._daily)
+
+
 def _counted(rows: DataFrame, closed: DataFrame) -> DataFrame:
     marked = closed.withColumn("is_closed", F.lit(True))
     users = rows.groupBy(*USER).count().join(marked, list(USER), "left")

@@ -4,7 +4,8 @@ Beside its days, a table keeps three far smaller ones, so that no change has to
 
 - ``ledger``: ranges of days with their values, and the number of such rows that the table gained
   or lost on each of those days. Its entries add up to the stored days.
-- ``open``: the intervals that grow with the run date, with the facts of their user.
+- ``open``: the intervals that grow with the run date, with the facts of their user. They get their
+  end when they are read, so only a change of their user rewrites them.
 - ``references``: the accounts and lookup rows that the table was made from.
 """
 
@@ -22,13 +23,14 @@ from daybook.operators.intervals import END, START, clip, expand_daily, non_empt
 from daybook.operators.timelines import GAINED, coverage, difference
 from daybook.operators.versions import IS_OPEN, advance_run_date
 from daybook.plans.maintenance import references
+from daybook.plans.maintenance.erased_users import CLEANED_IN, ERASED_BATCH, ErasedUsers
 from daybook.plans.maintenance.recipes import DailyTable
 from daybook.session import broadcast_if_few, checkpointed, default_settings, side_by_side
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import USER
 from daybook.sources.stored import WRITER_SETTINGS, StoredTable
 
-LEDGER, OPEN, REFERENCES = "ledger", "open", "references"
+_SIDE_TABLES = LEDGER, OPEN, REFERENCES = "ledger", "open", "references"
 
 # Spark sizes tasks by bytes. But an interval grows into many days, and stored days compress to
 # about a byte each, so by default a few tasks would get most of the work.
@@ -56,12 +58,14 @@ class DailyStore:
 
     A change becomes visible with the one commit of its days, which names the commits of the side
     tables that go with it. It also records a stamp of the run date, parameters and inputs, by which
-    a repeated or restarted run knows that it is done.
+    a repeated or restarted run knows that it is done. No change takes in a user who is ``erased``,
+    whatever its inputs hold.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.erased = ErasedUsers(spark, folder)
         self._table_at = cache(lambda path, *by: StoredTable(spark, f"{folder}/{path}", by))
         self._shared_intervals: dict[tuple[str, Inputs], DataFrame] = {}
 
@@ -79,20 +83,23 @@ class DailyStore:
 
     def publish(self, table: DailyTable, inputs: Inputs, run_date: date) -> None:
         """Builds the whole table, unless an equal run has already finished it."""
-        run = f"publish {run_date} with {table.parameters}"
-        stamp = f"{run} from {inputs.fingerprint(table.reads)}"
-        if self.days(table).notes().get("stamp") == stamp:
+        stored, erased_batch = self.days(table).notes(), self.erased.last_batch()
+        table = table.completed_by(stored.get("settings", {}))
+        run = f"publish {run_date} with {table.parameters} after {erased_batch} erasures"
+        stamp = f"{run} and {table.settings} from {inputs.fingerprint(table.reads)}"
+        if stored.get("stamp") == stamp:
             return
+        admitted = self.erased.left_out_of(inputs)
         if (run, inputs) not in self._shared_intervals:
-            self._shared_intervals[run, inputs] = _intervals(table, inputs, run_date)
-        intervals = table.with_facts(self._shared_intervals[run, inputs], inputs)
+            self._shared_intervals[run, inputs] = _intervals(table, admitted, run_date)
+        intervals = table.with_facts(self._shared_intervals[run, inputs], admitted)
         ledger = self._rewrite(table, LEDGER, _entries(table, intervals, inputs))
         others = side_by_side(
             self.spark,
             lambda: self._rewrite(table, OPEN, intervals.where(IS_OPEN).drop(CHUNK)),
             lambda: self._store_references(table, inputs),
         )
-        notes = reduce(dict.__or__, others, ledger)
+        notes = reduce(dict.__or__, others, ledger) | {ERASED_BATCH: erased_batch}
         with default_settings(self.spark, DAY_TABLE_SETTINGS):
             self.days(table).write(
                 _day_rows(table, self._read_side(table, LEDGER, notes)),
@@ -100,46 +107,86 @@ class DailyStore:
                 stamp=stamp,
                 run_date=str(run_date),
                 parameters=table.parameters,
+                settings=table.settings,
             )
 
-    def refresh(
+    def advance(
         self,
         table: DailyTable,
         inputs: Inputs,
         users: DataFrame | None = None,
         run_date: date | None = None,
         feed_id: str = "",
-    ) -> Refresh:
+    ) -> None:
         """Brings the table up to date with ``inputs``, and to a later run date if one is given.
 
         ``users`` are those whose versions changed, and ``feed_id`` identifies that change. Users
-        whom a changed account or lookup row concerns are found here. Only all these are computed
-        from the log. Everybody else's open intervals are extended by the new days.
+        whom a changed account, lookup row or setting or an erasure concerns are found here. Only
+        all these are computed from the log. Everybody else's open intervals gain the new days.
         """
-        days = self.days(table)
-        stored = self._notes_of(table)
+        table, stored = self._as_stored(table)
         run_date = run_date or date.fromisoformat(stored["run_date"])
-        stamp = f"refresh {run_date} {feed_id} with {inputs.fingerprint(table.references)}"
-        if stored["stamp"] != stamp:
+        self.check_run_date(table, run_date)
+        notes = {
+            "stamp": f"refresh {run_date} {feed_id} with {inputs.fingerprint(table.references)}",
+            "run_date": str(run_date),
+            "settings": table.settings,
+            ERASED_BATCH: self.erased.last_batch(),
+        }
+        if stored | notes != stored:
             users = inputs.log.select(*USER).limit(0) if users is None else users
-            self._advance(table, inputs, users, run_date, stamp)
-        new = days.notes()
-        old, ledger = days.commit(new["previous"]).notes, self.side_table(table, LEDGER)
+            self._advance(table, inputs, users, stored, notes)
+
+    def refresh(
+        self,
+        table: DailyTable,
+        inputs: Inputs,
+        users: DataFrame | None = None,
+        run_date: date | None = None,
+        feed_id: str = "",
+    ) -> Refresh:
+        """Does what ``advance`` does, and returns the changes, also if they were made before."""
+        self.advance(table, inputs, users, run_date, feed_id)
+        latest = self.days(table).current()
+        return self.changes_since(table, latest.notes["previous"] or latest.number)
+
+    def restate(self, table: DailyTable, inputs: Inputs) -> Refresh:
+        """Moves the stored table to the settings of ``table``, and returns what that changed."""
+        (table, stored), days = self._as_stored(table), self.days(table)
+        if table.settings != stored["settings"]:
+            self.advance(table, inputs)
+        if number := days.notes().get("restated_in"):
+            return self.changes_since(table, number - 1, number)
+        return self.changes_since(table, days.last_number())
+
+    def changes_since(self, table: DailyTable, first: int, last: int | None = None) -> Refresh:
+        """The net changes from one commit of the days to a later one, by default the latest."""
+        days, ledger = self.days(table), self.side_table(table, LEDGER)
+        notes = [days.commit(n).notes for n in range(first, (last or days.last_number()) + 1)]
+        old, new, before = notes[0], notes[-1], self._read_side(table, LEDGER, notes[0])
+        booked = {each.get("changes") for each in notes} - {None, old.get("changes")}
+        bookings = (ledger.added_by(ledger.commit(number)) for number in booked)
+        changes = reduce(DataFrame.unionByName, bookings, before.limit(0))
         return Refresh(
             old_run_date=date.fromisoformat(old["run_date"]),
-            before=self._read_side(table, LEDGER, old),
-            changes=ledger.added_by(ledger.commit(new["changes"])),
+            before=before,
+            changes=_netted(table, changes) if len(booked) > 1 else changes,
             old_facts=self._read_side(table, OPEN, old),
             new_facts=self._read_side(table, OPEN, new),
         )
 
+    def check_run_date(self, table: DailyTable, run_date: date) -> None:
+        """Refuses to take a table back in time."""
+        if str(run_date) < (stored_for := self.days(table).current().notes["run_date"]):
+            raise ValueError(f"{table.name} is stored for {stored_for}, which is after {run_date}.")
+
     def backfill(
         self, table: DailyTable, inputs: Inputs, run_date: date, first: date, last: date
     ) -> None:
         """Rebuilds the days from ``first`` to ``last`` from the whole log, and keeps all others."""
         if first > last:
             raise ValueError(f"The range {first} to {last} is reversed.")
-        notes = self._notes_of(table)
+        (table, notes), inputs = self._as_stored(table), self.erased.left_out_of(inputs)
         intervals = table.with_facts(_intervals(table, inputs, run_date), inputs)
         changes = difference(
             clip(self._read_side(table, LEDGER, notes), first, last),
@@ -150,42 +197,67 @@ class DailyStore:
         ahead = [limits for limits in filled if max(limits[0], notes["run_date"]) <= limits[1]]
         self._apply(table, changes, dict, stamp=f"backfill {first} {last}", backfilled=ahead)
 
-    def compact(self, table: DailyTable) -> None:
-        """Folds all changes into the days and the ledger, which makes both cheaper to read."""
-        ledger = self._read_side(table, LEDGER, self._notes_of(table))
-        notes = self._rewrite(table, LEDGER, coverage(ledger, table.values, GAINED, F.col(GAINED)))
-        self._rewrite_days(table, self.days(table).read(), notes)
+    def compact(self, table: DailyTable, **notes) -> None:
+        """Folds all patches into the days and side tables, unless there is nothing to fold or note.
+
+        The days are expanded from the ledger, so that none of them has to be read or shuffled.
+        """
+        table, stored = self._as_stored(table)
+        commits = [self.side_table(table, kind).commit(stored[kind]) for kind in (LEDGER, OPEN)]
+        if not notes and all(len(c.writes) == 1 for c in (self.days(table).current(), *commits)):
+            return
+        ledger, still_open = (self._read_side(table, kind, stored) for kind in (LEDGER, OPEN))
+        notes |= self._rewrite(table, LEDGER, _netted(table, ledger))
+        notes |= self._rewrite(table, OPEN, still_open)
+        self._rewrite_days(table, _day_rows(table, self._read_side(table, LEDGER, notes)), notes)
 
     def erase(self, table: DailyTable, users: DataFrame, **notes) -> None:
         """Writes the days and the side tables anew without ``users``. No day is recomputed."""
-        stored = self._notes_of(table)
+        table, stored = self._as_stored(table)
         for kind in (LEDGER, OPEN):
             kept = self._read_side(table, kind, stored).join(users, list(USER), "left_anti")
             notes |= self._rewrite(table, kind, kept)
         accounts = users.selectExpr("'user_accounts' AS source", "region", "user_id AS id")
         known = self._read_side(table, REFERENCES, stored)
-        notes |= self._rewrite(table, REFERENCES, known.join(accounts, accounts.columns, "anti"))
+        known = known.join(accounts, accounts.columns, "left_anti").select(known.columns)
+        notes |= self._rewrite(table, REFERENCES, known)
         kept = self.days(table).read().join(users, list(USER), "left_anti")
         self._rewrite_days(table, kept, notes | {"stamp": "erase"})
 
+    def purge(self, table: DailyTable) -> list[str]:
+        """Deletes the superseded folders that this store wrote for the table and its side tables.
+
+        Returns those of other writers that are old enough to hold erased rows.
+        """
+        days = self.days(table)
+        notes, cleaned_in = days.notes(), days.notes().get(CLEANED_IN, 0)
+        cleaned = days.commit(cleaned_in).notes if cleaned_in else {}
+        folders = days.purge(up_to=cleaned_in)
+        for kind in _SIDE_TABLES:
+            side = self.side_table(table, kind)
+            folders += side.purge(side.commit(notes[kind]), up_to=cleaned.get(kind, 0))
+        return folders
+
+    def take_back(self, table: DailyTable) -> None:
+        """Undoes all that this store wrote for the table."""
+        for stored in (self.days(table), *(self.side_table(table, kind) for kind in _SIDE_TABLES)):
+            stored.take_back()
+
     def _advance(
-        self, table: DailyTable, inputs: Inputs, users: DataFrame, run_date: date, stamp: str
+        self, table: DailyTable, inputs: Inputs, users: DataFrame, old: dict, notes: dict
     ) -> None:
-        old, notes = self._notes_of(table), {"stamp": stamp, "run_date": str(run_date)}
-        if str(run_date) < old["run_date"]:
-            message = f"{table.name} is stored for {old['run_date']}, which is after {run_date}."
-            raise ValueError(message)
-        ledger, still_open = (self._read_side(table, kind, old) for kind in (LEDGER, OPEN))
+        run_date = date.fromisoformat(notes["run_date"])
         if old["references_id"] != inputs.fingerprint(table.references):
             notes |= self._store_references(table, inputs)
-            snapshots = (self._read_side(table, REFERENCES, each) for each in (old, notes))
-            changed = references.changed_rows(*snapshots)
-            users = users.union(references.users_concerned(table, changed, inputs.log, still_open))
-        users = broadcast_if_few(table.users_reached_by(users).distinct())
+        if old["settings"] != notes["settings"]:
+            notes["restated_in"] = self.days(table).last_number() + 1
+        users = self._users_reached(table, inputs, users, old, old | notes)
+        ledger, still_open = (self._read_side(table, kind, old) for kind in (LEDGER, OPEN))
 
-        rebuilt = _intervals_of(users, table, inputs, run_date)
+        rebuilt = _intervals_of(users, table, self.erased.left_out_of(inputs), run_date)
         before = ledger.join(users, list(USER), "left_semi")
         after = _entries(table, rebuilt, inputs)
+        reopened, replaced = rebuilt.where(IS_OPEN).drop(CHUNK), users
         still_open = advance_run_date(still_open.join(users, list(USER), "left_anti"), run_date)
         new_days = _unstored_days(still_open, old)
         if (moved := table.facts_moved_by(new_days)) is not None and not moved.isEmpty():
@@ -195,16 +267,32 @@ class DailyStore:
             after = after.unionByName(_with_new_facts(their_past, moved))
             still_open = _with_new_facts(still_open, moved)
             new_days = _unstored_days(still_open, old)
+            reopened = reopened.unionByName(still_open.join(moved, list(USER), "left_semi"))
+            replaced = users.unionByName(moved.select(*USER))
 
-        changes = difference(before, after, table.values)
-        now_open = still_open.unionByName(rebuilt.where(IS_OPEN).drop(CHUNK))
+        changes, side = difference(before, after, table.values), self.side_table(table, OPEN)
         self._apply(
             table,
             changes.unionByName(_entries(table, new_days, inputs)),
-            lambda: self._rewrite(table, OPEN, now_open),
+            lambda: {OPEN: side.patch(reopened, replaced, side.commit(old[OPEN])).number},
             **notes,
         )
 
+    def _users_reached(
+        self, table: DailyTable, inputs: Inputs, users: DataFrame, old: dict, new: dict
+    ) -> DataFrame:
+        """Adds to ``users`` all whose rows can differ between two states of the table's notes."""
+        facts = self._read_side(table, OPEN, old)
+        if old[REFERENCES] != new[REFERENCES]:
+            snapshots = (self._read_side(table, REFERENCES, each) for each in (old, new))
+            changed = references.changed_rows(*snapshots)
+            users = users.union(references.users_concerned(table, changed, inputs.log, facts))
+        if old["settings"] != new["settings"]:
+            users = users.union(facts.where(F.isnotnull(table.labelled_by)).select(*USER))
+        if old[ERASED_BATCH] < new[ERASED_BATCH]:
+            users = users.union(self.erased.since(old[ERASED_BATCH]))
+        return broadcast_if_few(table.users_reached_by(users).distinct())
+
     def _apply(
         self, table: DailyTable, changes: DataFrame, meanwhile: Callable[[], dict], **notes
     ) -> None:
@@ -235,11 +323,12 @@ class DailyStore:
                 previous=days.current().number,
             )
 
-    def _notes_of(self, table: DailyTable) -> dict:
+    def _as_stored(self, table: DailyTable) -> tuple[DailyTable, dict]:
+        """The table with its open settings filled in, and its notes."""
         notes = self.days(table).current().notes
         if notes["parameters"] != table.parameters:
             raise ValueError(f"{table.name} was made with {notes['parameters']}.")
-        return notes
+        return table.completed_by(notes["settings"]), notes
 
     def _read_side(self, table: DailyTable, kind: str, notes: dict) -> DataFrame:
         side = self.side_table(table, kind)
@@ -250,8 +339,10 @@ class DailyStore:
         return {kind: self.side_table(table, kind).write(rows).number}
 
     def _rewrite_days(self, table: DailyTable, rows: DataFrame, notes: dict) -> None:
+        # Earlier changes are no longer reported, since their folders may now be deleted.
+        forgotten = dict.fromkeys(("previous", "changes", "restated_in"))
         with default_settings(self.spark, DAY_TABLE_SETTINGS):
-            self.days(table).write(rows, **self.days(table).notes() | notes)
+            self.days(table).write(rows, **self.days(table).notes() | forgotten | notes)
 
     def _store_references(self, table: DailyTable, inputs: Inputs) -> dict:
         notes = {"references_id": inputs.fingerprint(table.references)}
@@ -277,6 +368,11 @@ def _entries(table: DailyTable, intervals: DataFrame, inputs: Inputs) -> DataFra
     return ranges.select(*table.values, START, END, F.lit(1).cast("long").alias(GAINED))
 
 
+def _netted(table: DailyTable, entries: DataFrame) -> DataFrame:
+    """Entries with the same sum, in which no gain meets a loss."""
+    return coverage(entries, table.values, GAINED, F.col(GAINED))
+
+
 def _unstored_days(intervals: DataFrame, notes: dict) -> DataFrame:
     """The parts of intervals after the stored run date that no backfill has written already."""
     one_day, parts = timedelta(days=1), []

@@ -9,6 +9,7 @@ out by an anti-join. ``compact`` folds the patches in, and is meant to be run no
 """
 
 import json
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
@@ -53,9 +54,19 @@ class StoredTable:
     def commit(self, number: int) -> Commit:
         return Commit(**json.loads(self._commit_file(number).read_text()))
 
+    def last_number(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last without a listing."""
+        found, step = 0, 1
+        while step:
+            if self._commit_file(found + step).exists():
+                found, step = found + step, step * 2
+            else:
+                step //= 2
+        return found
+
     def latest(self) -> Commit | None:
         """The table's current state, or None if no write has finished yet."""
-        number = self._last_number()
+        number = self.last_number()
         return self.commit(number) if number else None
 
     def current(self) -> Commit:
@@ -112,7 +123,7 @@ class StoredTable:
         base = base or self.latest()
         if base is None:
             return self.write(rows, **notes)
-        number = self._last_number() + 1
+        number = self.last_number() + 1
         name, n_withdrawn = f"{number:010d}-{uuid.uuid4().hex}", 0
         self._own_writes.add(name)
         with default_settings(rows.sparkSession, WRITER_SETTINGS):
@@ -131,26 +142,37 @@ class StoredTable:
         elif not (rows := checkpointed(rows)).isEmpty():
             self.patch(rows, rows.select(*key))
 
-    def compact(self) -> None:
+    def compact(self, **notes) -> None:
         """Rewrites the table as a single write, which makes it cheaper to read. No row changes."""
         current = self.current()
-        if len(current.writes) > 1:
-            self.patch(self.read(current), base=replace(current, writes={}))
+        if len(current.writes) > 1 or notes:
+            self.patch(self.read(current), base=replace(current, writes={}), **notes)
 
-    def purge(self) -> list[str]:
-        """Deletes the folders that this object wrote and that the latest commit does not need.
+    def purge(self, kept: Commit | None = None, up_to: float = math.inf) -> list[str]:
+        """Deletes the folders that this object wrote and that ``kept`` does not need.
 
-        Returns the unneeded folders of other writers, which it leaves for their owner to delete.
+        That is by default the latest commit. Returns the unneeded folders that other writers made
+        for commits ``up_to`` a number, which it leaves for their owner to delete.
         """
-        needed, remaining = set(self.current().writes), []
+        needed, remaining = set((kept or self.current()).writes), []
+        self._delete_own_folders(except_for=needed)
         for kind in (_ROWS, _WITHDRAWN):
-            for name in self._own_writes - needed:
-                SharedPath(self.spark, self._folder(kind, name)).delete()
             found = SharedPath(self.spark, f"{self.path}/{kind}").child_names()
-            unneeded = {child.removeprefix(f"{_WRITE}=") for child in found} - needed
-            remaining += [self._folder(kind, name) for name in sorted(unneeded)]
+            writes = {child.partition(f"{_WRITE}=")[2] for child in found} - needed - {""}
+            remaining += [self._folder(kind, n) for n in sorted(writes) if _number_of(n) <= up_to]
         return remaining
 
+    def take_back(self) -> None:
+        """Undoes what this object wrote: its commits, the latest first, and then its folders."""
+        while (latest := self.latest()) and max(latest.writes) in self._own_writes:
+            self._commit_file(latest.number).delete()
+        self._delete_own_folders(except_for=set(latest.writes if latest else ()))
+
+    def _delete_own_folders(self, except_for: set[str]) -> None:
+        for name in self._own_writes - except_for:
+            for kind in (_ROWS, _WITHDRAWN):
+                SharedPath(self.spark, self._folder(kind, name)).delete()
+
     def _read_rows(self, commit: Commit, writes: list[str]) -> DataFrame:
         rows = self._read_folders(_ROWS, writes, commit.schema)
         # Hive-style paths store empty text like null. Partition values are never null here.
@@ -168,16 +190,10 @@ class StoredTable:
     def _commit_file(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/commits/{number:010d}.json")
 
-    def _last_number(self) -> int:
-        """Commits are numbered without gaps, so a few probes find the last without a listing."""
-        found, step = 0, 1
-        while step:
-            if self._commit_file(found + step).exists():
-                found, step = found + step, step * 2
-            else:
-                step //= 2
-        return found
-
     def _publish(self, commit: Commit) -> Commit:
         self._commit_file(commit.number).create(json.dumps(asdict(commit), indent=1))
         return commit
+
+
+def _number_of(write: str) -> int:
+    return int(write.partition("-")[0])

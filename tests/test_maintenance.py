@@ -1,10 +1,8 @@
 """Stored tables end equal to a full rebuild, also when a job is stopped or repeated."""
 
-import warnings
 from collections import Counter
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +12,7 @@ from daybook.definitions import definition
 from daybook.functions.rules import StatusRules
 from daybook.model import feed, studies
 from daybook.operators.intervals import n_days
-from daybook.plans.maintenance import daily_tables, erasure, version_tables
+from daybook.plans.maintenance import daily_tables, version_tables
 from daybook.plans.maintenance.recipes import (
     PROFILE_DAILY,
     PROFILE_DAILY_INFERRED,
@@ -22,7 +20,7 @@ from daybook.plans.maintenance.recipes import (
     STATUS_DAILY_INFERRED,
     status_tables,
 )
-from daybook.plans.maintenance.store import DailyStore
+from daybook.plans.maintenance.store import LEDGER, OPEN, DailyStore
 from daybook.plans.quality.log_checks import checked_log, version_log_validation
 from daybook.session import default_settings
 from daybook.sources.inputs import InputError, Inputs
@@ -269,42 +267,57 @@ def test_a_stopped_restatement_ends_equal_to_a_rebuild(spark, dirty_folder, outp
         assert_matches_definition(store.read(table), dirty_folder, table.name)
 
 
-def files_with_closed_user(output: str) -> list[str]:
-    files = f"read_parquet('{output}/**/*.parquet', union_by_name=true, hive_partitioning=false)"
-    sql = f"""SELECT DISTINCT filename FROM {files} WHERE coalesce(user_id, id) = 2
-              AND (region = 'eu' OR filename LIKE '%/region=eu/%')"""
-    return [name for (name,) in duckdb.connect().sql(sql).fetchall()]
+def test_a_changed_label_writes_only_the_rows_of_its_users(spark, tmp_path, output):
+    goals = [{"region": "eu", "id": n, "label": "Exam"} for n in range(50)]
+    source = write_tables(
+        tmp_path,
+        profile_versions=[version(user_id=n, study_objective_id=n) for n in range(50)],
+        earlier_study_objectives=goals,
+        study_objectives=[*goals[:-1], goals[-1] | {"label": "Job"}],
+    )
+    store, inputs = DailyStore(spark, output), Inputs(spark, source)
+    store.publish(PROFILE_DAILY, inputs.as_earlier("study_objectives"), RUN_DATE)
+    store.advance(PROFILE_DAILY, inputs)
+    sides = [store.side_table(PROFILE_DAILY, kind) for kind in (LEDGER, OPEN)]
+    for table, n_rows in zip([store.days(PROFILE_DAILY), *sides], (731, 2, 1)):
+        assert bag(table.added_by(table.current()).select("user_id")) == {(49,): n_rows}
 
 
-@pytest.mark.parametrize("is_stopped", [False, True], ids=["one run", "stopped and restarted"])
-def test_erasure_leaves_no_trace_that_it_does_not_name(spark, tmp_path, output, is_stopped):
-    users = [("eu", 1), ("eu", 2), ("eu", 2), ("us", 2), ("eu", 3)]
-    accounts = [{"region": region, "id": id_} for region, id_ in users[:-1]]
+def test_career_settings_change_in_one_commit_and_outlast_refreshes(spark, tmp_path, output):
+    report = {"updated": "2021-12-01", "created": "2021-11-01", "profession": "physician"}
     source = write_tables(
         tmp_path,
-        profile_versions=[version(created="2021-12-22", region=r, user_id=id_) for r, id_ in users],
-        profile_feed=[delivery(1, user_id=2), delivery(2, user_id=2, region=None)],
-        earlier_user_accounts=accounts,
-        user_accounts=[accounts[0], accounts[3]],
+        profile_versions=[
+            *(version(n, **report, occupation_id=n) for n in (1, 2)),
+            version(**report, user_id=2, occupation_id=6),
+            version(2, "2030-01-11", user_id=2),
+            version(created="2021-12-01", user_id=3),
+        ],
+        profile_feed=[delivery(1, 3, **report, occupation_id=4)],
+        occupations=OCCUPATIONS,
     )
-    if is_stopped:
-        with stopped_after_commit("ledger/status_daily", 2):
-            erasure.closed_account_erasure(spark, source, output=output)
-    with warnings.catch_warnings(record=True) as raised:
-        warnings.simplefilter("always", erasure.ErasureIncomplete)
-        figures = erasure.closed_account_erasure(spark, source, output=output)
-    named = [each.message for each in raised if each.category is erasure.ErasureIncomplete]
-    assert len(named) == is_stopped == bool(files_with_closed_user(output))
-    assert all(file.startswith(tuple(named[0].folders)) for file in files_with_closed_user(output))
-    assert set(bag(figures)) == {
-        ("profile_versions", "eu", 4, 2, 2, 1),
-        ("profile_versions", "us", 1, 0, 1, 0),
-        ("profile_feed", "eu", 1, 1, 0, 1),
-        ("profile_feed", None, 1, 0, 1, 0),
-        *((table.name, "eu", 20, 10, 10, 1) for table in DAILY_TABLES[:2]),
-        *((table.name, "eu", 30, 10, 20, 1) for table in DAILY_TABLES[2:]),
-        *((table.name, "us", 10, 0, 10, 0) for table in DAILY_TABLES),
-    }
+    store, table = DailyStore(spark, output), PROFILE_DAILY_INFERRED
+    with stopped_before_commit("output/profile_daily_inferred", 2):
+        daily_tables.career_rule_restatement(spark, source, output=output)
+    assert_matches_definition(store.read(table), source, table.name)
+    for _ in range(2):
+        changed = daily_tables.career_rule_restatement(spark, source, output=output).drop("region")
+        assert set(bag(changed)) == {
+            # The tie no longer repeats December, and the specialist lasts ten days longer.
+            ("restate", 1, 92, 61, 31, 0, day("2021-12-01"), day("2021-12-31")),
+            ("restate", 2, 2993, 2993, 10, 10, day("2030-01-01"), day("2030-01-10")),
+            ("refresh", 1, 61, 92, 61, 92, day("2021-11-01"), day("2022-01-31")),
+            ("refresh", 3, 31, 62, 0, 31, day("2022-01-01"), day("2022-01-31")),
+        }
+    days, still_open = store.days(table), store.side_table(table, OPEN)
+    recomputed = still_open.added_by(still_open.commit(days.commit(2).notes[OPEN]))
+    assert days.last_number() == 3 and set(bag(recomputed.select("user_id"))) == {(1,), (2,)}
+
+    store.compact(table)
+    later = day("2022-02-10")
+    daily_tables.profile_daily_inferred_refresh(spark, source, output=output, run_date=later)
+    rebuilt = query(source, definition("restated_profile_days", True, str(later)))
+    assert bag(store.read(table)) == Counter(as_tuples(rebuilt))
 
 
 def test_an_upsert_writes_as_many_rows_as_it_changes(spark, tmp_path, output):

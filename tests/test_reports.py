@@ -398,3 +398,60 @@ def test_event_states_by_other_keys_orders_and_values(spark, other_logs):
     assert states(order=["ts"], run_date=day("2024-01-30")) == [*viewed, (1, 30, "sale", 30)]
     by_type = states(keys=["event_type"], tracked=["user_id"])
     assert by_type[-2:] == [("view", 30, 1, 28), ("view", 31, 2, 31)]
+
+
+def test_time_to_physician_counts_students_for_as_long_as_they_were_seen(run):
+    def career(user_id: int, entered: str, converted: str | None = None) -> list[dict]:
+        later = [version(2, converted, user_id=user_id, profession="physician")]
+        return [version(1, entered, user_id=user_id), *later[: bool(converted)]]
+
+    # User 3 is seen for 15 days. User 5 converts on the day of entry, which does not count.
+    log = career(1, "2021-01-01", "2021-01-11") + career(2, "2021-03-01", "2021-03-21")
+    log += career(3, "2021-12-16") + career(4, "2021-12-11", "2022-01-05")
+    log += career(5, "2021-06-01", "2021-06-01 12:00") + career(6, None, "2021-01-01")
+    assert listed(run(jobs.time_to_physician, log)) == [(10, 5, 1, 0.8), (20, 3, 1, 0.5333)]
+
+
+def test_a_restatement_lists_whom_a_label_an_exam_or_an_account_reaches(run):
+    december = {"created": "2021-12-01"}
+    log = [
+        version(**december, aspired_speciality_id=0),
+        version(2, "2021-12-11", aspired_speciality_id=1),
+        version(**december, user_id=2, exam_id=3),
+        version(**december, user_id=3),
+    ]
+    accounts = [{"region": "eu", "id": id_} for id_ in (1, 2, 3)]
+    restated = run(
+        jobs.lookup_change_restatement,
+        log,
+        user_accounts=accounts[:2] * 2,
+        earlier_user_accounts=accounts,
+        earlier_specialities=[SPECIALITIES[0] | {"name": "eye"}, SPECIALITIES[1]],
+        earlier_exams=[*EXAMS[:2], EXAMS[2] | {"year": "2023"}],
+        earlier_occupations=OCCUPATIONS,
+    )
+    relabelled = (1, 31, 31, 10, 10, "2021-12-01", "2021-12-10")
+    moved = (2, 31, 31, 31, 31, "2021-12-01", "2021-12-31")
+    closed = (3, 31, 0, 31, 0, "2021-12-01", "2021-12-31")
+    assert listed(restated) == [
+        ("profile_daily", *relabelled),
+        ("profile_daily", *closed),
+        ("profile_daily_inferred", *relabelled),
+        ("profile_daily_inferred", *closed),
+        ("status_daily", *moved),
+        ("status_daily_inferred", *moved),
+    ]
+
+
+def test_a_refresh_counts_changed_days_by_inferred_occupation(run):
+    # The winter of 2021 is the fourteenth semester, and a late version makes the user a physician.
+    refreshed = run(
+        jobs.status_daily_inferred_refresh,
+        [version(created="2021-12-01", exam_id=1)],
+        exams=[{"region": "eu", "id": 1, "year": "2020", "month": "1"}],
+        profile_feed=[delivery(1, 2, "2021-12-22", exam_id=1, profession="physician")],
+    )
+    assert listed(refreshed) == [
+        (1, None, 0, 41, 0, 41, "2021-12-22", "2022-01-31"),
+        (1, "DOCTOR T1", 31, 21, 10, 0, "2021-12-22", "2021-12-31"),
+    ]

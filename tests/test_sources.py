@@ -166,3 +166,12 @@ def test_purging_deletes_only_the_writers_own_folders(spark, tmp_path):
     assert table.purge() == [f"{tmp_path}/data/write_id={of_another_run}"]
     left = {folder.name.removeprefix("write_id=") for folder in (tmp_path / "data").iterdir()}
     assert left == {of_another_run, current}
+
+
+def test_taking_back_undoes_only_the_writers_own_commits(spark, tmp_path):
+    StoredTable(spark, str(tmp_path)).write(spark.range(1))
+    files, table = sorted(tmp_path.rglob("*.*")), StoredTable(spark, str(tmp_path))
+    table.put(spark.range(2), ["id"])
+    table.compact()
+    table.take_back()
+    assert table.read().count() == 1 and sorted(tmp_path.rglob("*.*")) == files
