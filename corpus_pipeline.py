@@ -22,6 +22,7 @@ from daybook.session import default_settings, output_folder
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that a model fitted to the folder's labels rejects."""
+    _use_small_batches(spark)
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
@@ -32,7 +33,8 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one of the documents that are linked by four fifths of their five-word shingles."""
-    return drop_near_copies(docs, words=5, threshold=0.8)
+    with default_settings(spark, SMALL_BATCHES):
+        return drop_near_copies(docs, words=5, threshold=0.8)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,6 +44,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's byte-level token ids, with a digest of the bytes that they decode to."""
+    _use_small_batches(spark)
     return encoded_and_decoded(docs)
 
 
@@ -59,6 +62,7 @@ def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataF
 
     Each result is written as Parquet below ``output`` and read from there by the next stage, so a
     lost executor never repeats an earlier stage. The default is a new folder in the shared one.
+    The session's settings are left as they were.
     """
     output = output_folder(spark, output)
     docs = read_table(spark, sf_dir, "documents")
@@ -67,3 +71,14 @@ def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataF
             stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
             docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Limits the text that goes to Python at once, unless ``run`` or the session has a limit.
+
+    A stage that is called by itself has to leave the setting behind, because its result is only
+    computed when its caller writes it.
+    """
+    for name, value in SMALL_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
