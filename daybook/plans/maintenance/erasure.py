@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from daybook.config import EXCLUDED_USER_IDS, RUN_DATE
 from daybook.functions.rules import DEFAULT_RULES, StatusRules
-from daybook.plans.maintenance import version_tables
 from daybook.plans.maintenance.daily_tables import publish_pairs
-from daybook.plans.maintenance.erased_users import CLEANED_IN, closed_users
 from daybook.plans.maintenance.recipes import DailyTable, profile_tables, status_tables
 from daybook.plans.maintenance.store import DailyStore
+from daybook.plans.maintenance.version_tables import interval_changes
 from daybook.session import broadcast_if_few, output_folder, side_by_side
+from daybook.sources.erased_users import CLEANED_IN, closed_users
+from daybook.sources.files import SharedPath
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import USER
 from daybook.sources.stored import StoredTable
@@ -50,9 +51,9 @@ def closed_account_erasure(
     """Erases users whose accounts were closed from six stored tables, and counts what was erased.
 
     The tables are copies of the log and the feed, and the four daily tables. Those that are missing
-    are first stored as of the earlier accounts. The merged log, its quarantine and its validity
-    intervals are erased too if they are stored. Only the users' keys remain, so that no later
-    upsert, refresh or publication brings them back.
+    are first stored as of the earlier accounts. Every other table with rows of users that a job
+    keeps below ``output`` is erased too, but not reported. Only the users' keys remain, so that no
+    later job stores them again.
 
     The job returns only once no file of these tables holds an erased row. It deletes the superseded
     folders that it wrote itself, and if it fails, it takes back the tables that it stored and has
@@ -61,17 +62,19 @@ def closed_account_erasure(
     """
     inputs, store = Inputs(spark, source), DailyStore(spark, output_folder(spark, output))
     inputs.require([*_COPIED, *_ACCOUNTS])
-    earlier, erasure = inputs.as_earlier("user_accounts"), inputs.fingerprint(_ACCOUNTS)
+    earlier = inputs.as_earlier("user_accounts")
     closed = broadcast_if_few(closed_users(earlier.accounts, inputs.accounts))
+    n_closed, erasure = closed.agg(F.count("*"), F.bit_xor(F.xxhash64(*USER))).first()
 
     pairs = [profile_tables(excluded_ids), status_tables(rules)]
     reported = {name: _Target(stored_copy(spark, store.folder, name)) for name in _COPIED}
     reported |= {table.name: _DailyTarget(store, table) for pair in pairs for table in pair}
-    others = list(map(_Target, version_tables.existing_tables(spark, store.folder)))
+    others = _other_tables_of_users(store, {target.table.path for target in reported.values()})
     missing = [target for target in reported.values() if not target.table.exists()]
 
     def is_erased(target: _Target) -> bool:
-        return target.table.notes().get("erasure") == erasure
+        latest = target.table.latest()
+        return bool(latest) and (not n_closed or latest.notes.get("erasure") == erasure)
 
     def erase(target: _Target) -> None:
         if not is_erased(target):
@@ -81,7 +84,7 @@ def closed_account_erasure(
         table, audit = reported[name].table, StoredTable(spark, f"{store.folder}/erasures/{name}")
         if not table.exists():
             table.write(store.erased.refuse(inputs.table(name)))
-        if audit.notes().get("erasure") != erasure:
+        if not n_closed or audit.notes().get("erasure") != erasure:
             audit.write(_counted(table.read(), closed), erasure=erasure)
         erase(reported[name])
         figures = _with_rows_after(audit.read(), table.read())
@@ -98,7 +101,7 @@ def closed_account_erasure(
                 target.take_back()
         erased = filter(is_erased, [*reported.values(), *others])
         remaining = [folder for target in erased for folder in target.purge()]
-    if remaining and store.erased.last_batch():
+    if remaining:
         raise ErasureIncomplete(remaining)
     return reduce(DataFrame.union, figures)
 
@@ -112,10 +115,10 @@ class _Target:
     def erase(self, users: DataFrame, notes: dict) -> None:
         rows = self.table.read()
         kept = rows.join(users, list(USER), "left_anti").select(rows.columns)
-        self.table.write(kept, **self.table.notes() | notes)
+        self.table.rewrite(kept, **notes)
 
     def purge(self) -> list[str]:
-        return self.table.purge(up_to=self.table.notes()[CLEANED_IN])
+        return self.table.purge(up_to=self.table.notes().get(CLEANED_IN, 0))
 
     def take_back(self) -> None:
         self.table.take_back()
@@ -138,6 +141,14 @@ class _DailyTarget(_Target):
         self._store.take_back(self._daily)
 
 
+def _other_tables_of_users(store: DailyStore, known_paths: set[str]) -> list[_Target]:
+    names = SharedPath(store.spark, store.folder).child_names()
+    paths = {f"{store.folder}/{name}" for name in names} - known_paths - {store.erased.path}
+    tables = [StoredTable(store.spark, path) for path in sorted(paths)]
+    tables.append(interval_changes(store.spark, store.folder))
+    return [_Target(t) for t in tables if t.exists() and set(USER) <= set(t.read().columns)]
+
+
 def _counted(rows: DataFrame, closed: DataFrame) -> DataFrame:
     marked = closed.withColumn("is_closed", F.lit(True))
     users = rows.groupBy(*USER).count().join(marked, list(USER), "left")

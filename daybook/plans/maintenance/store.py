@@ -23,9 +23,9 @@ from daybook.operators.intervals import END, START, clip, expand_daily, non_empt
 from daybook.operators.timelines import GAINED, coverage, difference
 from daybook.operators.versions import IS_OPEN, advance_run_date
 from daybook.plans.maintenance import references
-from daybook.plans.maintenance.erased_users import CLEANED_IN, ERASED_BATCH, ErasedUsers
 from daybook.plans.maintenance.recipes import DailyTable
 from daybook.session import broadcast_if_few, checkpointed, default_settings, side_by_side
+from daybook.sources.erased_users import CLEANED_IN, ERASED_BATCH, ErasedUsers
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import USER
 from daybook.sources.stored import WRITER_SETTINGS, StoredTable
@@ -133,7 +133,7 @@ class DailyStore:
             "settings": table.settings,
             ERASED_BATCH: self.erased.last_batch(),
         }
-        if stored | notes != stored:
+        if not notes.items() <= stored.items():
             users = inputs.log.select(*USER).limit(0) if users is None else users
             self._advance(table, inputs, users, stored, notes)
 
@@ -252,13 +252,14 @@ class DailyStore:
         if old["settings"] != notes["settings"]:
             notes["restated_in"] = self.days(table).last_number() + 1
         users = self._users_reached(table, inputs, users, old, old | notes)
-        ledger, still_open = (self._read_side(table, kind, old) for kind in (LEDGER, OPEN))
+        ledger, was_open = (self._read_side(table, kind, old) for kind in (LEDGER, OPEN))
 
         rebuilt = _intervals_of(users, table, self.erased.left_out_of(inputs), run_date)
         before = ledger.join(users, list(USER), "left_semi")
         after = _entries(table, rebuilt, inputs)
-        reopened, replaced = rebuilt.where(IS_OPEN).drop(CHUNK), users
-        still_open = advance_run_date(still_open.join(users, list(USER), "left_anti"), run_date)
+        reopened = rebuilt.where(IS_OPEN).drop(CHUNK)
+        replaced = was_open.select(*USER).join(users, list(USER), "left_semi").distinct()
+        still_open = advance_run_date(was_open.join(users, list(USER), "left_anti"), run_date)
         new_days = _unstored_days(still_open, old)
         if (moved := table.facts_moved_by(new_days)) is not None and not moved.isEmpty():
             moved = broadcast_if_few(moved)
@@ -342,7 +343,7 @@ class DailyStore:
         # Earlier changes are no longer reported, since their folders may now be deleted.
         forgotten = dict.fromkeys(("previous", "changes", "restated_in"))
         with default_settings(self.spark, DAY_TABLE_SETTINGS):
-            self.days(table).write(rows, **self.days(table).notes() | forgotten | notes)
+            self.days(table).rewrite(rows, **forgotten | notes)
 
     def _store_references(self, table: DailyTable, inputs: Inputs) -> dict:
         notes = {"references_id": inputs.fingerprint(table.references)}

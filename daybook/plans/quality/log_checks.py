@@ -16,6 +16,7 @@ from daybook.operators.disorder import out_of_order_rows
 from daybook.operators.intervals import n_days
 from daybook.operators.timelines import coverage
 from daybook.session import output_folder
+from daybook.sources.erased_users import ErasedUsers
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import TIMESTAMPS, USER, VERSION_COLUMNS, VERSION_KEY
 from daybook.sources.stored import StoredTable
@@ -37,11 +38,12 @@ def version_log_validation(
     A version that is merely repeated goes to the clean log, once. Both parts come from a single
     write, so together they always hold each version exactly once.
     """
-    versions = Inputs(spark, source).log.groupBy(*VERSION_COLUMNS)
-    versions = versions.agg(F.count("*").alias("n_copies"))
+    output = output_folder(spark, output)
+    log = ErasedUsers(spark, output).refuse(Inputs(spark, source).log)
+    versions = log.groupBy(*VERSION_COLUMNS).agg(F.count("*").alias("n_copies"))
     broken = [F.when(is_broken, rule) for rule, is_broken in _rules(run_date).items()]
     is_clean = F.size(F.array_remove("rules", _HARMLESS_RULE)) == 0
-    table = checked_log(spark, output_folder(spark, output))
+    table = checked_log(spark, output)
     table.write(
         with_previous(with_chunk(versions, BY_VERSION), BY_VERSION, ["updated_at"])
         .select(*versions.columns, F.array_compact(F.array(*broken)).alias("rules"))

@@ -23,6 +23,7 @@ from daybook.operators.chunks import with_previous
 from daybook.operators.intervals import END, START
 from daybook.operators.versions import has_changed, validity_columns
 from daybook.session import broadcast_if_few, output_folder
+from daybook.sources.erased_users import ErasedUsers
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import TIMESTAMPS, USER, VERSION_KEY
 from daybook.sources.stored import StoredTable
@@ -55,7 +56,8 @@ def bitemporal_status_history(
     ``known_from`` is null for what the log alone says, and ``superseded_on`` for what still holds.
     All states share one run date, so only deliveries change a belief, never the passing of time.
     """
-    inputs = Inputs(spark, source)
+    output = output_folder(spark, output)
+    inputs, erased = Inputs(spark, source), ErasedUsers(spark, output)
     deliveries = feed.usable(inputs.table("profile_feed")).select(
         *VERSION_KEY, *_VALUES, "delivery_id", day_of("received_at").alias(KNOWN_FROM)
     )
@@ -74,8 +76,9 @@ def bitemporal_status_history(
 
     others = inputs.replacing(profile_versions=inputs.log.join(users, list(USER), "left_anti"))
     unrevised = spells(others, run_date, rules).select(*_SPELL)
-    table = status_beliefs(spark, output_folder(spark, output))
-    return table.read(table.write(revised.unionByName(unrevised, allowMissingColumns=True)))
+    beliefs = erased.refuse(revised.unionByName(unrevised, allowMissingColumns=True))
+    table = status_beliefs(spark, output)
+    return table.read(table.write(beliefs))
 
 
 def _relevant_versions(log: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from daybook.sources.stored import StoredTable
 # A stored table's notes: the last batch of erased users that it has taken in, and the commit that
 # last rewrote it without them. Only folders up to that commit can still hold their rows.
 ERASED_BATCH, CLEANED_IN = "erased_batch", "cleaned_in"
+_CLEANED_BATCH = "cleaned_batch"
 
 
 def closed_users(earlier_accounts: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -25,7 +26,8 @@ class ErasedUsers:
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self._table = StoredTable(spark, f"{output}/erased_users")
+        self.path = f"{output}/erased_users"
+        self._table = StoredTable(spark, self.path)
         self._keys_up_to: dict[int, DataFrame] = {}
 
     def last_batch(self) -> int:
@@ -49,6 +51,12 @@ class ErasedUsers:
             self._keys_up_to[batch] = F.broadcast(keys) if are_few(keys) else keys.hint("merge")
         return rows.join(self._keys_up_to[batch], list(USER), "left_anti").select(rows.columns)
 
+    def cleaning_notes(self, table: StoredTable) -> dict:
+        """The notes for a rewrite of the table without these users. Empty if it has had one."""
+        if table.notes().get(_CLEANED_BATCH, 0) == self.last_batch():
+            return {}
+        return {_CLEANED_BATCH: self.last_batch(), CLEANED_IN: table.last_number() + 1}
+
     def left_out_of(self, inputs: Inputs) -> Inputs:
         """The inputs with a log that has no erased user's versions."""
         if not self.last_batch():

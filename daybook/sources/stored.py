@@ -108,6 +108,11 @@ class StoredTable:
         empty = Commit(0, rows.schema.jsonValue(), self.partition_by, {}, None, {})
         return self.patch(rows, base=empty, **notes)
 
+    def rewrite(self, rows: DataFrame, **notes) -> Commit:
+        """As ``write``, but a table that exists keeps its layout and its other notes."""
+        latest = self.latest()
+        return self.patch(rows, base=latest and replace(latest, writes={}), **notes)
+
     def patch(
         self,
         rows: DataFrame,
@@ -144,9 +149,8 @@ class StoredTable:
 
     def compact(self, **notes) -> None:
         """Rewrites the table as a single write, which makes it cheaper to read. No row changes."""
-        current = self.current()
-        if len(current.writes) > 1 or notes:
-            self.patch(self.read(current), base=replace(current, writes={}), **notes)
+        if len(self.current().writes) > 1 or notes:
+            self.rewrite(self.read(), **notes)
 
     def purge(self, kept: Commit | None = None, up_to: float = math.inf) -> list[str]:
         """Deletes the folders that this object wrote and that ``kept`` does not need.

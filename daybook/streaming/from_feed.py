@@ -14,6 +14,7 @@ from daybook.model.studies import STUDY_ATTRIBUTES, STUDY_INTERVAL_COLUMNS, stud
 from daybook.operators.versions import IS_OPEN, advance_run_date, newer_rows
 from daybook.plans.maintenance.version_tables import set_aside_rejects
 from daybook.session import checkpointed, output_folder
+from daybook.sources.erased_users import ErasedUsers
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import ATTRIBUTES, TIMESTAMPS, USER, VERSION_KEY
 from daybook.sources.stored import StoredTable
@@ -28,7 +29,8 @@ def current_profiles(inputs: Inputs, output: str) -> StoredTable:
     """The stored table of each user's highest version, made from the log if it is missing."""
     profiles = StoredTable(inputs.spark, f"{output}/current_profiles")
     if not profiles.exists():
-        from_log = current_versions(inputs.log.select(*_PROFILE))
+        log = ErasedUsers(inputs.spark, output).refuse(inputs.log)
+        from_log = current_versions(log.select(*_PROFILE))
         profiles.write(from_log.withColumn("delivery_id", F.lit(None).cast("long")))
     return profiles
 
@@ -49,6 +51,7 @@ def stream_current_profile(
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         set_aside_rejects(batch, output)
+        batch = ErasedUsers(spark, output).refuse(batch)
         arrived = feed.usable(batch).select(*_PROFILE, "delivery_id")
         newer = newer_rows(arrived, profiles.read(), USER, ["version", "delivery_id"])
         profiles.put(newer.drop("replaced"), USER)
@@ -75,16 +78,19 @@ def stream_study_intervals(
     inputs, output = Inputs(spark, source), output_folder(spark, output)
     versions = StoredTable(spark, f"{output}/study_versions")
     intervals = StoredTable(spark, f"{output}/study_intervals")
+    erased = ErasedUsers(spark, output)
 
     def intervals_of(log: DataFrame) -> DataFrame:
         return study_changes(log, run_date).select(*STUDY_INTERVAL_COLUMNS, IS_OPEN)
 
     if not versions.exists():
-        versions.write(feed.as_tracked_log(inputs.versions(*TIMESTAMPS, *STUDY_ATTRIBUTES)))
+        log = erased.refuse(inputs.versions(*TIMESTAMPS, *STUDY_ATTRIBUTES))
+        versions.write(feed.as_tracked_log(log))
     if not intervals.exists():
         intervals.write(intervals_of(versions.read()))
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
+        batch = erased.refuse(batch)
         users = checkpointed(feed.affected_users(batch))
         versions.put(feed.winners(versions.read(), batch), VERSION_KEY)
         sides = {

@@ -13,6 +13,7 @@ from daybook.model.log import is_excluded, versions_of
 from daybook.model.profiles import LABELLED_IDS, with_labels
 from daybook.operators.versions import newer_rows
 from daybook.session import broadcast_if_few, checkpointed, output_folder
+from daybook.sources.erased_users import ErasedUsers
 from daybook.sources.inputs import Inputs
 from daybook.sources.schemas import USER, VERSION_KEY
 from daybook.sources.stored import StoredTable
@@ -51,7 +52,7 @@ def stream_labelled_versions(
 
     def apply(versions: DataFrame, batch_id: int) -> None:
         arrived = versions.where("is_new").select(*VERSION_KEY, "values.*")
-        table.patch(labelled(arrived), batch_id=batch_id)
+        table.patch(labelled(ErasedUsers(spark, output).refuse(arrived)), batch_id=batch_id)
 
     values = F.first(F.struct("updated_at", "profession", *LABELLED_IDS)).alias("values")
     seen = sightings(inputs.stream("profile_versions", files_per_batch), [VERSION_KEY], values)
@@ -90,6 +91,7 @@ def stream_status_headcount(
         headcount.write(totals.where(F.col("n_users") > 0), basis=basis())
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
+        batch = ErasedUsers(spark, output).refuse(batch)
         moved = checkpointed(newer_rows(batch, users.read(), USER, ["version"]))
         entered = moved.drop("replaced")
         left = moved.where(F.isnotnull("replaced")).select("replaced.*")

@@ -115,7 +115,8 @@ def assert_matches_definition(
 def files_with_user(output: str, region: str, user_id: int) -> list[str]:
     """The stored files with a row of the user, but for the list of erased keys."""
     files = f"read_parquet('{output}/**/*.parquet', union_by_name=true, hive_partitioning=false)"
-    sql = f"""SELECT DISTINCT filename FROM {files} WHERE coalesce(user_id, id) = {user_id}
+    sql = f"""SELECT DISTINCT filename FROM {files}
+              WHERE if(source = 'user_accounts', id, user_id) = {user_id}
               AND (region = '{region}' OR filename LIKE '%/region={region}/%')
               AND NOT starts_with(filename, '{output}/erased_users/')"""
     return [name for (name,) in duckdb.connect().sql(sql).fetchall()]

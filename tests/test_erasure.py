@@ -1,6 +1,7 @@
 """An erasure either leaves no file with an erased row or fails, and erased users stay away."""
 
 import shutil
+from functools import partial
 
 import pytest
 
@@ -9,6 +10,7 @@ from daybook.plans.maintenance import version_tables
 from daybook.plans.maintenance.erasure import ErasureIncomplete, closed_account_erasure
 from daybook.plans.maintenance.recipes import STATUS_DAILY
 from daybook.plans.maintenance.store import DailyStore
+from daybook.session import side_by_side
 from daybook.sources.files import SharedPath
 from daybook.sources.inputs import Inputs
 from daybook.sources.stored import StoredTable
@@ -25,6 +27,15 @@ FIGURES = {
     *((f"profile_daily{kind}", "us", 10, 0, 10, 0) for kind in ("", "_inferred")),
     *((f"status_daily{kind}", "us", 10, 0, 10, 0) for kind in ("", "_inferred")),
 }
+LATER_JOBS = [
+    jobs.status_daily_refresh,
+    jobs.validity_intervals_merge,
+    jobs.bitemporal_status_history,
+    jobs.version_log_validation,
+    jobs.stream_current_profile,
+    jobs.stream_study_intervals,
+    jobs.stream_status_headcount,
+]
 
 
 @pytest.fixture
@@ -52,10 +63,8 @@ def test_no_later_job_brings_an_erased_user_back(spark, source, output):
     assert not files_with_user(output, "eu", 2)
     assert bag(StoredTable(spark, f"{output}/erased_users").read()) == {("eu", 2, 1): 1}
 
-    jobs.status_daily_refresh(spark, source, output=output)
-    jobs.status_daily_backfill(spark, source, output=output)
-    jobs.validity_intervals_merge(spark, source, output=output)
-    jobs.feed_upsert(spark, source, output=output)
+    for together in (LATER_JOBS, [jobs.status_daily_backfill], [jobs.feed_upsert]):
+        side_by_side(spark, *(partial(job, spark, source, output=output) for job in together))
     DailyStore(spark, output).publish(STATUS_DAILY, Inputs(spark, source), day("2022-02-01"))
     assert not files_with_user(output, "eu", 2) and files_with_user(output, "us", 2)
 
@@ -70,6 +79,7 @@ def test_a_restart_finishes_a_stopped_erasure(spark, source, output):
 
 def test_an_erasure_fails_while_folders_of_other_runs_hold_erased_rows(spark, source, output):
     jobs.feed_upsert(spark, source, output=output)
+    jobs.version_log_validation(spark, source, output=output)
     with pytest.MonkeyPatch.context() as patch, stopped_after_commit("ledger/status_daily", 2):
         # A run that is killed gets to delete nothing.
         patch.setattr(StoredTable, "take_back", lambda table: None)
