@@ -11,7 +11,7 @@ few words, and only the others get as far as the union-find.
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -65,7 +65,7 @@ def _repetitions(min_words: int) -> Column:
         for slab in arrays.text_slabs(batches, _SLAB_BYTES):
             vocabulary, words, offsets = arrays.split_words(slab["text"])
             symbols, text_starts = _apart(words, offsets, len(vocabulary))
-            seeded = _seeded_runs(symbols, *_edges(symbols, least_shared))
+            seeded = _seeded_runs(symbols, _edges(symbols, least_shared))
             found = sorted(run for run in seeded if run[1] >= min_words)
             starts, lengths, periods = np.array(found, np.int64).reshape(-1, 3).T.copy()
             rows = text_starts.searchsorted(starts, "right") - 1
@@ -90,20 +90,27 @@ def _apart(words: np.ndarray, offsets: np.ndarray, n_words: int) -> tuple[np.nda
     return np.insert(own_words, offsets[1:], -texts[1:]), offsets + texts
 
 
-def _edges(symbols: np.ndarray, least_shared: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The neighbours in the suffix array that share enough symbols, by decreasing LCP, with it."""
+def _edges(symbols: np.ndarray, least_shared: int) -> Iterator[tuple[int, int, int, int]]:
+    """The neighbours in the suffix array that share enough symbols: their tree, both, and the LCP.
+
+    Connected edges form a tree. Trees come one at a time, and their edges by decreasing LCP.
+    """
     left, right = _suffix_neighbours(symbols, least_shared)
-    in_text_order = right.argsort()
-    left, right, shared = left[in_text_order], right[in_text_order], np.empty(len(left), np.int64)
+    trees, shared = np.cumsum(left != np.roll(right, 1)), np.empty(len(left), np.int64)
+    by_position = right.argsort()
     # Kasai's algorithm: one position further on, a suffix shares at most one symbol less.
     text, lengths, end = memoryview(symbols), memoryview(shared), 0
-    for edge, (other, own) in enumerate(zip(memoryview(left), memoryview(right))):
+    for edge, other, own in _rows(by_position, left[by_position], right[by_position]):
         end = max(end, own + least_shared)
         while text[end] == text[end - own + other]:
             end += 1
         lengths[edge] = end - own
-    heaviest_first = np.argsort(-shared)
-    return left[heaviest_first], right[heaviest_first], shared[heaviest_first]
+    order = np.lexsort([-shared, trees])
+    return _rows(trees[order], left[order], right[order], shared[order])
+
+
+def _rows(*columns: np.ndarray) -> Iterator[tuple[int, ...]]:
+    return zip(*map(memoryview, columns))
 
 
 def _suffix_neighbours(symbols: np.ndarray, least_shared: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,18 +133,20 @@ def _suffix_neighbours(symbols: np.ndarray, least_shared: int) -> tuple[np.ndarr
 
 
 def _seeded_runs(
-    symbols: np.ndarray, left: np.ndarray, right: np.ndarray, shared: np.ndarray
+    symbols: np.ndarray, edges: Iterable[tuple[int, int, int, int]]
 ) -> Iterator[tuple[int, int, int]]:
-    """The start, length and period of every run, from edges in the order of decreasing LCP."""
+    """The start, length and period of every run. Only one tree's classes are held at a time."""
     text, parents = memoryview(symbols), memoryview(np.arange(len(symbols)))
-    classes: dict[int, _Positions] = {}
+    current_tree, classes = None, {}
 
     def root_of(node: int) -> int:
         while (parent := parents[node]) != node:
             parents[node] = node = parents[parent]
         return node
 
-    for a, b, lcp in zip(*map(memoryview, (left, right, shared))):
+    for tree, a, b, lcp in edges:
+        if tree != current_tree:
+            current_tree, classes = tree, {}
         a, b = root_of(a), root_of(b)
         larger = classes.pop(a, None) or _Positions(a)
         smaller = classes.pop(b, None) or _Positions(b)
