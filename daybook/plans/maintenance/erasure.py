@@ -65,6 +65,7 @@ def closed_account_erasure(
     earlier = inputs.as_earlier("user_accounts")
     closed = broadcast_if_few(closed_users(earlier.accounts, inputs.accounts))
     n_closed, erasure = closed.agg(F.count("*"), F.bit_xor(F.xxhash64(*USER))).first()
+    are_refused = store.erased.refuse(closed).isEmpty()
 
     pairs = [profile_tables(excluded_ids), status_tables(rules)]
     reported = {name: _Target(stored_copy(spark, store.folder, name)) for name in _COPIED}
@@ -73,8 +74,11 @@ def closed_account_erasure(
     missing = [target for target in reported.values() if not target.table.exists()]
 
     def is_erased(target: _Target) -> bool:
-        latest = target.table.latest()
-        return bool(latest) and (not n_closed or latest.notes.get("erasure") == erasure)
+        if (latest := target.table.latest()) is None:
+            return False
+        # Until the users are refused, any later commit may have brought them back.
+        has_lasted = are_refused or latest.notes.get(CLEANED_IN) == latest.number
+        return not n_closed or (latest.notes.get("erasure") == erasure and has_lasted)
 
     def erase(target: _Target) -> None:
         if not is_erased(target):

@@ -14,7 +14,7 @@ from daybook.session import side_by_side
 from daybook.sources.files import SharedPath
 from daybook.sources.inputs import Inputs
 from daybook.sources.stored import StoredTable
-from tests.stops import stopped_after_commit
+from tests.stops import stopped_after_commit, stopped_before_commit
 from tests.tables import bag, day, delivery, files_with_user, version, write_tables
 
 FIGURES = {
@@ -80,11 +80,13 @@ def test_a_restart_finishes_a_stopped_erasure(spark, source, output):
 def test_an_erasure_fails_while_folders_of_other_runs_hold_erased_rows(spark, source, output):
     jobs.feed_upsert(spark, source, output=output)
     jobs.version_log_validation(spark, source, output=output)
-    with pytest.MonkeyPatch.context() as patch, stopped_after_commit("ledger/status_daily", 2):
+    with pytest.MonkeyPatch.context() as patch, stopped_before_commit("erased_users", 1):
         # A run that is killed gets to delete nothing.
         patch.setattr(StoredTable, "take_back", lambda table: None)
         patch.setattr(SharedPath, "delete", lambda path: None)
         closed_account_erasure(spark, source, output=output)
+    # This merges the closed user's delivery into a log that the killed run had erased.
+    jobs.feed_upsert(spark, source, output=output)
     for _ in range(2):
         with pytest.raises(ErasureIncomplete) as raised:
             closed_account_erasure(spark, source, output=output)
