@@ -25,6 +25,8 @@ from daybook.session import output_folder
 BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+# The words that this last tokenizer neither normalizes nor splits.
+PLAIN_WORD = "[a-zß-öø-ÿ]+"
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +123,7 @@ def token_record_files(
         tokenizer_file(WORD_TOKENIZER_FILE, tokenizer_folder),
         end_id=1,
         word_by_word=True,
-        plain_word="[a-z]+",
+        plain_word=PLAIN_WORD,
     )
     return token_records.read_token_records(token_records.read_index(spark, output), output).select(
         "doc_id",

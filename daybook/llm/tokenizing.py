@@ -13,10 +13,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from daybook.llm import arrays
 
-# The UTF-8 lead bytes of the white space beyond ASCII.
-_BLANK_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-# How byte-level vocabularies spell a space.
-_BYTE_LEVEL_SPACE = "Ġ"
+# The UTF-8 lead bytes of the white space beyond ASCII, and of the characters from À to ÿ.
+_BLANK_LEADS, _LATIN_LEAD = (0xC2, 0xE1, 0xE2, 0xE3), 0xC3
+# Words of Latin letters, which the byte-level pattern leaves whole.
+_LATIN_WORD = " ?[A-Za-zÀ-ÖØ-öø-ÿ]+"
 _BYTES_PER_CALL = 256 << 10
 
 
@@ -26,6 +26,7 @@ def _byte_set(codes: Iterable[int]) -> np.ndarray:
 
 _IS_ALPHANUMERIC = _byte_set((string.ascii_letters + string.digits).encode())
 _OPENS_WORD = _IS_ALPHANUMERIC | _byte_set(set(range(0xC0, 0x100)).difference(_BLANK_LEADS))
+_ENDS_LATIN_LETTER = ~_byte_set("×÷".encode())
 _IS_VISIBLE = _byte_set(range(0x21, 0x7F))
 _IS_BLANK = _byte_set(string.whitespace.encode())
 _IS_STOP = _byte_set(b".,;:!?")
@@ -36,8 +37,9 @@ class Encoder:
 
     Texts are cut into words where no token can reach across, and a word is encoded only if it is
     not in the cache. For a plain byte-level tokenizer such places are known. ``word_by_word``
-    declares that a tokenizer drops white space and lets no token cross it, and ``plain_word`` is
-    then a pattern of words that it neither normalizes nor splits. Others get their texts whole.
+    declares that another tokenizer drops white space, and parts words there and before the stops
+    ``.,;:!?``. ``plain_word`` is then a pattern of words that it neither normalizes nor splits,
+    which go straight to its model. All other tokenizers get their texts whole.
 
     When the cache outgrows ``cache_bytes``, its less used half is evicted.
     """
@@ -55,22 +57,20 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.largest_id = max(self._tokenizer.get_vocab().values())
-        self._split, self._plain_word, self._cache_bytes = None, plain_word, cache_bytes
-        if word_by_word:
-            self._split = arrays.split_words
-        elif _is_plain_byte_level(self._tokenizer):
-            self._split, self._plain_word = _byte_level_words, " ?[A-Za-z]+"
+        self._word_by_word, self._plain_word = word_by_word, plain_word and f" ?(?:{plain_word})"
+        if _is_plain_byte_level(self._tokenizer):
+            self._word_by_word, self._plain_word = True, _LATIN_WORD
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-        self._uses = np.zeros(0, np.int32)
+        self._uses, self._cache_bytes = np.zeros(0, np.int32), cache_bytes
 
     @property
     def cached_bytes(self) -> int:
         return self._words.nbytes + self._ids.nbytes + self._uses.nbytes
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        if self._split is None:
+        if not self._word_by_word:
             return pa.concat_arrays(self._encoded(texts))
-        words, numbers, offsets = self._split(texts.cast(pa.string()))
+        words, numbers, offsets = _cut_into_words(texts.cast(pa.string()))
         places = self._places_in_cache(words)
         self._uses[places] += 1
         encoded = arrays.joined_lists(self._ids.take(places), numbers, offsets)
@@ -100,7 +100,12 @@ class Encoder:
         return places
 
     def _modelled(self, words: pa.Array) -> pa.ListArray:
-        spelt = pc.replace_substring(words, " ", _BYTE_LEVEL_SPACE).to_numpy(zero_copy_only=False)
+        """Encodes plain words. All that the pre-tokenizer would do is respell their characters."""
+        lines = "\n".join(words.to_numpy(zero_copy_only=False))
+        if splitter := self._tokenizer.pre_tokenizer:
+            parts = {ord(char): splitter.pre_tokenize_str(char) for char in set(lines) - {"\n"}}
+            lines = lines.translate({code: own[0][0] if own else "" for code, own in parts.items()})
+        spelt = lines.split("\n")
         ids = ([token.id for token in word] for word in map(self._tokenizer.model.tokenize, spelt))
         return pa.array(ids, self._ids.type, size=len(words))
 
@@ -127,20 +132,24 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _byte_level_words(texts: pa.StringArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """As ``arrays.split_words``, but drops nothing and cuts only where the pattern does.
+def _cut_into_words(texts: pa.StringArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """As ``arrays.split_words``, but drops nothing and cuts only where no token can cross.
 
     That is before a space that leads a word, before white space that follows a visible character,
-    and before a stop that follows a letter or digit.
+    and before a stop that follows a Latin letter or a digit.
     """
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
     codes, bounds = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-    before, after = codes[:-1], codes[1:]
+    marks = np.flatnonzero(codes < ord("A"))
+    lead, before, own, after = (codes.take(marks + step, mode="clip") for step in range(-2, 2))
+    follows_word = _IS_ALPHANUMERIC[before] | (lead == _LATIN_LEAD) & _ENDS_LATIN_LETTER[before]
     is_cut = np.zeros(len(codes) + 1, bool)
-    is_cut[:-2] = (before == arrays.SPACE) & _OPENS_WORD[after]
-    is_cut[1:-1] |= _IS_VISIBLE[before] & _IS_BLANK[after]
-    is_cut[1:-1] |= _IS_ALPHANUMERIC[before] & _IS_STOP[after]
+    is_cut[marks] = (
+        (own == arrays.SPACE) & _OPENS_WORD[after]
+        | _IS_BLANK[own] & _IS_VISIBLE[before]
+        | _IS_STOP[own] & follows_word
+    )
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(codes))

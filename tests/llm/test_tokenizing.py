@@ -11,12 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from daybook.llm.queries import BYTE_TOKENIZER_FILE, WORD_TOKENIZER_FILE, tokenizer_file
+from daybook.llm.queries import BYTE_TOKENIZER_FILE, PLAIN_WORD, WORD_TOKENIZER_FILE, tokenizer_file
 from daybook.llm.tokenizing import Encoder
 from tests.llm.corpora import prose
 
 FRAGMENTS = [
-    *"a the Zed 7 42 . , ... ! 's 'll ' - é ß à 医 🩺 < <|endoftext|>".split(),
+    *"a the Zed 7 42 . , ... ! 's 'll ' - é ß à É ÿ × ÷ Σ 医 🩺 < <|endoftext|>".split(),
     *"   \n\n\t\r\x0b\x1c\x85\xa0   　́\x00",
 ]
 
@@ -27,19 +27,20 @@ def definition_of(name: str) -> str:
 
 
 @cache
-def byte_level_pair() -> tuple[Encoder, Tokenizer]:
-    definition = definition_of(BYTE_TOKENIZER_FILE)
-    return Encoder(definition, cache_bytes=2000), Tokenizer.from_str(definition)
+def with_library(name: str) -> tuple[Encoder, Tokenizer]:
+    encoder = Encoder(definition_of(name), name == WORD_TOKENIZER_FILE, PLAIN_WORD, 2000)
+    return encoder, Tokenizer.from_str(definition_of(name))
 
 
 def whole(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
     return [each.ids for each in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER_FILE, WORD_TOKENIZER_FILE])
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
 @settings(deadline=None, max_examples=400)
-def test_no_byte_level_token_reaches_across_a_cut(texts):
-    encoder, tokenizer = byte_level_pair()
+def test_no_token_reaches_across_a_cut(name, texts):
+    encoder, tokenizer = with_library(name)
     assert encoder(pa.array(["skipped", *texts])[1:]).to_pylist() == whole(tokenizer, texts)
 
 
