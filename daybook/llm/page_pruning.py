@@ -42,15 +42,20 @@ def kept_elements(
     importance = _composite_importances(elements, nodes, prose)
     trunk = _with_ancestors(elements, (n for n in prose if elements[n].node == elements[main].node))
     kept, inner = {-1}, {elements[main].parent if elements[main].tag in ("p", "li") else main}
+    keeps_text = []
     for n, element in enumerate(elements):
         if element.parent in inner or element.in_article:
             inner.add(n)
         is_heading = element.tag in HEADINGS and n in inner and element.parent > 0
         share = _INNER_SHARE if n in inner else _OUTER_SHARE
-        is_important = importance[n] >= share * (nodes[main].content + _LEAST_IMPORTANCE)
-        if element.parent in kept and (n in trunk or is_heading or is_important):
+        needed = share * (nodes[main].content + _LEAST_IMPORTANCE)
+        if element.parent in kept and (n in trunk or is_heading or importance[n] >= needed):
             kept.add(n)
-    return [n in kept and n in prose for n in range(len(elements))]
+        # Loose text in what only wraps the main text has to be important by itself.
+        is_wrapper = n in trunk and element.node != elements[main].node
+        is_stray = is_wrapper and weighed.get(n, 0) < needed * element.chars
+        keeps_text.append(n in kept and n in prose and not is_stray)
+    return keeps_text
 
 
 def _prose(element: Element) -> int:
@@ -95,7 +100,7 @@ def _eligible(elements: Sequence[Element], nodes: Sequence[Importance]) -> list[
     lifted |= _marked_main_text(elements, nodes, _branch_priors(elements, lifted))
     eligible = [n for n, prior in enumerate(_branch_priors(elements, lifted)) if prior == UNMARKED]
     for tag in ARTICLE_TAGS:
-        inside = _within(elements, tag)
+        inside = _within(elements, _tagged(elements, tag))
         if any(elements[n].chars for n in eligible if n in inside):
             eligible = [n for n in eligible if n in inside]
     return eligible
@@ -105,14 +110,15 @@ def _wrappers(elements: Sequence[Element]) -> set[int]:
     """What holds ``main``, or the title together with most of the page's text."""
     chars = _branch_sums(elements, [element.chars for element in elements])
     titled = _with_ancestors(elements, _tagged(elements, "h1"))
-    holders = titled.intersection(_tagged(elements, "article", "div", "form"))
+    holders = titled & _tagged(elements, "article", "div", "form")
     bulky = [n for n in holders if chars[n] > chars[0] / 2]
     return _with_ancestors(elements, [*_tagged(elements, "main"), *bulky])
 
 
 def _own_parts_of_article(elements: Sequence[Element], nodes: Sequence[Importance]) -> set[int]:
     """Parts of an article that are named like furniture, but measured to differ on every page."""
-    named = [n for n in _within(elements, "article") if elements[n].prior == FURNITURE]
+    parts = _within(elements, _tagged(elements, "article"))
+    named = [n for n in parts if elements[n].prior == FURNITURE]
     if not named:
         return set()
     chars = _branch_sums(elements, [element.chars for element in elements])
@@ -126,17 +132,23 @@ def _marked_main_text(
 ) -> set[int]:
     """The marked branch whose own prose outweighs all unmarked prose in spite of its prior, if any.
 
-    It must lie in an article, or else be measured on a page that has none.
+    It must lie in the page's article. If there is no unmarked one, it may also be measured instead,
+    or be titled furniture on a page that has nothing else.
     """
-    has_article = any(priors[n] == UNMARKED for n in _tagged(elements, *ARTICLE_TAGS))
-    weights = {
-        n: _prose(element) * node.content * prior
-        for n, (element, node, prior) in enumerate(zip(elements, nodes, priors))
-        if node.content >= _OWN_IMPORTANCE
-        and (prior == UNMARKED or element.in_article or (node.n_styles and not has_article))
-    }
+
+    def weighed(numbers: Iterable[int]) -> dict[int, float]:
+        own = (n for n in sorted(numbers) if nodes[n].content >= _OWN_IMPORTANCE)
+        return {n: _prose(elements[n]) * nodes[n].content * priors[n] for n in own}
+
+    unmarked = {n for n, prior in enumerate(priors) if prior == UNMARKED}
+    in_main, in_article = (_within(elements, unmarked & _tagged(elements, t)) for t in ARTICLE_TAGS)
+    vouched = {n for n, each in enumerate(elements) if each.in_article or nodes[n].n_styles}
+    weights = weighed(unmarked | (in_article or in_main or vouched))
     # Copies of a page make its article look like the site's. Its comments must not win for that.
-    weights |= {n: elements[n].chars for n in _within(elements, "article") if priors[n] == UNMARKED}
+    weights |= {n: elements[n].chars for n in sorted(in_article & unmarked)}
+    if not (in_article or in_main or any(weights.values())):
+        titles = _with_ancestors(elements, _tagged(elements, "h1", "h2"))
+        weights = weighed(_within(elements, {n for n in titles if priors[n] == FURNITURE}))
     main, weight = _heaviest(elements, weights)
     holders = (n for n in weights if weight and elements[n].node == elements[main].node)
     return _with_ancestors(elements, holders)
@@ -157,14 +169,14 @@ def _branch_sums(elements: Sequence[Element], values: Iterable[float]) -> list[f
     return sums
 
 
-def _tagged(elements: Sequence[Element], *tags: str) -> list[int]:
-    return [n for n, element in enumerate(elements) if element.tag in tags]
+def _tagged(elements: Sequence[Element], *tags: str) -> set[int]:
+    return {n for n, element in enumerate(elements) if element.tag in tags}
 
 
-def _within(elements: Sequence[Element], tag: str) -> set[int]:
-    inside = set()
-    for n, element in enumerate(elements):
-        if element.tag == tag or element.parent in inside:
+def _within(elements: Sequence[Element], tops: set[int]) -> set[int]:
+    inside = set(tops)
+    for n in range(min(tops, default=len(elements)), len(elements)):
+        if elements[n].parent in inside:
             inside.add(n)
     return inside
 

@@ -64,6 +64,7 @@ _NEUTRAL_WORDS = frozenset(
     "wrapper".split()
 )
 _MARKING_WORDS = _COMMENT_WORDS | _ADVERT_WORDS | _FURNITURE_WORDS
+_PAGE_HEADERS = frozenset("global-header header main-header site-header top-header".split())
 _CODE = frozenset("code kbd samp".split())
 
 # The odds that an element holds the main text, against one that nothing marks. Comments and adverts
@@ -146,12 +147,15 @@ class PageTree:
         names = list(map(_words_of, values.get("class", "").split()))
         if own := _words_of(values.get("id", "")):
             # The ids of headings, and of the sections of an article, are anchors named after them.
-            is_anchor = tag not in _CONTAINERS or (tag == "section" and in_article)
-            if not is_anchor or (tag == "section" and not _COMMENT_WORDS.isdisjoint(own)):
+            is_section = tag == "section" or ["section"] in names
+            is_anchor = tag not in _CONTAINERS or (is_section and in_article)
+            if not is_anchor or (is_section and not _COMMENT_WORDS.isdisjoint(own)):
                 names.append(own)
         if self._in_code or tag == "pre" or self._open_tags["pre"]:
             names = []
-        priors = [_prior_of(name, in_article) for name in names]
+        priors = list(map(_prior_of, names))
+        if tag == "div" and not in_article and _PAGE_HEADERS.intersection(map("-".join, names)):
+            priors.append(FURNITURE)
         if is_aside or values.get("role", "").lower() in _ASIDE_ROLES:
             priors.append(DECLARED)
         is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
@@ -209,10 +213,10 @@ def _words_of(name: str) -> list[str]:
     return [word.lower() for word in _NAME_WORD.findall(name)]
 
 
-def _prior_of(name: list[str], in_article: bool) -> float:
+def _prior_of(name: list[str]) -> float:
     """Only a whole name marks an element: ``related-posts`` does, ``related-work`` doesn't."""
     telling = set(name) - _NEUTRAL_WORDS
-    if not telling or telling - _MARKING_WORDS - (set() if in_article else {"header"}):
+    if not telling or telling - _MARKING_WORDS:
         return UNMARKED
     return CHANGING if telling & (_COMMENT_WORDS | _ADVERT_WORDS) else FURNITURE
 

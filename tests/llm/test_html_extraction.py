@@ -56,6 +56,13 @@ SINGLE_PAGES = [
         <p><code>y<span class="token comment">#z</span></code><span class="ad">Buy!</span>""",
         "x = 1 # set x y#z",
     ),
+    ('<a href=/>Home</a><div class="sidebar-wrap"><h2>Title</h2><p>Text, all.', "Title Text, all."),
+    (f'<article>Hi</article><div class="related"><article>{"Teaser. " * 50}</article></div>', "Hi"),
+    (
+        """<div id="header">Site</div><div><div class="post-header"><h2>Title</h2></div>
+        <p>Some text.</p><table><tr class="header"><th>Column<tr><td>1</table></div>""",
+        "Title Some text. Column 1",
+    ),
     ('<div class="cookie-banner">We use cookies.</div><div id="comments"><p>First!</div>', ""),
     (f"<p>a&#{'9' * 5000};b&#{'0' * 5000}233;c&#x{'f' * 5000};d&#{'0' * 5000}", "a�béc�d�"),
     ("<div>" * 20_000 + "deep", "deep"),
