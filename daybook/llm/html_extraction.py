@@ -6,12 +6,15 @@ measured for each node's presentation (the kinds of its children) and content (i
 over the pages that have the node. Each page then loses the branches whose importance is low beside
 that of its main text.
 
+Pages with the same nodes share a layout. One place can hold articles in one layout and a masthead
+in another, so a layout with enough pages is a section of its own, and is measured by these alone.
+
 Entropy cannot tell reader comments or changing adverts from an article, and a host with one page
 has none. So links and aside tags count as unimportant too. Class names are only a prior, which the
 measured importance can overrule.
 
 Only hashes are shuffled to build the trees, and they are counted before the shuffle. No tree is
-ever gathered: pages with the same nodes share a layout, which looks up just those nodes.
+ever gathered: each layout looks up just its own nodes.
 """
 
 from collections import Counter
@@ -34,24 +37,24 @@ from daybook.session import checkpointed
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _SLAB_BYTES, _SLAB_ELEMENTS = 1 << 20, 50_000
+_LEVELS = ("site", "section")
 _TREE = """layout long,
     elements array<struct<
         parent: int, node: long, tag: string, prior: double, in_article: boolean,
         chars: int, link_chars: int
     >>,
     blocks array<struct<element: int, text: string>>"""
-# What a page tells about each of its nodes.
-_STYLE, _CONTENT, _LAYOUT = range(3)
 
 
 def extract_main_text(
-    pages: DataFrame, *, trust_markup: bool = True, min_pages: int = 3
+    pages: DataFrame, *, trust_markup: bool = True, min_pages: int = 3, section_pages: int = 8
 ) -> DataFrame:
     """Each row's ``page_id``, ``url`` and the main ``text`` of its ``html``.
 
     Character references are decoded, white space becomes single spaces, and blocks are joined by a
     space in page order. Without ``trust_markup``, tags and class names that set parts aside are
-    not heeded. A node on fewer than ``min_pages`` pages is not measured and counts as important.
+    not heeded. A node on fewer than ``min_pages`` pages is not measured and counts as important. A
+    layout needs ``section_pages`` to be a section.
 
     Null or empty markup gives an empty text. Pages of any length and depth are read whole. A page
     without a host has no site to be compared with. Of equally good main texts the first is taken.
@@ -59,13 +62,15 @@ def extract_main_text(
     their main text. An empty table gives an empty one.
     """
     nodes = _merged_nodes(pages)
-    own_nodes = nodes.where(F.isnotnull("layout")).select("node", "layout")
-    measured = _importances(nodes, min_pages).drop("host")
+    of_sites = nodes.where(F.isnull("layout")).select("node", _measured(min_pages).alias("site"))
+    of_layouts = nodes.where(F.isnotnull("layout")).select(
+        "node", "layout", _measured(max(section_pages, min_pages)).alias("section")
+    )
     layouts = (
-        with_group_row(own_nodes, measured, "node", spread_by="layout")
-        .where(F.isnotnull("n_styles"))
+        with_group_row(of_layouts, of_sites.dropna(), "node", spread_by="layout")
+        .where(F.isnotnull("site"))
         .groupBy("layout")
-        .agg(F.collect_list(F.struct("node", *Importance._fields)).alias("nodes"))
+        .agg(*(F.collect_list(level).alias(level) for level in _LEVELS))
     )
     trees = with_group_row(_page_trees(pages), layouts, "layout", spread_by="page_id")
     blocks = F.filter("blocks", lambda block: F.col("kept")[block["element"]])
@@ -80,51 +85,54 @@ def site_style_trees(pages: DataFrame, *, min_pages: int = 3) -> DataFrame:
     An importance is 1 if every page with the node has something else there, and 0 if all have the
     same. Pages without the node play no part. Nodes on fewer than ``min_pages`` are left out.
     """
-    return _importances(_merged_nodes(pages), min_pages)
+    nodes = _merged_nodes(pages).where(F.isnull("layout"))
+    measured = nodes.select("host", _measured(min_pages).alias("own")).dropna()
+    return measured.select("host", "own.node", "own.n_styles", "own.content", "own.presentation")
 
 
 def _merged_nodes(pages: DataFrame) -> DataFrame:
-    """A row with the figures of each node, and one for every ``layout`` that has the node."""
+    """The figures of each node within every ``layout``, and with a null layout over its site."""
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in arrays.text_slabs(batches, _SLAB_BYTES):
             counts = Counter(
                 (host, *feature) for host, page in _parsed(slab) for feature in _features(page)
             )
-            names = ["host", "node", "kind", "feature", "n_pages"]
+            names = ["host", "layout", "node", "is_style", "feature", "n_pages"]
             yield pa.record_batch([*zip(*counts), list(counts.values())], names)
 
-    n_pages, kind = F.col("n_pages"), F.col("kind")
+    schema = "host string, layout long, node long, is_style boolean, feature long, n_pages long"
+    n_pages, is_style = F.col("n_pages"), F.col("is_style")
 
-    def mean_log_pages(wanted: int) -> Column:
-        weight = F.when(kind == wanted, n_pages)
-        return F.sum(weight * F.log(n_pages)) / F.sum(weight)
+    def mean_log_pages(kind: Column) -> Column:
+        return F.sum(F.when(kind, n_pages * F.log(n_pages))) / F.sum(F.when(kind, n_pages))
 
     return checkpointed(
         _with_host(pages)
         .where(F.col("host") != "")
         .select("host", "text")
-        .mapInArrow(features, "host string, node long, kind long, feature long, n_pages long")
-        .groupBy("host", "node", "kind", "feature")
+        .mapInArrow(features, schema)
+        .withColumn("layout", F.explode(F.array("layout", F.lit(None))))
+        .groupBy("host", "layout", "node", "is_style", "feature")
         .agg(F.sum(n_pages).alias("n_pages"))
-        .groupBy("host", "node", F.when(kind == _LAYOUT, F.col("feature")).alias("layout"))
+        .groupBy("host", "layout", "node")
         .agg(
-            F.sum(F.when(kind == _STYLE, n_pages)).alias("n_pages"),
-            F.count_if(kind == _STYLE).alias("n_styles"),
-            mean_log_pages(_STYLE).alias("presentation"),
-            mean_log_pages(_CONTENT).alias("content"),
+            F.sum(F.when(is_style, n_pages)).alias("n_pages"),
+            F.count_if(is_style).alias("n_styles"),
+            mean_log_pages(is_style).alias("presentation"),
+            mean_log_pages(~is_style).alias("content"),
         )
     )
 
 
-def _importances(nodes: DataFrame, min_pages: int) -> DataFrame:
+def _measured(min_pages: int) -> Column:
+    """A merged node with its ``Importance``, or null if it is on too few pages."""
     # A feature on k of a node's m pages has the entropy log(k) / log(m) over those pages.
     importances = [
         (1 - F.zeroifnull(name) / F.log("n_pages")).alias(name)
         for name in ("content", "presentation")
     ]
-    measured = nodes.where(F.col("n_pages") >= max(min_pages, 2))
-    return measured.select("host", "node", "n_styles", *importances)
+    return F.when(F.col("n_pages") >= max(min_pages, 2), F.struct("node", *importances, "n_styles"))
 
 
 def _page_trees(pages: DataFrame) -> DataFrame:
@@ -142,19 +150,19 @@ def _page_trees(pages: DataFrame) -> DataFrame:
 
 
 def _kept(trust_markup: bool) -> Column:
-    """Which ``elements`` hold main text, given their ``nodes``. The text stays out of Python."""
+    """Which ``elements`` hold main text, given their nodes' figures. No text goes to Python."""
 
     @F.arrow_udf("array<boolean>")
-    def prune(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        batches = (pa.record_batch(list(pair), ["elements", "nodes"]) for pair in columns)
+    def prune(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        batches = (pa.record_batch(list(lists), ["elements", *_LEVELS]) for lists in columns)
         for slab in arrays.slabs(batches, _SLAB_ELEMENTS, lambda rows: rows[0].value_lengths()):
             kept = []
-            for rows, nodes in zip(*map(_lists_of_tuples, slab.columns)):
-                measured = {node: Importance(*figures) for node, *figures in nodes}
-                kept.append(kept_elements([*map(Element._make, rows)], measured, trust_markup))
+            for rows, *levels in zip(*map(_lists_of_tuples, slab.columns)):
+                measured = ({node: Importance(*own) for node, *own in level} for level in levels)
+                kept.append(kept_elements([*map(Element._make, rows)], *measured, trust_markup))
             yield pa.array(kept, pa.list_(pa.bool_()))
 
-    return prune("elements", F.coalesce("nodes", F.array()))
+    return prune("elements", *(F.coalesce(level, F.array()) for level in _LEVELS))
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
@@ -168,12 +176,12 @@ def _parsed(slab: pa.RecordBatch) -> Iterator[tuple[str, PageTree]]:
         yield host, PageTree(source.as_py(), _digest(host))
 
 
-def _features(page: PageTree) -> set[tuple[int, int, int]]:
-    """Each node with its one style, with each of its text blocks, and with the page's layout."""
-    found = {(node, _STYLE, _digest("|".join(labels))) for node, labels in page.styles().items()}
-    found |= {(page.elements[n].node, _CONTENT, _digest(text)) for n, text in page.blocks}
+def _features(page: PageTree) -> set[tuple[int, int, bool, int]]:
+    """The page's layout beside each node with its one style, and with each of its text blocks."""
+    found = [(node, True, "|".join(labels)) for node, labels in page.styles().items()]
+    found += [(page.elements[n].node, False, text) for n, text in page.blocks]
     layout = _layout(page)
-    return found | {(element.node, _LAYOUT, layout) for element in page.elements}
+    return {(layout, node, is_style, _digest(text)) for node, is_style, text in found}
 
 
 def _layout(page: PageTree) -> int:

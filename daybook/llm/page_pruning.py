@@ -16,6 +16,8 @@ _INNER_SHARE, _OUTER_SHARE = 0.25, 0.8
 _LEAST_IMPORTANCE = 0.05
 # From this importance on, a node's text is taken for its page's own and not for the site's.
 _OWN_IMPORTANCE = 0.5
+# A section is made of copies if less than this share of a page's own text changes within it.
+_COPY_SHARE = 0.1
 
 
 class Importance(NamedTuple):
@@ -27,10 +29,13 @@ class Importance(NamedTuple):
 
 
 def kept_elements(
-    elements: Sequence[Element], measured: Mapping[int, Importance], trust_markup: bool
+    elements: Sequence[Element],
+    site: Mapping[int, Importance],
+    section: Mapping[int, Importance],
+    trust_markup: bool,
 ) -> list[bool]:
     """For each element, whether its own text blocks belong to the main text."""
-    nodes = [measured.get(element.node) or Importance() for element in elements]
+    nodes = _importances(elements, site, section)
     eligible = _eligible(elements, nodes) if trust_markup else range(len(elements))
     prose = {n: _prose(elements[n]) for n in eligible}
     # The main text is the node with most prose, where even prose that a site repeats counts a bit.
@@ -58,6 +63,22 @@ def kept_elements(
     return keeps_text
 
 
+def _importances(
+    elements: Sequence[Element], site: Mapping[int, Importance], section: Mapping[int, Importance]
+) -> list[Importance]:
+    """Each element's importance in its section. Without one, or in one of copies, in its site."""
+
+    def own_chars(nodes: list[Importance]) -> int:
+        own = (n for n, node in enumerate(nodes) if node.content >= _OWN_IMPORTANCE)
+        return sum(_prose(elements[n]) for n in own if priors[n] == UNMARKED)
+
+    in_site = [site.get(element.node) or Importance() for element in elements]
+    if not section or section == site:
+        return in_site
+    in_section, priors = [section[each.node] for each in elements], _branch_priors(elements, set())
+    return in_section if own_chars(in_section) > _COPY_SHARE * own_chars(in_site) else in_site
+
+
 def _prose(element: Element) -> int:
     """Links are part of an article's text, and a sign of navigation elsewhere."""
     return element.chars if element.in_article else _unlinked(element)

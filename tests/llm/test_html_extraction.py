@@ -112,11 +112,18 @@ def test_entropy_alone_removes_what_a_site_repeats(spark, trust_markup, max_broa
     assert [found[n][1] for n in range(30)] == expected
 
 
-def test_a_section_is_clean_however_large_the_rest_of_its_host_is(spark, tmp_path):
+@pytest.mark.parametrize(
+    "other",
+    [
+        "<table><tr><td>Archive of the whole site, year by year</td><td>Entry %d</td></table>",
+        "<div><div>Entry %d</div></div><div><p>Archive of the whole site, year by year</p></div>",
+    ],
+    ids=["other places", "the same places with opposite roles"],
+)
+def test_a_section_is_clean_however_large_the_rest_of_its_host_is(spark, tmp_path, other):
     """Neither layout marks anything, so the texts are only right through the style tree."""
     random = Random(32)
     articles = [(prose(random, 4), [prose(random, 30), prose(random, 20)]) for _ in range(20)]
-    other = "<table><tr><td>Archive of the whole site, year by year</td><td>Entry %d</td></table>"
     table = pages(spark, []).select("page_id", "url", "html")
     for n_others in (100, 1100, 50_000):
         url = f"http://site{n_others}.example/"
@@ -130,6 +137,17 @@ def test_a_section_is_clean_however_large_the_rest_of_its_host_is(spark, tmp_pat
     assert len(found["text"]) == 51_260
 
 
+def test_copies_that_form_a_section_are_judged_by_their_site(spark):
+    random = Random(37)
+    texts = [prose(random, 40) for _ in range(40)]
+    sources = [f"<div><p>{text}</p></div>" for text in texts]
+    sources += [f"<div><p>{texts[0]}</p></div><figure></figure>"] * 10
+    footer = f"<div>{'All rights reserved. ' * 30}</div><div>Day %d</div>"
+    rows = [(n, "http://a.example/", source + footer % (n % 5)) for n, source in enumerate(sources)]
+    found = by_id(extract_main_text(pages(spark, rows)))
+    assert [found[n][1] for n in range(50)] == texts + texts[:1] * 10
+
+
 def test_measured_importance_overrules_class_names(spark):
     random, boilerplate = Random(33), "All rights reserved. " * 20
     # In each layout, {0} is the article and {1} is text that changes too but is no part of it.
