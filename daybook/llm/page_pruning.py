@@ -18,6 +18,8 @@ _LEAST_IMPORTANCE = 0.05
 _OWN_IMPORTANCE = 0.5
 # A section is made of copies if less than this share of a page's own text changes within it.
 _COPY_SHARE = 0.1
+# A form that holds links or an article, and more than this share of all text, frames the page.
+_FRAME_SHARE = 0.9
 
 
 class Importance(NamedTuple):
@@ -116,24 +118,62 @@ def _eligible(elements: Sequence[Element], nodes: Sequence[Importance]) -> list[
     """The elements that the markup does not set aside, once its wrong marks are overruled.
 
     Of these only the ones within ``main`` and ``article`` count, as far as the page fills those.
+    An article without a title takes the one that stands before it in ``main``.
     """
     lifted = _wrappers(elements) | _own_parts_of_article(elements, nodes)
     lifted |= _marked_main_text(elements, nodes, _branch_priors(elements, lifted))
     eligible = [n for n, prior in enumerate(_branch_priors(elements, lifted)) if prior == UNMARKED]
-    for tag in ARTICLE_TAGS:
-        inside = _within(elements, _tagged(elements, tag))
-        if any(elements[n].chars for n in eligible if n in inside):
-            eligible = [n for n in eligible if n in inside]
-    return eligible
+    in_main = _narrowed(elements, eligible, "main")
+    teasers = _teasers(elements, nodes, in_main)
+    in_article = _narrowed(elements, [n for n in in_main if n not in teasers], "article")
+    titles = [n for n in in_main if elements[n].tag == "h1" and elements[n].in_article]
+    return [titles[-1], *in_article] if titles and titles[-1] < in_article[0] else in_article
+
+
+def _narrowed(elements: Sequence[Element], numbers: list[int], tag: str) -> list[int]:
+    """Those of ``numbers`` that lie within an element with this tag, if they have any text."""
+    inside = _within(elements, _tagged(elements, tag))
+    narrowed = [n for n in numbers if n in inside]
+    return narrowed if any(elements[n].chars for n in narrowed) else numbers
+
+
+def _teasers(
+    elements: Sequence[Element], nodes: Sequence[Importance], eligible: list[int]
+) -> set[int]:
+    """The cards that lead to other pages, on a page whose own text has no ``article`` around it.
+
+    They are two or more articles that all begin with a link, and are each shorter than the titled
+    text beside them. So a page that only lists articles keeps them.
+    """
+    articles = _tagged(elements, "article").intersection(eligible)
+    if len(articles) < 2:
+        return set()
+    card_of, chars, beside = {}, Counter(), []
+    for n in eligible:
+        element = elements[n]
+        if n in articles or element.parent in card_of:
+            card = card_of[n] = card_of.get(element.parent, n)
+            if _unlinked(element) and not chars[card]:
+                return set()
+            chars[card] += element.chars
+        elif nodes[n].content >= _OWN_IMPORTANCE:
+            beside.append(n)
+    is_titled = any(elements[n].tag == "h1" for n in beside)
+    is_longer = sum(_unlinked(elements[n]) for n in beside) > max(chars.values(), default=0)
+    return set(card_of) if is_titled and is_longer else set()
 
 
 def _wrappers(elements: Sequence[Element]) -> set[int]:
-    """What holds ``main``, or the title together with most of the page's text."""
+    """What holds ``main``, or the title with most of the page's text, and forms around a page."""
     chars = _branch_sums(elements, [element.chars for element in elements])
     titled = _with_ancestors(elements, _tagged(elements, "h1"))
     holders = titled & _tagged(elements, "article", "div", "form")
     bulky = [n for n in holders if chars[n] > chars[0] / 2]
-    return _with_ancestors(elements, [*_tagged(elements, "main"), *bulky])
+    frames = {n for n in _tagged(elements, "form") if chars[n] > _FRAME_SHARE * chars[0]}
+    if frames:
+        parts = (n for n, each in enumerate(elements) if each.link_chars or each.in_article)
+        frames &= _with_ancestors(elements, parts)
+    return _with_ancestors(elements, [*_tagged(elements, "main"), *bulky, *frames])
 
 
 def _own_parts_of_article(elements: Sequence[Element], nodes: Sequence[Importance]) -> set[int]:

@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter, defaultdict
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import xxhash
@@ -10,7 +11,8 @@ import xxhash
 _MARKUP = re.compile(
     r"""<(?:
         !--(?:-?>|.*?(?:-->|\Z))
-      | (script|style|title|textarea|noscript|iframe)(?=[\s/>])(?:[^>]*/>|.*?(?:</\1\b[^>]*>?|\Z))
+      | (script|style|title|textarea|noscript|noframes|noembed|iframe)(?=[\s/>])
+        (?:(?:[^>]*["'\s])?/>|.*?(?:</\1\b[^>]*>?|\Z))
       | (/?)([a-z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*)>?
       | [!?/][^>]*>?
     )""",
@@ -43,14 +45,19 @@ _ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
+# Controls, drawings and players. What stands in them is a caption or a fallback, and never prose.
+_TEXTLESS = frozenset("audio button canvas datalist object select svg template video".split())
 # Tags and roles with which pages declare what is not their article.
-_ASIDE_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
-_ASIDE_ROLES = frozenset("banner complementary contentinfo dialog menu navigation search".split())
+_ASIDE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_ASIDE_ROLES = frozenset(
+    "alertdialog banner complementary contentinfo dialog menu menubar navigation search "
+    "toolbar".split()
+)
 # Words in class names and ids: for readers' comments, for adverts, for what a site usually repeats,
 # and those that say nothing by themselves.
-_COMMENT_WORDS = frozenset("comment comments replies".split())
+_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies".split())
 _ADVERT_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts promo sponsor sponsored".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split()
 )
 _FURNITURE_WORDS = frozenset(
     "alert banner breadcrumb breadcrumbs consent cookie cookies dialog foot footer masthead menu "
@@ -59,9 +66,9 @@ _FURNITURE_WORDS = frozenset(
 )
 _NEUTRAL_WORDS = frozenset(
     "area article articles bar block body bottom box buttons container content form global icons "
-    "inline inner item items left links list main mobile page panel post posts primary reader "
-    "right secondary section site slot stories text thread top unit user widget wrap "
-    "wrapper".split()
+    "inline inner item items js leaderboard left links list main mobile page panel post posts "
+    "primary reader right secondary section site slot stories text thread top unit user widget "
+    "wrap wrapper".split()
 )
 _MARKING_WORDS = _COMMENT_WORDS | _ADVERT_WORDS | _FURNITURE_WORDS
 _PAGE_HEADERS = frozenset("global-header header main-header site-header top-header".split())
@@ -73,7 +80,10 @@ UNMARKED, FURNITURE, CHANGING, DECLARED = 1.0, 0.1, 0.001, 0.0
 
 
 class Element(NamedTuple):
-    """``node`` names the element's place in the tree, and is equal on pages of one layout."""
+    """``node`` names the element's place in the tree, and is equal on pages of one layout.
+
+    An element with the role ``main`` or ``article`` has that as its ``tag``.
+    """
 
     parent: int
     node: int
@@ -84,15 +94,25 @@ class Element(NamedTuple):
     link_chars: int
 
 
+class _Marks(NamedTuple):
+    """What a start tag says of its element. ``names`` are the words that name its place."""
+
+    role: str
+    names: Sequence[str] = ()
+    prior: float = UNMARKED
+    is_hidden: bool = False
+
+
 class PageTree:
     """``elements`` in page order from the root, and text ``blocks`` with their elements' numbers.
 
-    The root's node is ``site`` and its parent -1. Hidden elements and their text are left out.
+    The root's node is ``site`` and its parent -1. Hidden elements and their text are left out, and
+    an inline one leaves no gap in its block.
     """
 
     def __init__(self, source: str, site: int = 0):
         self.blocks: list[tuple[int, str]] = []
-        self._open, self._open_tags = _Open(None, 0, site, "body", UNMARKED), Counter()
+        self._open, self._open_tags = _Open(None, 0, site, "body", _Marks("body")), Counter()
         self._shown, self._pieces = [self._open], []
         self._in_link = self._in_code = False
         parts = _MARKUP.split(source.removeprefix("\ufeff"))
@@ -113,6 +133,8 @@ class PageTree:
         return styles
 
     def _add_text(self, text: str) -> None:
+        if self._open.number is None:
+            return
         if "&" in text:
             text = html.unescape(_LONG_REFERENCE.sub(_shortened, text))
         self._pieces.append(text)
@@ -125,24 +147,28 @@ class PageTree:
         elif tag in _CODE:
             self._in_code = not is_end
         if tag in ("br", "hr"):
-            self._pieces.append(" ")
+            self._add_text(" ")
         elif is_end:
-            if self._open_tags[tag]:
+            if tag == self._open.tag and self._open.n_nested:
+                self._open.n_nested -= 1
+            elif self._open_tags[tag]:
                 while self._close() != tag:
                     pass
             elif tag in _BLOCKS:
                 self._end_block()
         elif tag not in _IGNORED and (tag in _BLOCKS or not attributes.endswith("/")):
-            names, prior, is_hidden = self._marks(tag, attributes)
-            if is_hidden or prior < UNMARKED or tag in _BLOCKS:
-                self._start(tag, names, prior, is_hidden)
+            marks = self._marks(tag, attributes)
+            if marks.is_hidden or marks.prior < UNMARKED or marks.role in _BLOCKS:
+                self._start(tag, marks)
+            elif tag == self._open.tag:
+                self._open.n_nested += 1
 
-    def _marks(self, tag: str, attributes: str) -> tuple[list[str], float, bool]:
-        """The words that name an element's place, its prior, and whether it is hidden."""
+    def _marks(self, tag: str, attributes: str) -> _Marks:
         in_article = self._open.in_article
-        is_aside = tag in _ASIDE_TAGS or (tag == "header" and not in_article)
+        heads_page = tag == "header" and not (in_article or self._open.tag == "section")
+        is_aside = tag in _ASIDE_TAGS or heads_page
         if not attributes:
-            return [], DECLARED if is_aside else UNMARKED, False
+            return _Marks(tag, (), DECLARED if is_aside else UNMARKED, tag in _TEXTLESS)
         values = {key.lower(): value.strip("'\"") for key, value in _ATTRIBUTE.findall(attributes)}
         names = list(map(_words_of, values.get("class", "").split()))
         if own := _words_of(values.get("id", "")):
@@ -154,59 +180,79 @@ class PageTree:
         if self._in_code or tag == "pre" or self._open_tags["pre"]:
             names = []
         priors = list(map(_prior_of, names))
+        if tag in _BLOCKS and (stated := values.get("itemprop") or values.get("aria-label")):
+            priors.append(_prior_of(_words_of(stated)))
         if tag == "div" and not in_article and _PAGE_HEADERS.intersection(map("-".join, names)):
             priors.append(FURNITURE)
-        if is_aside or values.get("role", "").lower() in _ASIDE_ROLES:
+        role = values.get("role", "").lower()
+        if is_aside or role in _ASIDE_ROLES:
             priors.append(DECLARED)
-        is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-        return [word for name in names for word in name], min(priors, default=UNMARKED), is_hidden
+        return _Marks(
+            role if role in ARTICLE_TAGS else tag,
+            [word for name in names for word in name],
+            min(priors, default=UNMARKED),
+            tag in _TEXTLESS or _hides(values),
+        )
 
-    def _start(self, tag: str, names: list[str], prior: float, is_hidden: bool) -> None:
-        self._end_block()
+    def _start(self, tag: str, marks: _Marks) -> None:
         while tag in _BLOCKS and (
             self._open.tag in HEADINGS or self._open.tag in ("p", *_ENDS.get(tag, ()))
         ):
             self._close()
-        parent, label = self._open, " ".join([tag, *names])
+        parent, label = self._open, " ".join([tag, *marks.names])
         order = parent.child_labels[label] = parent.child_labels.get(label, 0) + 1
         place = f"{label} {order}" if tag in _CONTAINERS else label
         node = xxhash.xxh64_intdigest(place.encode(), parent.node) >> 1
-        number = None if is_hidden or parent.number is None else len(self._shown)
-        self._open = _Open(parent, number, node, tag, prior)
+        number = None if marks.is_hidden or parent.number is None else len(self._shown)
+        started = _Open(parent, number, node, tag, marks)
+        if started.breaks_block:
+            self._end_block()
+        self._open = started
         self._open_tags[tag] += 1
         if number is not None:
             self._shown.append(self._open)
 
     def _close(self) -> str:
-        self._end_block()
+        if self._open.breaks_block:
+            self._end_block()
+            self._in_link = self._in_code = False
         closed, self._open = self._open, self._open.parent
-        self._in_link = self._in_code = False
         self._open_tags[closed.tag] -= 1
         return closed.tag
 
     def _end_block(self) -> None:
         if self._pieces:
-            text = " ".join("".join(self._pieces).split())
-            if text and self._open.number is not None:
+            if text := " ".join("".join(self._pieces).split()):
                 self.blocks.append((self._open.number, text))
                 self._open.chars += len(text)
             self._pieces.clear()
 
 
 class _Open:
-    """An element while the page is being read. A hidden one has no ``number``."""
+    """An element while the page is being read. A hidden one has no ``number``.
+
+    ``n_nested`` counts the plain inline elements of the same tag that are open within it.
+    """
 
     def __init__(
-        self, parent: "_Open | None", number: int | None, node: int, tag: str, prior: float
+        self, parent: "_Open | None", number: int | None, node: int, tag: str, marks: _Marks
     ):
-        self.parent, self.number, self.node, self.tag, self.prior = parent, number, node, tag, prior
-        self.in_article = tag in ARTICLE_TAGS or bool(parent and parent.in_article)
+        self.parent, self.number, self.node, self.tag = parent, number, node, tag
+        self.role, self.prior = marks.role, marks.prior
+        self.in_article = marks.role in ARTICLE_TAGS or bool(parent and parent.in_article)
+        self.breaks_block = number is not None or (tag in _BLOCKS and parent.number is not None)
         self.child_labels: dict[str, int] = {}
-        self.chars = self.link_chars = 0
+        self.chars = self.link_chars = self.n_nested = 0
 
     def finished(self) -> Element:
         parent, sizes = self.parent.number if self.parent else -1, (self.chars, self.link_chars)
-        return Element(parent, self.node, self.tag, self.prior, self.in_article, *sizes)
+        return Element(parent, self.node, self.role, self.prior, self.in_article, *sizes)
+
+
+def _hides(attributes: dict[str, str]) -> bool:
+    """What is hidden ``until-found`` is only folded away, and belongs to the text."""
+    is_hidden = attributes.get("hidden", "until-found") != "until-found"
+    return is_hidden or bool(_INVISIBLE.search(attributes.get("style", "")))
 
 
 def _words_of(name: str) -> list[str]:
@@ -214,8 +260,11 @@ def _words_of(name: str) -> list[str]:
 
 
 def _prior_of(name: list[str]) -> float:
-    """Only a whole name marks an element: ``related-posts`` does, ``related-work`` doesn't."""
-    telling = set(name) - _NEUTRAL_WORDS
+    """Only a whole name marks an element: ``related-posts`` does, ``related-work`` doesn't.
+
+    Single letters, as in ``c-ad`` or ``ad-300x250``, say nothing.
+    """
+    telling = {word for word in name if len(word) > 1} - _NEUTRAL_WORDS
     if not telling or telling - _MARKING_WORDS:
         return UNMARKED
     return CHANGING if telling & (_COMMENT_WORDS | _ADVERT_WORDS) else FURNITURE

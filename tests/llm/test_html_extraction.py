@@ -13,6 +13,7 @@ from daybook.llm.queries import page_texts
 from daybook.session import default_settings
 from tests.llm.corpora import by_id, frame, prose, with_odd_rows
 
+CARD = "<article><h3><a href=/other>Other</a></h3><p>Its start.</p></article>"
 SINGLE_PAGES = [
     (None, ""),
     ("", ""),
@@ -65,6 +66,29 @@ SINGLE_PAGES = [
     ),
     ('<div class="cookie-banner">We use cookies.</div><div id="comments"><p>First!</div>', ""),
     (f"<p>a&#{'9' * 5000};b&#{'0' * 5000}233;c&#x{'f' * 5000};d&#{'0' * 5000}", "a�béc�d�"),
+    ('<form><div id="nav"><a href=/>Home</a></div><div><h2>Title</h2><p>Text.', "Title Text."),
+    ("<form><table><tr><td><a href=/>Home</a><td><b>Title</b><p>Some text.", "Title Some text."),
+    ("<form><nav>Home</nav><article><p>Text.</p></article></form>", "Text."),
+    ("<form><h2>Sign in</h2><p>Your name, please.</p><input></form>", ""),
+    ('<p>A <span style="display:none">x <span>y</span> z<br></span>B</p>', "A B"),
+    ('<p>A <span class="ad"><span>Advert:</span> buy this now</span> B</p>', "A B"),
+    ("<p>See <a href=/x>it<svg><g>icon</g></svg></a>, a wo<b hidden>x</b>rd.", "See it, a word."),
+    ("<div>One<div hidden><p>x</div>two<p hidden>y<p>three</div>", "One two three"),
+    ("<p>A film.<video><source src=a><p>No player.</p></video><noframes>No frames.", "A film."),
+    ('<p>a<script src=//b.example/>b()</script>c<script src="d.js"/>e', "ace"),
+    ('<article><p>Open.</p><section hidden="until-found"><p>Folded.', "Open. Folded."),
+    ('<div>Slogan</div><div role="main"><header><h1>Title</h1></header>Text.</div>', "Title Text."),
+    ("<header>Site</header><section><header><h1>Title</h1></header><p>Texts.", "Title Texts."),
+    ("<h1>Site</h1><main><h1>Title</h1><p>Trending</p><article><p>Text.", "Title Text."),
+    (
+        """<article><p>Text.</p><ins class="adsbygoogle">Buy!</ins><p class="ad-300x250">Buy!</p>
+        <div aria-label="Advertisement">Buy!</div><div class="js-cookie-banner">Cookies!</div>
+        <ol class="commentlist"><li>First!</ol><article itemprop="comment">Second!</article>""",
+        "Text.",
+    ),
+    (f"<div><h1>Title</h1><p>The page's own text.</div>{CARD * 9}", "Title The page's own text."),
+    (f"<main><h1>Title</h1><p>The page's own text.</p>{CARD * 2}", "Title The page's own text."),
+    (f"<h1>Archive</h1>{CARD * 2}", "Other Its start. Other Its start."),
     ("<div>" * 20_000 + "deep", "deep"),
     ("<article>" + "<p>long" * 30_000, " ".join(["long"] * 30_000)),
 ]
