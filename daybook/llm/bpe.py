@@ -8,9 +8,11 @@ word is encoded once per slab, and nothing is shuffled.
 
 import base64
 import heapq
+import sys
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import count, pairwise
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cache
+from itertools import count, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from tokenizers import Regex, normalizers
 
 from daybook.llm import arrays
 from daybook.llm.corpus import texts_of
@@ -30,6 +33,8 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 # Stands between words and where a token was merged away, and is the rank of a pair with no merge.
 _NONE = np.iinfo(np.int32).max
 _PART_ELEMENTS = 100_000
+# Unicode promises never to assign this code point.
+_NEVER_ASSIGNED = "\uffff"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -50,18 +55,19 @@ def encode(
 
     Every match of ``pattern`` is encoded by itself. A match that is a token stays whole. Otherwise
     the neighbours that form the token of lowest rank are merged, leftmost first, for as long as any
-    do. There are no special tokens. Letters and digits are those known to the installed ``regex``.
-    ``with_decoded`` adds what ``decode`` would, without a second Python process for each task.
+    do. There are no special tokens. A character that is newer than the tokenizer libraries' Unicode
+    counts as unassigned, as it does there. ``with_decoded`` adds what ``decode`` would, without a
+    second Python process for each task.
 
     A null or empty text has no ids. Texts and words of any length are encoded whole, and rows
     without an id and repeated rows like all others. An empty table gives an empty one. Memory use
     follows ``slab_bytes``.
     """
-    vocabulary = _Vocabulary(ranks)
+    vocabulary, splitter = _Vocabulary(ranks), _Splitter(pattern, _too_new_characters())
 
     def encode_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in arrays.text_slabs(batches, slab_bytes):
-            for part in _encoded(slab, pattern, vocabulary):
+            for part in _encoded(slab, splitter, vocabulary):
                 yield vocabulary.with_decoded(part) if with_decoded else part
             # Arrow keeps freed memory, which would count against the executor from then on.
             pa.default_memory_pool().release_unused()
@@ -85,11 +91,9 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
 
 def _encoded(
-    slab: pa.RecordBatch, pattern: str, vocabulary: "_Vocabulary"
+    slab: pa.RecordBatch, splitter: "_Splitter", vocabulary: "_Vocabulary"
 ) -> Iterator[pa.RecordBatch]:
-    find_words, numbers = regex.compile(pattern).findall, defaultdict(count().__next__)
-    numbered = (map(numbers.__getitem__, find_words(text.as_py())) for text in slab["text"])
-    texts = pa.array([np.fromiter(text, np.int32) for text in numbered], pa.list_(pa.int32()))
+    numbers, texts = splitter.split(slab["text"])
     replay = _MergeReplay([word.encode() for word in numbers], vocabulary)
     numbers.clear()
     words = replay.run()
@@ -107,6 +111,43 @@ def _lengths(lists: pa.ListArray) -> np.ndarray:
     return lists.value_lengths().fill_null(0).to_numpy()
 
 
+@cache
+def _too_new_characters() -> str:
+    """The characters that ``regex`` knows, but that are still unassigned for ``tokenizers``."""
+    known = regex.sub(r"[\p{Cn}\p{Co}\p{Cs}]+", "", "".join(map(chr, range(sys.maxunicode + 1))))
+    return normalizers.Replace(Regex(r"\P{Cn}+"), "").normalize_str(known)
+
+
+class _Splitter:
+    """Finds the matches of a pattern as if the characters ``too_new`` were unassigned."""
+
+    def __init__(self, pattern: str, too_new: str):
+        self._pattern = regex.compile(pattern)
+        self._masks = str.maketrans(too_new, _NEVER_ASSIGNED * len(too_new))
+
+    def split(self, texts: pa.Array) -> tuple[dict[str, int], pa.ListArray]:
+        """The distinct words with their numbers, and each text as a list of these numbers."""
+        numbers, numbered = _numbered_words(texts, self._pattern.findall)
+        # Such characters are rare, and the distinct words are far shorter to search than the texts.
+        present = set("".join(filterfalse(str.isascii, numbers)))
+        if self._masks.keys().isdisjoint(map(ord, present)):
+            return numbers, numbered
+        return _numbered_words(texts, self._masked_words)
+
+    def _masked_words(self, text: str) -> Iterable[str]:
+        if (masked := text.translate(self._masks)) == text:
+            return self._pattern.findall(text)
+        return (text[match.start() : match.end()] for match in self._pattern.finditer(masked))
+
+
+def _numbered_words(
+    texts: pa.Array, find_words: Callable[[str], Iterable[str]]
+) -> tuple[dict[str, int], pa.ListArray]:
+    numbers = defaultdict(count().__next__)
+    rows = (map(numbers.__getitem__, find_words(text.as_py())) for text in texts)
+    return numbers, pa.array([np.fromiter(row, np.int32) for row in rows], pa.list_(pa.int32()))
+
+
 class _Vocabulary:
     """Tokens by their id, by their bytes, and by every pair of tokens that spells them."""
 

@@ -1,8 +1,10 @@
 """Merge replay gives the ids of the tiktoken library, and decoding gives the text back."""
 
+import sys
 from random import Random
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,6 +31,17 @@ def test_ids_and_round_trip(spark):
     assert found == {n: (encode(text or ""), (text or "").encode()) for n, text in enumerate(texts)}
 
 
+def test_every_character_is_split_as_the_library_splits_it(spark):
+    """The ending ``'s`` is a word after a letter or digit, and loses its apostrophe otherwise."""
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    characters = regex.sub(r"[\p{Cn}\p{Co}\p{Cs}]+", "", everything) + "\ue000\uffff"
+    texts = ["'s".join(characters[n : n + 2000]) + "'s" for n in range(0, len(characters), 2000)]
+    ranks = SINGLE_BYTES | {b"'s": 256}
+    found = by_id(bpe.encode(documents(spark, enumerate(texts)), ranks, slab_bytes=50_000))
+    encode = library(ranks).encode_ordinary
+    assert [n for n, text in enumerate(texts) if found[n] != (encode(text),)] == []
+
+
 @given(
     st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=20),
     st.lists(st.text("ab", min_size=1, max_size=25), max_size=8),
