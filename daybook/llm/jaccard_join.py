@@ -16,6 +16,7 @@ the parts of it that can reach the threshold are computed:
 5. Each family's whole rows are multiplied in tiles of two blocks of rows, which decides the links.
    A large family first has every block multiplied with one of them. Tiles are added only for rows
    that this leaves outside the largest component, so a crowd of near copies costs linear work.
+   Families that would repeat each other's tiles are united for that.
 
 A tile receives hashes, weighed by their bytes, and hands on one edge per document, never its pairs.
 """
@@ -97,8 +98,9 @@ def find_near_copies(
     links = multiplied(_in_all_tiles(members) if count_links else _beside_first_block(members))
     roots = connected_components(links.select("doc_id", "root"))
     if not count_links and not (large := members.where(F.col("n_blocks") > 2)).isEmpty():
-        more = multiplied(_beside_outsiders(_with_root(large, roots), rows_per_block))
-        roots = connected_components(roots.union(more.select("doc_id", "root")))
+        if not (undecided := _undecided(_with_root(large, roots))).isEmpty():
+            more = multiplied(_beside_outsiders(_united_if_cheaper(undecided), rows_per_block))
+            roots = connected_components(roots.union(more.select("doc_id", "root")))
 
     found = _with_root(classes.where(is_representative), roots).select(
         "representative", F.col("root").alias("component_id")
@@ -199,7 +201,7 @@ def _families(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id`` and ``family``, such that any two similar documents have a family in common.
 
     A column's pivot is the row that has it earliest. That is mostly the same row for all columns of
-    some near copies, so a document is in few families. Families never merge through their members.
+    some near copies, so a document is in few families. Sharing a member does not merge them here.
     """
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -306,20 +308,67 @@ def _beside_first_block(members: DataFrame) -> DataFrame:
     return _placed(members, block, F.least(last, F.lit(1)), last)
 
 
+def _undecided(members: DataFrame) -> DataFrame:
+    """The members of those families that still hold more than one component."""
+    members = members.select("doc_id", "family", "is_host", "class_size", "load", "root")
+    families = members.groupBy("family").agg((F.min("root") < F.max("root")).alias("is_split"))
+    marked = with_group_row(members, families, "family", spread_by="doc_id")
+    return checkpointed(marked.where("is_split").drop("is_split"))
+
+
+def _united_if_cheaper(members: DataFrame) -> DataFrame:
+    """Makes one family of those that members connect, if that leaves fewer pairs to multiply.
+
+    Documents without rare n-grams are together in many families, and would meet in each of them.
+    Families that only touch stay apart, since their union would pair rows that have no chance.
+    """
+    unions = connected_components(members.select("doc_id", "family")).toDF("doc_id", "union")
+    apart = members.join(unions, "doc_id", "left")
+    apart = apart.withColumn("union", F.coalesce("union", "doc_id"))
+    united = apart.groupBy(apart.drop("family", "is_host").columns).agg(
+        F.max("union").alias("family"), F.max("is_host").alias("is_host")
+    )
+    both = checkpointed(
+        apart.selectExpr("*", "false AS is_united").unionByName(
+            united.selectExpr("*", "true AS is_united")
+        )
+    )
+
+    def pairs_with_a_host(load: Column, hosts: Column) -> Column:
+        return hosts * (load - hosts / 2)
+
+    in_all = pairs_with_a_host(F.col("load"), F.col("hosts"))
+    known = pairs_with_a_host(F.col("largest.load"), F.col("largest.hosts"))
+    costs = _loads(both, "union", "is_united", "family").groupBy("union", "is_united")
+    choices = costs.agg(F.sum(in_all - known).alias("cost")).groupBy("union")
+    choices = choices.agg(F.min(F.struct("cost", "is_united"))["is_united"].alias("chosen"))
+    marked = with_group_row(both, choices, "union", spread_by="doc_id")
+    return marked.where(F.col("is_united") == F.col("chosen")).select(members.columns)
+
+
+def _loads(members: DataFrame, *keys: str) -> DataFrame:
+    """Each group's ``load`` and that of its ``hosts``, in all and in its ``largest`` component."""
+    host_load = F.sum(F.when(F.col("is_host"), F.col("load")).otherwise(0)).alias("hosts")
+    components = members.groupBy(*keys, "root").agg(F.sum("load").alias("load"), host_load)
+    return components.groupBy(*keys).agg(
+        F.sum("load").alias("load"),
+        F.sum("hosts").alias("hosts"),
+        F.max(F.struct("load", "root", "hosts")).alias("largest"),
+    )
+
+
 def _beside_outsiders(members: DataFrame, rows_per_block: int) -> DataFrame:
     """Tiles for the links still needed: those with a host and a row outside the main component.
 
     A family's blocks hold, in turn, its outer guests, outer hosts, inner hosts and inner guests. So
     each kind meets one range of blocks.
     """
-    host_load = F.sum(F.when(F.col("is_host"), F.col("load")).otherwise(0)).alias("hosts")
-    loads = members.groupBy("family", "root").agg(F.sum("load").alias("load"), host_load)
-    largest = F.max(F.struct("load", "root", "hosts"))
-    outer, outer_hosts = F.sum("load") - largest["load"], F.sum("hosts") - largest["hosts"]
+    largest = F.col("largest")
+    outer, outer_hosts = F.col("load") - largest["load"], F.col("hosts") - largest["hosts"]
     kinds = [outer - outer_hosts, outer_hosts, largest["hosts"], largest["load"] - largest["hosts"]]
     starts = accumulate((F.ceil(load / rows_per_block) for load in kinds), initial=F.lit(0))
-    layouts = loads.groupBy("family").agg(
-        largest["root"].alias("largest"), F.array(*starts).alias("starts")
+    layouts = _loads(members, "family").select(
+        "family", F.array(*starts).alias("starts"), largest["root"].alias("largest")
     )
 
     def start_of(kinds: list[int]) -> Column:

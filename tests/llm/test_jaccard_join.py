@@ -167,6 +167,30 @@ def test_a_template_that_links_nothing_reaches_no_tile(spark, rows_in_tiles):
     assert sum(rows_in_tiles) == 0
 
 
+def filled_forms(random: Random, n_texts: int) -> list[str]:
+    """One template whose 25 slots each hold one of three words, so that no shingle is rare."""
+    slots = [(prose(random, 7), prose(random, 3).split()) for _ in range(25)]
+    return [
+        " ".join(f"{fixed} {random.choice(values)}" for fixed, values in slots)
+        for _ in range(n_texts)
+    ]
+
+
+def test_families_of_the_same_documents_are_multiplied_once(spark, rows_in_tiles):
+    """Beside them is a crowd of linked near copies, which needs no second pass."""
+    random = Random(38)
+    forms = filled_forms(random, 600)
+    forms += [" ".join(a.split()[:160] + b.split()[160:]) for a, b in zip(forms, forms[1:41])]
+    texts = forms + templated(random, prose(random, 100), [1] * 200)
+    sets = [shingles(text, 3) for text in texts]
+    roots = roots_of(range(len(sets)), all_links(sets, 90))
+    assert 601 < len(set(roots.values())) < 641
+    options = {"words": 3, "threshold": 0.9, "rows_per_block": 32}
+    found = by_id(find_near_copies(documents(spark, enumerate(texts)), **options))
+    assert found == {n: (len(own), roots[n]) for n, own in enumerate(sets)}
+    assert rows_in_tiles[1] <= len(forms) * (len(forms) // 32 + 2)
+
+
 @pytest.mark.parametrize(("words", "percent"), [(3, 90), (1, 75)])
 def test_bands_lose_no_link_among_parts_of_templates(spark, words, percent):
     random, texts = Random(31), []
@@ -182,6 +206,14 @@ def test_bands_lose_no_link_among_parts_of_templates(spark, words, percent):
     assert found == {n: (len(own), roots[n]) for n, own in enumerate(sets)}
 
 
+def test_families_that_only_touch_stay_apart(spark):
+    families = {0: range(10), 9: range(9, 19), 100: range(100, 110), 101: range(101, 111)}
+    rows = [(n, family, True, 1, 1, n) for family, members in families.items() for n in members]
+    schema = "doc_id long, family long, is_host boolean, class_size long, load long, root long"
+    united = jaccard_join._united_if_cheaper(spark.createDataFrame(rows, schema).coalesce(1))
+    assert Counter(row.family for row in united.collect()) == {0: 10, 9: 10, 100: 11}
+
+
 def test_components_of_more_edges_than_a_task_takes(spark):
     random = Random(7)
     nodes = random.sample(range(-(10**6), 10**6), 300)
