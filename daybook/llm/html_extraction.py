@@ -11,7 +11,8 @@ in another, so a layout with enough pages is a section of its own, and is measur
 
 Entropy cannot tell reader comments or changing adverts from an article, and a host with one page
 has none. So links and aside tags count as unimportant too. Class names are only a prior, which the
-measured importance can overrule.
+measured importance can overrule. A caption such as "3 comments" or "Advertisement" sets its box
+aside only where the site is measured to repeat it.
 
 Only hashes are shuffled to build the trees, and they are counted before the shuffle. No tree is
 ever gathered: each layout looks up just its own nodes.
@@ -41,7 +42,7 @@ _LEVELS = ("site", "section")
 _TREE = """layout long,
     elements array<struct<
         parent: int, node: long, tag: string, prior: double, in_article: boolean,
-        chars: int, link_chars: int
+        chars: int, link_chars: int, is_caption: boolean
     >>,
     blocks array<struct<element: int, text: string>>"""
 
@@ -177,9 +178,13 @@ def _parsed(slab: pa.RecordBatch) -> Iterator[tuple[str, PageTree]]:
 
 
 def _features(page: PageTree) -> set[tuple[int, int, bool, int]]:
-    """The page's layout beside each node with its one style, and with each of its text blocks."""
+    """The page's layout beside each node with its one style, and with each of its text blocks.
+
+    All captions are one feature, since they differ in little but a count.
+    """
     found = [(node, True, "|".join(labels)) for node, labels in page.styles().items()]
-    found += [(page.elements[n].node, False, text) for n, text in page.blocks]
+    blocks = ((page.elements[n], text) for n, text in page.blocks)
+    found += [(each.node, False, "" if each.is_caption else text) for each, text in blocks]
     layout = _layout(page)
     return {(layout, node, is_style, _digest(text)) for node, is_style, text in found}
 

@@ -5,6 +5,7 @@ Elements are known by their numbers in page order, so every parent comes before
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from daybook.llm.page_tree import ARTICLE_TAGS, FURNITURE, HEADINGS, UNMARKED, Element
@@ -20,6 +21,8 @@ _OWN_IMPORTANCE = 0.5
 _COPY_SHARE = 0.1
 # A form that holds links or an article, and more than this share of all text, frames the page.
 _FRAME_SHARE = 0.9
+# Prose up to this length may be only a byline, so the article may be yet to come.
+_BYLINE_CHARS = 100
 
 
 class Importance(NamedTuple):
@@ -123,7 +126,8 @@ def _eligible(elements: Sequence[Element], nodes: Sequence[Importance]) -> list[
     lifted = _wrappers(elements) | _own_parts_of_article(elements, nodes)
     lifted |= _marked_main_text(elements, nodes, _branch_priors(elements, lifted))
     eligible = [n for n, prior in enumerate(_branch_priors(elements, lifted)) if prior == UNMARKED]
-    in_main = _narrowed(elements, eligible, "main")
+    boxed = _captioned_boxes(elements, nodes, eligible)
+    in_main = _narrowed(elements, [n for n in eligible if n not in boxed], "main")
     teasers = _teasers(elements, nodes, in_main)
     in_article = _narrowed(elements, [n for n in in_main if n not in teasers], "article")
     titles = [n for n in in_main if elements[n].tag == "h1" and elements[n].in_article]
@@ -137,6 +141,47 @@ def _narrowed(elements: Sequence[Element], numbers: list[int], tag: str) -> list
     return narrowed if any(elements[n].chars for n in narrowed) else numbers
 
 
+def _captioned_boxes(
+    elements: Sequence[Element], nodes: Sequence[Importance], eligible: list[int]
+) -> set[int]:
+    """Comments and adverts that nothing names: changing text under a caption that the site repeats.
+
+    An article's own heading "Comments" stands where other pages have other headings, so it opens no
+    box. A box holds no title. It has one paragraph, shorter than the prose outside the boxes, or it
+    follows such prose under a heading. So a page that is only a discussion keeps it, and an article
+    keeps the paragraphs that follow an empty slot for an advert.
+    """
+    captions = [n for n in eligible if elements[n].is_caption and _unlinked(elements[n])]
+    if not (captions := [n for n in captions if nodes[n].content < _OWN_IMPORTANCE]):
+        return set()
+    own = [0] * len(elements)
+    for n in eligible:
+        if nodes[n].content >= _OWN_IMPORTANCE and elements[n].tag not in HEADINGS:
+            own[n] = _unlinked(elements[n])
+    in_branch, n_paragraphs = _branch_sums(elements, own), _branch_sums(elements, map(bool, own))
+    titled = _with_ancestors(elements, _tagged(elements, "h1", "main"))
+    boxes = {n: box for n, box in _opened_by(elements, captions).items() if box not in titled}
+    boxed = _within(elements, set(boxes.values()))
+    before = list(accumulate(0 if n in boxed else chars for n, chars in enumerate(own)))
+
+    def is_aside(caption: int, box: int) -> bool:
+        follows = elements[caption].tag in HEADINGS and before[box] > _BYLINE_CHARS
+        is_brief = n_paragraphs[box] == 1 and in_branch[box] < before[-1]
+        return is_brief or (follows and n_paragraphs[box] > 0)
+
+    return _within(elements, {box for n, box in boxes.items() if is_aside(n, box)})
+
+
+def _opened_by(elements: Sequence[Element], captions: Iterable[int]) -> dict[int, int]:
+    """For each caption, the innermost element with more text than it, if that begins with it."""
+    sizes = [element.chars for element in elements]
+    chars, before = _branch_sums(elements, sizes), list(accumulate(sizes, initial=0))
+    holders = [0]
+    for n, (parent, *_) in enumerate(elements[1:], start=1):
+        holders.append(parent if chars[parent] > chars[n] else holders[parent])
+    return {n: holders[n] for n in captions if holders[n] and before[holders[n]] == before[n]}
+
+
 def _teasers(
     elements: Sequence[Element], nodes: Sequence[Importance], eligible: list[int]
 ) -> set[int]:

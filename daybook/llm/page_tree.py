@@ -22,6 +22,14 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
+# The lines with which pages announce readers' comments and adverts.
+_CAPTION = re.compile(
+    r"""(?: (?:\d+\s)? (?:readers?'?\s|user\s)? (?:comments?|repl(?:y|ies)|responses?)
+            (?:\s\(\d+\))?
+          | ads? | advert(?:isement)?s? | sponsored(?:\s(?:content|links?))?
+        ):?""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 ARTICLE_TAGS = ("main", "article")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -82,7 +90,8 @@ UNMARKED, FURNITURE, CHANGING, DECLARED = 1.0, 0.1, 0.001, 0.0
 class Element(NamedTuple):
     """``node`` names the element's place in the tree, and is equal on pages of one layout.
 
-    An element with the role ``main`` or ``article`` has that as its ``tag``.
+    An element with the role ``main`` or ``article`` has that as its ``tag``. It ``is_caption`` if
+    its own text only announces comments or an advert.
     """
 
     parent: int
@@ -92,6 +101,7 @@ class Element(NamedTuple):
     in_article: bool
     chars: int
     link_chars: int
+    is_caption: bool
 
 
 class _Marks(NamedTuple):
@@ -107,15 +117,30 @@ class PageTree:
     """``elements`` in page order from the root, and text ``blocks`` with their elements' numbers.
 
     The root's node is ``site`` and its parent -1. Hidden elements and their text are left out, and
-    an inline one leaves no gap in its block.
+    an inline one leaves no gap in its block. Only a veil is lifted: the wrapper in which a page
+    hides its content until a script has loaded.
     """
 
     def __init__(self, source: str, site: int = 0):
+        parts = _MARKUP.split(source.removeprefix("\ufeff"))
+        self._read(parts, site, lifted_veil=None)
+        if (veil := self._veil()) is not None:
+            self._read(parts, site, lifted_veil=veil)
+        self.elements = [each.finished() for each in self._shown]
+
+    def styles(self) -> dict[int, dict[str, int]]:
+        """The labels of each node's children, in the order in which they first appear."""
+        styles = defaultdict(dict)
+        for each in self._shown:
+            styles[each.node].update(each.child_labels)
+        return styles
+
+    def _read(self, parts: list[str | None], site: int, lifted_veil: int | None) -> None:
         self.blocks: list[tuple[int, str]] = []
         self._open, self._open_tags = _Open(None, 0, site, "body", _Marks("body")), Counter()
         self._shown, self._pieces = [self._open], []
         self._in_link = self._in_code = False
-        parts = _MARKUP.split(source.removeprefix("\ufeff"))
+        self._lifted_veil, self._veils, self._hidden_chars = lifted_veil, [], Counter()
         self._add_text(parts[0])
         for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if tag:
@@ -123,17 +148,21 @@ class PageTree:
             if text:
                 self._add_text(text)
         self._end_block()
-        self.elements = [each.finished() for each in self._shown]
 
-    def styles(self) -> dict[int, dict[str, int]]:
-        """The labels of each node's children, in the order in which they first appear."""
-        styles = defaultdict(dict)
-        for each in self._shown:
-            styles[each.node].update(each.child_labels)
-        return styles
+    def _veil(self) -> int | None:
+        """The node that hides a title or article, if the page shows neither and has less prose."""
+        if not self._veils:
+            return None
+        shown = [each for each in self._shown if not each.is_aside]
+        if any(each.tag in HEADINGS or each.role == "article" for each in shown):
+            return None
+        veil = max(self._veils, key=self._hidden_chars.__getitem__)
+        prose = sum(max(each.chars - each.link_chars, 0) for each in shown)
+        return veil if self._hidden_chars[veil] > prose else None
 
     def _add_text(self, text: str) -> None:
         if self._open.number is None:
+            self._hidden_chars[self._open.hidden_by] += len(text.strip())
             return
         if "&" in text:
             text = html.unescape(_LONG_REFERENCE.sub(_shortened, text))
@@ -203,8 +232,11 @@ class PageTree:
         order = parent.child_labels[label] = parent.child_labels.get(label, 0) + 1
         place = f"{label} {order}" if tag in _CONTAINERS else label
         node = xxhash.xxh64_intdigest(place.encode(), parent.node) >> 1
-        number = None if marks.is_hidden or parent.number is None else len(self._shown)
+        is_hidden = parent.number is None or (marks.is_hidden and node != self._lifted_veil)
+        number = None if is_hidden else len(self._shown)
         started = _Open(parent, number, node, tag, marks)
+        if started.hidden_by is not None and marks.role in (*ARTICLE_TAGS, "h1"):
+            self._veils.append(started.hidden_by)
         if started.breaks_block:
             self._end_block()
         self._open = started
@@ -224,6 +256,7 @@ class PageTree:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 self.blocks.append((self._open.number, text))
+                self._open.is_caption = not self._open.chars and bool(_CAPTION.fullmatch(text))
                 self._open.chars += len(text)
             self._pieces.clear()
 
@@ -232,6 +265,7 @@ class _Open:
     """An element while the page is being read. A hidden one has no ``number``.
 
     ``n_nested`` counts the plain inline elements of the same tag that are open within it.
+    ``hidden_by`` is the node whose attributes alone hide it, unless it is set aside anyway.
     """
 
     def __init__(
@@ -243,10 +277,18 @@ class _Open:
         self.breaks_block = number is not None or (tag in _BLOCKS and parent.number is not None)
         self.child_labels: dict[str, int] = {}
         self.chars = self.link_chars = self.n_nested = 0
+        self.is_aside = marks.prior < UNMARKED or bool(parent and parent.is_aside)
+        self.is_caption, self.hidden_by = False, None
+        if number is None and not self.is_aside and tag not in _TEXTLESS:
+            if parent.number is not None:
+                self.hidden_by = node
+            elif not marks.is_hidden:
+                self.hidden_by = parent.hidden_by
 
     def finished(self) -> Element:
-        parent, sizes = self.parent.number if self.parent else -1, (self.chars, self.link_chars)
-        return Element(parent, self.node, self.role, self.prior, self.in_article, *sizes)
+        parent = self.parent.number if self.parent else -1
+        of_text = self.chars, self.link_chars, self.is_caption
+        return Element(parent, self.node, self.role, self.prior, self.in_article, *of_text)
 
 
 def _hides(attributes: dict[str, str]) -> bool:

@@ -6,9 +6,13 @@ from random import Random
 from xml.etree import ElementTree
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from daybook.config import MAX_BROADCAST_ROWS
 from daybook.llm.html_extraction import extract_main_text, site_style_trees
+from daybook.llm.page_pruning import Importance, kept_elements
+from daybook.llm.page_tree import PageTree
 from daybook.llm.queries import page_texts
 from daybook.session import default_settings
 from tests.llm.corpora import by_id, frame, prose, with_odd_rows
@@ -89,9 +93,21 @@ SINGLE_PAGES = [
     (f"<div><h1>Title</h1><p>The page's own text.</div>{CARD * 9}", "Title The page's own text."),
     (f"<main><h1>Title</h1><p>The page's own text.</p>{CARD * 2}", "Title The page's own text."),
     (f"<h1>Archive</h1>{CARD * 2}", "Other Its start. Other Its start."),
+    ('<div style="display:none"><h1>Title</h1><p>Text.<p hidden>Hidden</div>', "Title Text."),
+    ("<header><h1>Site</h1></header><p>Loading</p><main hidden><p>The text.", "The text."),
+    ('<x-app style="visibility: hidden"><nav>Menu</nav><article>Text.</article></x-app>', "Text."),
+    ("<h2>Title</h2><p>Texts.</p><div hidden><h1>Terms</h1><p>Far longer terms.", "Title Texts."),
+    ("<article>Hi</article><article hidden>Another tab of the page.</article>", "Hi"),
+    ("<p>More text than is hidden.</p><div hidden><h1>Error</h1>", "More text than is hidden."),
+    ('<div class="modal" hidden><h1>Sign up</h1></div><template><h1>Name</h1></template>', ""),
     ("<div>" * 20_000 + "deep", "deep"),
     ("<article>" + "<p>long" * 30_000, " ".join(["long"] * 30_000)),
 ]
+FRAGMENTS = [
+    *(f"<{end}{tag}>" for tag in "div main article form nav h1 h3 p".split() for end in ("", "/")),
+    *("<div hidden>", "<main hidden>", "<a href=/>", '<div class="ad">', "<p hidden>unseen</p>"),
+    *("2 comments", "Advertisement", "Text. " * 30),
+]
 
 
 def pages(spark, rows):
@@ -196,6 +212,45 @@ def test_measured_importance_overrules_class_names(spark):
     assert [found[n][1] for n in range(len(rows))] == expected
 
 
+def test_a_caption_sets_its_box_aside_only_where_the_site_repeats_it(spark):
+    random, cases = Random(39), []
+    for n in range(12):
+        title, text, rest, advert = (prose(random, n_words) for n_words in (4, 40, 30, 12))
+        posts = [prose(random, 90) for _ in range(1 + n % 3)]
+        thread = "".join(f"<div><p>{post}</p></div>" for post in posts)
+        story, whole = f"<h1>{title}</h1><p>{text}</p>", f"{title} {text}"
+        box = f"<div><div><p>Advertisement</p></div><p>{advert}</p></div>"
+        topic = prose(random, 2) if n else "Comments"
+        cases += [
+            ("thread", f"<div>{story}</div><div><h3>{n} comments</h3>{thread}</div>", whole),
+            ("inner", f"<article>{story}<section><h2>Replies ({n})</h2>{thread}", whole),
+            ("advert", f"{box}<div>{story}{box}<p>{rest}</p></div>", f"{whole} {rest}"),
+            ("slot", f"<div>{story}<div>Advertisement</div><p>{rest}", f"{whole} {rest}"),
+            ("top", f"<h1>{title}</h1><div><div>Advertisement</div><p>{text}", whole),
+            ("manual", f"<div>{story}<div><h2>{topic}</h2><p>{rest}", f"{whole} {topic} {rest}"),
+            ("forum", f"<div><div>Replies</div><p>{text}</p></div>", text),
+            ("copies", "<main><p>Code.</p><div><h2>Comments</h2><p>#", "Code. Comments #"),
+            (
+                "parts",
+                f"<div>{story}</div><div><div>Advertisement</div><p>{rest}<p>{advert}</div>"
+                f"<div><p>{posts[0]}</p></div>",
+                f"{whole} {rest} {advert} {posts[0]}",
+            ),
+        ]
+    rows = [(n, f"http://{site}.example/", source) for n, (site, source, _) in enumerate(cases)]
+    found = by_id(extract_main_text(pages(spark, rows)))
+    assert {site for n, (site, _, text) in enumerate(cases) if found[n][1] != text} == set()
+
+
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=40), st.randoms(use_true_random=True))
+@settings(deadline=None, max_examples=500)
+def test_any_markup_can_be_pruned_and_no_hidden_paragraph_shows(fragments, random):
+    page = PageTree("".join(fragments))
+    site = {each.node: Importance(random.random(), random.random(), 2) for each in page.elements}
+    assert len(kept_elements(page.elements, site, {}, trust_markup=True)) == len(page.elements)
+    assert not any("unseen" in text for _, text in page.blocks)
+
+
 def test_the_first_of_two_equal_main_texts_wins(spark):
     sources = [f'<div class="menu">one {n}</div><div class="share">two {n}</div>' for n in range(3)]
     rows = [(n, "http://tie.example/", source) for n, source in enumerate(sources)]
