@@ -15,7 +15,8 @@ measured importance can overrule. A caption such as "3 comments" or "Advertiseme
 aside only where the site is measured to repeat it.
 
 Only hashes are shuffled to build the trees, and they are counted before the shuffle. No tree is
-ever gathered: each layout looks up just its own nodes.
+ever gathered: each layout looks up just its own nodes. A page is parsed twice, once to be measured
+and once to be pruned, however many layouts there are.
 """
 
 from collections import Counter
@@ -31,10 +32,10 @@ from pyspark.sql.types import StructType
 
 from daybook.llm import arrays
 from daybook.llm.corpus import text_or_empty
-from daybook.llm.groups import with_group_row
+from daybook.llm.groups import SALTS, with_group_row
 from daybook.llm.page_pruning import Importance, kept_elements
 from daybook.llm.page_tree import Element, PageTree
-from daybook.session import checkpointed
+from daybook.session import are_few, checkpointed
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _SLAB_BYTES, _SLAB_ELEMENTS = 1 << 20, 50_000
@@ -62,7 +63,7 @@ def extract_main_text(
     Every row is returned, also if it is repeated or has no id, and copies of a page never lose
     their main text. An empty table gives an empty one.
     """
-    nodes = _merged_nodes(pages)
+    nodes, parts = _nodes_and_parts(pages)
     of_sites = nodes.where(F.isnull("layout")).select("node", _measured(min_pages).alias("site"))
     of_layouts = nodes.where(F.isnotnull("layout")).select(
         "node", "layout", _measured(max(section_pages, min_pages)).alias("section")
@@ -73,7 +74,7 @@ def extract_main_text(
         .groupBy("layout")
         .agg(*(F.collect_list(level).alias(level) for level in _LEVELS))
     )
-    trees = with_group_row(_page_trees(pages), layouts, "layout", spread_by="page_id")
+    trees = _with_layout(_page_trees(pages), checkpointed(layouts), parts)
     blocks = F.filter("blocks", lambda block: F.col("kept")[block["element"]])
     return trees.withColumn("kept", _kept(trust_markup)).select(
         "page_id", "url", F.array_join(blocks["text"], " ").alias("text")
@@ -86,37 +87,46 @@ def site_style_trees(pages: DataFrame, *, min_pages: int = 3) -> DataFrame:
     An importance is 1 if every page with the node has something else there, and 0 if all have the
     same. Pages without the node play no part. Nodes on fewer than ``min_pages`` are left out.
     """
-    nodes = _merged_nodes(pages).where(F.isnull("layout"))
-    measured = nodes.select("host", _measured(min_pages).alias("own")).dropna()
+    nodes, _ = _nodes_and_parts(pages)
+    of_sites = nodes.where(F.isnull("layout"))
+    measured = of_sites.select("host", _measured(min_pages).alias("own")).dropna()
     return measured.select("host", "own.node", "own.n_styles", "own.content", "own.presentation")
 
 
-def _merged_nodes(pages: DataFrame) -> DataFrame:
-    """The figures of each node within every ``layout``, and with a null layout over its site."""
+def _nodes_and_parts(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The figures of each node within every ``layout``, and with a null layout over its site.
+
+    The same scan finds the parts into which a ``salt`` splits each layout's pages.
+    """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in arrays.text_slabs(batches, _SLAB_BYTES):
-            counts = Counter(
-                (host, *feature) for host, page in _parsed(slab) for feature in _features(page)
-            )
-            names = ["host", "layout", "node", "is_style", "feature", "n_pages"]
-            yield pa.record_batch([*zip(*counts), list(counts.values())], names)
-
-    schema = "host string, layout long, node long, is_style boolean, feature long, n_pages long"
+            counts = Counter()
+            for (host, page), salt in zip(_parsed(slab), slab["salt"].to_pylist()):
+                layout = _layout(page)
+                counts.update((host, layout, None, *feature) for feature in _features(page))
+                counts[host, layout, salt, None, None, None] += 1
+            yield pa.record_batch([*zip(*counts), list(counts.values())], schema.names)
+
+    schema = StructType.fromDDL(
+        "host string, layout long, salt long, node long, is_style boolean, feature long, "
+        "n_pages long"
+    )
     n_pages, is_style = F.col("n_pages"), F.col("is_style")
 
     def mean_log_pages(kind: Column) -> Column:
         return F.sum(F.when(kind, n_pages * F.log(n_pages))) / F.sum(F.when(kind, n_pages))
 
-    return checkpointed(
+    merged = checkpointed(
         _with_host(pages)
         .where(F.col("host") != "")
-        .select("host", "text")
+        .select("host", "text", _salt().alias("salt"))
         .mapInArrow(features, schema)
         .withColumn("layout", F.explode(F.array("layout", F.lit(None))))
-        .groupBy("host", "layout", "node", "is_style", "feature")
+        .dropna("all", subset=["layout", "node"])
+        .groupBy("host", "layout", "salt", "node", "is_style", "feature")
         .agg(F.sum(n_pages).alias("n_pages"))
-        .groupBy("host", "layout", "node")
+        .groupBy("host", "layout", "salt", "node")
         .agg(
             F.sum(F.when(is_style, n_pages)).alias("n_pages"),
             F.count_if(is_style).alias("n_styles"),
@@ -124,6 +134,19 @@ def _merged_nodes(pages: DataFrame) -> DataFrame:
             mean_log_pages(~is_style).alias("content"),
         )
     )
+    return merged.where(F.isnull("salt")).drop("salt"), merged.select("layout", "salt").dropna()
+
+
+def _salt() -> Column:
+    return F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS))
+
+
+def _with_layout(trees: DataFrame, layouts: DataFrame, parts: DataFrame) -> DataFrame:
+    """Gives each page its layout's figures: by broadcast if they are few, or else part by part."""
+    if are_few(layouts):
+        return trees.join(F.broadcast(layouts), "layout", "left")
+    of_parts = parts.join(layouts.hint("merge"), "layout").hint("merge")
+    return trees.withColumn("salt", _salt()).join(of_parts, ["layout", "salt"], "left")
 
 
 def _measured(min_pages: int) -> Column:
@@ -177,16 +200,15 @@ def _parsed(slab: pa.RecordBatch) -> Iterator[tuple[str, PageTree]]:
         yield host, PageTree(source.as_py(), _digest(host))
 
 
-def _features(page: PageTree) -> set[tuple[int, int, bool, int]]:
-    """The page's layout beside each node with its one style, and with each of its text blocks.
+def _features(page: PageTree) -> set[tuple[int, bool, int]]:
+    """Each node of a page with its one style, and with each of its text blocks.
 
     All captions are one feature, since they differ in little but a count.
     """
     found = [(node, True, "|".join(labels)) for node, labels in page.styles().items()]
     blocks = ((page.elements[n], text) for n, text in page.blocks)
     found += [(each.node, False, "" if each.is_caption else text) for each, text in blocks]
-    layout = _layout(page)
-    return {(layout, node, is_style, _digest(text)) for node, is_style, text in found}
+    return {(node, is_style, _digest(text)) for node, is_style, text in found}
 
 
 def _layout(page: PageTree) -> int:

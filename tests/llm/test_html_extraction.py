@@ -177,6 +177,20 @@ def test_a_section_is_clean_however_large_the_rest_of_its_host_is(spark, tmp_pat
     assert len(found["text"]) == 51_260
 
 
+def test_layouts_that_cannot_be_broadcast_cost_no_further_parse(spark, capsys):
+    random = Random(40)
+    texts = [prose(random, 30) for _ in range(12)]
+    rows = [(n, "a.example", unmarked_page("Title", [t], "Slogan")) for n, t in enumerate(texts)]
+    table = pages(spark, [(-1, None, "<p>No host."), *with_odd_rows(rows)])
+    with default_settings(spark, {MAX_BROADCAST_ROWS: "0"}):
+        result = extract_main_text(table).drop("url")
+    result.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and "Broadcast" not in plan
+    expected = {n: (f"Title {text}",) for n, text in [*enumerate(texts), (None, texts[-1])]}
+    assert by_id(result) == {-1: ("No host.",), **expected}
+
+
 def test_copies_that_form_a_section_are_judged_by_their_site(spark):
     random = Random(37)
     texts = [prose(random, 40) for _ in range(40)]
