@@ -9,7 +9,7 @@ from daybook.config import MAX_BROADCAST_ROWS
 from daybook.operators import key_sets
 from daybook.session import default_settings
 from daybook.sources.stored import StoredTable
-from tests.tables import bag
+from tests.tables import bag, day
 
 
 @pytest.fixture
@@ -41,3 +41,21 @@ def test_many_withdrawals_are_not_broadcast_however_small_their_files(spark, out
     table.put(spark.range(30).selectExpr("id AS key", "'new' AS value"), ["key"])
     assert bag(table.read()) == {(n, "new" if n < 30 else "old"): 1 for n in range(100)}
     assert "key#" not in "".join(inputs_of("BroadcastExchange", plan_of(table.read())))
+
+
+def test_patched_days_are_read_without_shuffling_a_day(spark, output):
+    table = StoredTable(spark, output, ["part"])
+    days = spark.range(1200, numPartitions=2).selectExpr(
+        "id div 100 % 3 AS key", "DATE '2020-01-01' + int(id % 100) AS date", "id % 2 AS part"
+    )
+    table.write(days)
+    for first, last in [("2020-01-10", "2020-03-20"), ("2020-03-01", "2020-04-01")]:
+        gone = [(1, day(first), day(last)), (2, day("2019-01-01"), day("2021-01-01"))]
+        withdrawn = spark.createDataFrame(gone, ["key", "start_date", "end_date"])
+        table.patch(days.where("key = 1"), withdrawn)
+    expected = bag(table.read())
+    with default_settings(spark, {MAX_BROADCAST_ROWS: "0"}):
+        assert bag(table.read()) == expected
+        shuffled = inputs_of("Exchange", plan_of(table.read()))
+    assert shuffled and not re.search(r"\bdate#", "".join(shuffled))
+    assert bag(table.count_by("key")) == {(0, 400): 1, (1, 4 * (17 + 68 + 100)): 1}
