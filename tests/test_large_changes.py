@@ -1,13 +1,16 @@
 """Stored tables stay exact, and move little data, when changes are too large to broadcast."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from daybook.config import MAX_BROADCAST_ROWS
 from daybook.operators import key_sets
 from daybook.session import default_settings
+from daybook.sources import day_files
 from daybook.sources.stored import StoredTable
 from tests.tables import bag, day
 
@@ -59,3 +62,27 @@ def test_patched_days_are_read_without_shuffling_a_day(spark, output):
         shuffled = inputs_of("Exchange", plan_of(table.read()))
     assert shuffled and not re.search(r"\bdate#", "".join(shuffled))
     assert bag(table.count_by("key")) == {(0, 400): 1, (1, 4 * (17 + 68 + 100)): 1}
+
+
+@pytest.mark.parametrize("writer", ["parquet-cpp", "parquet-mr"])
+def test_intervals_are_stored_as_one_row_per_day(spark, output, monkeypatch, writer):
+    monkeypatch.setattr(day_files, "_DAYS_PER_ROW_GROUP", 50)
+    if writer == "parquet-mr":
+        monkeypatch.setattr(day_files, "_as_known_to_arrow", lambda uri: None)
+    spans = [("x" * 5000, 1, "2020-03-01"), (None, None, "2020-01-01"), ("", 3, "2019-01-01")]
+    intervals = spark.createDataFrame(
+        [
+            (region, text, number, day("2020-01-01"), day(last))
+            for region in ("eu", "", "01", "a/b", "50% = x:y")
+            for text, number, last in spans * 2
+        ],
+        "region string, text string, number long, start_date date, end_date date",
+    )
+    ordered = intervals.coalesce(2).sortWithinPartitions("region")
+    days = day_files.Days(ordered, ["region", "date", "text", "number"])
+    table = StoredTable(spark, output, ["region"])
+    table.write(days)
+    assert bag(table.read()) == bag(days.rows())
+    files = [pq.read_metadata(file) for file in Path(output).rglob("*.parquet")]
+    assert sum(file.num_rows for file in files) == 5 * 2 * (61 + 1)
+    assert all(file.created_by.startswith(writer) for file in files)
