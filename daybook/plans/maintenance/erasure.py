@@ -11,9 +11,15 @@ from daybook.config import EXCLUDED_USER_IDS, RUN_DATE
 from daybook.functions.rules import DEFAULT_RULES, StatusRules
 from daybook.plans.maintenance.daily_tables import publish_pairs
 from daybook.plans.maintenance.recipes import DailyTable, profile_tables, status_tables
-from daybook.plans.maintenance.store import DailyStore
-from daybook.plans.maintenance.version_tables import interval_changes
-from daybook.session import broadcast_if_few, output_folder, side_by_side
+from daybook.plans.maintenance.store import DAY_TABLE_SETTINGS, DailyStore
+from daybook.plans.maintenance.version_tables import LOG, interval_changes
+from daybook.session import (
+    broadcast_if_few,
+    default_settings,
+    output_folder,
+    side_by_side,
+    sized_for,
+)
 from daybook.sources.erased_users import CLEANED_IN, closed_users
 from daybook.sources.files import SharedPath
 from daybook.sources.inputs import Inputs
@@ -96,8 +102,9 @@ def closed_account_erasure(
 
     try:
         publish_pairs(store, pairs, earlier, run_date, only_missing=True)
-        figures = side_by_side(spark, *(partial(erase_and_count, name) for name in reported))
-        side_by_side(spark, *(partial(erase, target) for target in others))
+        with sized_for(spark, inputs.size(LOG)), default_settings(spark, DAY_TABLE_SETTINGS):
+            figures = side_by_side(spark, *(partial(erase_and_count, name) for name in reported))
+            side_by_side(spark, *(partial(erase, target) for target in others))
         store.erased.add(closed)
     finally:
         for target in missing:

@@ -213,16 +213,21 @@ class DailyStore:
         self._rewrite_days(table, _day_rows(table, self._read_side(table, LEDGER, notes)), notes)
 
     def erase(self, table: DailyTable, users: DataFrame, **notes) -> None:
-        """Writes the days and the side tables anew without ``users``. No day is recomputed."""
+        """Writes the days and the side tables anew without ``users``.
+
+        No day is recomputed: the other users' days are written from their ranges in the ledger.
+        """
         table, stored = self._as_stored(table)
-        for kind in (LEDGER, OPEN):
-            kept = self._read_side(table, kind, stored).join(users, list(USER), "left_anti")
-            notes |= self._rewrite(table, kind, kept)
+        ledger, still_open = (self._read_side(table, kind, stored) for kind in (LEDGER, OPEN))
+        if not ledger.where(F.col(GAINED) < 0).isEmpty():
+            ledger = _netted(table, ledger)
+        for kind, rows in ((LEDGER, ledger), (OPEN, still_open)):
+            notes |= self._rewrite(table, kind, rows.join(users, list(USER), "left_anti"))
         accounts = users.selectExpr("'user_accounts' AS source", "region", "user_id AS id")
         known = self._read_side(table, REFERENCES, stored)
         known = known.join(accounts, accounts.columns, "left_anti").select(known.columns)
         notes |= self._rewrite(table, REFERENCES, known)
-        kept = self.days(table).read().join(users, list(USER), "left_anti")
+        kept = _day_rows(table, self._read_side(table, LEDGER, notes))
         self._rewrite_days(table, kept, notes | {"stamp": "erase"})
 
     def purge(self, table: DailyTable) -> list[str]:

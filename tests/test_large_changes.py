@@ -7,12 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from daybook.config import MAX_BROADCAST_ROWS
+from daybook.config import MAX_BROADCAST_ROWS, REFRESH_DATE, RUN_DATE
+from daybook.model import feed
 from daybook.operators import key_sets
+from daybook.plans.maintenance.recipes import PROFILE_DAILY
+from daybook.plans.maintenance.store import DailyStore
 from daybook.session import default_settings
 from daybook.sources import day_files
+from daybook.sources.inputs import Inputs
 from daybook.sources.stored import StoredTable
-from tests.tables import bag, day
+from tests.tables import bag, day, delivery, version, write_tables
 
 
 @pytest.fixture
@@ -20,6 +24,19 @@ def output(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def source(tmp_path) -> str:
+    """Sixty users. The feed corrects the version of twenty, and adds a late one for twenty more."""
+    return write_tables(
+        tmp_path,
+        profile_versions=[version(created="2021-12-01", user_id=n) for n in range(60)],
+        profile_feed=[
+            delivery(n, 1 + n % 2, "2021-12-20", "2021-12-01", user_id=n, occupation_text="new")
+            for n in range(40)
+        ],
+    )
+
+
 @pytest.fixture
 def many_keys(spark, monkeypatch):
     """No keys are few enough to broadcast, and their filter lets many other keys pass."""
@@ -28,6 +45,11 @@ def many_keys(spark, monkeypatch):
         yield
 
 
+def take_in_feed(store: DailyStore, inputs: Inputs) -> None:
+    users = feed.affected_users(inputs.table("profile_feed"))
+    store.advance(PROFILE_DAILY, feed.after_feed(inputs), users, REFRESH_DATE)
+
+
 def plan_of(rows: DataFrame) -> str:
     explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
     return explain(rows._jdf.queryExecution(), "formatted")
@@ -86,3 +108,14 @@ def test_intervals_are_stored_as_one_row_per_day(spark, output, monkeypatch, wri
     files = [pq.read_metadata(file) for file in Path(output).rglob("*.parquet")]
     assert sum(file.num_rows for file in files) == 5 * 2 * (61 + 1)
     assert all(file.created_by.startswith(writer) for file in files)
+
+
+def test_erasing_from_a_patched_table_reads_no_day(spark, source, output):
+    store, inputs = DailyStore(spark, output), Inputs(spark, source)
+    store.publish(PROFILE_DAILY, inputs, RUN_DATE)
+    take_in_feed(store, inputs)
+    expected = bag(store.read(PROFILE_DAILY).where("user_id != 1"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(store.days(PROFILE_DAILY), "read", lambda: pytest.fail("Days were read."))
+        store.erase(PROFILE_DAILY, spark.sql("SELECT 'eu' AS region, 1L AS user_id"))
+    assert bag(store.read(PROFILE_DAILY)) == expected and expected.total() == 59 * 62
