@@ -5,18 +5,18 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from daybook.config import MAX_BROADCAST_ROWS, REFRESH_DATE, RUN_DATE
 from daybook.model import feed
 from daybook.operators import key_sets
 from daybook.plans.maintenance.recipes import PROFILE_DAILY
 from daybook.plans.maintenance.store import DailyStore
-from daybook.session import default_settings
+from daybook.session import checkpointed, default_settings
 from daybook.sources import day_files
 from daybook.sources.inputs import Inputs
 from daybook.sources.stored import StoredTable
-from tests.tables import bag, day, delivery, version, write_tables
+from tests.tables import assert_matches_definition, bag, day, delivery, version, write_tables
 
 
 @pytest.fixture
@@ -45,6 +45,25 @@ def many_keys(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def plans(spark, monkeypatch) -> list[str]:
+    """The plans of all that is checkpointed, or written by Spark, from here on."""
+    seen, frame = [], type(spark.range(0))
+    checkpoint, parquet = frame.checkpoint, DataFrameWriter.parquet
+
+    def watched_checkpoint(rows):
+        seen.append(plan_of(rows))
+        return checkpoint(rows)
+
+    def watched_parquet(writer, *args, **options):
+        seen.append(plan_of(writer._df))
+        return parquet(writer, *args, **options)
+
+    monkeypatch.setattr(frame, "checkpoint", watched_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_parquet)
+    return seen
+
+
 def take_in_feed(store: DailyStore, inputs: Inputs) -> None:
     users = feed.affected_users(inputs.table("profile_feed"))
     store.advance(PROFILE_DAILY, feed.after_feed(inputs), users, REFRESH_DATE)
@@ -119,3 +138,19 @@ def test_erasing_from_a_patched_table_reads_no_day(spark, source, output):
         patch.setattr(store.days(PROFILE_DAILY), "read", lambda: pytest.fail("Days were read."))
         store.erase(PROFILE_DAILY, spark.sql("SELECT 'eu' AS region, 1L AS user_id"))
     assert bag(store.read(PROFILE_DAILY)) == expected and expected.total() == 59 * 62
+
+
+def test_a_refresh_of_many_users_shuffles_their_versions_once(
+    spark, source, output, many_keys, plans
+):
+    store, inputs = DailyStore(spark, output), Inputs(spark, source)
+    store.publish(PROFILE_DAILY, inputs, RUN_DATE)
+    merged = inputs.replacing(profile_versions=checkpointed(feed.after_feed(inputs).log))
+    plans.clear()
+    users = feed.affected_users(inputs.table("profile_feed"))
+    store.advance(PROFILE_DAILY, merged, users, REFRESH_DATE)
+    shuffled = inputs_of("Exchange", "\n".join(plans))
+    assert sum("occupation_text#" in each and "updated_at#" in each for each in shuffled) == 1
+    assert_matches_definition(store.read(PROFILE_DAILY), source, "profile_daily", after_feed=True)
+    days = store.days(PROFILE_DAILY)
+    assert days.added_by(days.current()).where("user_id >= 40 AND year < 2022").isEmpty()
