@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from daybook.config import MAX_BROADCAST_ROWS, REFRESH_DATE, RUN_DATE
 from daybook.model import feed
 from daybook.operators import key_sets
-from daybook.plans.maintenance.recipes import PROFILE_DAILY
+from daybook.plans.maintenance.recipes import PROFILE_DAILY, PROFILE_DAILY_INFERRED
 from daybook.plans.maintenance.store import DailyStore
 from daybook.session import checkpointed, default_settings
 from daybook.sources import day_files
@@ -154,3 +154,8 @@ def test_a_refresh_of_many_users_shuffles_their_versions_once(
     assert_matches_definition(store.read(PROFILE_DAILY), source, "profile_daily", after_feed=True)
     days = store.days(PROFILE_DAILY)
     assert days.added_by(days.current()).where("user_id >= 40 AND year < 2022").isEmpty()
+
+
+def test_the_log_is_searched_for_origins_once(spark, source, output, plans):
+    DailyStore(spark, output).publish(PROFILE_DAILY_INFERRED, Inputs(spark, source), RUN_DATE)
+    assert sum("profile_versions.parquet" in plan and "origin_date" in plan for plan in plans) == 1
