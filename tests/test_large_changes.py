@@ -159,3 +159,18 @@ def test_a_refresh_of_many_users_shuffles_their_versions_once(
 def test_the_log_is_searched_for_origins_once(spark, source, output, plans):
     DailyStore(spark, output).publish(PROFILE_DAILY_INFERRED, Inputs(spark, source), RUN_DATE)
     assert sum("profile_versions.parquet" in plan and "origin_date" in plan for plan in plans) == 1
+
+
+def test_a_restatement_looks_for_no_new_days_of_other_users(spark, tmp_path, output, plans):
+    goal = {"region": "eu", "id": 1, "label": "Exam"}
+    source = write_tables(
+        tmp_path,
+        profile_versions=[version(study_objective_id=1), version(user_id=2)],
+        earlier_study_objectives=[goal],
+        study_objectives=[goal | {"label": "Job"}],
+    )
+    store, inputs = DailyStore(spark, output), Inputs(spark, source)
+    store.publish(PROFILE_DAILY, inputs.as_earlier("study_objectives"), RUN_DATE)
+    store.advance(PROFILE_DAILY, inputs)
+    assert not [plan for plan in plans if "n_gained" in plan and "/open/profile_daily" in plan]
+    assert_matches_definition(store.read(PROFILE_DAILY), source, "profile_daily")
