@@ -12,6 +12,7 @@ from daybook.model import feed
 from daybook.operators import key_sets
 from daybook.plans.maintenance.recipes import PROFILE_DAILY, PROFILE_DAILY_INFERRED
 from daybook.plans.maintenance.store import DailyStore
+from daybook.plans.maintenance.version_tables import feed_upsert, stored_log
 from daybook.session import checkpointed, default_settings
 from daybook.sources import day_files
 from daybook.sources.inputs import Inputs
@@ -174,3 +175,8 @@ def test_a_restatement_looks_for_no_new_days_of_other_users(spark, tmp_path, out
     store.advance(PROFILE_DAILY, inputs)
     assert not [plan for plan in plans if "n_gained" in plan and "/open/profile_daily" in plan]
     assert_matches_definition(store.read(PROFILE_DAILY), source, "profile_daily")
+
+
+def test_a_large_upsert_withdraws_only_the_versions_it_replaces(spark, source, output, many_keys):
+    assert_matches_definition(feed_upsert(spark, source, output=output), source, "feed_upsert")
+    assert list(stored_log(spark, output).current().writes.values()) == [0, 20]
