@@ -180,3 +180,9 @@ def test_a_restatement_looks_for_no_new_days_of_other_users(spark, tmp_path, out
 def test_a_large_upsert_withdraws_only_the_versions_it_replaces(spark, source, output, many_keys):
     assert_matches_definition(feed_upsert(spark, source, output=output), source, "feed_upsert")
     assert list(stored_log(spark, output).current().writes.values()) == [0, 20]
+
+
+def test_a_log_with_a_large_feed_is_read_without_shuffling_it(spark, dirty_folder, many_keys):
+    merged = feed.after_feed(Inputs(spark, dirty_folder)).log
+    assert "version#" not in "".join(inputs_of("Exchange", plan_of(merged)))
+    assert_matches_definition(merged.distinct(), dirty_folder, "version_log", after_feed=True)
