@@ -14,11 +14,12 @@ from daybook.model.log import BY_VERSION, is_excluded, validity
 from daybook.operators.chunks import Ordering, with_chunk, with_last_known, with_previous
 from daybook.operators.disorder import out_of_order_rows
 from daybook.operators.intervals import n_days
+from daybook.operators.key_sets import counted_copies
 from daybook.operators.timelines import coverage
-from daybook.session import output_folder
+from daybook.session import output_folder, sized_for
 from daybook.sources.erased_users import ErasedUsers
 from daybook.sources.inputs import Inputs
-from daybook.sources.schemas import TIMESTAMPS, USER, VERSION_COLUMNS, VERSION_KEY
+from daybook.sources.schemas import TIMESTAMPS, USER, VERSION_KEY
 from daybook.sources.stored import StoredTable
 
 CLEAN, QUARANTINE = "clean", "quarantine"
@@ -38,17 +39,18 @@ def version_log_validation(
     A version that is merely repeated goes to the clean log, once. Both parts come from a single
     write, so together they always hold each version exactly once.
     """
-    output = output_folder(spark, output)
-    log = ErasedUsers(spark, output).refuse(Inputs(spark, source).log)
-    versions = log.groupBy(*VERSION_COLUMNS).agg(F.count("*").alias("n_copies"))
+    inputs, output = Inputs(spark, source), output_folder(spark, output)
+    log = ErasedUsers(spark, output).refuse(inputs.log)
     broken = [F.when(is_broken, rule) for rule, is_broken in _rules(run_date).items()]
     is_clean = F.size(F.array_remove("rules", _HARMLESS_RULE)) == 0
     table = checked_log(spark, output)
-    table.write(
-        with_previous(with_chunk(versions, BY_VERSION), BY_VERSION, ["updated_at"])
-        .select(*versions.columns, F.array_compact(F.array(*broken)).alias("rules"))
-        .withColumn("verdict", F.when(is_clean, CLEAN).otherwise(QUARANTINE))
-    )
+    with sized_for(spark, inputs.size("profile_versions")):
+        versions = counted_copies(log, VERSION_KEY, "n_copies")
+        table.write(
+            with_previous(with_chunk(versions, BY_VERSION), BY_VERSION, ["updated_at"])
+            .select(*versions.columns, F.array_compact(F.array(*broken)).alias("rules"))
+            .withColumn("verdict", F.when(is_clean, CLEAN).otherwise(QUARANTINE))
+        )
     return table.read().select(*VERSION_KEY, F.explode("rules").alias("rule"), "n_copies")
 
 

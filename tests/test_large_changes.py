@@ -7,12 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from daybook.config import MAX_BROADCAST_ROWS, REFRESH_DATE, RUN_DATE
+from daybook.config import LOG_BYTES_PER_PARTITION, MAX_BROADCAST_ROWS, REFRESH_DATE, RUN_DATE
 from daybook.model import feed
 from daybook.operators import key_sets
 from daybook.plans.maintenance.recipes import PROFILE_DAILY, PROFILE_DAILY_INFERRED
 from daybook.plans.maintenance.store import DailyStore
 from daybook.plans.maintenance.version_tables import feed_upsert, stored_log
+from daybook.plans.quality.log_checks import version_log_validation
 from daybook.session import checkpointed, default_settings
 from daybook.sources import day_files
 from daybook.sources.inputs import Inputs
@@ -186,3 +187,17 @@ def test_a_log_with_a_large_feed_is_read_without_shuffling_it(spark, dirty_folde
     merged = feed.after_feed(Inputs(spark, dirty_folder)).log
     assert "version#" not in "".join(inputs_of("Exchange", plan_of(merged)))
     assert_matches_definition(merged.distinct(), dirty_folder, "version_log", after_feed=True)
+
+
+def test_a_longer_log_is_validated_by_more_tasks(spark, tmp_path, output):
+    log = [version(user_id=n % 1000) for n in range(1100)]
+    source = write_tables(tmp_path, profile_versions=log)
+    settings = {
+        LOG_BYTES_PER_PARTITION: str(Inputs(spark, source).size("profile_versions") // 20),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with default_settings(spark, settings):
+        report = version_log_validation(spark, source, output=output)
+    assert assert_matches_definition(report, source, "version_log_validation") == 100
+    assert len(list(Path(output).rglob("verdict=clean/*.parquet"))) == 20
