lookup_change_restatement: share log passes between the tables

Symptom: Each of the four tables searched the version log and rebuilt its users' intervals by itself, although a plain and an inferred table have the same intervals.
Evidence: On the small input the log was scanned 28 times, 6.6 of 8.3 million rows read: four searches, four interval builds, and an origin search whose two sides could not share a scan.
Fix: DailyStore.advance_together searches once and builds intervals and graduation years once per pair; each table still restates only its own users, in its own commit. Excluded ids are filtered ahead of the origin search, so it scans once.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 4994 -> 4458 s, shuffle 8.66 -> 7.45 GB, spill 0.00 -> 0.00 GB, read 9.05 -> 4.64 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 251 -> 251 MB; at 6 GB of input CPU 17139 -> 14755 s, shuffle 53.07 -> 46.79 GB, spill 0.00 -> 0.00 GB, read 54.97 -> 28.21 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 5088 -> 4387 s, shuffle 8.66 -> 7.45 GB, spill 0.00 -> 0.00 GB, read 9.05 -> 4.64 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 251 -> 251 MB.

@@ -9,10 +9,11 @@ Beside its days, a table keeps three far smaller ones, so that no change has to
 - ``references``: the accounts and lookup rows that the table was made from.
 """
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import cache, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,19 @@ class Refresh:
     new_facts: DataFrame
 
 
+@dataclass(frozen=True)
+class _Update:
+    """A table that is out of date, with the notes of its last commit and those for its next."""
+
+    table: DailyTable
+    old: dict
+    notes: dict
+
+    @property
+    def run_date(self) -> date:
+        return date.fromisoformat(self.notes["run_date"])
+
+
 class DailyStore:
     """Daily tables below ``folder``, each split by region and year.
 
@@ -94,7 +108,7 @@ class DailyStore:
         admitted = self.erased.left_out_of(inputs)
         if (run, inputs) not in self._shared_intervals:
             self._shared_intervals[run, inputs] = _intervals(table, admitted, run_date)
-        intervals = table.with_facts(self._shared_intervals[run, inputs], admitted)
+        intervals = _with_own_facts(table, self._shared_intervals[run, inputs], admitted)
         ledger = self._rewrite(table, LEDGER, _entries(table, intervals, inputs))
         others = side_by_side(
             self.spark,
@@ -126,18 +140,28 @@ class DailyStore:
         whom a changed account, lookup row or setting or an erasure concerns are found here. Only
         all these are computed from the log. Everybody else's open intervals gain the new days.
         """
-        table, stored = self._as_stored(table)
-        run_date = run_date or date.fromisoformat(stored["run_date"])
-        self.check_run_date(table, run_date)
-        notes = {
-            "stamp": f"refresh {run_date} {feed_id} with {inputs.fingerprint(table.references)}",
-            "run_date": str(run_date),
-            "settings": table.settings,
-            ERASED_BATCH: self.erased.last_batch(),
-        }
-        if not notes.items() <= stored.items():
-            users = inputs.log.select(*USER).limit(0) if users is None else users
-            self._advance(table, inputs, users, stored, notes)
+        self.advance_together([table], inputs, users, run_date, feed_id)
+
+    def advance_together(
+        self,
+        tables: Sequence[DailyTable],
+        inputs: Inputs,
+        users: DataFrame | None = None,
+        run_date: date | None = None,
+        feed_id: str = "",
+    ) -> None:
+        """Does what ``advance`` does for several tables, each of which gets its own commit.
+
+        The log is searched for changed lookups once, and tables with equal intervals share them.
+        """
+        begun = (self._begin_update(table, inputs, run_date, feed_id) for table in tables)
+        updates = [update for update in begun if update]
+        users = inputs.log.select(*USER).limit(0) if users is None else users
+        reached, alike = self._users_reached(updates, inputs, users), defaultdict(list)
+        for update in updates:
+            alike[update.table.parameters, update.run_date].append(update)
+        steps = (partial(self._advance_alike, same, inputs, reached) for same in alike.values())
+        side_by_side(self.spark, *steps)
 
     def refresh(
         self,
@@ -189,7 +213,7 @@ class DailyStore:
         if first > last:
             raise ValueError(f"The range {first} to {last} is reversed.")
         (table, notes), inputs = self._as_stored(table), self.erased.left_out_of(inputs)
-        intervals = table.with_facts(_intervals(table, inputs, run_date), inputs)
+        intervals = _with_own_facts(table, _intervals(table, inputs, run_date), inputs)
         changes = difference(
             clip(self._read_side(table, LEDGER, notes), first, last),
             _entries(table, clip(intervals, first, last), inputs),
@@ -250,22 +274,55 @@ class DailyStore:
         for stored in (self.days(table), *(self.side_table(table, kind) for kind in _SIDE_TABLES)):
             stored.take_back()
 
-    def _advance(
-        self, table: DailyTable, inputs: Inputs, users: DataFrame, old: dict, notes: dict
-    ) -> None:
-        run_date = date.fromisoformat(notes["run_date"])
+    def _begin_update(
+        self, table: DailyTable, inputs: Inputs, run_date: date | None = None, feed_id: str = ""
+    ) -> _Update | None:
+        """Stores the table's references if they changed. Returns None if it is up to date."""
+        table, old = self._as_stored(table)
+        run_date = run_date or date.fromisoformat(old["run_date"])
+        self.check_run_date(table, run_date)
+        notes = {
+            "stamp": f"refresh {run_date} {feed_id} with {inputs.fingerprint(table.references)}",
+            "run_date": str(run_date),
+            "settings": table.settings,
+            ERASED_BATCH: self.erased.last_batch(),
+        }
+        if notes.items() <= old.items():
+            return None
         if old["references_id"] != inputs.fingerprint(table.references):
             notes |= self._store_references(table, inputs)
         if old["settings"] != notes["settings"]:
             notes["restated_in"] = self.days(table).last_number() + 1
-        reached = self._users_reached(table, inputs, users, old, old | notes)
+        return _Update(table, old, notes)
+
+    def _advance_alike(
+        self, updates: Sequence[_Update], inputs: Inputs, reached: dict[DailyTable, KeySet]
+    ) -> None:
+        """Builds the intervals that the tables share once, for the users reached in any of them."""
+        first, *others = updates
+        anyone = reached[first.table]
+        if others:
+            keys = (reached[update.table].keys for update in updates)
+            anyone = KeySet(reduce(DataFrame.union, keys).distinct())
+        admitted = self.erased.left_out_of(inputs)
+        intervals = _intervals_of(anyone, first.table, admitted, first.run_date)
+        advance = partial(self._advance, inputs=inputs, intervals=intervals, shared=bool(others))
+        side_by_side(self.spark, *(partial(advance, u, reached[u.table]) for u in updates))
+
+    def _advance(
+        self, update: _Update, reached: KeySet, inputs: Inputs, intervals: DataFrame, shared: bool
+    ) -> None:
+        """Recomputes the ``reached`` users from intervals, which hold others too if ``shared``."""
+        table, old, notes, run_date = update.table, update.old, update.notes, update.run_date
         users = reached.hinted
         ledger, was_open = (self._read_side(table, kind, old) for kind in (LEDGER, OPEN))
 
-        rebuilt = _intervals_of(reached, table, self.erased.left_out_of(inputs), run_date)
+        intervals = reached.candidates(intervals) if shared else intervals
+        rebuilt = _with_facts_of(reached, table, intervals, self.erased.left_out_of(inputs))
         before, after = reached.candidates(ledger), _entries(table, rebuilt, inputs)
         changes = reached.confirmed(difference(before, after, table.values, spread_by=USER))
         reopened = rebuilt.where(IS_OPEN).drop(CHUNK)
+        reopened = reached.confirmed(reopened) if shared else reopened
         replaced = was_open.select(*USER).join(users, list(USER), "left_semi").distinct()
         still_open = advance_run_date(was_open.join(users, list(USER), "left_anti"), run_date)
         if notes["run_date"] == old["run_date"]:
@@ -291,19 +348,28 @@ class DailyStore:
         )
 
     def _users_reached(
-        self, table: DailyTable, inputs: Inputs, users: DataFrame, old: dict, new: dict
-    ) -> KeySet:
-        """Adds to ``users`` all whose rows can differ between two states of the table's notes."""
-        facts = self._read_side(table, OPEN, old)
-        if old[REFERENCES] != new[REFERENCES]:
-            snapshots = (self._read_side(table, REFERENCES, each) for each in (old, new))
-            changed = references.changed_rows(*snapshots)
-            users = users.union(references.users_concerned(table, changed, inputs.log, facts))
-        if old["settings"] != new["settings"]:
-            users = users.union(facts.where(F.isnotnull(table.labelled_by)).select(*USER))
-        if old[ERASED_BATCH] < new[ERASED_BATCH]:
-            users = users.union(self.erased.since(old[ERASED_BATCH]))
-        return KeySet(table.users_reached_by(users).distinct())
+        self, updates: Sequence[_Update], inputs: Inputs, users: DataFrame
+    ) -> dict[DailyTable, KeySet]:
+        """For each table, ``users`` and all others whose rows its update can change."""
+        facts, changes = {u.table: self._read_side(u.table, OPEN, u.old) for u in updates}, {}
+        for update in updates:
+            if REFERENCES in update.notes:
+                states = (update.old, update.notes)
+                snapshots = (self._read_side(update.table, REFERENCES, each) for each in states)
+                changes[update.table] = references.changed_rows(*snapshots)
+        concerned = references.users_concerned(changes, inputs.log, facts)
+
+        def reached_by(update: _Update) -> KeySet:
+            table, old, new = update.table, update.old, update.notes
+            found = users.union(concerned[table]) if table in concerned else users
+            if old["settings"] != new["settings"]:
+                labelled = facts[table].where(F.isnotnull(table.labelled_by))
+                found = found.union(labelled.select(*USER))
+            if old[ERASED_BATCH] < new[ERASED_BATCH]:
+                found = found.union(self.erased.since(old[ERASED_BATCH]))
+            return KeySet(table.users_reached_by(found).distinct())
+
+        return {update.table: reached_by(update) for update in updates}
 
     def _apply(
         self, table: DailyTable, changes: DataFrame, meanwhile: Callable[[], dict], **notes
@@ -367,22 +433,31 @@ def _intervals(
     """The intervals that cover a day or still may. Every user has an open one.
 
     The distinct users in ``only`` are picked where the chunks already lie, so no version moves.
+    Facts that tables share come with the intervals, so that they are computed once.
     """
     matters = (F.col(START) <= F.col(END)) | F.col(IS_OPEN)
     intervals = table.intervals(inputs, run_date).where(matters)
     if only is not None:
         chunks = for_each_chunk(only, inputs.log, BY_VERSION).hint("merge")
         intervals = intervals.join(chunks, BY_VERSION.chunk_keys).select(intervals.columns)
-    return checkpointed(intervals)
+    intervals = checkpointed(intervals)
+    return checkpointed(table.with_facts(intervals, inputs)) if table.shares_facts else intervals
+
+
+def _with_own_facts(table: DailyTable, intervals: DataFrame, inputs: Inputs) -> DataFrame:
+    return intervals if table.shares_facts else table.with_facts(intervals, inputs)
 
 
 def _intervals_of(users: KeySet, table: DailyTable, inputs: Inputs, run_date: date) -> DataFrame:
-    own, related = (
-        inputs.replacing(profile_versions=users.candidates(inputs.log, key))
-        for key in (USER, table.facts_depend_on)
-    )
-    intervals = _intervals(table, own, run_date, only=None if users.are_few else users.keys)
-    with_facts = table.with_facts(intervals, related)
+    own = inputs.replacing(profile_versions=users.candidates(inputs.log, USER))
+    return _intervals(table, own, run_date, only=None if users.are_few else users.keys)
+
+
+def _with_facts_of(
+    users: KeySet, table: DailyTable, intervals: DataFrame, inputs: Inputs
+) -> DataFrame:
+    related = inputs.replacing(profile_versions=users.candidates(inputs.log, table.facts_depend_on))
+    with_facts = _with_own_facts(table, intervals, related)
     return intervals if with_facts is intervals else checkpointed(with_facts)
 
 

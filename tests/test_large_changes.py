@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from daybook.config import LOG_BYTES_PER_PARTITION, MAX_BROADCAST_ROWS, REFRESH_DATE, RUN_DATE
 from daybook.model import feed
 from daybook.operators import key_sets
-from daybook.plans.maintenance.recipes import PROFILE_DAILY, PROFILE_DAILY_INFERRED
-from daybook.plans.maintenance.store import DailyStore
+from daybook.plans.maintenance import daily_tables
+from daybook.plans.maintenance.recipes import PROFILE_DAILY, PROFILE_DAILY_INFERRED, status_tables
+from daybook.plans.maintenance.store import OPEN, DailyStore
 from daybook.plans.maintenance.version_tables import feed_upsert, stored_log
 from daybook.plans.quality.log_checks import version_log_validation
 from daybook.session import checkpointed, default_settings
 from daybook.sources import day_files
 from daybook.sources.inputs import Inputs
+from daybook.sources.schemas import REFERENCE_TABLES
 from daybook.sources.stored import StoredTable
 from tests.tables import assert_matches_definition, bag, day, delivery, version, write_tables
 
@@ -178,6 +180,42 @@ def test_a_restatement_looks_for_no_new_days_of_other_users(spark, tmp_path, out
     assert_matches_definition(store.read(PROFILE_DAILY), source, "profile_daily")
 
 
+def test_restated_tables_share_their_passes_over_the_log(spark, dirty_folder, output, plans):
+    report = daily_tables.lookup_change_restatement(spark, dirty_folder, output=output)
+    assert_matches_definition(report, dirty_folder, "lookup_change_restatement")
+    # Two kinds of intervals and the origins, to publish and to restate, and one search for users.
+    assert sum("profile_versions.parquet" in plan for plan in plans) == 7
+    assert sum("min(graduation_de" in plan for plan in plans) == 2
+
+
+@pytest.mark.parametrize("max_broadcast_rows", ["0", "100"])
+def test_tables_that_share_intervals_restate_only_their_own_users(
+    spark, tmp_path, output, monkeypatch, max_broadcast_rows
+):
+    exams = [{"region": "eu", "id": n, "year": "2012", "month": "10"} for n in (0, 1)]
+    specialist = {"region": "eu", "id": 1, "name": "specialist", "label": "Specialist"}
+    log = [version(created="2021-12-01", user_id=n, exam_id=n % 2) for n in range(80)]
+    source = write_tables(
+        tmp_path,
+        profile_versions=[*log, log[1], version(2, None, user_id=1)],
+        earlier_exams=exams,
+        exams=[exams[0], exams[1] | {"year": "2022"}],
+        earlier_occupations=[specialist | {"label": None}],
+        occupations=[specialist],
+    )
+    store, inputs, tables = DailyStore(spark, output), Inputs(spark, source), status_tables()
+    daily_tables.publish_pairs(store, [tables], inputs.as_earlier(*REFERENCE_TABLES), RUN_DATE)
+    monkeypatch.setattr(key_sets, "_N_WORDS", 1)
+    with default_settings(spark, {MAX_BROADCAST_ROWS: max_broadcast_rows}):
+        store.advance_together(tables, inputs)
+    # The exam reaches every other user, and the label all graduates of the inferred table.
+    for table, users in zip(tables, (range(1, 80, 2), range(80))):
+        still_open = store.side_table(table, OPEN)
+        rewritten = still_open.added_by(still_open.current()).select("user_id")
+        assert set(bag(rewritten)) == {(n,) for n in users}
+        assert_matches_definition(store.read(table), source, table.name)
+
+
 def test_a_large_upsert_withdraws_only_the_versions_it_replaces(spark, source, output, many_keys):
     assert_matches_definition(feed_upsert(spark, source, output=output), source, "feed_upsert")
     assert list(stored_log(spark, output).current().writes.values()) == [0, 20]
