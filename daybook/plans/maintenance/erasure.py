@@ -95,7 +95,7 @@ def closed_account_erasure(
         if not table.exists():
             table.write(store.erased.refuse(inputs.table(name)))
         if not n_closed or audit.notes().get("erasure") != erasure:
-            audit.write(_counted(table.read(), closed), erasure=erasure)
+            audit.write(_counted(reported[name].count_by_user(), closed), erasure=erasure)
         erase(reported[name])
         figures = _with_rows_after(audit.read(), table.read())
         return figures.select(F.lit(name).alias("table_name"), "*")
@@ -123,6 +123,9 @@ class _Target:
     def __init__(self, table: StoredTable):
         self.table = table
 
+    def count_by_user(self) -> DataFrame:
+        return self.table.read().groupBy(*USER).count()
+
     def erase(self, users: DataFrame, notes: dict) -> None:
         rows = self.table.read()
         kept = rows.join(users, list(USER), "left_anti").select(rows.columns)
@@ -142,6 +145,9 @@ class _DailyTarget(_Target):
         super().__init__(store.days(daily))
         self._store, self._daily = store, daily
 
+    def count_by_user(self) -> DataFrame:
+        return self._store.count_by_user(self._daily)
+
     def erase(self, users: DataFrame, notes: dict) -> None:
         self._store.erase(self._daily, users, **notes)
 
@@ -160,9 +166,9 @@ def _other_tables_of_users(store: DailyStore, known_paths: set[str]) -> list[_Ta
     return [_Target(t) for t in tables if t.exists() and set(USER) <= set(t.read().columns)]
 
 
-def _counted(rows: DataFrame, closed: DataFrame) -> DataFrame:
+def _counted(by_user: DataFrame, closed: DataFrame) -> DataFrame:
     marked = closed.withColumn("is_closed", F.lit(True))
-    users = rows.groupBy(*USER).count().join(marked, list(USER), "left")
+    users = by_user.join(marked, list(USER), "left")
     return users.groupBy("region").agg(
         F.sum("count").alias("rows_before"),
         F.sum(F.when(F.col("is_closed"), F.col("count")).otherwise(0)).alias("rows_erased"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from daybook.model.log import BY_VERSION
 from daybook.operators.chunks import CHUNK, for_each_chunk
-from daybook.operators.intervals import END, START, clip, non_empty, split_by_year
+from daybook.operators.intervals import END, START, clip, n_days, non_empty, split_by_year
 from daybook.operators.key_sets import KeySet
 from daybook.operators.timelines import GAINED, coverage, difference
 from daybook.operators.versions import IS_OPEN, advance_run_date
@@ -97,6 +97,12 @@ class DailyStore:
     def read(self, table: DailyTable) -> DataFrame:
         return self.days(table).read().select(*table.columns)
 
+    def count_by_user(self, table: DailyTable) -> DataFrame:
+        """The ``count`` of rows of each user who has any, added up from the ledger's ranges."""
+        ledger = self._read_side(table, LEDGER, self.days(table).current().notes)
+        counts = ledger.groupBy(*USER).agg(F.sum(F.col(GAINED) * n_days()).alias("count"))
+        return counts.where(F.col("count") > 0)
+
     def publish(self, table: DailyTable, inputs: Inputs, run_date: date) -> None:
         """Builds the whole table, unless an equal run has already finished it."""
         stored, erased_batch = self.days(table).notes(), self.erased.last_batch()
@@ -244,7 +250,8 @@ class DailyStore:
         """
         table, stored = self._as_stored(table)
         ledger, still_open = (self._read_side(table, kind, stored) for kind in (LEDGER, OPEN))
-        if not ledger.where(F.col(GAINED) < 0).isEmpty():
+        is_patched = len(self.side_table(table, LEDGER).commit(stored[LEDGER]).writes) > 1
+        if is_patched and not ledger.where(F.col(GAINED) < 0).isEmpty():
             ledger = _netted(table, ledger)
         for kind, rows in ((LEDGER, ledger), (OPEN, still_open)):
             notes |= self._rewrite(table, kind, rows.join(users, list(USER), "left_anti"))

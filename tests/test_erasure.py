@@ -6,9 +6,10 @@ from functools import partial
 import pytest
 
 from daybook import jobs
+from daybook.config import RUN_DATE
 from daybook.plans.maintenance import version_tables
 from daybook.plans.maintenance.erasure import ErasureIncomplete, closed_account_erasure
-from daybook.plans.maintenance.recipes import STATUS_DAILY
+from daybook.plans.maintenance.recipes import PROFILE_DAILY, STATUS_DAILY
 from daybook.plans.maintenance.store import DailyStore
 from daybook.session import side_by_side
 from daybook.sources.files import SharedPath
@@ -69,6 +70,43 @@ def test_no_later_job_brings_an_erased_user_back(spark, source, output):
     assert not files_with_user(output, "eu", 2) and files_with_user(output, "us", 2)
 
 
+def test_days_are_read_only_to_count_those_that_remain(spark, source, output, monkeypatch):
+    commits_read, read = [], StoredTable.read
+
+    def watched(table, commit=None):
+        if "date" in (rows := read(table, commit)).columns:
+            commits_read.append(table.last_number())
+        return rows
+
+    monkeypatch.setattr(StoredTable, "read", watched)
+    assert set(bag(closed_account_erasure(spark, source, output=output))) == FIGURES
+    assert commits_read == [2, 2, 2, 2]
+
+
+def test_the_ledger_counts_each_users_stored_rows(spark, tmp_path, output):
+    users = [("eu", 1), ("eu", 1), ("", 1), ("eu", 2), ("eu", 3)]
+    accounts = [{"region": region, "id": id_} for region, id_ in [("eu", 4), *users]]
+    source = write_tables(
+        tmp_path,
+        profile_versions=[
+            *(version(created="2021-12-22", region=region, user_id=id_) for region, id_ in users),
+            # A version without a time repeats days of user 2, and leaves user 4 without any.
+            version(2, None, user_id=2),
+            version(3, "2021-12-30", user_id=2),
+            version(created=None, user_id=4),
+        ],
+        earlier_user_accounts=accounts,
+        user_accounts=accounts[:-1],
+    )
+    store, inputs = DailyStore(spark, output), Inputs(spark, source)
+    store.publish(PROFILE_DAILY, inputs.as_earlier("user_accounts"), RUN_DATE)
+    # This withdraws all days of user 3, whose entries in the ledger then cancel.
+    store.advance(PROFILE_DAILY, inputs)
+    counted = bag(store.count_by_user(PROFILE_DAILY))
+    assert counted == bag(store.read(PROFILE_DAILY).groupBy("region", "user_id").count())
+    assert set(counted) == {("eu", 1, 10), ("", 1, 10), ("eu", 2, 12)}
+
+
 def test_a_restart_finishes_a_stopped_erasure(spark, source, output):
     with stopped_after_commit("ledger/status_daily", 2):
         closed_account_erasure(spark, source, output=output)
