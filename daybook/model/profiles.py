lookup_change_restatement: date the log's versions once

Symptom: After publishing, the restatement scanned, shuffled and sorted the log again to find the same validity intervals, although only lookups and accounts had changed.
Evidence: On the small input, 17 scans of the log made up 4.0 of 5.7 million rows read.
Fix: A store whose log stays the same keeps the unlabelled intervals from publishing, and the restatement applies the new accounts and labels to those of the reached users.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 4994 -> 4458 s, shuffle 8.66 -> 7.45 GB, spill 0.00 -> 0.00 GB, read 9.05 -> 4.64 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 251 -> 251 MB; at 6 GB of input CPU 17139 -> 14755 s, shuffle 53.07 -> 46.79 GB, spill 0.00 -> 0.00 GB, read 54.97 -> 28.21 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 5088 -> 4387 s, shuffle 8.66 -> 7.45 GB, spill 0.00 -> 0.00 GB, read 9.05 -> 4.64 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 251 -> 251 MB.

@@ -67,11 +67,21 @@ def with_label_of_name(rows: DataFrame, inputs: Inputs, name: str, label: str) -
     return look_up(rows, labels_by_name(inputs), on={name: "name"}, columns={label: "label"})
 
 
+def dated_profiles(inputs: Inputs, run_date: date) -> DataFrame:
+    """All versions with their intervals, which depend on no account or lookup."""
+    return validity(inputs.versions(*TIMESTAMPS, *PROFILE_ATTRIBUTES), run_date).drop(*TIMESTAMPS)
+
+
 def profile_intervals(
-    inputs: Inputs, run_date: date, excluded_ids: Collection[int] = EXCLUDED_USER_IDS
+    inputs: Inputs,
+    run_date: date,
+    excluded_ids: Collection[int] = EXCLUDED_USER_IDS,
+    dated: DataFrame | None = None,
 ) -> DataFrame:
-    """The labelled versions of known users with their intervals, empty ones included."""
-    versions = inputs.versions(*TIMESTAMPS, *PROFILE_ATTRIBUTES)
-    known = of_known_users(validity(versions, run_date), inputs, excluded_ids)
-    labelled = with_labels(known, inputs).withColumn("user_guid", user_guid())
-    return labelled.drop(*TIMESTAMPS, *LABELLED_IDS)
+    """The labelled versions of known users with their intervals, empty ones included.
+
+    A caller who has the ``dated_profiles`` already can pass those it needs as ``dated``.
+    """
+    dated = dated_profiles(inputs, run_date) if dated is None else dated
+    known = of_known_users(dated, inputs, excluded_ids)
+    return with_labels(known, inputs).withColumn("user_guid", user_guid()).drop(*LABELLED_IDS)

@@ -86,10 +86,17 @@ def with_exam(versions: DataFrame, inputs: Inputs, rules: StatusRules = DEFAULT_
 
 
 def exam_intervals(
-    inputs: Inputs, run_date: date, rules: StatusRules = DEFAULT_RULES
+    inputs: Inputs,
+    run_date: date,
+    rules: StatusRules = DEFAULT_RULES,
+    dated: DataFrame | None = None,
 ) -> DataFrame:
-    """Study changes with their exams: all that is needed to give any day its status."""
-    return with_exam(study_changes(inputs.log, run_date), inputs, rules)
+    """Study changes with their exams: all that is needed to give any day its status.
+
+    A caller who has the ``study_changes`` already can pass those it needs as ``dated``.
+    """
+    dated = study_changes(inputs.log, run_date) if dated is None else dated
+    return with_exam(dated, inputs, rules)
 
 
 def by_semester(intervals: DataFrame, rules: StatusRules = DEFAULT_RULES) -> DataFrame:

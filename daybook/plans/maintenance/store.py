@@ -76,14 +76,19 @@ class DailyStore:
     tables that go with it. It also records a stamp of the run date, parameters and inputs, by which
     a repeated or restarted run knows that it is done. No change takes in a user who is ``erased``,
     whatever its inputs hold.
+
+    ``same_log`` promises that all inputs given to this object have the same log. The versions that
+    it dates to publish a table are then kept, and a change of lookups only labels them anew.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, same_log: bool = False):
         self.spark = spark
         self.folder = folder
         self.erased = ErasedUsers(spark, folder)
         self._table_at = cache(lambda path, *by: StoredTable(spark, f"{folder}/{path}", by))
         self._shared_intervals: dict[tuple[str, Inputs], DataFrame] = {}
+        self._same_log = same_log
+        self._dated: dict[str, DataFrame] = {}
 
     def days(self, table: DailyTable) -> StoredTable:
         return self._table_at(table.name, "region", "year")
@@ -107,13 +112,16 @@ class DailyStore:
         """Builds the whole table, unless an equal run has already finished it."""
         stored, erased_batch = self.days(table).notes(), self.erased.last_batch()
         table = table.completed_by(stored.get("settings", {}))
-        run = f"publish {run_date} with {table.parameters} after {erased_batch} erasures"
+        run = _publishing_run(table, run_date, erased_batch)
         stamp = f"{run} and {table.settings} from {inputs.fingerprint(table.reads)}"
         if stored.get("stamp") == stamp:
             return
         admitted = self.erased.left_out_of(inputs)
+        if self._same_log and run not in self._dated:
+            self._dated[run] = _dated_versions(table, admitted, run_date)
         if (run, inputs) not in self._shared_intervals:
-            self._shared_intervals[run, inputs] = _intervals(table, admitted, run_date)
+            dated = self._dated.get(run)
+            self._shared_intervals[run, inputs] = _intervals(table, admitted, run_date, dated=dated)
         intervals = _with_own_facts(table, self._shared_intervals[run, inputs], admitted)
         ledger = self._rewrite(table, LEDGER, _entries(table, intervals, inputs))
         others = side_by_side(
@@ -330,8 +338,14 @@ class DailyStore:
             keys = (reached[update.table].keys for update in updates)
             anyone = KeySet(reduce(DataFrame.union, keys).distinct())
         admitted = self.erased.left_out_of(inputs)
-        intervals = _intervals_of(anyone, first.table, admitted, first.run_date)
-        advance = partial(self._advance, inputs=inputs, intervals=intervals, shared=bool(others))
+        run = _publishing_run(first.table, first.run_date, first.notes[ERASED_BATCH])
+        if run in self._dated:
+            dated = anyone.candidates(self._dated[run])
+            intervals = _intervals(first.table, admitted, first.run_date, dated=dated)
+        else:
+            intervals = _intervals_of(anyone, first.table, admitted, first.run_date)
+        shared = bool(others) or run in self._dated
+        advance = partial(self._advance, inputs=inputs, intervals=intervals, shared=shared)
         side_by_side(self.spark, *(partial(advance, u, reached[u.table]) for u in updates))
 
     def _advance(
@@ -452,16 +466,33 @@ class DailyStore:
         return notes | self._rewrite(table, REFERENCES, references.snapshot(table, inputs))
 
 
+def _publishing_run(table: DailyTable, run_date: date, erased_batch: int) -> str:
+    """Names all that a table's intervals depend on, apart from the inputs."""
+    return f"publish {run_date} with {table.parameters} after {erased_batch} erasures"
+
+
+def _with_days(intervals: DataFrame) -> DataFrame:
+    return intervals.where((F.col(START) <= F.col(END)) | F.col(IS_OPEN))
+
+
+def _dated_versions(table: DailyTable, inputs: Inputs, run_date: date) -> DataFrame:
+    # A checkpoint no longer lies by chunk, so joining it by chunk would only cost a log scan.
+    return checkpointed(_with_days(table.dated_versions(inputs, run_date)).drop(CHUNK))
+
+
 def _intervals(
-    table: DailyTable, inputs: Inputs, run_date: date, only: DataFrame | None = None
+    table: DailyTable,
+    inputs: Inputs,
+    run_date: date,
+    only: DataFrame | None = None,
+    dated: DataFrame | None = None,
 ) -> DataFrame:
     """The intervals that cover a day or still may. Every user has an open one.
 
     The distinct users in ``only`` are picked where the chunks already lie, so no version moves.
     Facts that tables share come with the intervals, so that they are computed once.
     """
-    matters = (F.col(START) <= F.col(END)) | F.col(IS_OPEN)
-    intervals = table.intervals(inputs, run_date).where(matters)
+    intervals = _with_days(table.intervals(inputs, run_date, dated))
     if only is not None:
         chunks = for_each_chunk(only, inputs.log, BY_VERSION).hint("merge")
         intervals = intervals.join(chunks, BY_VERSION.chunk_keys).select(intervals.columns)

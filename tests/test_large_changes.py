@@ -200,11 +200,30 @@ def test_a_restatement_looks_for_no_new_days_of_other_users(spark, tmp_path, out
 def test_restated_tables_share_their_passes_over_the_log(spark, dirty_folder, output, plans):
     report = daily_tables.lookup_change_restatement(spark, dirty_folder, output=output)
     assert_matches_definition(report, dirty_folder, "lookup_change_restatement")
-    # Two kinds of intervals and the origins, to publish and to restate, and one search for users.
-    assert sum("profile_versions.parquet" in plan for plan in plans) == 7
+    # Two kinds of intervals, the origins to publish and to restate, and one search for users.
+    assert sum("profile_versions.parquet" in plan for plan in plans) == 5
     assert sum("min(graduation_de" in plan for plan in plans) == 2
 
 
+def test_kept_versions_follow_changed_accounts_and_labels(spark, tmp_path, output, many_keys):
+    goal = {"region": "eu", "id": 1, "label": "Exam"}
+    log = [version(created="2021-12-22", user_id=n, study_objective_id=n % 2) for n in range(6)]
+    source = write_tables(
+        tmp_path,
+        profile_versions=[*log, log[1], version(5000, None, user_id=5), version(user_id=None)],
+        earlier_user_accounts=[{"region": "eu", "id": n} for n in (0, 1, 1, 2, 3)],
+        user_accounts=[{"region": "eu", "id": n} for n in (0, 1, 4, 5, 5)],
+        earlier_study_objectives=[goal | {"label": None}],
+        study_objectives=[goal],
+    )
+    store, inputs = DailyStore(spark, output, same_log=True), Inputs(spark, source)
+    store.publish(PROFILE_DAILY, inputs.as_earlier("user_accounts", "study_objectives"), RUN_DATE)
+    store.advance(PROFILE_DAILY, inputs)
+    assert_matches_definition(store.read(PROFILE_DAILY), source, "profile_daily")
+    still_open = store.side_table(PROFILE_DAILY, OPEN).read()
+    assert bag(still_open.select("user_id")) == {(0,): 1, (1,): 1, (4,): 1, (5,): 2}
+
+
 @pytest.mark.parametrize("max_broadcast_rows", ["0", "100"])
 def test_tables_that_share_intervals_restate_only_their_own_users(
     spark, tmp_path, output, monkeypatch, max_broadcast_rows
