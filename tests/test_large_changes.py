@@ -262,8 +262,7 @@ def test_new_settings_reuse_the_published_intervals(
     monkeypatch.setattr(key_sets, "_N_WORDS", 1)
     with default_settings(spark, {MAX_BROADCAST_ROWS: max_broadcast_rows}):
         store.restate(ONE_ORIGIN, inputs)
-    # Only the origins come from the log.
-    assert ["origin_date" in plan for plan in plans if "profile_versions.parquet" in plan] == [True]
+    assert not [plan for plan in plans if "profile_versions.parquet" in plan]
     rebuilt = query(dirty_folder, definition("restated_profile_days"))
     assert bag(store.read(ONE_ORIGIN)) == Counter(as_tuples(rebuilt))
     still_open = store.side_table(ONE_ORIGIN, OPEN)
@@ -271,6 +270,22 @@ def test_new_settings_reuse_the_published_intervals(
     assert bag(before) == bag(after)
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_new_settings_choose_among_tied_origins_or_bring_them_back(spark, tmp_path, output, strict):
+    report = {"created": "2021-12-22", "profession": "physician", "occupation_id": 1}
+    tied = [version(updated="2021-12-22", **report, region=r) for r in ("eu", "eu", "us")]
+    source = write_tables(
+        tmp_path,
+        profile_versions=[*tied, version(1, None, **report, user_id=2)],
+        occupations=[OCCUPATIONS[1] | {"region": region} for region in ("eu", "us")],
+    )
+    store, inputs = DailyStore(spark, output), Inputs(spark, source)
+    store.publish(replace(PROFILE_DAILY_INFERRED, strict=not strict), inputs, RUN_DATE)
+    store.restate(replace(PROFILE_DAILY_INFERRED, strict=strict), inputs)
+    days = bag(store.read(PROFILE_DAILY_INFERRED).select("region", "user_id"))
+    assert days == {("eu", 1): 10 if strict else 20, ("us", 1): 10, ("eu", 2): 10}
+
+
 @pytest.mark.parametrize("change", ["erasure", "other inputs"])
 def test_new_settings_reuse_no_outdated_intervals(spark, tmp_path, output, change):
     report = {"created": "2021-12-22", "profession": "physician", "occupation_id": 1}
